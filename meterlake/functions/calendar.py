@@ -18,6 +18,7 @@ MONTH_NAMES = (
 # Three months each, starting with December.
 SEASONS = ("Winter", "Spring", "Summer", "Autumn")
 
+LONGEST_MONTH = 31
 HOURS_PER_DAY = 24
 SLOTS_PER_DAY = 48
 SLOT_SECONDS = 1800

@@ -4,6 +4,8 @@ Spark's casts are lenient (``1.5d`` is a number and ``2024`` a time), so each is
 pattern. Whatever does not parse gives null, also in ANSI mode.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,7 +32,15 @@ _KWH_DECIMAL = f"decimal(38,{KWH_DIGITS})"
 
 def trimmed(text: ColumnOrName) -> Column:
     """A text without outer Unicode white space. Null counts as empty."""
-    return F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE))
+    text = as_column(text)
+    # Trimming by a set of characters is slow, so texts with visible ASCII at both ends skip it.
+    bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(bare, text).otherwise(F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE)))
+
+
+def ascii_lower(text: ColumnOrName) -> Column:
+    """A text with A to Z in lower case and all other letters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def stored_id(text: ColumnOrName) -> Column:
@@ -75,7 +85,8 @@ def export_time(text: ColumnOrName) -> Column:
         F.regexp_replace(text, r"\A(\d{4})(\d\d)", "$1-$2-")
     )
     wall_clock = F.regexp_extract(dashed, r"\A.{10}(?:[ T][\d:]+)?", 0)
-    return F.when(text.rlike(_EXPORT_TIME), wall_clock.try_cast("timestamp_ntz"))
+    other_form = F.when(text.rlike(_EXPORT_TIME), wall_clock.try_cast("timestamp_ntz"))
+    return F.coalesce(message_time(text), other_form)
 
 
 def csv_fields(line: ColumnOrName) -> Column:

@@ -1,28 +1,16 @@
-"""Turning CSV fields and JSON messages into readings, with a reason for every reject."""
+"""Turning CSV fields into readings, with a reason for every reject."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions import text
-from meterlake.functions.energy import KWH_DIGITS, is_finite
+from meterlake.functions import computed_once, text
+from meterlake.functions.energy import is_finite
 
 # What exports write, in any case, where a meter gave no figure.
 MISSING_VALUE_WORDS = ("", "null", "none", "nan", "na")
 ACCEPTED = "sent"
 
-MESSAGE_SCHEMA = "struct<household_id: string, timestamp: string, energy_consumption: double>"
-_END_MARK = "meterlake: end of message"
-
-
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add or replace costly columns so that each is evaluated once per row.
-
-    Spark pushes a filter below a projection by copying the projected expressions into it, which
-    would parse a text again for every test made on it. It cannot do that to a generator's output.
-    """
-    values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(values)))
+_MISSING_VALUE = rf"(?i)\A(?:{'|'.join(MISSING_VALUE_WORDS)})\z"
 
 
 def clean_fields(rows: DataFrame) -> DataFrame:
@@ -41,7 +29,7 @@ def clean_fields(rows: DataFrame) -> DataFrame:
     outcome = (
         F.when(F.col("id_text") == "", "blank_id")
         .when(F.col("datetime_text") == "", "blank_time")
-        .when(number.isNull() & F.lower("kwh_text").isin(*MISSING_VALUE_WORDS), "missing_kwh")
+        .when(number.isNull() & F.col("kwh_text").rlike(_MISSING_VALUE), "missing_kwh")
         .when(number.isNull() | ~is_finite(number), "bad_kwh")
         .when(number < 0, "negative_kwh")
         .when(F.col("reading_datetime").isNull(), "bad_time")
@@ -69,60 +57,3 @@ def count_outcomes(cleaned: DataFrame) -> DataFrame:
     in_all_seven_outcomes = F.sum("row_count").over(Window.partitionBy())
     share = F.col("row_count") / in_all_seven_outcomes
     return outcomes.select("outcome", "row_count", share.alias("share"), "first_row_no")
-
-
-def encode_messages(readings: DataFrame) -> DataFrame:
-    """Add ``message_key`` and a compact JSON ``message_value`` to readings."""
-    body = F.struct(
-        F.col("lcl_id").alias("household_id"),
-        F.col("reading_datetime").cast("string").alias("timestamp"),
-        F.col("kwh").alias("energy_consumption"),
-    )
-    return readings.withColumns({"message_key": F.col("lcl_id"), "message_value": F.to_json(body)})
-
-
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Parse ``message_value``, in a batch or a stream. No message can make this fail.
-
-    Every message stays. ``reason`` is the first fault found, or null for a valid message, whose
-    reading is then in ``lcl_id``, ``reading_datetime`` and ``kwh``.
-    """
-    # from_json stops after the first value and gives a broken text the same nulls as an empty
-    # object. Parsed as the first of two array items, a message is whole only if the second is read.
-    framed = F.concat(
-        F.lit("["),
-        F.try_validate_utf8(F.col("message_value").cast("string")),
-        F.lit(f',{{"timestamp":"{_END_MARK}"}}]'),
-    )
-    items = F.from_json(framed, f"array<{MESSAGE_SCHEMA}>", {"allowSingleQuotes": "false"})
-    body, end = F.get("items", 0), F.get("items", 1)
-    parsed = computed_once(
-        computed_once(messages, items=items), reading_datetime=text.message_time(body.timestamp)
-    )
-    energy = body.energy_consumption
-    reason = (
-        F.when(body.isNull() | ~end.timestamp.eqNullSafe(_END_MARK), "not_json")
-        .when(body.household_id.isNull(), "no_household")
-        .when(F.col("reading_datetime").isNull(), "bad_time")
-        .when(energy.isNull() | ~is_finite(energy) | (energy < 0), "bad_value")
-    )
-    return parsed.select(
-        *messages.columns,
-        reason.alias("reason"),
-        text.stored_id(body.household_id).alias("lcl_id"),
-        "reading_datetime",
-        F.round(energy, KWH_DIGITS).alias("kwh"),
-    )
-
-
-def valid_readings(messages: DataFrame) -> DataFrame:
-    """The readings of the valid messages, with partition, offset and ``sent_at``."""
-    decoded = decode_messages(messages).where("reason IS NULL")
-    return decoded.drop("reason", "message_key", "message_value")
-
-
-def rejected_messages(messages: DataFrame) -> DataFrame:
-    """The messages that are not valid, unchanged, with their reason and size."""
-    size = F.octet_length("message_value").cast("bigint").alias("size_bytes")
-    rejected = decode_messages(messages).where("reason IS NOT NULL")
-    return rejected.select(*messages.columns, "reason", size)

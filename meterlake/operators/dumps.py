@@ -2,15 +2,20 @@
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.text import csv_fields, trimmed, unquoted
-from meterlake.operators.cleansing import clean_fields, computed_once
+from meterlake.functions import computed_once
+from meterlake.functions.text import ascii_lower, csv_fields, trimmed, unquoted
+from meterlake.operators.cleansing import clean_fields
 from meterlake.operators.lookup import Lookup
 from meterlake.sources.csv_export import HEADER_NAMES
+from meterlake.sources.scratch import materialize_measured
+
+LINES_PER_BLOCK = 8192
 
 # The column that holds each required field's position in a file.
 _POSITIONS = {"id_text": "id_column", "datetime_text": "time_column", "kwh_text": "kwh_column"}
@@ -53,37 +58,58 @@ def clean_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return clean_fields(split.select("file_id", "line_no", *fields))
 
 
-def fingerprint_files(lines: DataFrame) -> DataFrame:
+def fingerprint_files(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
     """Each file's line count, size and SHA-256, with every line ended by a line feed.
 
-    SHA-256 has to see a file's bytes in order. Spark sorts the lines, spilling if need be, and they
-    flow through the hash batch by batch, so no file is ever held in memory whole.
+    Lines are sorted and joined in blocks, so a huge file is spread over the cluster. A file of one
+    block is hashed on the spot; only longer ones are read a second time.
     """
+    files, found = materialize_measured(
+        _blocks(lines, lines_per_block)
+        .withColumn("sha256", F.sha2("content", 256))
+        .groupBy("file_id")
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            F.sum("size_bytes").alias("size_bytes"),
+            F.when(F.count("*") == 1, F.max("sha256")).alias("sha256"),
+        ),
+        long_files=F.count_if(F.col("sha256").isNull()),
+    )
+    if not found["long_files"]:
+        return files
+    long_files = files.where("sha256 IS NULL").drop("sha256")
+    their_lines = Lookup.of(long_files, ["file_id"], weight="line_count").attach(lines)
+    digests = _chained_digests(_blocks(their_lines, lines_per_block))
+    return files.where("sha256 IS NOT NULL").unionByName(long_files.join(digests, "file_id"))
+
+
+def _blocks(lines: DataFrame, lines_per_block: int) -> DataFrame:
+    """The ``content`` of each stretch of a file's line numbers."""
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).line_text
+    content = F.concat(F.array_join(in_order, "\n"), F.lit("\n")).cast("binary")
+    return (
+        lines.groupBy("file_id", F.floor(F.col("line_no") / lines_per_block).alias("block"))
+        .agg(F.count("*").alias("line_count"), content.alias("content"))
+        .withColumn("size_bytes", F.octet_length("content"))
+    )
+
+
+def _chained_digests(blocks: DataFrame) -> DataFrame:
+    """SHA-256 must see a file's bytes in order. They flow through it without being held whole."""
 
-    def hash_sorted_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        open_file, digest, line_count, size = None, None, 0, 0
-        for batch in batches:
-            finished = []
-            for file_id, texts in batch.groupby("file_id", sort=False)["text"]:
-                if file_id != open_file:
-                    if digest:
-                        finished.append((open_file, line_count, size, digest.hexdigest()))
-                    open_file, digest, line_count, size = file_id, hashlib.sha256(), 0, 0
-                content = b"\n".join(texts) + b"\n"
-                digest.update(content)
-                line_count, size = line_count + len(texts), size + len(content)
-            if finished:
-                yield pd.DataFrame(finished)
-        if digest:
-            yield pd.DataFrame([(open_file, line_count, size, digest.hexdigest())])
+    def hash_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for file_id, file_blocks in groupby(rows, key=lambda row: row["file_id"]):
+            digest = hashlib.sha256()
+            for block in file_blocks:
+                digest.update(block["content"])
+            yield pa.record_batch({"file_id": [file_id], "sha256": [digest.hexdigest()]})
 
     return (
-        lines.repartition("file_id")
-        .sortWithinPartitions("file_id", "line_no")
-        .select("file_id", F.col("line_text").cast("binary").alias("text"))
-        .mapInPandas(
-            hash_sorted_lines, "file_id bigint, line_count bigint, size_bytes bigint, sha256 string"
-        )
+        blocks.repartition("file_id")
+        .sortWithinPartitions("file_id", "block")
+        .select("file_id", "content")
+        .mapInArrow(hash_in_order, "file_id bigint, sha256 string")
     )
 
 
@@ -93,7 +119,7 @@ def check_integrity(declared: DataFrame, lines: DataFrame) -> DataFrame:
         F.when(F.col("file_name").isNull(), "unlisted")
         .when(F.col("line_count") == 0, "missing")
         .when(F.col("line_count") != F.col("declared_lines"), "wrong_length")
-        .when(F.col("sha256") != F.lower("declared_sha256"), "wrong_checksum")
+        .when(F.col("sha256") != ascii_lower("declared_sha256"), "wrong_checksum")
         .otherwise("ok")
     )
     return (

@@ -1,12 +1,11 @@
 """Comparisons between households: ranks, tiers, seasons and their part in the grid's peak."""
 
-import string
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions import calendar
 from meterlake.functions.energy import consumer_tier, tercile_tier, to_kwh, to_ticks
+from meterlake.functions.text import ascii_lower
 from meterlake.operators.ordering import Ordered, top
 from meterlake.operators.rollups import Rollups, tally
 
@@ -119,11 +118,7 @@ def peak_hour_use(readings: DataFrame) -> DataFrame:
 
 def matching_households(rows: DataFrame, text: str) -> DataFrame:
     """The rows whose id contains ``text`` literally, ignoring ASCII case only."""
-    id_text, wanted = (
-        F.translate(column, string.ascii_uppercase, string.ascii_lowercase)
-        for column in (F.col("lcl_id"), F.lit(text))
-    )
-    return rows.where(id_text.contains(wanted))
+    return rows.where(ascii_lower("lcl_id").contains(ascii_lower(F.lit(text))))
 
 
 def search_households(rollups: Rollups, text: str) -> DataFrame:

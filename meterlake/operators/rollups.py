@@ -23,8 +23,6 @@ from meterlake.functions.energy import (
 )
 from meterlake.sources.scratch import cached
 
-_LONGEST_MONTH = 31
-
 
 def tally(readings: DataFrame) -> DataFrame:
     """Each reading as a tally of its own. Spark drops the columns that a query leaves unused."""
@@ -146,7 +144,7 @@ class Rollups:
             F.max("ticks").alias("peak_ticks"),
         )
         present = _households_by_bit(
-            self.household_months, "month_start", "day_mask", _LONGEST_MONTH
+            self.household_months, "month_start", "day_mask", calendar.LONGEST_MONTH
         )
         return (
             days.withColumn("month_start", F.trunc("reading_date", "month"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.calendar import year_month
 from meterlake.operators import versions
-from meterlake.operators.cleansing import valid_readings
+from meterlake.operators.messages import valid_readings
 from meterlake.plans.incremental import in_months, months_of
 from meterlake.sources.scratch import cached
 from meterlake.sources.tables import COMPACTED, CORRECTED, HOUSEHOLD_FORECASTS

@@ -7,7 +7,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.operators.cleansing import clean_fields, encode_messages, is_accepted
+from meterlake.operators.cleansing import clean_fields, is_accepted
+from meterlake.operators.messages import encode_messages
 from meterlake.operators.resume import remaining_rows
 from meterlake.sources.csv_export import read_export
 from meterlake.sources.topics import Topic

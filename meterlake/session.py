@@ -8,15 +8,12 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     # Load times are stamped in the session's zone.
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # A reading takes about 7 bytes in Parquet, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
-    # Streams accept readings however late, so their state belongs on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A run has more generated classes than the default cache holds. Without isolation, streams
+    # share them too, instead of compiling their own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

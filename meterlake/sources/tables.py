@@ -263,7 +263,7 @@ LIVE_HOUSEHOLD = Table(
 SESSION_PARTS = Table(
     "session_parts",
     "lcl_id string, span_start timestamp_ntz, span_end timestamp_ntz, reading_count bigint, "
-    "ticks double, written_by string",
+    "ticks double, generation string, batch_id bigint",
     key=("lcl_id", "span_start"),
     month_of="span_start",
 )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.functions.calendar import now
-from meterlake.operators.cleansing import rejected_messages, valid_readings
+from meterlake.operators.messages import rejected_messages, valid_readings
 from meterlake.sources.tables import BATCH_LOG, DISTINCT_READINGS, INSPECTED, QUARANTINE, RAW
 from meterlake.sources.warehouse import Warehouse
 from meterlake.streaming.runner import Batch, StreamSetup
@@ -71,15 +71,24 @@ def record_batch(warehouse: Warehouse, report: BatchReport) -> None:
 def start_distinct_landing(setup: StreamSetup) -> StreamingQuery:
     """Append each distinct reading once, however often and however much later it is sent again.
 
-    The readings seen are Spark state, which grows with the table and should be kept in RocksDB.
+    The state holds the times of the first and last batch that brought each reading, which is new
+    while they are equal. Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle,
+    so a publisher stuck on one message cannot swamp a task.
     """
 
     def land(batch: Batch) -> None:
-        stamped = batch.rows.withColumn("ingested_at", now())
-        setup.warehouse.write_load(DISTINCT_READINGS, stamped, batch.load_id, gather=False)
-
-    first_seen = setup.readings().select("lcl_id", "reading_datetime", "kwh").dropDuplicates()
-    return setup.start(first_seen, setup.progress("distinct-landing"), land)
+        setup.warehouse.write_load(DISTINCT_READINGS, batch.rows, batch.load_id, gather=False)
+
+    first_seen = (
+        setup.readings()
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("lcl_id", "reading_datetime", "kwh")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .withColumn("ingested_at", now())
+    )
+    progress = setup.progress("distinct-landing")
+    return setup.start(first_seen, progress, land, "update", large_state=True)
 
 
 def start_quarantine(setup: StreamSetup) -> StreamingQuery:

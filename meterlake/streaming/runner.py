@@ -1,27 +1,42 @@
-"""What all streams share: their setup, saved progress and trigger."""
+"""What all streams share: their setup, saved progress, state store and trigger."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from meterlake.operators.cleansing import valid_readings
+from meterlake.operators.messages import valid_readings
 from meterlake.sources import files
 from meterlake.sources.topics import Topic
 from meterlake.sources.warehouse import Warehouse
 
 BATCH_INTERVAL = "5 seconds"
 
+# Streams accept readings however late, so state that grows with the data belongs on disk.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Batch:
-    """A micro-batch. Its ``load_id`` is the same on a replay and differs from all other loads."""
+    """A micro-batch of one generation of a stream; see :meth:`StreamSetup.progress`."""
 
     rows: DataFrame
     batch_id: int
-    load_id: str
+    generation: str
+
+    @property
+    def load_id(self) -> str:
+        """A name that is the same on a replay and differs from that of any other load."""
+        return f"stream-{self.generation}-{self.batch_id:09}"
 
 
 @dataclass(frozen=True)
@@ -80,17 +95,36 @@ class StreamSetup:
         progress: Progress,
         write: Callable[[Batch], object],
         output_mode: str = "append",
+        *,
+        large_state: bool = False,
     ) -> StreamingQuery:
-        """Start handing the batches of a streaming DataFrame to ``write``."""
+        """Start handing the batches of a streaming DataFrame to ``write``.
+
+        With ``large_state`` the state is kept in RocksDB, unless the session names another store.
+        """
 
         def write_batch(batch_rows: DataFrame, batch_id: int) -> None:
-            write(Batch(batch_rows, batch_id, f"stream-{progress.generation}-{batch_id:09}"))
+            write(Batch(batch_rows, batch_id, progress.generation))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            rows.writeStream.outputMode(output_mode)
-            .foreachBatch(write_batch)
-            .option("checkpointLocation", progress.folder)
-            .trigger(**trigger)
-            .start()
-        )
+        with _unless_set(self.warehouse.spark, STATE_ON_DISK if large_state else {}):
+            return (
+                rows.writeStream.outputMode(output_mode)
+                .foreachBatch(write_batch)
+                .option("checkpointLocation", progress.folder)
+                .trigger(**trigger)
+                .start()
+            )
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Lend the session the settings that it lacks. A stream copies them as it starts."""
+    lent = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in lent:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in lent:
+            spark.conf.unset(name)

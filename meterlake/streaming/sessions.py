@@ -6,7 +6,7 @@ are stored cut at the ends of months: a batch rewrites only the months that it h
 the parts are united when they are read.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,24 +36,29 @@ def add_batch(warehouse: Warehouse, batch: Batch) -> None:
     """Unite a batch of readings with the stored sessions of its months.
 
     Each month's rows name the batch that wrote them, so a replay adds nothing to the months that
-    it had already reached.
+    it had already reached. A stream that started over builds the months that it reaches afresh.
     """
     columns = {"year_month": year_month("reading_datetime"), "ticks": to_ticks("kwh")}
     arrived = _united(as_spans(batch.rows).withColumns(columns), _PART_KEYS)
+    signature = {"generation": F.lit(batch.generation), "batch_id": F.lit(batch.batch_id)}
 
     def store(parts: DataFrame) -> None:
-        signed = parts.withColumn("written_by", F.lit(batch.load_id))
-        warehouse.replace_partitions(SESSION_PARTS, signed)
+        warehouse.replace_partitions(SESSION_PARTS, parts.withColumns(signature))
 
     if not warehouse.has(SESSION_PARTS):
         store(arrived)
         return
     with cached(arrived):
-        months = [month for (month,) in arrived.select("year_month").distinct().collect()]
-        stored = warehouse.scan(SESSION_PARTS).where(F.col("year_month").isin(months))
-        reached = stored.where(F.col("written_by") == batch.load_id).select("year_month").distinct()
-        pending = ~F.col("year_month").isin([month for (month,) in reached.collect()])
-        store(_united(stored.drop("written_by").unionByName(arrived).where(pending), _PART_KEYS))
+        stored = warehouse.scan(SESSION_PARTS).where(
+            _in_months_of(arrived) & (F.col("generation") == batch.generation)
+        )
+        pending = ~_in_months_of(stored.where(F.col("batch_id") == batch.batch_id))
+        store(_united(stored.drop(*signature).unionByName(arrived).where(pending), _PART_KEYS))
+
+
+def _in_months_of(parts: DataFrame) -> Column:
+    months = parts.select("year_month").distinct().collect()
+    return F.col("year_month").isin([month for (month,) in months])
 
 
 def read_sessions(warehouse: Warehouse) -> DataFrame:

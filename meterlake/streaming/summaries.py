@@ -8,29 +8,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterlake.functions.calendar import clock_hour
+from meterlake.functions import set_bits
+from meterlake.functions.calendar import LONGEST_MONTH, clock_hour
 from meterlake.functions.curves import hourly_curve
 from meterlake.functions.energy import consumer_tier, to_kwh, to_ticks
-from meterlake.operators.rollups import kwh_figures
+from meterlake.operators.rollups import Rollups, kwh_figures
 from meterlake.sources.tables import HOUSEHOLD_HISTORY, LIVE_DAILY, LIVE_HOURLY, LIVE_HOUSEHOLD
 from meterlake.streaming.runner import Batch, StreamSetup
 
 
 def start_hourly_summary(setup: StreamSetup) -> StreamingQuery:
-    """Keep one row per clock hour with its kWh figures, readings and exact household count."""
-    readings = setup.readings().withColumn("reading_hour", clock_hour("reading_datetime"))
-    # A stream cannot count distinct values, so each household's first sighting in an hour is counted.
-    sightings = readings.select("reading_hour", "lcl_id").dropDuplicates()
+    """Keep one row per clock hour with its kWh figures, readings and exact household count.
+
+    A stream cannot count distinct values. So each household's first reading in an hour enters the
+    aggregate a second time, as a ``sighting``. Both inputs read the same columns of one shuffle,
+    which Spark then runs once, so no message is parsed twice.
+    """
+    key, sighting = ["reading_hour", "lcl_id"], F.col("sighting")
+    readings = (
+        setup.readings()
+        .select(clock_hour("reading_datetime").alias("reading_hour"), "lcl_id", "kwh")
+        .repartition(*key)
+    )
     hours = (
-        readings.select("reading_hour", "kwh")
-        .unionByName(sightings, allowMissingColumns=True)
+        readings.withColumn("sighting", F.lit(False))
+        .unionByName(readings.dropDuplicates(key).withColumn("sighting", F.lit(True)))
         .groupBy("reading_hour")
         .agg(
-            F.sum(to_ticks("kwh")).alias("ticks"),
+            F.sum(F.when(~sighting, to_ticks("kwh"))).alias("ticks"),
             F.min("kwh").alias("min_kwh"),
             F.max("kwh").alias("max_kwh"),
-            F.count("kwh").alias("reading_count"),
-            F.count("lcl_id").alias("household_count"),
+            F.count_if(~sighting).alias("reading_count"),
+            F.count_if(sighting).alias("household_count"),
         )
         .select("reading_hour", *kwh_figures(), "reading_count", "household_count")
     )
@@ -38,7 +47,7 @@ def start_hourly_summary(setup: StreamSetup) -> StreamingQuery:
     def store(batch: Batch) -> None:
         setup.warehouse.upsert(LIVE_HOURLY, batch.rows)
 
-    return setup.start(hours, setup.progress("hourly-summary"), store, "update")
+    return setup.start(hours, setup.progress("hourly-summary"), store, "update", large_state=True)
 
 
 def start_daily_peaks(setup: StreamSetup) -> StreamingQuery:
@@ -73,7 +82,7 @@ def start_household_summary(setup: StreamSetup, history: DataFrame) -> Streaming
     """
     warehouse, progress = setup.warehouse, setup.progress("household-summary")
     if progress.is_new:
-        warehouse.replace(HOUSEHOLD_HISTORY, _lifetimes(history))
+        warehouse.replace(HOUSEHOLD_HISTORY, _landed_lifetimes(history))
     landed = warehouse.read(HOUSEHOLD_HISTORY)
     if progress.is_new:
         warehouse.replace(LIVE_HOUSEHOLD, _with_tier(landed.withColumn("streamed_count", F.lit(0))))
@@ -89,17 +98,27 @@ def start_household_summary(setup: StreamSetup, history: DataFrame) -> Streaming
         )
         warehouse.upsert(LIVE_HOUSEHOLD, _with_tier(both))
 
-    return setup.start(_lifetimes(setup.readings()), progress, store, "update")
-
-
-def _lifetimes(readings: DataFrame) -> DataFrame:
-    """Per household its totals and set of dates, which the calendar bounds however much it sends."""
-    return readings.groupBy("lcl_id").agg(
+    # A household's set of dates is bounded by the calendar, however much it sends.
+    streamed = setup.readings().groupBy("lcl_id").agg(
         F.max("reading_datetime").alias("last_reading"),
         F.collect_set(F.to_date("reading_datetime")).alias("dates"),
         F.count("*").alias("reading_count"),
         F.sum(to_ticks("kwh")).alias("ticks"),
     )
+    return setup.start(streamed, progress, store, "update", large_state=True)
+
+
+def _landed_lifetimes(history: DataFrame) -> DataFrame:
+    """Per household its totals and dates, which are spelled out from its monthly tallies."""
+    dates = F.transform(
+        set_bits("day_mask", LONGEST_MONTH), lambda day: F.date_add("month_start", day)
+    )
+    return Rollups.of(history).household_months.groupBy("lcl_id").agg(
+        F.max("last_reading").alias("last_reading"),
+        F.flatten(F.collect_list(dates)).alias("dates"),
+        F.sum("reading_count").alias("reading_count"),
+        F.sum("ticks").alias("ticks"),
+    )
 
 
 def _with_tier(lifetimes: DataFrame) -> DataFrame:
