@@ -26,3 +26,8 @@ def set_bits(mask: ColumnOrName, width: int) -> Column:
     """The ascending positions, from 0, of the set bits among the lowest ``width`` of a mask."""
     positions = F.sequence(F.lit(0), F.lit(width - 1))
     return F.filter(positions, lambda position: F.bit_get(mask, position) == 1)
+
+
+def place_in_partition() -> Column:
+    """A row's number within its partition, from 0: the lower 33 bits of its increasing id."""
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)

@@ -60,7 +60,7 @@ def year_month(time: ColumnOrName) -> Column:
 
 def time_on(date: ColumnOrName, seconds: Column) -> Column:
     """The wall-clock time ``seconds`` after a date's midnight."""
-    return F.timestamp_add("SECOND", seconds, as_column(date).cast("timestamp_ntz"))
+    return as_column(date).cast("timestamp_ntz") + seconds.cast("interval second")
 
 
 def clock_hour(time: ColumnOrName) -> Column:

@@ -18,6 +18,7 @@ WHITE_SPACE = (
     "\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
+_VISIBLE_ASCII = r"\A[!-~]*+\z"
 _NUMBER = r"\A[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _YEAR = r"(?!0000)\d{4}"
 _HH_MM = r"(?:[01]\d|2[0-3]):[0-5]\d"
@@ -32,10 +33,14 @@ _KWH_DECIMAL = f"decimal(38,{KWH_DIGITS})"
 
 def trimmed(text: ColumnOrName) -> Column:
     """A text without outer Unicode white space. Null counts as empty."""
-    text = as_column(text)
-    # Trimming by a set of characters is slow, so texts with visible ASCII at both ends skip it.
-    bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
-    return F.when(bare, text).otherwise(F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE)))
+    # Trimming by a set of characters is slow, so texts padded with plain spaces at most skip it.
+    inner = F.trim(text)
+    is_bare = inner.between("!", "~") & F.substring(inner, -1, 1).between("!", "~")
+    return F.when(is_bare, inner).otherwise(_without_white_space(text))
+
+
+def _without_white_space(text: ColumnOrName) -> Column:
+    return F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE))
 
 
 def ascii_lower(text: ColumnOrName) -> Column:
@@ -45,7 +50,9 @@ def ascii_lower(text: ColumnOrName) -> Column:
 
 def stored_id(text: ColumnOrName) -> Column:
     """A household id as the raw table holds it: no tabs, line feeds or outer white space."""
-    return trimmed(F.replace(F.replace(text, F.lit("\t")), F.lit("\n")))
+    text = as_column(text)
+    cleaned = _without_white_space(F.translate(text, "\t\n", ""))
+    return F.when(text.rlike(_VISIBLE_ASCII), text).otherwise(cleaned)
 
 
 def decimal_number(text: ColumnOrName) -> Column:
@@ -81,12 +88,12 @@ def export_time(text: ColumnOrName) -> Column:
     and ``HH:MM[:SS[.fraction]]`` with an optional zone. Fraction and zone are cut off, not applied.
     """
     text = as_column(text)
-    dashed = F.when(F.substring(text, 5, 1) == "-", text).otherwise(
-        F.regexp_replace(text, r"\A(\d{4})(\d\d)", "$1-$2-")
+    has_dashes_and_seconds = (F.substring(text, 5, 1) == "-") & (F.substring(text, 17, 1) == ":")
+    dashed = F.regexp_replace(text, r"\A(\d{4})(\d\d)", "$1-$2-")
+    wall_clock = F.when(has_dashes_and_seconds, F.substring(text, 1, 19)).otherwise(
+        F.regexp_extract(dashed, r"\A.{10}(?:[ T][\d:]+)?", 0)
     )
-    wall_clock = F.regexp_extract(dashed, r"\A.{10}(?:[ T][\d:]+)?", 0)
-    other_form = F.when(text.rlike(_EXPORT_TIME), wall_clock.try_cast("timestamp_ntz"))
-    return F.coalesce(message_time(text), other_form)
+    return F.when(text.rlike(_EXPORT_TIME), wall_clock.try_cast("timestamp_ntz"))
 
 
 def csv_fields(line: ColumnOrName) -> Column:

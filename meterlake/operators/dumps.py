@@ -58,39 +58,52 @@ def clean_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return clean_fields(split.select("file_id", "line_no", *fields))
 
 
-def fingerprint_files(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
-    """Each file's line count, size and SHA-256, with every line ended by a line feed.
+def check_integrity(
+    declared: DataFrame, lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK
+) -> DataFrame:
+    """Set what arrived against what was declared. A null declaration is not checked.
 
     Lines are sorted and joined in blocks, so a huge file is spread over the cluster. A file of one
-    block is hashed on the spot; only longer ones are read a second time.
+    block is hashed on the spot. A longer one is read again, but only if it passed the other checks.
     """
-    files, found = materialize_measured(
+    arrived = (
         _blocks(lines, lines_per_block)
-        .withColumn("sha256", F.sha2("content", 256))
         .groupBy("file_id")
         .agg(
             F.sum("line_count").alias("line_count"),
-            F.sum("size_bytes").alias("size_bytes"),
-            F.when(F.count("*") == 1, F.max("sha256")).alias("sha256"),
-        ),
-        long_files=F.count_if(F.col("sha256").isNull()),
+            F.sum(F.octet_length("content")).alias("size_bytes"),
+            F.when(F.count("*") == 1, F.max(F.sha2("content", 256))).alias("sha256"),
+        )
     )
-    if not found["long_files"]:
-        return files
-    long_files = files.where("sha256 IS NULL").drop("sha256")
-    their_lines = Lookup.of(long_files, ["file_id"], weight="line_count").attach(lines)
-    digests = _chained_digests(_blocks(their_lines, lines_per_block))
-    return files.where("sha256 IS NOT NULL").unionByName(long_files.join(digests, "file_id"))
+    status = (
+        F.when(F.col("file_name").isNull(), "unlisted")
+        .when(F.col("line_count") == 0, "missing")
+        .when(F.col("line_count") != F.col("declared_lines"), "wrong_length")
+        .when(F.col("sha256") != ascii_lower("declared_sha256"), "wrong_checksum")
+        .otherwise("ok")
+    )
+    needs_digest = (status == "ok") & F.isnull("sha256") & F.isnotnull("declared_sha256")
+    files, found = materialize_measured(
+        declared.join(arrived, "file_id", "full").fillna(0, ["line_count", "size_bytes"]),
+        long_files=F.count_if(needs_digest),
+    )
+    if found["long_files"]:
+        long_files = files.where(needs_digest).select("file_id", "line_count")
+        their_lines = Lookup.of(long_files, ["file_id"], weight="line_count").attach(lines)
+        digests = _chained_digests(_blocks(their_lines, lines_per_block))
+        files = files.join(digests, "file_id", "left").withColumn(
+            "sha256", F.coalesce("sha256", "digest")
+        )
+    return files.select("file_id", "file_name", "line_count", "size_bytes", status.alias("status"))
 
 
 def _blocks(lines: DataFrame, lines_per_block: int) -> DataFrame:
     """The ``content`` of each stretch of a file's line numbers."""
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).line_text
     content = F.concat(F.array_join(in_order, "\n"), F.lit("\n")).cast("binary")
-    return (
-        lines.groupBy("file_id", F.floor(F.col("line_no") / lines_per_block).alias("block"))
-        .agg(F.count("*").alias("line_count"), content.alias("content"))
-        .withColumn("size_bytes", F.octet_length("content"))
+    block = F.floor(F.col("line_no") / lines_per_block).alias("block")
+    return lines.groupBy("file_id", block).agg(
+        F.count("*").alias("line_count"), content.alias("content")
     )
 
 
@@ -103,29 +116,13 @@ def _chained_digests(blocks: DataFrame) -> DataFrame:
             digest = hashlib.sha256()
             for block in file_blocks:
                 digest.update(block["content"])
-            yield pa.record_batch({"file_id": [file_id], "sha256": [digest.hexdigest()]})
+            yield pa.record_batch({"file_id": [file_id], "digest": [digest.hexdigest()]})
 
     return (
         blocks.repartition("file_id")
         .sortWithinPartitions("file_id", "block")
         .select("file_id", "content")
-        .mapInArrow(hash_in_order, "file_id bigint, sha256 string")
-    )
-
-
-def check_integrity(declared: DataFrame, lines: DataFrame) -> DataFrame:
-    """Set what arrived against what was declared. A null declaration is not checked."""
-    status = (
-        F.when(F.col("file_name").isNull(), "unlisted")
-        .when(F.col("line_count") == 0, "missing")
-        .when(F.col("line_count") != F.col("declared_lines"), "wrong_length")
-        .when(F.col("sha256") != ascii_lower("declared_sha256"), "wrong_checksum")
-        .otherwise("ok")
-    )
-    return (
-        declared.join(fingerprint_files(lines), "file_id", "full")
-        .fillna(0, ["line_count", "size_bytes"])
-        .select("file_id", "file_name", "line_count", "size_bytes", status.alias("status"))
+        .mapInArrow(hash_in_order, "file_id bigint, digest string")
     )
 
 

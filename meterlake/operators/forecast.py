@@ -128,7 +128,7 @@ def measures(forecast: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     actuals add up to 0, and null without any.
     """
     future = F.col("actual_kwh").isNull()
-    predicted, actual = to_ticks("forecast_kwh"), F.sum(to_ticks("actual_kwh"))
+    predicted, actual = F.col("forecast_kwh"), F.sum("actual_kwh")
 
     def variance(expected: Column) -> Column:
         return F.when(actual == 0, 0.0).otherwise(F.try_divide(actual - expected, actual))
@@ -136,9 +136,9 @@ def measures(forecast: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return forecast.groupBy(*by).agg(
         F.count("*").alias("total_records"),
         F.count_if(future).alias("future_records"),
-        to_kwh(actual).alias("actual_kwh"),
-        to_kwh(F.sum(predicted)).alias("forecast_kwh"),
-        to_kwh(F.sum(F.when(future, predicted))).alias("future_demand_kwh"),
+        actual.alias("actual_kwh"),
+        F.sum(predicted).alias("forecast_kwh"),
+        F.sum(F.when(future, predicted)).alias("future_demand_kwh"),
         variance(F.sum(predicted)).alias("variance"),
         variance(F.sum(F.when(~future, predicted))).alias("history_variance"),
     )

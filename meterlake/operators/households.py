@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterlake.functions import calendar
 from meterlake.functions.energy import consumer_tier, tercile_tier, to_kwh, to_ticks
 from meterlake.functions.text import ascii_lower
-from meterlake.operators.ordering import Ordered, top
+from meterlake.operators.ordering import exact_quantiles, in_order, top, with_position
 from meterlake.operators.rollups import Rollups, tally
 
 # The quantiles of average daily use that separate the tiers Low, Medium and High.
@@ -23,7 +23,7 @@ def rank_households(households: DataFrame) -> DataFrame:
         "lcl_id", "first_reading", "last_reading", "days_active",
         "total_kwh", "avg_daily_kwh", "reading_count", "consumer_tier",
     ]
-    ranked = Ordered(households.select(columns), _largest_first()).with_position()
+    ranked = with_position(in_order(households.select(columns), _largest_first()))
     return ranked.select("position", *columns)
 
 
@@ -35,9 +35,9 @@ def largest_consumers(households: DataFrame, limit: int = 10) -> DataFrame:
 
 def with_tercile_tiers(households: DataFrame) -> DataFrame:
     """Set the tiers of an unrounded household summary by the exact terciles of daily use."""
-    ordered = Ordered(households, ["avg_daily_kwh", "lcl_id"])
-    cuts = [F.lit(cut) for cut in ordered.quantiles("avg_daily_kwh", TERCILES)]
-    return ordered.rows.withColumn("consumer_tier", tercile_tier(F.col("avg_daily_kwh"), *cuts))
+    ordered = in_order(households, ["avg_daily_kwh", "lcl_id"])
+    cuts = [F.lit(cut) for cut in exact_quantiles(ordered, "avg_daily_kwh", TERCILES)]
+    return ordered.withColumn("consumer_tier", tercile_tier(F.col("avg_daily_kwh"), *cuts))
 
 
 def tier_shares(households: DataFrame) -> DataFrame:

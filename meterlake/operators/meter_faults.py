@@ -1,12 +1,16 @@
 """Signs of a faulty or bypassed meter in the sequence of its readings."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.calendar import SLOT_SECONDS, seconds_between
+from meterlake.functions.calendar import SLOT_SECONDS
 from meterlake.functions.energy import TICKS_PER_KWH, to_kwh, to_ticks
 from meterlake.operators.anomalies import MIN_EXCESS_KWH, MIN_STD_KWH, WARNING_Z
-from meterlake.operators.versions import latest_readings
+from meterlake.operators.lookup import Lookup
+from meterlake.operators.versions import READING_PRECEDENCE, latest_readings
+from meterlake.sources.scratch import materialize
 
 STUCK_READINGS = 12
 RECENT_DAYS = 7
@@ -19,48 +23,63 @@ _TOLERANCE_KWH = 1e-9
 def abnormal_swings(readings: DataFrame) -> DataFrame:
     """Half-hour changes, up or down, that are extreme among all of the household's changes.
 
-    Readings exactly 30 minutes apart share their *phase*, the second within the half hour. Working
-    per household and phase cuts an id that reports at any second into 1,800 series, none longer
-    than an ordinary household's.
+    One pass keeps each large change and reduces a household's small ones to their sums.
     """
-    phase = F.minute("reading_datetime") % 30 * 60 + F.second("reading_datetime")
-    series = ["lcl_id", "phase"]
-    in_order = Window.partitionBy(series).orderBy("reading_datetime")
-    elapsed = seconds_between(F.lag("reading_datetime").over(in_order), "reading_datetime")
-    changes = (
-        latest_readings(readings)
-        .withColumn("phase", phase)
-        .withColumn("previous_kwh", F.when(elapsed == SLOT_SECONDS, F.lag("kwh").over(in_order)))
-        .where("previous_kwh IS NOT NULL")
-        .withColumn("change", to_ticks("kwh") - to_ticks("previous_kwh"))
-    )
-    sums = changes.groupBy(series).agg(
-        F.count("*").alias("n"),
-        F.sum("change").alias("total"),
-        F.sum(F.col("change") * F.col("change")).alias("squares"),
+    change = F.col("change")
+    is_large = F.abs(change) > MIN_EXCESS_KWH * TICKS_PER_KWH
+    swing = F.when(is_large, F.struct("reading_datetime", "previous_kwh", "kwh", change))
+    sums = materialize(
+        _half_hour_changes(readings)
+        .groupBy("lcl_id", swing.alias("swing"))
+        .agg(
+            F.count("*").alias("n"),
+            F.sum(change).alias("total"),
+            F.sum(change * change).alias("squares"),
+        )
     )
-    household = Window.partitionBy("lcl_id")
-    n, total, squares = (F.sum(name).over(household) for name in ("n", "total", "squares"))
-    spreads = sums.select(
-        *series,
+    n, total, squares = F.sum("n"), F.sum("total"), F.sum("squares")
+    spreads = sums.groupBy("lcl_id").agg(
         (total / n).alias("mean"),
         (F.sqrt(F.greatest(n * squares - total * total, F.lit(0.0))) / n).alias("std"),
-    ).where(F.col("std") > MIN_STD_KWH * TICKS_PER_KWH)
+        F.count("swing").alias("swings"),
+    )
+    varying = spreads.where(F.col("std") > MIN_STD_KWH * TICKS_PER_KWH)
     return (
-        changes.where(F.abs("change") > MIN_EXCESS_KWH * TICKS_PER_KWH)
-        .join(spreads, series)
+        Lookup.of(varying, ["lcl_id"], weight="swings")
+        .attach(sums.where("swing IS NOT NULL").select("lcl_id", "swing.*"))
         .select(
             "lcl_id",
             "reading_datetime",
             "previous_kwh",
             "kwh",
-            to_kwh("change").alias("change_kwh"),
-            F.try_divide(F.col("change") - F.col("mean"), "std").alias("z_score"),
+            to_kwh(change).alias("change_kwh"),
+            ((change - F.col("mean")) / F.col("std")).alias("z_score"),
         )
         .where(F.abs("z_score") >= WARNING_Z)
     )
 
 
+def _half_hour_changes(readings: DataFrame) -> DataFrame:
+    """The latest readings that have one exactly 30 minutes before, with the ``change`` in ticks.
+
+    Each reading competes for its own time and, as the previous one, for the time half an hour on.
+    So a single aggregate both drops the copies and pairs the neighbours, with no window over an id.
+    """
+    time, is_own = F.col("reading_datetime"), F.col("is_own")
+    version = F.struct(*READING_PRECEDENCE)
+    competes_for = F.when(is_own, time).otherwise(time + timedelta(seconds=SLOT_SECONDS))
+    return (
+        readings.withColumn("is_own", F.explode(F.lit([True, False])))
+        .groupBy(competes_for.alias("reading_datetime"), "lcl_id")
+        .agg(
+            F.max(F.when(is_own, version)).kwh.alias("kwh"),
+            F.max(F.when(~is_own, version)).kwh.alias("previous_kwh"),
+        )
+        .withColumn("change", to_ticks("kwh") - to_ticks("previous_kwh"))
+        .where("change IS NOT NULL")
+    )
+
+
 def stuck_runs(readings: DataFrame, min_readings: int = STUCK_READINGS) -> DataFrame:
     """Runs of ``min_readings`` or more successive equal readings; gaps do not break a run.
 

@@ -1,70 +1,73 @@
-"""Positions, running totals and exact quantiles over a whole table, without a single-task sort."""
+"""Positions, running totals and exact quantiles over a whole table, without a single-task sort.
+
+:func:`in_order` lays rows out so that their partitions, taken in turn, follow a sort order. The
+other functions take such rows, or a filter or projection of them, and collect one number per
+partition to learn where each begins.
+"""
 
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions import ColumnOrName
-from meterlake.sources.scratch import materialize_measured
+from meterlake.functions import ColumnOrName, place_in_partition
+from meterlake.sources.scratch import materialize
 
 
-class Ordered:
-    """Rows cut into consecutive ranges of a sort order.
+def in_order(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Rows sorted across the cluster.
 
-    Spark samples the range limits, so the ranges are checkpointed: every later step and every
+    Spark samples the partitions' limits, so the result is checkpointed: every later step and every
     repeated task then sees the same ones. End ``order`` with a unique key, which makes positions
     repeatable and lets a large group of ties be split.
     """
+    return materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order))
+
+
+def with_position(ordered: DataFrame, name: str = "position", first: int = 1) -> DataFrame:
+    """Number ordered rows from ``first`` without gaps, and without a further shuffle."""
+    before = _total_before_partition(ordered, F.lit(1))
+    return ordered.withColumn(name, before + place_in_partition() + first)
+
+
+def with_running_total(ordered: DataFrame, name: str, amount: Column) -> DataFrame:
+    """Add the sum of a whole-number ``amount`` over ordered rows, up to and including each."""
+    placed = ordered.select(
+        "*",
+        _total_before_partition(ordered, amount).alias("_before"),
+        F.spark_partition_id().alias("_partition"),
+        place_in_partition().alias("_place"),
+    )
+    so_far = F.sum(amount).over(Window.partitionBy("_partition").orderBy("_place"))
+    return placed.select(*ordered.columns, (F.col("_before") + so_far).alias(name))
+
+
+def _total_before_partition(ordered: DataFrame, amount: Column) -> Column:
+    totals = dict(ordered.groupBy(F.spark_partition_id()).agg(F.sum(amount)).collect())
+    partitions = range(max(totals, default=0))
+    before = accumulate((totals.get(partition, 0) for partition in partitions), initial=0)
+    literals = ", ".join(f"{total}L" for total in before)
+    return F.expr(f"get(array({literals}), spark_partition_id())")
+
 
-    def __init__(self, rows: DataFrame, order: Sequence[ColumnOrName]):
-        ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-        self._order = list(order)
-        self._ranges, measured = materialize_measured(ranges, rows=F.count("*"))
-        self.count: int = measured["rows"]
-
-    def with_running_totals(self, **amounts: Column) -> DataFrame:
-        """Add a column per keyword: the sum of its amount up to and including the row."""
-        # One row per range, so this window and the broadcast are bounded by the partition count.
-        earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = (
-            self._ranges.groupBy("_range")
-            .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-            .select("_range", *[F.sum(name).over(earlier).alias(name) for name in amounts])
-        )
-        within = Window.partitionBy("_range").orderBy(*self._order)
-        so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        totals = {
-            name: F.coalesce(name, F.lit(0)) + F.sum(amount).over(so_far)
-            for name, amount in amounts.items()
-        }
-        return self._ranges.join(F.broadcast(offsets), "_range").withColumns(totals).drop("_range")
-
-    def with_position(self) -> DataFrame:
-        """Add ``position``, counted from 1 without gaps."""
-        return self.with_running_totals(position=F.lit(1))
-
-    def quantiles(self, column: str, shares: Sequence[float]) -> list[float | None]:
-        """Exact quantiles of the leading sort column, interpolated at ``share * (count - 1)``."""
-        if not self.count:
-            return [None] * len(shares)
-        # Fractions keep a position that is whole on paper from landing just beside a row.
-        spots = [1 + Fraction(str(share)) * (self.count - 1) for share in shares]
-        needed = [bound(spot) for spot in spots for bound in (math.floor, math.ceil)]
-        neighbours = self.with_position().where(F.col("position").isin(needed))
-        values = dict(neighbours.select("position", column).collect())
-        quantiles = []
-        for spot in spots:
-            low, high = values[math.floor(spot)], values[math.ceil(spot)]
-            quantiles.append(low + (high - low) * float(spot % 1))
-        return quantiles
-
-    @property
-    def rows(self) -> DataFrame:
-        """The checkpointed rows, for further use without computing them again."""
-        return self._ranges.drop("_range")
+def exact_quantiles(ordered: DataFrame, column: str, shares: Sequence[float]) -> list[float | None]:
+    """Quantiles of the leading sort column, interpolated at ``share * (count - 1)``."""
+    count = ordered.count()
+    if not count:
+        return [None] * len(shares)
+    # Fractions keep a position that is whole on paper from landing just beside a row.
+    spots = [Fraction(str(share)) * (count - 1) for share in shares]
+    needed = [bound(spot) for spot in spots for bound in (math.floor, math.ceil)]
+    numbered = with_position(ordered.select(column), first=0)
+    values = dict(numbered.where(F.col("position").isin(needed)).select("position", column).collect())
+    quantiles = []
+    for spot in spots:
+        low, high = values[math.floor(spot)], values[math.ceil(spot)]
+        quantiles.append(low + (high - low) * float(spot % 1))
+    return quantiles
 
 
 def top(rows: DataFrame, order: Sequence[ColumnOrName], limit: int) -> DataFrame:

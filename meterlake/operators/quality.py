@@ -211,3 +211,19 @@ def _join_offset_ranges(ranges: DataFrame, keys: list[str]) -> DataFrame:
             F.max(F.greatest("longest_gap", "gap")).alias("longest_gap"),
         )
     )
+
+
+def landed_by_partition(raw: DataFrame) -> DataFrame:
+    """Per topic partition and reading date, the raw table's rows and the offsets they came from."""
+    date = F.to_date("reading_datetime").alias("reading_date")
+    return (
+        raw.where("topic_partition IS NOT NULL")
+        .groupBy("topic_partition", date)
+        .agg(
+            F.count("*").alias("landed_rows"),
+            F.count_distinct("lcl_id").alias("household_count"),
+            to_kwh(F.sum(to_ticks("kwh"))).alias("total_kwh"),
+            F.min("topic_offset").alias("first_offset"),
+            F.max("topic_offset").alias("last_offset"),
+        )
+    )

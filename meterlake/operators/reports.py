@@ -17,7 +17,7 @@ from meterlake.functions.energy import (
 )
 from meterlake.operators.anomalies import with_daily_counts
 from meterlake.operators.ordering import top
-from meterlake.operators.rollups import Rollups
+from meterlake.operators.rollups import Rollups, tally
 
 ALERT_SHARE = 0.01
 
@@ -51,24 +51,27 @@ def kpis(readings: DataFrame, anomalies: DataFrame) -> DataFrame:
     return readings.sparkSession.sql(KPI_VIEW_SQL, readings=readings, anomalies=anomalies)
 
 
-def reading_statistics(readings: DataFrame) -> DataFrame:
-    """One unrounded row about all readings. Without any, counts are 0 and the rest null."""
-    ticks = F.sum(to_ticks("kwh"))
-    return readings.agg(
-        F.count("*").alias("raw_count"),
-        F.min("reading_datetime").alias("first_reading"),
-        F.max("reading_datetime").alias("last_reading"),
-        to_kwh(ticks, per=F.count("*")).alias("avg_kwh"),
+def reading_statistics(tallies: DataFrame) -> DataFrame:
+    """One unrounded row about all readings, from tallies of any grain that keeps ``lcl_id``.
+
+    Without readings, counts are 0 and the rest null.
+    """
+    ticks, count = F.sum("ticks"), F.sum("reading_count")
+    return tallies.agg(
+        F.coalesce(count, F.lit(0)).alias("raw_count"),
+        F.min("first_reading").alias("first_reading"),
+        F.max("last_reading").alias("last_reading"),
+        to_kwh(ticks, per=count).alias("avg_kwh"),
         F.count_distinct("lcl_id").alias("household_count"),
         to_kwh(ticks).alias("total_kwh"),
-        F.min("kwh").alias("min_kwh"),
-        F.max("kwh").alias("max_kwh"),
+        F.min("min_kwh").alias("min_kwh"),
+        F.max("max_kwh").alias("max_kwh"),
     )
 
 
 def headline_figures(readings: DataFrame) -> DataFrame:
     """The rounded figures of the executive page."""
-    return reading_statistics(readings).select(
+    return reading_statistics(tally(readings)).select(
         F.col("raw_count").alias("total_readings"),
         F.col("household_count").alias("total_households"),
         F.round("total_kwh", 2).alias("total_consumption_kwh"),

@@ -1,62 +1,63 @@
-"""The stretch of an export that a stopped publish still has to scan."""
+"""The stretch of an export that a stopped publish still has to scan.
 
-from pyspark.sql import DataFrame, Window
+Rows are ordered by ``section`` and ``row_no``. One pass counts each section's rows without parsing
+them. Those counts tell which sections hold given positions, and only these are ever sorted.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.cleansing import is_accepted
-from meterlake.operators.ordering import Ordered
-from meterlake.sources.scratch import materialize
-
-
-def remaining_rows(cleaned: DataFrame, start_after: int, max_sent: int = 0) -> DataFrame:
-    """Cleaned rows after the first ``start_after``, up to the ``max_sent``-th accepted one.
-
-    A ``max_sent`` of 0 means no limit. Rejected rows stay, so that they can be counted. ``scanned``
-    is a row's position in the export, and ``sent`` the number of accepted rows since the start.
-
-    One pass counts each section's rows. Running totals over those counts then tell which sections
-    the stretch lies in, and only these are sorted and numbered.
-    """
-    if start_after < 0 or max_sent < 0:
-        raise ValueError("The start position and the send limit must not be negative")
-    counts = cleaned.groupBy("section").agg(
-        F.count("*").alias("rows"), F.count_if(is_accepted()).alias("accepted")
-    )
-    sections = materialize(
-        Ordered(counts, ["section"])
-        .with_running_totals(rows_through=F.col("rows"), accepted_through=F.col("accepted"))
-        .where(F.col("rows_through") > start_after)
-        .select(
-            "section",
-            (F.col("rows_through") - F.col("rows")).alias("rows_before"),
-            (F.col("accepted_through") - F.col("accepted")).alias("accepted_before"),
-        )
-    )
-    opening = _numbered(cleaned, sections.where(F.col("rows_before") <= start_after))
-    first = opening.where(F.col("scanned") == start_after + 1).select("accepted_before").first()
-    passed_over = first.accepted_before if first else 0
-
-    within_limit = F.col("accepted_before") < passed_over + max_sent if max_sent else F.lit(True)
-    sent = F.col("accepted_before") + is_accepted().cast("int") - passed_over
-    return (
-        _numbered(cleaned, sections.where(within_limit))
-        .where((F.col("scanned") > start_after) & within_limit)
-        .select(*cleaned.columns, "scanned", sent.alias("sent"))
-    )
-
-
-def _numbered(cleaned: DataFrame, sections: DataFrame) -> DataFrame:
-    """The rows of consecutive sections with ``scanned`` and their own ``accepted_before``."""
-    first, last = sections.agg(F.min("section"), F.max("section")).first()
-    in_order = Window.partitionBy("section").orderBy("row_no")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    accepted_before = F.col("accepted_before") + F.count_if(is_accepted()).over(earlier)
-    return (
-        cleaned.where(F.col("section").between(first, last))
-        .join(sections, "section")
-        .select(
-            *cleaned.columns,
-            (F.col("rows_before") + F.row_number().over(in_order)).alias("scanned"),
-            accepted_before.alias("accepted_before"),
-        )
-    )
+from meterlake.operators.cleansing import clean_fields, is_accepted
+from meterlake.operators.ordering import in_order, with_position, with_running_total
+from meterlake.sources.scratch import materialize_measured
+
+# Under a send limit, the search starts this many times as wide and widens by as much each time.
+_WIDENING = 3
+
+
+class ExportIndex:
+    """Finds the rows of an export by their position, which counts from 1."""
+
+    def __init__(self, export: DataFrame):
+        self._export = export
+        sizes = export.groupBy("section").agg(F.count("*").alias("size"))
+        self._sections = with_running_total(in_order(sizes, ["section"]), "end", F.col("size"))
+
+    def rows_after(self, position: int) -> DataFrame:
+        """All rows after the first ``position``, cleaned. They are a plain filter on the export."""
+        first = self._numbered(position + 1, position + 1).first()
+        if first is None:
+            return clean_fields(self._export.limit(0))
+        section = F.col("section")
+        later = (section > first.section) | (F.col("row_no") >= first.row_no)
+        return clean_fields(self._export.where((section >= first.section) & later))
+
+    def rows_until_sent(self, position: int, max_sent: int) -> DataFrame:
+        """The cleaned rows after the first ``position``, up to the ``max_sent``-th accepted one.
+
+        Rejected rows stay, so that they can be counted. ``scanned`` is a row's position, and
+        ``sent`` the number of accepted rows from the start up to it. The search widens until it has
+        enough, so the rows parsed follow the limit rather than the length of the export.
+        """
+        width = max_sent
+        while True:
+            width *= _WIDENING
+            stretch, found = materialize_measured(
+                clean_fields(self._numbered(position + 1, position + width)),
+                rows=F.count("*"),
+                accepted=F.count_if(is_accepted()),
+            )
+            if found["accepted"] >= max_sent or found["rows"] < width:
+                break
+        accepted = is_accepted().cast("int")
+        counted = with_running_total(stretch, "sent", accepted)
+        return counted.where(F.col("sent") - accepted < max_sent)
+
+    def _numbered(self, first: int, last: int) -> DataFrame:
+        """The rows at the positions ``first`` to ``last`` in order, with these as ``scanned``."""
+        start = F.col("end") - F.col("size") + 1
+        holding = self._sections.where((start <= last) & (F.col("end") >= first))
+        low, high, begins_at = holding.agg(F.min("section"), F.max("section"), F.min(start)).first()
+        rows = self._export.where(F.col("section").between(low, high))
+        numbered = with_position(in_order(rows, ["section", "row_no"]), "scanned", begins_at or 1)
+        return numbered.where(F.col("scanned").between(first, last))

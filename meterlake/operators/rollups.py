@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from meterlake.functions import calendar
@@ -23,39 +23,43 @@ from meterlake.functions.energy import (
 )
 from meterlake.sources.scratch import cached
 
+_HOUR = ["reading_date", "hour"]
+_HOUSEHOLD_MONTH = ["lcl_id", "month_start"]
+_HOUSEHOLD_DAY = [*_HOUSEHOLD_MONTH, "reading_date"]
+_MERGED_BY = {
+    "ticks": "sum",
+    "reading_count": "sum",
+    "min_kwh": "min",
+    "max_kwh": "max",
+    "first_reading": "min",
+    "last_reading": "max",
+    "hour_mask": "bit_or",
+    "day_mask": "bit_or",
+}
+
 
 def tally(readings: DataFrame) -> DataFrame:
     """Each reading as a tally of its own. Spark drops the columns that a query leaves unused."""
-    time, date = F.col("reading_datetime"), F.to_date("reading_datetime")
-    return readings.select(
+    return readings.withColumn("ticks", to_ticks("kwh")).selectExpr(
         "lcl_id",
-        F.trunc(date, "month").alias("month_start"),
-        date.alias("reading_date"),
-        F.hour(time).alias("hour"),
-        to_ticks("kwh").alias("ticks"),
-        F.lit(1).alias("reading_count"),
-        F.col("kwh").alias("min_kwh"),
-        F.col("kwh").alias("max_kwh"),
-        time.alias("first_reading"),
-        time.alias("last_reading"),
-        F.expr("shiftleft(1, hour(reading_datetime)) AS hour_mask"),
-        F.expr("shiftleft(1, day(reading_datetime) - 1) AS day_mask"),
+        "trunc(to_date(reading_datetime), 'month') AS month_start",
+        "to_date(reading_datetime) AS reading_date",
+        "hour(reading_datetime) AS hour",
+        "ticks",
+        "1 AS reading_count",
+        "kwh AS min_kwh",
+        "kwh AS max_kwh",
+        "reading_datetime AS first_reading",
+        "reading_datetime AS last_reading",
+        "shiftleft(1, hour(reading_datetime)) AS hour_mask",
+        "shiftleft(1, day(reading_datetime) - 1) AS day_mask",
     )
 
 
-def merge_tallies(tallies: DataFrame, *keys: str) -> DataFrame:
-    """Merge tallies by ``keys``. ``parts`` counts those that went into each."""
-    return tallies.groupBy(*keys).agg(
-        F.sum("ticks").alias("ticks"),
-        F.sum("reading_count").alias("reading_count"),
-        F.min("min_kwh").alias("min_kwh"),
-        F.max("max_kwh").alias("max_kwh"),
-        F.min("first_reading").alias("first_reading"),
-        F.max("last_reading").alias("last_reading"),
-        F.bit_or("hour_mask").alias("hour_mask"),
-        F.bit_or("day_mask").alias("day_mask"),
-        F.count("*").alias("parts"),
-    )
+def merge_tallies(groups: GroupedData) -> DataFrame:
+    """Merge each group of tallies into one. ``parts`` counts those that went into it."""
+    merged = [F.expr(f"{merge}({figure}) AS {figure}") for figure, merge in _MERGED_BY.items()]
+    return groups.agg(*merged, F.count("*").alias("parts"))
 
 
 def kwh_figures(digits: int | None = KWH_DIGITS, mean_name: str = "avg_kwh") -> list[Column]:
@@ -122,16 +126,20 @@ class Rollups:
         """The grains of a readings table. Nothing is computed until a summary is used."""
         tallies = tally(readings)
         return cls(
-            merge_tallies(tallies, "reading_date", "hour"),
-            merge_tallies(tallies, "lcl_id", "month_start", "reading_date"),
-            merge_tallies(tallies, "lcl_id", "month_start"),
+            merge_tallies(tallies.groupBy(_HOUR)),
+            merge_tallies(tallies.groupBy(_HOUSEHOLD_DAY)),
+            merge_tallies(tallies.groupBy(_HOUSEHOLD_MONTH)),
         )
 
+    @classmethod
     @contextmanager
-    def shared(self) -> Iterator["Rollups"]:
-        """The same grains cached, so that any number of summaries take two scans in all."""
-        with cached(self.hours) as hours, cached(self.household_days) as days:
-            yield Rollups(hours, days, merge_tallies(days, "lcl_id", "month_start"))
+    def shared(cls, readings: DataFrame) -> Iterator["Rollups"]:
+        """The same grains from a single scan, cached so that any number of summaries share it."""
+        groups = tally(readings).groupingSets([_HOUR, _HOUSEHOLD_DAY], "hour", *_HOUSEHOLD_DAY)
+        with cached(merge_tallies(groups)) as both:
+            hours = both.where("hour IS NOT NULL").drop(*_HOUSEHOLD_MONTH)
+            days = both.where("hour IS NULL").drop("hour")
+            yield cls(hours, days, merge_tallies(days.groupBy(_HOUSEHOLD_MONTH)))
 
     def days(self) -> DataFrame:
         """Each date's tally with its households, peak hour (lowest on ties) and ``peak_ticks``."""
@@ -187,7 +195,7 @@ class Rollups:
         """One row per month with readings. The daily average is over its dates with readings."""
         month = F.month("month_start")
         total, *spread = kwh_figures(digits)
-        return merge_tallies(self.household_months, "month_start").select(
+        return merge_tallies(self.household_months.groupBy("month_start")).select(
             F.year("month_start").alias("year"),
             month.alias("month"),
             calendar.month_name(month).alias("month_name"),

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.operators import forecast
+from meterlake.session import shuffle_width
 
 # How strongly each day moves the level, the trend and its weekday's factor.
 ALPHA = 0.3
@@ -23,7 +24,9 @@ BETA_CHOICES = (0.01, 0.1, 0.3)
 def _starting_models(readings: DataFrame) -> DataFrame:
     """The trend model of each household's days above 0, as the updates divide by them."""
     demand = forecast.daily_demand(readings, ["lcl_id"], digits=None).where(F.col("kwh") > 0)
-    return forecast.fit(forecast.histories(demand, ["lcl_id"]))
+    # Spark sizes tasks by bytes, which would leave this much arithmetic to too few of them.
+    spread = demand.repartition(shuffle_width(readings.sparkSession), "lcl_id")
+    return forecast.fit(forecast.histories(spread, ["lcl_id"]))
 
 
 def _smoothed(alpha: Column | float, beta: Column | float, gamma: float) -> Column:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+READING_PRECEDENCE = ["ingested_at", "kwh"]
 FORECAST_KEY = ["lcl_id", "forecast_date", "model_name"]
 FORECAST_PRECEDENCE = ["generated_at", "forecast_kwh", "lower_bound", "upper_bound", "actual_kwh"]
 # Time comes first as it tells rows apart sooner than ids with a common prefix, so it sorts faster.
@@ -33,7 +34,7 @@ def latest_by_key(
 
 def latest_readings(readings: DataFrame, **aggregates: Column) -> DataFrame:
     """One reading per household and time: the last landed, and among those the greatest."""
-    return latest_by_key(readings, _READING_KEY, ["ingested_at", "kwh"], **aggregates)
+    return latest_by_key(readings, _READING_KEY, READING_PRECEDENCE, **aggregates)
 
 
 def compact_readings(readings: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def correct_readings(readings: DataFrame, corrections: DataFrame) -> DataFrame:
     ``action`` says what that message did to ``previous_kwh`` and is null for keys without one.
     Both sides meet in a single aggregate, which takes one shuffle where a join would take three.
     """
-    landed = readings.select(*_READING_KEY, F.struct("ingested_at", "kwh").alias("landed"))
+    landed = readings.select(*_READING_KEY, F.struct(*READING_PRECEDENCE).alias("landed"))
     sent = corrections.select(*_READING_KEY, F.struct(*_MESSAGE_PRECEDENCE).alias("sent"))
     action = (
         F.when(F.col("sent").isNull(), None)

@@ -1,18 +1,20 @@
 """Whole runs, for a scheduler to start with one command."""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from meterlake.operators.quality import row_counts
+from meterlake.operators.rollups import Rollups
 from meterlake.plans import gates
 from meterlake.plans.catalog import DEFAULT_DATABASE, set_up_catalog
 from meterlake.plans.detection import build_anomalies
-from meterlake.plans.forecasting import build_forecast
+from meterlake.plans.forecasting import forecast_from_daily_table
 from meterlake.plans.publish import publish_csv
 from meterlake.plans.stages import side_by_side, with_one_retry
-from meterlake.plans.summaries import build_summaries
+from meterlake.plans.summaries import store_summaries
 from meterlake.sources.inputs import READINGS
 from meterlake.sources.tables import ANALYTICS_TABLES, RAW
 from meterlake.sources.topics import Topic
@@ -38,18 +40,27 @@ def run_daily(
     that must exist, such as the export. A failed gate or stage stops all that follows it. Stages
     replace their tables, so their one retry cannot double rows. Returns the row counts of the seven
     tables as stored.
+
+    The readings are scanned three times: once for the gate, all summaries and the forecast, once
+    for the baselines, and once to score them.
     """
     spark, raw_path = warehouse.spark, raw_path or warehouse.path(RAW)
     gates.check_source(spark, source or raw_path)
     readings = READINGS.read_path(spark, raw_path)
-    log.info("Ingestion: %s", gates.verify_ingestion(readings).first().asDict())
 
-    def stage(job):
-        attempt = partial(job, readings, warehouse)
-        return partial(with_one_retry, job.__name__, attempt, retry_delay_seconds)
+    def stage(job: Callable, *arguments: object) -> Callable:
+        return partial(with_one_retry, job.__name__, partial(job, *arguments), retry_delay_seconds)
 
-    stage(build_summaries)()
-    side_by_side(spark, {"anomalies": stage(build_anomalies), "forecast": stage(build_forecast)})
+    with Rollups.shared(readings) as rollups:
+        log.info("Ingestion: %s", gates.verify_ingestion(readings, rollups).first().asDict())
+        stage(store_summaries, rollups, warehouse)()
+    side_by_side(
+        spark,
+        {
+            "anomalies": stage(build_anomalies, readings, warehouse),
+            "forecast": stage(forecast_from_daily_table, warehouse),
+        },
+    )
     stored = {table.name: warehouse.read(table) for table in ANALYTICS_TABLES if table is not RAW}
     return row_counts({RAW.name: readings, **stored})
 

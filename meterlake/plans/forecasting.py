@@ -8,24 +8,33 @@ from pyspark.sql import functions as F
 from meterlake.functions.calendar import now
 from meterlake.operators import forecast
 from meterlake.sources.scratch import materialize_measured
-from meterlake.sources.tables import FORECAST
+from meterlake.sources.tables import DAILY, FORECAST
 from meterlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def build_forecast(
-    readings: DataFrame,
-    warehouse: Warehouse,
-    horizon: int = forecast.HORIZON_DAYS,
-    model_name: str = forecast.MODEL_NAME,
+    readings: DataFrame, warehouse: Warehouse, horizon: int = forecast.HORIZON_DAYS
 ) -> dict[str, int]:
     """Replace the forecast table; returns the total and future rows written.
 
     With too short a history the old table is kept, and both counts are 0.
     """
+    return _store_forecast(forecast.daily_demand(readings), warehouse, horizon)
+
+
+def forecast_from_daily_table(
+    warehouse: Warehouse, horizon: int = forecast.HORIZON_DAYS
+) -> dict[str, int]:
+    """Like :func:`build_forecast`, from the exact totals of the stored daily table."""
+    kwh = F.round("total_kwh", forecast.FORECAST_DIGITS).alias("kwh")
+    return _store_forecast(warehouse.read(DAILY).select("reading_date", kwh), warehouse, horizon)
+
+
+def _store_forecast(demand: DataFrame, warehouse: Warehouse, horizon: int) -> dict[str, int]:
     rows, counts = materialize_measured(
-        forecast.seasonal_forecast(forecast.daily_demand(readings), horizon=horizon),
+        forecast.seasonal_forecast(demand, horizon=horizon),
         total_rows=F.count("*"),
         future_rows=F.count_if(F.col("actual_kwh").isNull()),
     )
@@ -34,7 +43,7 @@ def build_forecast(
             "A forecast needs %d days of history; the old one is kept", forecast.MIN_HISTORY_DAYS
         )
         return counts
-    stamped = rows.withColumns({"model_name": F.lit(model_name), "generated_at": now()})
+    stamped = rows.withColumns({"model_name": F.lit(forecast.MODEL_NAME), "generated_at": now()})
     warehouse.replace(FORECAST, stamped)
     log.info("Forecast stored: %s", counts)
     return counts

@@ -45,8 +45,9 @@ def load_dumps(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     accepted = clean_lines(lines, new_files).where(is_accepted())
     already_stored = dumped_readings(warehouse).where(among_new_files)
-    missing = accepted.join(already_stored, ["file_id", "line_no"], "left_anti")
-    warehouse.write_load(RAW, missing.withColumn("ingested_at", now()), load_id)
+    if not already_stored.isEmpty():
+        accepted = accepted.join(already_stored, ["file_id", "line_no"], "left_anti")
+    warehouse.write_load(RAW, accepted.withColumn("ingested_at", now()), load_id)
 
     stored = dumped_readings(warehouse).where(among_new_files).groupBy("file_id").count()
     loaded = F.coalesce("count", F.lit(0))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from meterlake.operators.cleansing import clean_fields, is_accepted
 from meterlake.operators.messages import encode_messages
-from meterlake.operators.resume import remaining_rows
+from meterlake.operators.resume import ExportIndex
+from meterlake.session import core_count, unless_set
 from meterlake.sources.csv_export import read_export
 from meterlake.sources.topics import Topic
 
@@ -20,7 +21,8 @@ log = logging.getLogger(__name__)
 class Published:
     """What a publish did. To continue it, pass ``scanned`` as the next ``start_after``.
 
-    Rows passed over at the start are scanned but not skipped. ``rows`` are the rows sent.
+    Rows passed over at the start are scanned but not skipped. ``rows`` are the rows sent; under a
+    send limit they are numbered by ``scanned`` and ``sent``.
     """
 
     scanned: int
@@ -40,8 +42,10 @@ def publish_csv(
     order_column: str | None = None,
 ) -> Published:
     """Read the CSV export at ``source`` and publish it; see :func:`publish_rows`."""
-    export = read_export(spark, source, multiline=multiline, order_column=order_column)
-    return publish_rows(export, topic, start_after=start_after, max_sent=max_sent)
+    # Rows are numbered within file splits, which must stay the same while executors come and go.
+    with unless_set(spark, {"spark.sql.files.minPartitionNum": core_count(spark)}):
+        export = read_export(spark, source, multiline=multiline, order_column=order_column)
+        return publish_rows(export, topic, start_after=start_after, max_sent=max_sent)
 
 
 def publish_rows(
@@ -52,11 +56,8 @@ def publish_rows(
     The first ``start_after`` rows, good or bad, are passed over. Sending stops after ``max_sent``
     messages, unless that is 0. Without either, this is one pass with no shuffle.
     """
-    began = time.monotonic()
-    rows = clean_fields(export)
-    if start_after or max_sent:
-        rows = remaining_rows(rows, start_after, max_sent)
-    counts = Observation()
+    began, counts = time.monotonic(), Observation()
+    rows = _rows_to_scan(export, start_after, max_sent)
     counted = rows.observe(
         counts, F.count("*").alias("rows"), F.count_if(is_accepted()).alias("sent")
     )
@@ -67,3 +68,11 @@ def publish_rows(
     published = Published(scanned, sent, read - sent, rows.where(is_accepted()))
     log.info("%s at %.0f messages/s", published, sent / (time.monotonic() - began))
     return published
+
+
+def _rows_to_scan(export: DataFrame, start_after: int, max_sent: int) -> DataFrame:
+    if start_after < 0 or max_sent < 0:
+        raise ValueError("The start position and the send limit must not be negative")
+    if max_sent:
+        return ExportIndex(export).rows_until_sent(start_after, max_sent)
+    return ExportIndex(export).rows_after(start_after) if start_after else clean_fields(export)

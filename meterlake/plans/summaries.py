@@ -22,22 +22,27 @@ def build_summaries(readings: DataFrame, warehouse: Warehouse) -> dict[str, int]
     """
     if _nothing_to_summarise(readings):
         return {}
-    with Rollups.of(readings).shared() as rollups:
-        contents = {
-            HOURLY: rollups.hourly(),
-            DAILY: rollups.daily(),
-            MONTHLY: rollups.monthly(),
-            HOUSEHOLD: rollups.households(),
-            HOUSEHOLD_MONTHS: rollups.household_months,
-        }
-        return _replace_all(warehouse, contents)
+    with Rollups.shared(readings) as rollups:
+        return store_summaries(rollups, warehouse)
+
+
+def store_summaries(rollups: Rollups, warehouse: Warehouse) -> dict[str, int]:
+    """What :func:`build_summaries` does, for a caller that has other uses for the same rollups."""
+    contents = {
+        HOURLY: rollups.hourly(),
+        DAILY: rollups.daily(),
+        MONTHLY: rollups.monthly(),
+        HOUSEHOLD: rollups.households(),
+        HOUSEHOLD_MONTHS: rollups.household_months,
+    }
+    return _replace_all(warehouse, contents)
 
 
 def backfill_summaries(readings: DataFrame, warehouse: Warehouse) -> dict[str, int]:
     """Replace the hourly, daily and monthly tables at full precision; returns their row counts."""
     if _nothing_to_summarise(readings):
         return {}
-    with Rollups.of(readings).shared() as rollups:
+    with Rollups.shared(readings) as rollups:
         contents = {
             HOURLY: rollups.hourly(digits=None),
             DAILY: rollups.daily(digits=None),

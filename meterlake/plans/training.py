@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,14 +40,21 @@ def train_household_demand(
 ) -> Trained:
     """Learn each household's next daily total from the dates before the last ``test_days``."""
     totals = daily_demand(readings, ["lcl_id"], digits=None)
-    return _train(totals, "lcl_id", warehouse.folder("models", "household_demand"), test_days)
+    return _train(totals, "lcl_id", _new_model_path(warehouse, "household_demand"), test_days)
 
 
-def train_grid_load(readings: DataFrame, warehouse: Warehouse, test_days: int = TEST_DAYS) -> Trained:
+def train_grid_load(
+    readings: DataFrame, warehouse: Warehouse, test_days: int = TEST_DAYS
+) -> Trained:
     """Learn the mean reading of each ``hour`` a day ahead, from before the last ``test_days``."""
     totals = daily_demand(readings.withColumn("hour", F.hour("reading_datetime")), ["hour"], None)
     loads = totals.withColumn("kwh", F.col("kwh") / F.col("reading_count"))
-    return _train(loads, "hour", warehouse.folder("models", "grid_load"), test_days)
+    return _train(loads, "hour", _new_model_path(warehouse, "grid_load"), test_days)
+
+
+def _new_model_path(warehouse: Warehouse, name: str) -> str:
+    """Earlier models stay, so that one can be gone back to. Their names sort by age."""
+    return warehouse.folder("models", name, f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}")
 
 
 def _train(days: DataFrame, series: str, model_path: str, test_days: int) -> Trained:
@@ -56,7 +64,7 @@ def _train(days: DataFrame, series: str, model_path: str, test_days: int) -> Tra
     days_to_go = (measured["tomorrow"] or 0) - F.unix_date("reading_date")
     model = boosting.train(examples.where(days_to_go > test_days), series)
     if model:
-        model.write().overwrite().save(model_path)
+        model.save(model_path)
     else:
         log.warning("Nothing to learn from; predictions repeat the previous day")
     predictions = boosting.predict(model, examples).select(

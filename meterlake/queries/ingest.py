@@ -21,12 +21,18 @@ from meterlake.sources.warehouse import Warehouse
 def csv_publish_resume(
     spark: SparkSession, data_dir: str, start_after: int | None = None, max_sent: int = 10_000
 ) -> DataFrame:
-    """Resume a publish, by default a third into the export, and list the rows that it sends."""
+    """Resume a publish, by default a third into the export, and list the rows that it sends.
+
+    A ``max_sent`` of 0 sends all the rest.
+    """
     export = in_sections(EXPORT_ROWS.read(spark, data_dir))
-    if start_after is None:
-        start_after = export.count() // 3
-    topic = FolderTopic(work_folder(spark))
-    published = publish_rows(export, topic, start_after=start_after, max_sent=max_sent)
+    length = export.count()
+    published = publish_rows(
+        export,
+        FolderTopic(work_folder(spark)),
+        start_after=length // 3 if start_after is None else start_after,
+        max_sent=max_sent or max(length, 1),
+    )
     return published.rows.select("row_no", "scanned", "sent", "lcl_id", "reading_datetime", "kwh")
 
 

@@ -49,7 +49,7 @@ def stream_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly summary as kept from the topic."""
     setup = _replay(spark, data_dir)
     summaries.start_hourly_summary(setup).awaitTermination()
-    return setup.warehouse.read(tables.LIVE_HOURLY)
+    return setup.warehouse.read(tables.LIVE_HOURLY).drop("generation", "batch_id")
 
 
 def stream_daily_peak(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,11 @@
-"""The Spark session that the command line uses.
+"""The Spark session that the command line uses, and settings that a job borrows for a while.
 
-Results never depend on these settings, so the library also runs in a session made elsewhere.
+Results never depend on the defaults here, so the library also runs in a session made elsewhere.
 """
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -21,7 +24,30 @@ DEFAULTS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("meterlake").config(map=DEFAULTS | (settings or {}))
+    builder = SparkSession.builder.appName("meterlake").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def core_count(spark: SparkSession) -> int:
+    """How many tasks the cluster can run at once just now."""
+    return spark.sparkContext.defaultParallelism
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before Spark joins the small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Lend the session, for the length of a block, those of the settings that it lacks."""
+    lent = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in lent:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in lent:
+            spark.conf.unset(name)

@@ -76,6 +76,7 @@ _MESSAGE_KEY = ("topic_partition", "topic_offset")
 _SPREAD_AND_COUNTS = (
     "avg_kwh double, min_kwh double, max_kwh double, reading_count bigint, household_count bigint"
 )
+_WRITTEN_BY = "generation string, batch_id bigint"
 _BAND = "actual_kwh double, forecast_kwh double, lower_bound double, upper_bound double"
 
 # The seven analytics tables.
@@ -234,7 +235,7 @@ LIVE_ALERTS = Table(
 )
 LIVE_HOURLY = Table(
     "live_hourly",
-    f"reading_hour timestamp_ntz, total_kwh double, {_SPREAD_AND_COUNTS}",
+    f"reading_hour timestamp_ntz, total_kwh double, {_SPREAD_AND_COUNTS}, {_WRITTEN_BY}",
     key=("reading_hour",),
     month_of="reading_hour",
     calendar_sized=True,
@@ -263,7 +264,7 @@ LIVE_HOUSEHOLD = Table(
 SESSION_PARTS = Table(
     "session_parts",
     "lcl_id string, span_start timestamp_ntz, span_end timestamp_ntz, reading_count bigint, "
-    "ticks double, generation string, batch_id bigint",
+    f"ticks double, {_WRITTEN_BY}",
     key=("lcl_id", "span_start"),
     month_of="span_start",
 )

@@ -11,11 +11,16 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.functions import place_in_partition
+from meterlake.session import core_count
 from meterlake.sources import files
 from meterlake.sources.inputs import MESSAGES
 
 MESSAGES_PER_BATCH = 100_000
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+# Spark reads so little in a few tasks, which would leave most cores out of the costly parsing.
+_UNSPLIT_BYTES_PER_CORE = 1024 * 1024
+_KAFKA_SCHEME = "kafka://"
 
 
 class Topic(Protocol):
@@ -39,21 +44,26 @@ class KafkaTopic:
     name: str
     messages_per_batch: int = MESSAGES_PER_BATCH
 
-    def read_options(self) -> dict[str, str]:
-        """Source options. Offsets lost to retention or compaction do not stop a reader."""
+    def read_options(self, spark: SparkSession) -> dict[str, str]:
+        """Source options.
+
+        Offsets lost to retention or compaction do not stop a reader. Partitions are cut into offset
+        ranges, so that neither their small number nor a crowded one limits the cluster.
+        """
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
+            "minPartitions": str(core_count(spark)),
         }
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self.read_options())
+        reader = spark.readStream.format("kafka").options(**self.read_options(spark))
         return from_kafka(reader.option("maxOffsetsPerTrigger", self.messages_per_batch).load())
 
     def backlog(self, spark: SparkSession) -> DataFrame:
-        return from_kafka(spark.read.format("kafka").options(**self.read_options()).load())
+        return from_kafka(spark.read.format("kafka").options(**self.read_options(spark)).load())
 
     def publish(self, messages: DataFrame) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
@@ -94,23 +104,25 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         files.require(spark, self.path, "Topic")
-        limit = self.bytes_per_batch or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        cores = core_count(spark)
+        limit = self.bytes_per_batch or BATCH_BYTES_PER_CORE * cores
         # The file source takes a single file only as a pattern, so the name is written as one.
         folder, slash, name = self.path.rstrip("/").rpartition("/")
         pattern = folder + slash + "{" + re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", name) + "}"
         reader = spark.readStream.schema(MESSAGES.schema).option("maxBytesPerTrigger", limit)
-        return reader.parquet(pattern)
+        messages = reader.parquet(pattern)
+        if files.size_bytes(spark, self.path) < _UNSPLIT_BYTES_PER_CORE * cores:
+            return messages.repartition(cores, "topic_partition", "topic_offset")
+        return messages
 
     def backlog(self, spark: SparkSession) -> DataFrame:
         return MESSAGES.read_path(spark, self.path)
 
     def publish(self, messages: DataFrame) -> None:
         """Append without a shuffle: each task is a partition, numbered on from earlier offsets."""
-        partition = F.spark_partition_id().cast("bigint")
-        position = F.monotonically_increasing_id() - F.shiftleft(partition, 33)
         records = messages.select(
-            partition.alias("topic_partition"),
-            (position + self._next_offset(messages.sparkSession)).alias("topic_offset"),
+            F.spark_partition_id().cast("bigint").alias("topic_partition"),
+            (place_in_partition() + self._next_offset(messages.sparkSession)).alias("topic_offset"),
             F.localtimestamp().alias("sent_at"),
             F.col("message_key").cast("binary"),
             F.col("message_value").cast("binary"),
@@ -123,3 +135,13 @@ class FolderTopic:
         if not files.exists(spark, self.path):
             return 0
         return self.backlog(spark).agg(F.coalesce(F.max("topic_offset") + 1, F.lit(0))).first()[0]
+
+
+def topic_at(address: str, messages_per_batch: int = MESSAGES_PER_BATCH) -> Topic:
+    """The topic at ``kafka://host:port[,host:port]/name``, or else in the folder ``address``."""
+    if not address.startswith(_KAFKA_SCHEME):
+        return FolderTopic(address)
+    servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
+    if not servers or not name:
+        raise ValueError(f"Expected {_KAFKA_SCHEME}host:port/name, not {address!r}")
+    return KafkaTopic(servers, name, messages_per_batch)

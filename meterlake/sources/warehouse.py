@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.session import core_count
 from meterlake.sources import files
 from meterlake.sources.scratch import cached, work_folder
 from meterlake.sources.tables import Table
@@ -103,10 +104,17 @@ class Warehouse:
 
 
 def _gathered(table: Table, rows: DataFrame) -> DataFrame:
-    """Bring each folder's rows together. Rebalancing splits big folders among many tasks."""
-    if not table.calendar_sized:
-        return rows.hint("rebalance", *table.partition_types)
-    return rows.repartition("year_month") if table.month_of else rows.repartition(1)
+    """Bring the rows of each folder together, in files of a useful size.
+
+    A big folder is cut into one stripe of households per core. All cores then write, and a
+    household's rows lie side by side, where later aggregates merge them before their shuffle.
+    Rebalancing joins small stripes and splits the one that holds a hot id.
+    """
+    if table.calendar_sized:
+        return rows.repartition("year_month") if table.month_of else rows.repartition(1)
+    stripe = F.pmod(F.xxhash64(table.key[0]), F.lit(core_count(rows.sparkSession)))
+    striped = rows.withColumn("_stripe", stripe)
+    return striped.hint("rebalance", *table.partition_types, "_stripe").drop("_stripe")
 
 
 def _partition_column(table: Table) -> str:

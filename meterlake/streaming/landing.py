@@ -13,6 +13,7 @@ from meterlake.functions.calendar import now
 from meterlake.operators.messages import rejected_messages, valid_readings
 from meterlake.sources.tables import BATCH_LOG, DISTINCT_READINGS, INSPECTED, QUARANTINE, RAW
 from meterlake.sources.warehouse import Warehouse
+from meterlake.streaming.novelty import is_new_key, with_batch_time
 from meterlake.streaming.runner import Batch, StreamSetup
 
 log = logging.getLogger(__name__)
@@ -69,21 +70,15 @@ def record_batch(warehouse: Warehouse, report: BatchReport) -> None:
 
 
 def start_distinct_landing(setup: StreamSetup) -> StreamingQuery:
-    """Append each distinct reading once, however often and however much later it is sent again.
-
-    The state holds the times of the first and last batch that brought each reading, which is new
-    while they are equal. Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle,
-    so a publisher stuck on one message cannot swamp a task.
-    """
+    """Append each distinct reading once, however often and however much later it is sent again."""
 
     def land(batch: Batch) -> None:
         setup.warehouse.write_load(DISTINCT_READINGS, batch.rows, batch.load_id, gather=False)
 
     first_seen = (
-        setup.readings()
-        .withColumn("batch_time", F.current_timestamp())
+        with_batch_time(setup.readings())
         .groupBy("lcl_id", "reading_datetime", "kwh")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .agg(is_new_key().alias("is_new"))
         .where("is_new")
         .withColumn("ingested_at", now())
     )

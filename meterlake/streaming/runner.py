@@ -1,14 +1,15 @@
 """What all streams share: their setup, saved progress, state store and trigger."""
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.operators.messages import valid_readings
+from meterlake.session import unless_set
 from meterlake.sources import files
 from meterlake.sources.topics import Topic
 from meterlake.sources.warehouse import Warehouse
@@ -38,6 +39,12 @@ class Batch:
         """A name that is the same on a replay and differs from that of any other load."""
         return f"stream-{self.generation}-{self.batch_id:09}"
 
+    def signed(self, rows: DataFrame) -> DataFrame:
+        """Rows marked as written by this batch, so that its replay can recognise them."""
+        return rows.withColumns(
+            {"generation": F.lit(self.generation), "batch_id": F.lit(self.batch_id)}
+        )
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -107,7 +114,8 @@ class StreamSetup:
             write(Batch(batch_rows, batch_id, progress.generation))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _unless_set(self.warehouse.spark, STATE_ON_DISK if large_state else {}):
+        # A stream copies the session's settings as it starts.
+        with unless_set(self.warehouse.spark, STATE_ON_DISK if large_state else {}):
             return (
                 rows.writeStream.outputMode(output_mode)
                 .foreachBatch(write_batch)
@@ -115,16 +123,3 @@ class StreamSetup:
                 .trigger(**trigger)
                 .start()
             )
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Lend the session the settings that it lacks. A stream copies them as it starts."""
-    lent = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in lent:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in lent:
-            spark.conf.unset(name)

@@ -40,20 +40,16 @@ def add_batch(warehouse: Warehouse, batch: Batch) -> None:
     """
     columns = {"year_month": year_month("reading_datetime"), "ticks": to_ticks("kwh")}
     arrived = _united(as_spans(batch.rows).withColumns(columns), _PART_KEYS)
-    signature = {"generation": F.lit(batch.generation), "batch_id": F.lit(batch.batch_id)}
-
-    def store(parts: DataFrame) -> None:
-        warehouse.replace_partitions(SESSION_PARTS, parts.withColumns(signature))
-
     if not warehouse.has(SESSION_PARTS):
-        store(arrived)
+        warehouse.replace_partitions(SESSION_PARTS, batch.signed(arrived))
         return
     with cached(arrived):
         stored = warehouse.scan(SESSION_PARTS).where(
             _in_months_of(arrived) & (F.col("generation") == batch.generation)
         )
         pending = ~_in_months_of(stored.where(F.col("batch_id") == batch.batch_id))
-        store(_united(stored.drop(*signature).unionByName(arrived).where(pending), _PART_KEYS))
+        parts = stored.select(arrived.columns).unionByName(arrived).where(pending)
+        warehouse.replace_partitions(SESSION_PARTS, batch.signed(_united(parts, _PART_KEYS)))
 
 
 def _in_months_of(parts: DataFrame) -> Column:

@@ -4,6 +4,8 @@ Running totals are Spark state. Each batch emits the full figures of the keys th
 these replace the stored rows by key.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,40 +16,61 @@ from meterlake.functions.curves import hourly_curve
 from meterlake.functions.energy import consumer_tier, to_kwh, to_ticks
 from meterlake.operators.rollups import Rollups, kwh_figures
 from meterlake.sources.tables import HOUSEHOLD_HISTORY, LIVE_DAILY, LIVE_HOURLY, LIVE_HOUSEHOLD
+from meterlake.sources.warehouse import Warehouse
+from meterlake.streaming.novelty import is_new_key, with_batch_time
 from meterlake.streaming.runner import Batch, StreamSetup
 
 
 def start_hourly_summary(setup: StreamSetup) -> StreamingQuery:
     """Keep one row per clock hour with its kWh figures, readings and exact household count.
 
-    A stream cannot count distinct values. So each household's first reading in an hour enters the
-    aggregate a second time, as a ``sighting``. Both inputs read the same columns of one shuffle,
-    which Spark then runs once, so no message is parsed twice.
+    A stream cannot count distinct values. So each reading enters the aggregate twice: for its hour
+    as a whole (a null id), and for its household, to learn whether that is new to the hour. Both
+    combine before the shuffle, so an id that floods one hour weighs no more than any other.
     """
-    key, sighting = ["reading_hour", "lcl_id"], F.col("sighting")
-    readings = (
-        setup.readings()
-        .select(clock_hour("reading_datetime").alias("reading_hour"), "lcl_id", "kwh")
-        .repartition(*key)
-    )
-    hours = (
-        readings.withColumn("sighting", F.lit(False))
-        .unionByName(readings.dropDuplicates(key).withColumn("sighting", F.lit(True)))
-        .groupBy("reading_hour")
+    changes = (
+        with_batch_time(setup.readings())
+        .withColumn("reading_hour", clock_hour("reading_datetime"))
+        .withColumn("lcl_id", F.explode(F.array(F.lit(None), "lcl_id")))
+        .groupBy("reading_hour", "lcl_id")
         .agg(
-            F.sum(F.when(~sighting, to_ticks("kwh"))).alias("ticks"),
+            F.sum(to_ticks("kwh")).alias("ticks"),
             F.min("kwh").alias("min_kwh"),
             F.max("kwh").alias("max_kwh"),
-            F.count_if(~sighting).alias("reading_count"),
-            F.count_if(sighting).alias("household_count"),
+            F.count("*").alias("reading_count"),
+            is_new_key().alias("is_new"),
         )
-        .select("reading_hour", *kwh_figures(), "reading_count", "household_count")
     )
+    store = partial(_store_hours, setup.warehouse)
+    return setup.start(changes, setup.progress("hourly-summary"), store, "update", large_state=True)
 
-    def store(batch: Batch) -> None:
-        setup.warehouse.upsert(LIVE_HOURLY, batch.rows)
 
-    return setup.start(hours, setup.progress("hourly-summary"), store, "update", large_state=True)
+def _store_hours(warehouse: Warehouse, batch: Batch) -> None:
+    """Replace the changed hours, adding their new households to those counted before.
+
+    A stored row names the batch that wrote it, so a replay does not add them again.
+    """
+    whole_hour = F.col("lcl_id").isNull()
+    hours = batch.rows.groupBy("reading_hour").agg(
+        F.count_if(F.col("is_new") & ~whole_hour).alias("new_households"),
+        *[
+            F.max(F.when(whole_hour, F.col(name))).alias(name)
+            for name in ("ticks", "min_kwh", "max_kwh", "reading_count")
+        ],
+    )
+    stored = (
+        warehouse.read(LIVE_HOURLY)
+        .where(F.col("generation") == batch.generation)
+        .select("reading_hour", "household_count", "batch_id")
+    )
+    added = F.when(F.col("batch_id") == batch.batch_id, 0).otherwise(F.col("new_households"))
+    current = hours.join(stored, "reading_hour", "left").select(
+        "reading_hour",
+        *kwh_figures(),
+        "reading_count",
+        (F.coalesce("household_count", F.lit(0)) + added).alias("household_count"),
+    )
+    warehouse.upsert(LIVE_HOURLY, batch.signed(current))
 
 
 def start_daily_peaks(setup: StreamSetup) -> StreamingQuery:

@@ -20,7 +20,7 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of SQL over a folder's tables."""
     with duckdb_over(data_dir) as connection:
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
