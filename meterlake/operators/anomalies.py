@@ -8,6 +8,7 @@ fixed amount and by several deviations. Low readings are never anomalies.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlake.functions.calendar import clock_hour
 from meterlake.functions.energy import KWH_DIGITS, to_kwh, to_ticks
 from meterlake.operators.lookup import Lookup
 from meterlake.operators.ordering import top
@@ -22,6 +23,8 @@ CRITICAL_Z = 5.0
 METHOD = "Z-Score (Household-Hour Baseline)"
 
 EPISODE_GAP_SECONDS = 3600
+SURGE_SHARE = 0.2
+SURGE_HOUSEHOLDS = 3
 BASELINE_KEYS = ["lcl_id", "hour_of_day"]
 
 
@@ -153,3 +156,25 @@ def episodes(anomalies: DataFrame, max_gap_seconds: int = EPISODE_GAP_SECONDS) -
         F.col("z").alias("max_z"),
         severity(F.col("z")).alias("severity"),
     )
+
+
+def surges(
+    anomalies: DataFrame,
+    hourly: DataFrame,
+    min_share: float = SURGE_SHARE,
+    min_households: int = SURGE_HOUSEHOLDS,
+) -> DataFrame:
+    """The clock hours in which many of the reporting households are anomalous at once.
+
+    Such an hour points at the grid or the weather, so its anomalies need no visit to the meter.
+    """
+    affected = anomalies.groupBy(clock_hour("reading_datetime").alias("reading_hour")).agg(
+        F.count_distinct("lcl_id").alias("surging_households"),
+        F.sum("excess_kwh").alias("excess_kwh"),
+    )
+    return (
+        hourly.select("reading_hour", "household_count")
+        .join(affected.where(F.col("surging_households") >= min_households), "reading_hour")
+        .withColumn("share", F.col("surging_households") / F.col("household_count"))
+        .where(F.col("share") >= min_share)
+    )

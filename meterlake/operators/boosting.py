@@ -45,7 +45,8 @@ def next_day_examples(days: DataFrame, series: str) -> DataFrame:
     def mean(value: Column, first: int, last: int = 0) -> Column:
         return F.avg(value).over(by_date.rangeBetween(first, last))
 
-    weekend_mean, weekday_mean = (mean(F.when(is_weekend(date) == kind, kwh), -27) for kind in (1, 0))
+    weekend_mean = mean(F.when(is_weekend(date) == 1, kwh), -27)
+    weekday_mean = mean(F.when(is_weekend(date) == 0, kwh), -27)
     recent = {
         "previous_kwh": kwh,
         "last_three_days": mean(kwh, -2),

@@ -145,7 +145,7 @@ def measures(forecast: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def backtest(demand: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """Refit the grid's forecast on each month's last date and score it on the days that followed."""
+    """Refit the grid's forecast on each month's last date and score it on the days after."""
     date, by_date = F.col("reading_date"), Window.orderBy("reading_date")
     day = F.struct(date, F.weekday(date).alias("weekday"), "kwh")
     origins = demand.select(

@@ -54,8 +54,10 @@ class Lookup:
         )
         shards = F.greatest(F.ceil(F.col("_weight") / rows_per_shard), F.lit(1))
         hot_keys = self.rows.where(shards > 1).select(*self.keys, shards.alias("_shards"))
-        # The shard follows from the row's values, so a repeated task sends it to the same place.
-        shard = F.pmod(F.xxhash64(*facts.columns), F.coalesce("_shards", F.lit(1)))
+        # Not random, so a repeated task sends each row to the same place. The partition that a row
+        # comes from tells apart even its exact copies.
+        salt = F.xxhash64(*facts.columns, F.spark_partition_id())
+        shard = F.pmod(salt, F.coalesce("_shards", F.lit(1)))
         spread = facts.join(F.broadcast(hot_keys), self.keys, "left").withColumn("_shard", shard)
         copies = self.rows.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
         return spread.join(copies, [*self.keys, "_shard"], how).drop("_shard", "_shards", "_weight")

@@ -13,6 +13,7 @@ _PLAIN_MESSAGE = (
     r'\A\{"household_id":"[\w-]*+","timestamp":"[\d :-]*+",'
     r'"energy_consumption":(?:0|[1-9]\d{0,9}+)(?:\.\d{1,20}+)?+\}\z'
 )
+_NUMERIC_ID = r'("household_id"\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
 _END_MARK = "meterlake: end of message"
 
 
@@ -55,9 +56,11 @@ def _parsed(value: Column) -> Column:
 
     On its own, ``from_json`` stops after the first value and gives a broken text the same nulls as
     an empty object. As the first of two array items, a message is whole only if the second is read.
+    A numeric id is put in quotes first, as the parser would respell it.
     """
     end = F.lit(f',{{"timestamp":"{_END_MARK}"}}]')
-    framed = F.concat(F.lit("["), F.try_validate_utf8(value), end)
+    body = F.regexp_replace(F.try_validate_utf8(value), _NUMERIC_ID, '$1"$2"')
+    framed = F.concat(F.lit("["), body, end)
     return F.from_json(framed, f"array<{MESSAGE_SCHEMA}>", {"allowSingleQuotes": "false"})
 
 

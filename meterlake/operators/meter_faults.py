@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.calendar import SLOT_SECONDS
+from meterlake.functions.calendar import HOURS_PER_DAY, SLOT_SECONDS, seconds_between
 from meterlake.functions.energy import TICKS_PER_KWH, to_kwh, to_ticks
 from meterlake.operators.anomalies import MIN_EXCESS_KWH, MIN_STD_KWH, WARNING_Z
 from meterlake.operators.lookup import Lookup
@@ -17,6 +17,7 @@ RECENT_DAYS = 7
 EARLIER_DAYS = 28
 MIN_EARLIER_DAYS = 7
 DROP_SHARE = 0.5
+SILENT_HOURS = 48
 _TOLERANCE_KWH = 1e-9
 
 
@@ -145,3 +146,18 @@ def lasting_drops(household_days: DataFrame, share: float = DROP_SHARE) -> DataF
         .where(share * F.col("earlier_avg_kwh") - F.col("recent_avg_kwh") > _TOLERANCE_KWH)
         .drop("recent_days")
     )
+
+
+def fallen_silent(households: DataFrame, min_hours: int = SILENT_HOURS) -> DataFrame:
+    """Rows of a household summary whose last reading lies ``min_hours`` or more behind the newest.
+
+    No gap shows these meters, as a gap needs a reading after it. ``unmetered_kwh`` is what they
+    would have used since at their daily average.
+    """
+    lifetimes = materialize(households.select("lcl_id", "last_reading", "avg_daily_kwh"))
+    hours = seconds_between("last_reading", lifetimes.agg(F.max("last_reading")).scalar()) / 3600
+    return (
+        lifetimes.withColumn("silent_hours", hours)
+        .where(F.col("silent_hours") >= min_hours)
+        .withColumn("unmetered_kwh", F.col("avg_daily_kwh") * F.col("silent_hours") / HOURS_PER_DAY)
+    )

@@ -61,8 +61,8 @@ def exact_quantiles(ordered: DataFrame, column: str, shares: Sequence[float]) ->
     # Fractions keep a position that is whole on paper from landing just beside a row.
     spots = [Fraction(str(share)) * (count - 1) for share in shares]
     needed = [bound(spot) for spot in spots for bound in (math.floor, math.ceil)]
-    numbered = with_position(ordered.select(column), first=0)
-    values = dict(numbered.where(F.col("position").isin(needed)).select("position", column).collect())
+    numbered = with_position(ordered, first=0).select("position", column)
+    values = dict(numbered.where(F.col("position").isin(needed)).collect())
     quantiles = []
     for spot in spots:
         low, high = values[math.floor(spot)], values[math.ceil(spot)]

@@ -1,95 +1,15 @@
-"""How complete and how clean the landed readings and the topic are."""
+"""What the raw table holds, how cleanly it was delivered, and whether summaries still match it."""
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions import calendar, set_bits
-from meterlake.functions.calendar import SLOT_SECONDS, SLOTS_PER_DAY
+from meterlake.functions import calendar
 from meterlake.functions.energy import to_kwh, to_ticks
 from meterlake.operators.versions import latest_readings
 
 LATE_AFTER_SECONDS = 86_400
-_FULL_DAY = 2**SLOTS_PER_DAY - 1
-_WORD_BITS = 6
-_BLOCK_BITS = 24
-
-
-def _filled_slots(readings: DataFrame) -> DataFrame:
-    """Per household and date, ``slots``: a bit for each half hour that has a reading."""
-    return (
-        readings.withColumn("slot", calendar.slot_of_day("reading_datetime"))
-        .groupBy("lcl_id", F.to_date("reading_datetime").alias("reading_date"))
-        .agg(F.expr("bit_or(shiftleft(1L, slot)) AS slots"))
-    )
-
-
-def missing_intervals(readings: DataFrame) -> DataFrame:
-    """Every run of half hours without a reading, between a household's first and last one."""
-    slots = F.col("slots")
-    # A bit that differs from the one below it starts or ends a filled stretch, in turn.
-    edges = F.when(slots == _FULL_DAY, F.lit([0, SLOTS_PER_DAY])).otherwise(
-        set_bits(slots.bitwiseXOR(F.shiftleft(slots, 1)), SLOTS_PER_DAY + 1)
-    )
-    changes = (
-        _filled_slots(readings)
-        .select("lcl_id", "reading_date", F.posexplode(edges).alias("edge", "slot"))
-        .withColumn("time", calendar.time_on("reading_date", F.col("slot") * SLOT_SECONDS))
-    )
-    in_order = Window.partitionBy("lcl_id").orderBy("reading_date", "slot")
-    missing = calendar.seconds_between("time", "gap_end") / SLOT_SECONDS
-    return (
-        changes.withColumn("gap_end", F.lead("time").over(in_order))
-        .where((F.col("edge") % 2 == 1) & (F.col("gap_end") > F.col("time")))
-        .select(
-            "lcl_id",
-            F.col("time").alias("gap_start"),
-            "gap_end",
-            missing.cast("bigint").alias("missing_slots"),
-        )
-    )
-
-
-def completeness_by_day(readings: DataFrame) -> DataFrame:
-    """Per calendar date, how many of the half hours owed by households on the grid arrived.
-
-    A household is on the grid from its first to its last date with a reading. Those are counted by
-    a running total of arrivals and departures over the dates.
-    """
-    date, filled = F.col("reading_date"), F.bit_count("slots")
-    own_days = Window.partitionBy("lcl_id").orderBy(date)
-    days = (
-        _filled_slots(readings)
-        .withColumn("arrives", F.lag(date).over(own_days).isNull())
-        .withColumn("leaves", F.lead(date).over(own_days).isNull())
-        .groupBy(date)
-        .agg(
-            F.count("*").alias("reporting_households"),
-            F.count_if(filled == SLOTS_PER_DAY).alias("complete_households"),
-            F.sum(filled).alias("filled_slots"),
-            F.count_if("arrives").alias("arrivals"),
-            F.count_if("leaves").alias("departures"),
-        )
-    )
-    # One row per date from here on. Each also stands in for the silent dates that follow it.
-    all_days = Window.orderBy(date)
-    dates = days.select(
-        "*",
-        F.sum(F.col("arrivals") - F.col("departures")).over(all_days).alias("staying"),
-        F.coalesce(F.date_sub(F.lead(date).over(all_days), 1), date).alias("silent_until"),
-    ).withColumn("day", F.explode(F.sequence(date, "silent_until")))
-    departures, *counts = (
-        F.when(F.col("day") == date, F.col(name)).otherwise(0).alias(name)
-        for name in ("departures", "reporting_households", "complete_households", "filled_slots")
-    )
-    return dates.select(
-        F.col("day").alias("reading_date"),
-        (F.col("staying") + departures).alias("expected_households"),
-        *counts,
-    ).withColumn(
-        "completeness", F.try_divide("filled_slots", SLOTS_PER_DAY * F.col("expected_households"))
-    )
 
 
 def delivery_by_month(readings: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
@@ -157,73 +77,3 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
         for name, rows in tables.items()
     ]
     return reduce(DataFrame.unionByName, counts)
-
-
-def audit_offsets(messages: DataFrame) -> DataFrame:
-    """Per topic partition: its messages, and the runs of offsets that are missing between them.
-
-    A topic has few partitions and each is huge, so they are never sorted whole. Every 64 offsets
-    become the bits of one word before the shuffle; words are joined into blocks, and blocks into
-    the partition.
-    """
-    offset = F.col("topic_offset")
-    words = messages.groupBy("topic_partition", F.shiftright(offset, _WORD_BITS)).agg(
-        F.count("*").alias("message_count"),
-        F.count_if(F.col("message_key").isNull()).alias("keyless_count"),
-        F.min(offset).alias("first_offset"),
-        F.max(offset).alias("last_offset"),
-        F.expr("bit_or(shiftleft(1L, int(topic_offset & 63))) AS present"),
-    )
-    holes = F.regexp_extract_all(F.bin("present"), F.lit("0+(?=1)"), 0)
-    words = words.withColumns(
-        {"gap_count": F.size(holes), "longest_gap": F.length(F.array_max(holes))}
-    )
-    blocks = _join_offset_ranges(
-        words.withColumn("block", F.shiftright("first_offset", _BLOCK_BITS)),
-        ["topic_partition", "block"],
-    )
-    spanned = F.col("last_offset") - F.col("first_offset") + 1
-    return _join_offset_ranges(blocks, ["topic_partition"]).select(
-        "topic_partition",
-        "message_count",
-        "keyless_count",
-        "first_offset",
-        "last_offset",
-        "gap_count",
-        (spanned - F.col("message_count")).alias("missing_offsets"),
-        "longest_gap",
-    )
-
-
-def _join_offset_ranges(ranges: DataFrame, keys: list[str]) -> DataFrame:
-    """Join each key's disjoint offset ranges into one, counting the gaps between them too."""
-    in_order = Window.partitionBy(keys).orderBy("first_offset")
-    gap = F.col("first_offset") - F.lag("last_offset").over(in_order) - 1
-    return (
-        ranges.withColumn("gap", F.coalesce(gap, F.lit(0)))
-        .groupBy(keys)
-        .agg(
-            F.sum("message_count").alias("message_count"),
-            F.sum("keyless_count").alias("keyless_count"),
-            F.min("first_offset").alias("first_offset"),
-            F.max("last_offset").alias("last_offset"),
-            (F.sum("gap_count") + F.count_if(F.col("gap") > 0)).alias("gap_count"),
-            F.max(F.greatest("longest_gap", "gap")).alias("longest_gap"),
-        )
-    )
-
-
-def landed_by_partition(raw: DataFrame) -> DataFrame:
-    """Per topic partition and reading date, the raw table's rows and the offsets they came from."""
-    date = F.to_date("reading_datetime").alias("reading_date")
-    return (
-        raw.where("topic_partition IS NOT NULL")
-        .groupBy("topic_partition", date)
-        .agg(
-            F.count("*").alias("landed_rows"),
-            F.count_distinct("lcl_id").alias("household_count"),
-            to_kwh(F.sum(to_ticks("kwh"))).alias("total_kwh"),
-            F.min("topic_offset").alias("first_offset"),
-            F.max("topic_offset").alias("last_offset"),
-        )
-    )

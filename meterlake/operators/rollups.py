@@ -75,6 +75,23 @@ def kwh_figures(digits: int | None = KWH_DIGITS, mean_name: str = "avg_kwh") ->
     ]
 
 
+def summarise_months(household_months: DataFrame, digits: int | None = KWH_DIGITS) -> DataFrame:
+    """Figures per month. The daily average is over the month's dates with readings."""
+    month = F.month("month_start")
+    total, *spread = kwh_figures(digits)
+    return merge_tallies(household_months.groupBy("month_start")).select(
+        F.year("month_start").alias("year"),
+        month.alias("month"),
+        calendar.month_name(month).alias("month_name"),
+        calendar.season(month).alias("season"),
+        total,
+        to_kwh("ticks", per=F.bit_count("day_mask"), digits=digits).alias("avg_daily_kwh"),
+        *spread,
+        "reading_count",
+        F.col("parts").alias("household_count"),
+    )
+
+
 def summarise_households(
     household_months: DataFrame,
     digits: int | None = KWH_DIGITS,
@@ -192,20 +209,8 @@ class Rollups:
         )
 
     def monthly(self, digits: int | None = KWH_DIGITS) -> DataFrame:
-        """One row per month with readings. The daily average is over its dates with readings."""
-        month = F.month("month_start")
-        total, *spread = kwh_figures(digits)
-        return merge_tallies(self.household_months.groupBy("month_start")).select(
-            F.year("month_start").alias("year"),
-            month.alias("month"),
-            calendar.month_name(month).alias("month_name"),
-            calendar.season(month).alias("season"),
-            total,
-            to_kwh("ticks", per=F.bit_count("day_mask"), digits=digits).alias("avg_daily_kwh"),
-            *spread,
-            "reading_count",
-            F.col("parts").alias("household_count"),
-        )
+        """One row per month with readings, with its season."""
+        return summarise_months(self.household_months, digits)
 
     def households(self, digits: int | None = KWH_DIGITS) -> DataFrame:
         """One row per household, with its tier by the default limits."""

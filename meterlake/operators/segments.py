@@ -35,8 +35,9 @@ def segment_shapes(shapes: DataFrame, segments: int = SEGMENTS, seed: int = 1) -
 
     All segments are used if there are that many distinct shapes.
     """
-    shapes, measured = materialize_measured(shapes, households=F.count("*"))
-    if not measured["households"]:
+    shapes, measured = materialize_measured(shapes, differ=F.min("shape") != F.max("shape"))
+    # Spark's k-means fails unless it has two distinct points.
+    if not measured["differ"]:
         return _with_distance(shapes.withColumn("segment", F.lit(0)))
     points = shapes.withColumn("features", array_to_vector(F.col("shape")))
     k_means = KMeans(predictionCol="segment", k=segments, maxIter=_MAX_ITERATIONS, seed=seed)
@@ -59,7 +60,8 @@ def segment_centres(members: DataFrame) -> DataFrame:
 def _with_distance(members: DataFrame) -> DataFrame:
     one_row_per_segment = F.broadcast(segment_centres(members))
     distance = F.sqrt(squared_distance("shape", "centre")).alias("distance")
-    return members.join(one_row_per_segment, "segment").select("lcl_id", "shape", "segment", distance)
+    with_centres = members.join(one_row_per_segment, "segment")
+    return with_centres.select("lcl_id", "shape", "segment", distance)
 
 
 def _open_segment(members: DataFrame, segment: int) -> DataFrame:

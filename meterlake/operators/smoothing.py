@@ -94,4 +94,5 @@ def rank_weights(
         F.sum("predictions").alias("predictions"),
         (F.sum("error") / F.sum("predictions")).alias("mae"),
     )
-    return scores.withColumn("position", F.row_number().over(Window.orderBy("mae", "alpha", "beta")))
+    among_the_choices = Window.orderBy("mae", "alpha", "beta")
+    return scores.withColumn("position", F.row_number().over(among_the_choices))

@@ -33,7 +33,7 @@ _LOW_LEVEL, _HIGH_LEVEL = 2 / 3, 3 / 2
 
 
 def departures(readings: DataFrame) -> DataFrame:
-    """Per household-day: ``departure`` and ``flatness``, both null where data is too thin.
+    """Per household-day: ``departure``, ``flatness`` and whether there is ``enough`` data for them.
 
     A day needs ``MIN_HOURS`` hours with readings, and its household ``MIN_DAYS`` such days.
     """
@@ -66,14 +66,8 @@ def departures(readings: DataFrame) -> DataFrame:
         before, after = (F.get("raw", F.pmod(hour + step, HOURS_PER_DAY)) for step in (-1, 1))
         return F.greatest(F.least(before, after), F.least(F.greatest(before, after), value))
 
-    enough = F.col("enough")
-    return compared.select(
-        "lcl_id",
-        "reading_date",
-        "total_kwh",
-        F.when(enough, F.transform("raw", median_with_neighbours)).alias("departure"),
-        F.when(enough, F.col("flatness")).alias("flatness"),
-    )
+    smoothed = F.transform("raw", median_with_neighbours)
+    return compared.withColumn("departure", smoothed).drop("raw")
 
 
 def score_days(readings: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
@@ -83,13 +77,13 @@ def score_days(readings: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFra
     ``unusual``, and ``pattern`` says how: ``flat``, ``low use``, ``high use`` or ``changed shape``.
     Other days are ``normal``, or have ``too little data`` and no score.
     """
-    days, measured = materialize_measured(departures(readings), scorable=F.count("departure"))
-    scorable = days.where("departure IS NOT NULL")
+    days, measured = materialize_measured(departures(readings), scorable=F.count_if("enough"))
     if measured["scorable"]:
-        scored = _with_scores(scorable)
+        scored = _with_scores(days)
     else:
-        scored = scorable.withColumns({"score": F.lit(0.0), "flat_score": F.lit(0.0)})
-    level = F.exp(total("departure") / HOURS_PER_DAY)
+        unknown = F.lit(None).cast("double")
+        scored = days.withColumns({"score": unknown, "flat_score": unknown})
+    level = F.when(F.col("enough"), F.exp(total("departure") / HOURS_PER_DAY))
     pattern = (
         F.when(F.col("score").isNull(), "too little data")
         .when(F.col("score") < threshold, "normal")
@@ -98,7 +92,7 @@ def score_days(readings: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFra
         .when(level > _HIGH_LEVEL, "high use")
         .otherwise("changed shape")
     )
-    return scored.unionByName(days.where("departure IS NULL"), allowMissingColumns=True).select(
+    return scored.select(
         "lcl_id",
         "reading_date",
         "total_kwh",
@@ -112,7 +106,8 @@ def score_days(readings: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFra
 def _with_scores(days: DataFrame) -> DataFrame:
     """Learn the components and each signal's normal spread, then add the days' scores."""
     points = days.withColumn("features", array_to_vector(F.col("departure")))
-    model = PCA(k=COMPONENTS, inputCol="features", outputCol="projected").fit(points)
+    components = PCA(k=COMPONENTS, inputCol="features", outputCol="projected")
+    model = components.fit(points.where("enough"))
 
     def squared_length(curve: str) -> Column:
         return total(F.transform(curve, lambda value: value * value))
@@ -124,12 +119,14 @@ def _with_scores(days: DataFrame) -> DataFrame:
         .withColumn("along", vector_to_array(F.col("projected")))
         .withColumns(along | {"unexplained": F.sqrt(unexplained)})
     )
-    # Quartiles rather than mean and deviation, so that the faults do not widen what counts as normal.
+    # Quartiles rather than mean and deviation, so that faults do not widen what counts as normal.
     names = [*along, "unexplained", "flatness"]
-    quartiles = signals.approxQuantile(names, [0.25, 0.5, 0.75], 1e-4)
+    quartiles = signals.where("enough").approxQuantile(names, [0.25, 0.5, 0.75], 1e-4)
     z = {
         name: (F.col(name) - middle) / max((high - low) / _IQR_IN_STD, _MIN_SPREAD)
         for name, (low, middle, high) in zip(names, quartiles, strict=True)
     }
     score = F.greatest(*[F.abs(z[name]) for name in along], z["unexplained"], z["flatness"])
-    return signals.select(*days.columns, score.alias("score"), z["flatness"].alias("flat_score"))
+    return signals.withColumns(
+        {"score": F.when(F.col("enough"), score), "flat_score": z["flatness"]}
+    )

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.calendar import year_month
-from meterlake.operators.rollups import Rollups, summarise_households
+from meterlake.operators.rollups import Rollups, summarise_households, summarise_months
+from meterlake.plans.stages import write_tables
 from meterlake.sources.scratch import materialize
-from meterlake.sources.tables import DAILY, HOURLY, HOUSEHOLD, HOUSEHOLD_MONTHS
+from meterlake.sources.tables import DAILY, HOURLY, HOUSEHOLD, HOUSEHOLD_MONTHS, MONTHLY
 from meterlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -45,6 +46,27 @@ def in_months(readings: DataFrame, months: list[int]) -> DataFrame:
     return readings.where((time >= earliest) & year_month(time).isin(months))
 
 
+def refresh_summaries(readings: DataFrame, load: DataFrame, warehouse: Warehouse) -> list[int]:
+    """Bring all four summary tables up to date in one scan of the touched months; returns these.
+
+    The monthly and household tables follow from the stored tallies. A warehouse that has none yet
+    gets all months.
+    """
+    months = months_of(load if warehouse.has(HOUSEHOLD_MONTHS) else readings)
+    with Rollups.shared(in_months(readings, months)) as rollups:
+        by_month = {
+            HOURLY: rollups.hourly(),
+            DAILY: rollups.daily(),
+            HOUSEHOLD_MONTHS: rollups.household_months,
+        }
+        write_tables(warehouse.spark, warehouse.replace_partitions, by_month)
+    tallies = warehouse.read(HOUSEHOLD_MONTHS)
+    whole = {MONTHLY: summarise_months(tallies), HOUSEHOLD: summarise_households(tallies)}
+    write_tables(warehouse.spark, warehouse.replace, whole)
+    log.info("Refreshed the summaries for %s", months)
+    return months
+
+
 def rebuild_hourly_months(readings: DataFrame, load: DataFrame, warehouse: Warehouse) -> list[int]:
     """Replace the months of the hourly table that the load touches, and return them."""
     months = months_of(load)

@@ -29,9 +29,9 @@ def load_dumps(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the accepted lines of all files not seen before to the raw table.
 
     Returns a row per new file with its actual header, whether it was refused for that header, and
-    its scanned, loaded and skipped lines. These rows are kept in ``dump_loads``, which is how a file
-    is known the next time. They are written last; lines that an interrupted run had already stored
-    are recognised by file and line number.
+    its scanned, loaded and skipped lines. These rows are kept in ``dump_loads``, which is how a
+    file is known the next time. They are written last; lines that an interrupted run had already
+    stored are recognised by file and line number.
     """
     load_id = _DUMP_LOAD_PREFIX + uuid.uuid4().hex
     new_files, found = materialize_measured(

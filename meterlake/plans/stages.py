@@ -4,10 +4,13 @@ import logging
 import time
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from meterlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 Result = TypeVar("Result")
@@ -28,6 +31,18 @@ def side_by_side(
     return {name: future.result() for name, future in running.items()}
 
 
+def write_tables(
+    spark: SparkSession,
+    write: Callable[[Table, DataFrame], int],
+    contents: Mapping[Table, DataFrame],
+) -> dict[str, int]:
+    """Apply one of a warehouse's writes to several tables side by side; returns the row counts."""
+    writes = {table.name: partial(write, table, rows) for table, rows in contents.items()}
+    counts = side_by_side(spark, writes)
+    log.info("Rows written per table: %s", counts)
+    return counts
+
+
 def with_one_retry(name: str, stage: Callable[[], Result], delay_seconds: float) -> Result:
     """Run a stage, and once more after a pause if it fails."""
     try:

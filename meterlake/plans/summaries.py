@@ -1,14 +1,13 @@
 """Building the summary tables from all readings."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from meterlake.operators.households import with_tercile_tiers
 from meterlake.operators.rollups import Rollups, summarise_households
-from meterlake.plans.stages import side_by_side
-from meterlake.sources.tables import DAILY, HOURLY, HOUSEHOLD, HOUSEHOLD_MONTHS, MONTHLY, Table
+from meterlake.plans.stages import write_tables
+from meterlake.sources.tables import DAILY, HOURLY, HOUSEHOLD, HOUSEHOLD_MONTHS, MONTHLY
 from meterlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,7 +34,7 @@ def store_summaries(rollups: Rollups, warehouse: Warehouse) -> dict[str, int]:
         HOUSEHOLD: rollups.households(),
         HOUSEHOLD_MONTHS: rollups.household_months,
     }
-    return _replace_all(warehouse, contents)
+    return write_tables(warehouse.spark, warehouse.replace, contents)
 
 
 def backfill_summaries(readings: DataFrame, warehouse: Warehouse) -> dict[str, int]:
@@ -48,7 +47,7 @@ def backfill_summaries(readings: DataFrame, warehouse: Warehouse) -> dict[str, i
             DAILY: rollups.daily(digits=None),
             MONTHLY: rollups.monthly(digits=None),
         }
-        return _replace_all(warehouse, contents)
+        return write_tables(warehouse.spark, warehouse.replace, contents)
 
 
 def build_households(readings: DataFrame, warehouse: Warehouse) -> int:
@@ -70,12 +69,3 @@ def _nothing_to_summarise(readings: DataFrame) -> bool:
     if empty:
         log.warning("There are no readings; the summary tables are left as they are")
     return empty
-
-
-def _replace_all(warehouse: Warehouse, contents: dict[Table, DataFrame]) -> dict[str, int]:
-    writes = {
-        table.name: partial(warehouse.replace, table, rows) for table, rows in contents.items()
-    }
-    counts = side_by_side(warehouse.spark, writes)
-    log.info("Rows per summary table: %s", counts)
-    return counts

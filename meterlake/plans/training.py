@@ -79,7 +79,7 @@ def _train(days: DataFrame, series: str, model_path: str, test_days: int) -> Tra
 def build_segments(
     readings: DataFrame, warehouse: Warehouse, count: int = segments.SEGMENTS
 ) -> DataFrame:
-    """Segment households by load shape, store each segment's centre and size, return the members."""
+    """Segment households by load shape and store the centres and sizes; returns the members."""
     members = segments.segment_shapes(segments.load_shapes(readings), count)
     warehouse.replace(SEGMENTS, segments.segment_centres(members))
     return members

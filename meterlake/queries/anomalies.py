@@ -45,6 +45,12 @@ def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.episodes(anomalies.detect(READINGS.read(spark, data_dir)))
 
 
+def grid_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clock hours in which a fifth or more of the reporting households are anomalous at once."""
+    readings = READINGS.read(spark, data_dir)
+    return anomalies.surges(anomalies.detect(readings), Rollups.of(readings).hourly())
+
+
 def daily_grid_report(
     spark: SparkSession, data_dir: str, alert_share: float = reports.ALERT_SHARE
 ) -> DataFrame:
@@ -77,3 +83,8 @@ def stuck_meter_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumption_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Households whose use has stayed under half its earlier level for a week."""
     return meter_faults.lasting_drops(Rollups.of(READINGS.read(spark, data_dir)).household_days)
+
+
+def silent_meters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meters that stopped reporting two days or more before the newest reading."""
+    return meter_faults.fallen_silent(Rollups.of(READINGS.read(spark, data_dir)).households())

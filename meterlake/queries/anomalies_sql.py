@@ -2,7 +2,7 @@
 
 from meterlake.queries import common_sql as sql
 from meterlake.queries.common_sql import DATE, LATEST_READINGS
-from meterlake.queries.summaries_sql import DAILY_ROLLUP
+from meterlake.queries.summaries_sql import DAILY_ROLLUP, HOURLY_ROLLUP, HOUSEHOLD_SUMMARY
 
 _ANOMALIES = sql.anomalies()
 
@@ -50,7 +50,8 @@ marked AS (
     FROM anomalies
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (apart) OVER (PARTITION BY lcl_id ORDER BY reading_datetime) AS episode
+    SELECT *,
+           count(*) FILTER (apart) OVER (PARTITION BY lcl_id ORDER BY reading_datetime) AS episode
     FROM marked
 )
 SELECT lcl_id, min(reading_datetime) AS episode_start, max(reading_datetime) AS episode_end,
@@ -59,6 +60,15 @@ SELECT lcl_id, min(reading_datetime) AS episode_start, max(reading_datetime) AS
 FROM numbered GROUP BY lcl_id, episode
 """
 
+GRID_SURGES = f"""
+WITH {_ANOMALIES}
+SELECT reading_hour, household_count, count(DISTINCT lcl_id) AS surging_households,
+       sum(kwh - mean) AS excess_kwh, surging_households / household_count AS share
+FROM anomalies JOIN ({HOURLY_ROLLUP}) ON reading_hour = date_trunc('hour', reading_datetime)
+GROUP BY reading_hour, household_count
+HAVING surging_households >= 3 AND surging_households * 5 >= household_count
+"""
+
 DAILY_GRID_REPORT = f"""
 WITH {_ANOMALIES}, {sql.PEAKS}
 SELECT reading_date, total_kwh, reading_count, household_count, peak_hour,
@@ -136,3 +146,10 @@ FROM lookback GROUP BY lcl_id, reading_date
 HAVING count(*) FILTER (age < 7) = 7 AND earlier_days >= 7
    AND earlier_avg_kwh / 2 - recent_avg_kwh > 1e-9
 """
+
+SILENT_METERS = f"""
+SELECT lcl_id, last_reading, avg_daily_kwh,
+       date_diff('second', last_reading, max(last_reading) OVER ()) / 3600 AS silent_hours,
+       avg_daily_kwh * silent_hours / 24 AS unmetered_kwh
+FROM ({HOUSEHOLD_SUMMARY}) QUALIFY silent_hours >= 48
+"""

@@ -113,8 +113,8 @@ def cleaned_fields(source: str) -> str:
            CASE WHEN regexp_full_match(k, '{number}') THEN try_cast(k AS DOUBLE) END AS number,
            regexp_extract(t, '{time}', ['d', 'hm', 's']) AS part,
            try_strptime(
-               replace(part['d'], '-', '') || ' ' || coalesce(nullif(part['hm'], ''), '00:00') || ':'
-                   || coalesce(nullif(part['s'], ''), '00'),
+               replace(part['d'], '-', '') || ' ' || coalesce(nullif(part['hm'], ''), '00:00')
+                   || ':' || coalesce(nullif(part['s'], ''), '00'),
                '%Y%m%d %H:%M:%S') AS reading_datetime
     FROM {source}
 ),

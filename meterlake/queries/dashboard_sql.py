@@ -68,7 +68,8 @@ days AS (
     SELECT {DATE} AS reading_date, {TOTAL} AS day_total FROM meter_readings GROUP BY ALL
 ),
 periods AS (
-    SELECT *, unnest(['all', strftime(reading_date, '%Y'), strftime(reading_date, '%Y-%m')]) AS period
+    SELECT *,
+           unnest(['all', strftime(reading_date, '%Y'), strftime(reading_date, '%Y-%m')]) AS period
     FROM days
 ),
 flagged AS (SELECT period, z FROM anomalies JOIN periods ON reading_date = {DATE})

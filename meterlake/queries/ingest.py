@@ -89,5 +89,5 @@ def daily_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the daily trend as JSON lines in date order and read it back."""
     trend = Rollups.of(READINGS.read(spark, data_dir)).daily().select(reports.DAILY_TREND)
     folder = work_folder(spark)
-    exports.write_json_lines(trend, folder, order=["reading_date"])
+    exports.write_json_lines(trend.orderBy("reading_date"), folder)
     return exports.read_json_lines(spark, folder, trend.schema)

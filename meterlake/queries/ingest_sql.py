@@ -1,6 +1,13 @@
 """DuckDB SQL for the results of :mod:`meterlake.queries.ingest`."""
 
-from meterlake.queries.common_sql import COUNTS, TOTAL, YEAR_MONTH, cleaned_fields, stored_id, trimmed
+from meterlake.queries.common_sql import (
+    COUNTS,
+    TOTAL,
+    YEAR_MONTH,
+    cleaned_fields,
+    stored_id,
+    trimmed,
+)
 from meterlake.queries.summaries_sql import DAILY_ROLLUP
 
 CSV_PUBLISH_RESUME = f"""
@@ -28,7 +35,8 @@ FROM meter_readings GROUP BY ALL
 
 _DUMP_HEADERS = f"""lines AS (
     SELECT *, [CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END
-               FOR f IN regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^,]*)', 1)] AS fields
+               FOR f IN regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^,]*)', 1)]
+              AS fields
     FROM dump_lines
 ),
 headers AS (

@@ -84,7 +84,7 @@ def household_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_parity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the months in which summaries stored before the new load no longer match the readings."""
+    """Show in which months the summaries stored before the new load have gone stale."""
     warehouse, readings = Warehouse.scratch(spark), READINGS.read(spark, data_dir)
     older, _ = incremental.split_latest_load(readings)
     summaries.backfill_summaries(older, warehouse)

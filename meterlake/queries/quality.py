@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.operators import quality
+from meterlake.operators import gaps, offsets, quality
 from meterlake.plans.gates import verify_ingestion
 from meterlake.sources.inputs import MESSAGES, READINGS
 
@@ -14,12 +14,17 @@ def ingestion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_interval_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of missing half hours in each household's history."""
-    return quality.missing_intervals(READINGS.read(spark, data_dir))
+    return gaps.missing_intervals(READINGS.read(spark, data_dir))
 
 
 def daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of expected half-hourly readings that arrived, per calendar day."""
-    return quality.completeness_by_day(READINGS.read(spark, data_dir))
+    return gaps.completeness_by_day(READINGS.read(spark, data_dir))
+
+
+def gap_filled_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily demand with the missing half hours estimated, so that outages do not read as dips."""
+    return gaps.demand_with_gaps_filled(READINGS.read(spark, data_dir))
 
 
 def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,4 +34,4 @@ def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance of the topic's partitions and the offsets lost from them."""
-    return quality.audit_offsets(MESSAGES.read(spark, data_dir))
+    return offsets.audit_offsets(MESSAGES.read(spark, data_dir))

@@ -40,6 +40,27 @@ counted AS (
 SELECT *, filled_slots / nullif(48 * expected_households, 0) AS completeness FROM counted
 """
 
+GAP_FILLED_DEMAND = f"""
+WITH filled AS (
+    SELECT lcl_id, time_bucket(INTERVAL 30 MINUTE, reading_datetime) AS slot,
+           {EXACT_TOTAL} AS total, count(*) AS n
+    FROM meter_readings GROUP BY ALL
+),
+owed AS (
+    SELECT lcl_id, sum(total) / sum(n) AS overall,
+           unnest(range(min(slot)::DATE, max(slot)::DATE + 1, INTERVAL 30 MINUTE)) AS slot
+    FROM filled GROUP BY lcl_id
+),
+usual AS (SELECT lcl_id, slot::TIME AS clock, sum(total) / sum(n) AS mean FROM filled GROUP BY ALL)
+SELECT slot::DATE AS reading_date, coalesce(sum(total), 0)::DOUBLE AS metered_kwh,
+       count(*) - count(total) AS missing_slots,
+       coalesce(sum(coalesce(mean, overall)) FILTER (total IS NULL), 0) AS estimated_kwh,
+       metered_kwh + estimated_kwh AS filled_kwh
+FROM owed LEFT JOIN filled USING (lcl_id, slot)
+LEFT JOIN usual ON usual.lcl_id = owed.lcl_id AND clock = slot::TIME
+GROUP BY 1
+"""
+
 DELIVERY_QUALITY_REPORT = f"""
 WITH ranked AS (
     SELECT *, date_diff('second', reading_datetime, ingested_at) AS lag,

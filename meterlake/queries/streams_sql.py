@@ -67,7 +67,8 @@ FROM anomalies
 STREAM_CRITICAL_ALERTS = f"""
 WITH {VALID_MESSAGES}, {sql.anomalies(scored="valid")},
 periods AS (
-    SELECT date_trunc('hour', valid.reading_datetime) - to_hours(unnest([0, 1, 2])) AS period_start, z
+    SELECT z,
+           date_trunc('hour', valid.reading_datetime) - to_hours(unnest([0, 1, 2])) AS period_start
     FROM valid LEFT JOIN anomalies USING (topic_partition, topic_offset)
 )
 SELECT period_start, count(*) AS reading_count, count(*) FILTER (z >= 5) AS critical_count

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.operators.rollups import Rollups
-from meterlake.plans import summaries
+from meterlake.plans import incremental, summaries
 from meterlake.plans.flows import run_daily
 from meterlake.sources.inputs import READINGS
 from meterlake.sources.tables import DAILY, HOURLY, HOUSEHOLD, MONTHLY
@@ -39,6 +39,19 @@ def build_aggregates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the four summary tables and list all their rows by table and key."""
     warehouse = Warehouse.scratch(spark)
     summaries.build_summaries(READINGS.read(spark, data_dir), warehouse)
+    return _by_table_and_key(warehouse)
+
+
+def summaries_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the summaries without the last 168 hours' load, then refresh the months it touches."""
+    warehouse, readings = Warehouse.scratch(spark), READINGS.read(spark, data_dir)
+    older, load = incremental.split_latest_load(readings)
+    summaries.build_summaries(older, warehouse)
+    incremental.refresh_summaries(readings, load, warehouse)
+    return _by_table_and_key(warehouse)
+
+
+def _by_table_and_key(warehouse: Warehouse) -> DataFrame:
     household = warehouse.read(HOUSEHOLD).withColumns(
         {"avg_kwh": F.col("avg_kwh_per_reading"), "household_count": F.lit(1)}
     )

@@ -54,6 +54,9 @@ FROM (
 )
 """
 
+# A refresh must end where a full rebuild would.
+SUMMARIES_REFRESH_JOB = BUILD_AGGREGATES_JOB
+
 POPULATE_AGGREGATES_JOB = f"""
 WITH {PEAKS},
 periods AS (

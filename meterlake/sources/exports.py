@@ -26,9 +26,9 @@ def read_tsv_chunks(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder, lineSep="\n").toDF("line")
 
 
-def write_json_lines(rows: DataFrame, folder: str, order: list[str]) -> None:
-    """Write one JSON object per row. Files taken by name give the rows in ``order``."""
-    rows.orderBy(*order).write.options(ignoreNullFields=False, **_JSON_FORMATS).json(folder)
+def write_json_lines(rows: DataFrame, folder: str) -> None:
+    """Write one JSON object per row. If the rows are sorted, so are the files taken by name."""
+    rows.write.options(ignoreNullFields=False, **_JSON_FORMATS).json(folder)
 
 
 def read_json_lines(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
