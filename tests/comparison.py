@@ -1,5 +1,7 @@
 """Comparing Spark results with DuckDB's, or with each other, regardless of row order."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -23,6 +25,13 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Require equal columns, types and rows. Doubles may differ by the order of their sums."""
     actual, expected = (_sorted(rows) for rows in (actual, expected))
