@@ -271,8 +271,8 @@ def segments(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @command(WAREHOUSE, RAW)
 def compact(spark: SparkSession, args: Namespace) -> dict:
-    """Rebuild the compacted table, which has one reading per household and time."""
-    return {"readings": compaction.compact(*readings_and_warehouse(spark, args))}
+    """Update the compacted table, which has one reading per household and time."""
+    return {"written": compaction.compact(*readings_and_warehouse(spark, args))}
 
 
 @command(TOPIC, WAREHOUSE, RAW)

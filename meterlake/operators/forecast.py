@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.energy import to_kwh, to_ticks
+from meterlake.operators.lookup import Lookup
 
 # The model's settings, and the label by which dashboards select its rows.
 MIN_HISTORY_DAYS = 7
@@ -169,16 +170,16 @@ def backtest(demand: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
 
 def accuracy_by_lead(runs: DataFrame, readings: DataFrame) -> DataFrame:
     """Score the future days of stored household forecast runs against the readings that came."""
-    truth = daily_demand(readings, ["lcl_id"], digits=None).select(
+    future, day = runs.where("actual_kwh IS NULL"), ["lcl_id", "forecast_date"]
+    totals = daily_demand(readings, ["lcl_id"], digits=None).select(
         "lcl_id", F.col("reading_date").alias("forecast_date"), "kwh"
     )
+    truth = Lookup.of(future.groupBy(day).count().join(totals, day), day, weight="count")
     error = F.col("forecast_kwh") - F.col("kwh")
     covered = F.col("kwh").between(F.col("lower_bound") - 1e-9, F.col("upper_bound") + 1e-9)
     lead_days = F.datediff("forecast_date", F.to_date("generated_at"))
     return (
-        runs.where("actual_kwh IS NULL")
-        .distinct()
-        .join(truth, ["lcl_id", "forecast_date"])
+        truth.attach(future.distinct())
         .groupBy("model_name", lead_days.alias("lead_days"))
         .agg(
             F.count("*").alias("scored_rows"),

@@ -121,13 +121,13 @@ def matching_households(rows: DataFrame, text: str) -> DataFrame:
     return rows.where(ascii_lower("lcl_id").contains(ascii_lower(F.lit(text))))
 
 
-def search_households(rollups: Rollups, text: str) -> DataFrame:
+def search_households(household_days: DataFrame, text: str) -> DataFrame:
     """The daily use of each household that matches ``text``, beside the average household's."""
     # One row per date: small enough to broadcast, and a shuffle by date would be a coarse one.
-    averages = rollups.household_days.groupBy("reading_date").agg(
+    averages = household_days.groupBy("reading_date").agg(
         to_kwh(F.sum("ticks"), per=F.count("*")).alias("average_household_kwh")
     )
-    matches = matching_households(rollups.household_days, text)
+    matches = matching_households(household_days, text)
     return matches.join(F.broadcast(averages), "reading_date").select(
         "lcl_id",
         "reading_date",

@@ -1,11 +1,12 @@
 """Joining per-group figures back to the rows that they describe, however uneven the groups are."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.sources.scratch import materialize_measured
+from meterlake.session import shuffle_width
+from meterlake.sources.scratch import materialize, materialize_measured
 
 BROADCAST_BYTES_SETTING = "spark.meterlake.lookup.maxBroadcastBytes"
 ROWS_PER_SHARD_SETTING = "spark.meterlake.lookup.rowsPerShard"
@@ -21,46 +22,69 @@ class Lookup:
     A lookup measured to be small is broadcast. A larger one is joined by shuffle, with each hot key
     cut into shards of about equal size. Spark's adaptive skew handling cannot be left to do that:
     it is off in stateful streams and stands back when a later step reuses the join's partitioning.
+
+    Attributes:
+        rows: the rows; in a large lookup, one copy for each ``_shard`` of their key.
+        keys: the columns to join by.
+        hot_keys: the keys with several ``_shards``, or None if the lookup is broadcast.
     """
 
     rows: DataFrame
     keys: list[str]
-    size_bytes: int
-    total_weight: int
+    hot_keys: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: list[str], weight: str) -> "Lookup":
         """Build a lookup of scalar columns. ``weight`` counts the rows that a key will meet."""
-        row_bytes = F.lit(8 * (len(rows.columns) + len(keys) + 2)).cast("bigint")
-        for name, data_type in rows.dtypes:
-            if data_type in ("string", "binary"):
-                row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+        settings = rows.sparkSession.conf
+        max_bytes = int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         kept, measured = materialize_measured(
-            rows.withColumn("_weight", F.col(weight)), size=F.sum(row_bytes), weight=F.sum(weight)
+            rows, size=F.sum(_bytes_in_memory(rows, keys)), weight=F.sum(weight)
         )
-        return cls(kept, keys, measured["size"] or 0, measured["weight"] or 0)
-
-    def attach(self, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """Add the lookup's columns to ``facts`` by an ``inner`` or ``left`` join."""
-        if self.size_bytes <= self._setting(BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES):
-            return facts.join(F.broadcast(self.rows.drop("_weight")), self.keys, how)
-        return self._attach_in_shards(facts, how)
+        if (measured["size"] or 0) <= max_bytes:
+            return cls(kept, keys)
 
-    def _attach_in_shards(self, facts: DataFrame, how: str) -> DataFrame:
         # A hot key outweighs 1/MAX_HOT_KEYS of the total, which bounds the broadcast list of them.
         rows_per_shard = max(
-            self._setting(ROWS_PER_SHARD_SETTING, DEFAULT_ROWS_PER_SHARD),
-            self.total_weight / MAX_HOT_KEYS,
+            int(settings.get(ROWS_PER_SHARD_SETTING, str(DEFAULT_ROWS_PER_SHARD))),
+            measured["weight"] / MAX_HOT_KEYS,
         )
-        shards = F.greatest(F.ceil(F.col("_weight") / rows_per_shard), F.lit(1))
-        hot_keys = self.rows.where(shards > 1).select(*self.keys, shards.alias("_shards"))
+        shards = F.greatest(F.ceil(F.col(weight) / rows_per_shard), F.lit(1))
+        hot_keys = materialize(kept.where(shards > 1).select(*keys, shards.alias("_shards")))
+        copies = kept.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+        return cls(copies, keys, hot_keys)
+
+    def pinned(self) -> "Lookup":
+        """The same lookup for a stream, whose every batch would otherwise shuffle a large one.
+
+        It is cached in the order of the join for the rest of the session.
+        """
+        if self.hot_keys is None:
+            return self
+        by, width = [*self.keys, "_shard"], shuffle_width(self.rows.sparkSession)
+        laid_out = self.rows.repartition(width, *by).sortWithinPartitions(*by).persist()
+        # Spark trusts a cache's layout only once it is filled.
+        laid_out.count()
+        return replace(self, rows=laid_out)
+
+    def attach(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+        """Add the lookup's columns to ``facts`` by an ``inner`` or ``left`` join."""
+        if self.hot_keys is None:
+            return facts.join(F.broadcast(self.rows), self.keys, how)
         # Not random, so a repeated task sends each row to the same place. The partition that a row
         # comes from tells apart even its exact copies.
         salt = F.xxhash64(*facts.columns, F.spark_partition_id())
-        shard = F.pmod(salt, F.coalesce("_shards", F.lit(1)))
-        spread = facts.join(F.broadcast(hot_keys), self.keys, "left").withColumn("_shard", shard)
-        copies = self.rows.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-        return spread.join(copies, [*self.keys, "_shard"], how).drop("_shard", "_shards", "_weight")
+        return (
+            facts.join(F.broadcast(self.hot_keys), self.keys, "left")
+            .withColumn("_shard", F.pmod(salt, F.coalesce("_shards", F.lit(1))))
+            .join(self.rows, [*self.keys, "_shard"], how)
+            .drop("_shard", "_shards")
+        )
+
 
-    def _setting(self, name: str, default: int) -> int:
-        return int(self.rows.sparkSession.conf.get(name, str(default)))
+def _bytes_in_memory(rows: DataFrame, keys: list[str]) -> Column:
+    """About what a row takes in a join's hash table, which holds its key a second time."""
+    held, types = [*rows.columns, *keys], dict(rows.dtypes)
+    texts = [name for name in held if types[name] in ("string", "binary")]
+    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name in texts]
+    return sum(lengths, start=F.lit(8 * (len(held) + 2)))

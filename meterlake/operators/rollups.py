@@ -5,14 +5,13 @@ the hours and days that it covers as bits, so exact counts of distinct household
 shuffled row per household and day or month, instead of one per reading.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from meterlake.functions import calendar
+from meterlake.functions.calendar import HOURS_PER_DAY, LONGEST_MONTH
 from meterlake.functions.energy import (
     HIGH_CONSUMER_ABOVE,
     KWH_DIGITS,
@@ -21,7 +20,7 @@ from meterlake.functions.energy import (
     to_kwh,
     to_ticks,
 )
-from meterlake.sources.scratch import cached
+from meterlake.sources.scratch import materialize
 
 _HOUR = ["reading_date", "hour"]
 _HOUSEHOLD_MONTH = ["lcl_id", "month_start"]
@@ -56,10 +55,15 @@ def tally(readings: DataFrame) -> DataFrame:
     )
 
 
-def merge_tallies(groups: GroupedData) -> DataFrame:
+def merge_tallies(groups: GroupedData, *further: Column) -> DataFrame:
     """Merge each group of tallies into one. ``parts`` counts those that went into it."""
     merged = [F.expr(f"{merge}({figure}) AS {figure}") for figure, merge in _MERGED_BY.items()]
-    return groups.agg(*merged, F.count("*").alias("parts"))
+    return groups.agg(*merged, F.count("*").alias("parts"), *further)
+
+
+def household_days(readings: DataFrame) -> DataFrame:
+    """One tally per ``lcl_id`` and ``reading_date``, with its ``month_start``."""
+    return merge_tallies(tally(readings).groupBy(_HOUSEHOLD_DAY))
 
 
 def kwh_figures(digits: int | None = KWH_DIGITS, mean_name: str = "avg_kwh") -> list[Column]:
@@ -126,37 +130,46 @@ def summarise_households(
 
 @dataclass(frozen=True)
 class Rollups:
-    """The three grains of tallies from which every summary follows.
+    """The three small tables from which every summary follows.
 
     Attributes:
         hours: one tally per ``reading_date`` and ``hour``, over all households.
-        household_days: one per ``lcl_id`` and ``reading_date``, with its ``month_start``.
-        household_months: one per ``lcl_id`` and ``month_start``.
+        attendance: per ``reading_date``, an array that counts the ``households`` of each hour.
+        household_months: one tally per ``lcl_id`` and ``month_start``.
     """
 
     hours: DataFrame
-    household_days: DataFrame
+    attendance: DataFrame
     household_months: DataFrame
 
     @classmethod
     def of(cls, readings: DataFrame) -> "Rollups":
-        """The grains of a readings table. Nothing is computed until a summary is used."""
+        """The rollups of a readings table, for one summary: only what that uses is computed."""
         tallies = tally(readings)
+        days = merge_tallies(tallies.groupBy(_HOUSEHOLD_DAY))
         return cls(
             merge_tallies(tallies.groupBy(_HOUR)),
-            merge_tallies(tallies.groupBy(_HOUSEHOLD_DAY)),
+            days.groupBy("reading_date").agg(_households_by_bit("hour_mask", HOURS_PER_DAY)),
             merge_tallies(tallies.groupBy(_HOUSEHOLD_MONTH)),
         )
 
     @classmethod
-    @contextmanager
-    def shared(cls, readings: DataFrame) -> Iterator["Rollups"]:
-        """The same grains from a single scan, cached so that any number of summaries share it."""
-        groups = tally(readings).groupingSets([_HOUR, _HOUSEHOLD_DAY], "hour", *_HOUSEHOLD_DAY)
-        with cached(merge_tallies(groups)) as both:
-            hours = both.where("hour IS NOT NULL").drop(*_HOUSEHOLD_MONTH)
-            days = both.where("hour IS NULL").drop("hour")
-            yield cls(hours, days, merge_tallies(days.groupBy(_HOUSEHOLD_MONTH)))
+    def shared(cls, readings: DataFrame) -> "Rollups":
+        """The same rollups from a single scan, checkpointed so that all summaries share it."""
+        keys = ["hour", *_HOUSEHOLD_DAY]
+        hours_and_days = merge_tallies(tally(readings).groupingSets([_HOUR, _HOUSEHOLD_DAY], *keys))
+        # Household-days have no hour, so merging by hour again makes one row of each date's.
+        merged = merge_tallies(
+            hours_and_days.groupingSets([_HOUR, _HOUSEHOLD_MONTH], *keys),
+            _households_by_bit("hour_mask", HOURS_PER_DAY),
+        )
+        is_date = F.isnotnull("reading_date") & F.isnull("hour")
+        kept = materialize(merged.withColumn("households", F.when(is_date, F.col("households"))))
+        return cls(
+            kept.where("hour IS NOT NULL").select(*_HOUR, *_MERGED_BY),
+            kept.where(is_date).select("reading_date", "households"),
+            kept.where("lcl_id IS NOT NULL").select(*_HOUSEHOLD_MONTH, *_MERGED_BY),
+        )
 
     def days(self) -> DataFrame:
         """Each date's tally with its households, peak hour (lowest on ties) and ``peak_ticks``."""
@@ -168,8 +181,8 @@ class Rollups:
             F.max_by("hour", F.struct("ticks", -F.col("hour"))).alias("peak_hour"),
             F.max("ticks").alias("peak_ticks"),
         )
-        present = _households_by_bit(
-            self.household_months, "month_start", "day_mask", calendar.LONGEST_MONTH
+        present = self.household_months.groupBy("month_start").agg(
+            _households_by_bit("day_mask", LONGEST_MONTH)
         )
         return (
             days.withColumn("month_start", F.trunc("reading_date", "month"))
@@ -180,10 +193,7 @@ class Rollups:
 
     def hourly(self, digits: int | None = KWH_DIGITS) -> DataFrame:
         """One row per clock hour with readings, with calendar columns."""
-        present = _households_by_bit(
-            self.household_days, "reading_date", "hour_mask", calendar.HOURS_PER_DAY
-        )
-        return self.hours.join(present, "reading_date", "left").select(
+        return self.hours.join(self.attendance, "reading_date", "left").select(
             calendar.time_on("reading_date", F.col("hour") * 3600).alias("reading_hour"),
             *_date_parts(),
             "hour",
@@ -221,10 +231,10 @@ def _date_parts() -> list[Column]:
     return [F.expr(f"{part}(reading_date) AS {part}") for part in ("year", "month", "day")]
 
 
-def _households_by_bit(tallies: DataFrame, period: str, mask: str, width: int) -> DataFrame:
-    """Per period, an array that counts the households with each bit of ``mask`` set.
+def _households_by_bit(mask: str, width: int) -> Column:
+    """Aggregate households' tallies to an array that counts those with each bit of ``mask`` set.
 
-    Callers left-join it by its only key, a join that Spark removes where the counts go unused.
+    Summaries left-join it by its only key, a join that Spark removes where the counts go unused.
     """
     counts = ", ".join(f"sum(bit_get({mask}, {bit}))" for bit in range(width))
-    return tallies.groupBy(period).agg(F.expr(f"array({counts}) AS households"))
+    return F.expr(f"array({counts}) AS households")

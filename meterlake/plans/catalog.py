@@ -26,13 +26,8 @@ def set_up_catalog(warehouse: Warehouse, database: str = DEFAULT_DATABASE) -> st
     spark.sql(
         f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_location(warehouse, warehouse.root)}"
     )
-    side_by_side(
-        spark,
-        {
-            table.name: partial(_register, warehouse, table, database)
-            for table in tables.ANALYTICS_TABLES
-        },
-    )
+    register = partial(_register, warehouse, database)
+    side_by_side(spark, *[partial(register, table) for table in tables.ANALYTICS_TABLES])
     view = f"{database}.{KPI_VIEW}"
     definition = KPI_VIEW_SQL.format(
         readings=f"{database}.{tables.RAW.name}", anomalies=f"{database}.{tables.ANOMALIES.name}"
@@ -47,7 +42,7 @@ def offer_kpi_view(readings: DataFrame, anomalies: DataFrame, name: str = KPI_VI
     return readings.sparkSession.table(name)
 
 
-def _register(warehouse: Warehouse, table: tables.Table, database: str) -> None:
+def _register(warehouse: Warehouse, database: str, table: tables.Table) -> None:
     spark, name, path = warehouse.spark, f"{database}.{table.name}", warehouse.path(table)
     files.make_folder(spark, path)
     folders = ", ".join(table.partition_types)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.calendar import year_month
 from meterlake.operators import versions
 from meterlake.operators.messages import valid_readings
-from meterlake.plans.incremental import in_months, months_of
+from meterlake.plans.incremental import in_months, months_of, reading_month
 from meterlake.sources.scratch import cached
 from meterlake.sources.tables import COMPACTED, CORRECTED, HOUSEHOLD_FORECASTS
 from meterlake.sources.warehouse import Warehouse
@@ -17,10 +17,16 @@ log = logging.getLogger(__name__)
 
 
 def compact(readings: DataFrame, warehouse: Warehouse) -> int:
-    """Replace the compacted table with one reading per household and time; returns its size."""
-    kept = warehouse.replace(COMPACTED, versions.compact_readings(readings))
-    log.info("The compacted table holds %d readings", kept)
-    return kept
+    """Bring the compacted table up to date: one reading per household and time.
+
+    The raw table only grows, so just the months whose readings have changed in number are compacted
+    again. Returns the rows written.
+    """
+    if warehouse.has(COMPACTED):
+        readings = in_months(readings, _stale_months(readings, warehouse.scan(COMPACTED)))
+    written = warehouse.replace_partitions(COMPACTED, versions.compact_readings(readings))
+    log.info("Wrote %d compacted readings", written)
+    return written
 
 
 def merge_backlog(readings: DataFrame, messages: DataFrame, warehouse: Warehouse) -> int:
@@ -34,7 +40,8 @@ def merge_backlog(readings: DataFrame, messages: DataFrame, warehouse: Warehouse
     if not warehouse.has(CORRECTED):
         return warehouse.replace(CORRECTED, versions.correct_readings(readings, corrections))
     with cached(corrections):
-        months = sorted({*months_of(corrections), *_stale_months(readings, warehouse)})
+        stale = _stale_months(readings, warehouse.scan(CORRECTED))
+        months = sorted({*months_of(corrections), *stale})
         log.info("Merging the backlog into %s", months)
         earlier = warehouse.read(CORRECTED, months).where("action IS NOT NULL")
         all_corrections = corrections.unionByName(earlier.select(corrections.columns))
@@ -42,9 +49,10 @@ def merge_backlog(readings: DataFrame, messages: DataFrame, warehouse: Warehouse
         return warehouse.replace_partitions(CORRECTED, merged)
 
 
-def _stale_months(readings: DataFrame, warehouse: Warehouse) -> list[int]:
-    landed = readings.groupBy(year_month("reading_datetime")).count()
-    merged = warehouse.scan(CORRECTED).groupBy("year_month").agg(F.sum("copies"))
+def _stale_months(readings: DataFrame, stored: DataFrame) -> list[int]:
+    """The months in which the stored ``copies`` no longer add up to the readings."""
+    landed = readings.groupBy(reading_month(readings)).count()
+    merged = stored.groupBy("year_month").agg(F.sum("copies"))
     return [month for month, _ in landed.subtract(merged).collect()]
 
 

@@ -1,12 +1,13 @@
 """Whole runs, for a scheduler to start with one command."""
 
 import logging
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterlake.operators.quality import row_counts
+from meterlake.operators.reports import reading_statistics
 from meterlake.operators.rollups import Rollups
 from meterlake.plans import gates
 from meterlake.plans.catalog import DEFAULT_DATABASE, set_up_catalog
@@ -41,25 +42,23 @@ def run_daily(
     replace their tables, so their one retry cannot double rows. Returns the row counts of the seven
     tables as stored.
 
-    The readings are scanned three times: once for the gate, all summaries and the forecast, once
-    for the baselines, and once to score them.
+    The readings are scanned three times: once for statistics, summaries and forecast, once for
+    the baselines, and once to score them.
     """
     spark, raw_path = warehouse.spark, raw_path or warehouse.path(RAW)
     gates.check_source(spark, source or raw_path)
     readings = READINGS.read_path(spark, raw_path)
+    gates.require_readings(readings)
 
-    def stage(job: Callable, *arguments: object) -> Callable:
-        return partial(with_one_retry, job.__name__, partial(job, *arguments), retry_delay_seconds)
-
-    with Rollups.shared(readings) as rollups:
-        log.info("Ingestion: %s", gates.verify_ingestion(readings, rollups).first().asDict())
-        stage(store_summaries, rollups, warehouse)()
+    stage = partial(with_one_retry, delay_seconds=retry_delay_seconds)
+    rollups = stage("rollups", Rollups.shared, readings)
+    statistics = stage("statistics", reading_statistics(rollups.household_months).first)
+    log.info("Ingestion: %s", statistics.asDict())
+    stage("summaries", store_summaries, rollups, warehouse)
     side_by_side(
         spark,
-        {
-            "anomalies": stage(build_anomalies, readings, warehouse),
-            "forecast": stage(forecast_from_daily_table, warehouse),
-        },
+        partial(stage, "anomalies", build_anomalies, readings, warehouse),
+        partial(stage, "forecast", forecast_from_daily_table, warehouse),
     )
     stored = {table.name: warehouse.read(table) for table in ANALYTICS_TABLES if table is not RAW}
     return row_counts({RAW.name: readings, **stored})
@@ -81,7 +80,8 @@ def run_from_csv(
     batches = []
     setup = StreamSetup(topic, warehouse, warehouse.folder("progress"), interval=None)
     start_landing(setup, on_batch=batches.append).awaitTermination()
-    gates.verify_landed(published.sent, sum(batch.landed_rows for batch in batches))
+    of_this_run = F.col("load_id").isin([batch.load_id for batch in batches])
+    gates.verify_landed(published.sent, warehouse.scan(RAW).where(of_this_run).count())
     if warehouse.has(RAW):
         run_daily(warehouse, source=source)
     return warehouse.spark.table(set_up_catalog(warehouse, database))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators.quality import layer_parity
 from meterlake.operators.reports import reading_statistics
-from meterlake.operators.rollups import Rollups, tally
+from meterlake.operators.rollups import tally
 from meterlake.sources import files
 from meterlake.sources.tables import DAILY, HOURLY, MONTHLY
 from meterlake.sources.warehouse import Warehouse
@@ -26,15 +26,16 @@ def check_source(spark: SparkSession, path: str) -> int:
     return size
 
 
-def verify_ingestion(readings: DataFrame, rollups: Rollups | None = None) -> DataFrame:
-    """Fail unless readings have landed; returns one row with their count, range and mean.
-
-    Given the readings' shared ``rollups``, that row costs no scan of its own.
-    """
+def require_readings(readings: DataFrame) -> None:
+    """Fail unless readings have landed."""
     if readings.isEmpty():
         raise GateError("The raw table has no readings; land some before building summaries")
-    tallies = rollups.household_days if rollups else tally(readings)
-    return reading_statistics(tallies).select(
+
+
+def verify_ingestion(readings: DataFrame) -> DataFrame:
+    """Fail unless readings have landed; returns one row with their count, range and mean."""
+    require_readings(readings)
+    return reading_statistics(tally(readings)).select(
         "raw_count", "first_reading", "last_reading", "avg_kwh", "household_count"
     )
 

@@ -6,7 +6,7 @@ periods or households to compute again, so merging it twice changes nothing.
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.calendar import year_month
@@ -30,20 +30,24 @@ def split_latest_load(readings: DataFrame, hours: int = LOAD_HOURS) -> tuple[Dat
     return readings.where(~is_new), readings.where(is_new)
 
 
+def reading_month(readings: DataFrame) -> Column:
+    """Each reading's month; in a table divided by month, that is just the name of its folder."""
+    divided = "year_month" in readings.columns
+    return F.col("year_month") if divided else year_month("reading_datetime")
+
+
 def months_of(readings: DataFrame) -> list[int]:
     """The months that have readings, in order."""
-    months = readings.select(year_month("reading_datetime")).distinct()
+    months = readings.select(reading_month(readings)).distinct()
     return sorted(month for (month,) in months.collect())
 
 
 def in_months(readings: DataFrame, months: list[int]) -> DataFrame:
-    """The readings of some months, skipping the other folders of a table divided by month."""
-    if "year_month" in readings.columns:
-        return readings.where(F.col("year_month").isin(months))
+    """The readings of some months. Other folders are skipped, and so are older row groups."""
     year, month = divmod(min(months, default=101), 100)
     earliest = F.lit(f"{year:04}-{month:02}-01").cast("timestamp_ntz")
-    time = F.col("reading_datetime")
-    return readings.where((time >= earliest) & year_month(time).isin(months))
+    recent = readings.where(F.col("reading_datetime") >= earliest)
+    return recent.where(reading_month(readings).isin(months))
 
 
 def refresh_summaries(readings: DataFrame, load: DataFrame, warehouse: Warehouse) -> list[int]:
@@ -53,13 +57,13 @@ def refresh_summaries(readings: DataFrame, load: DataFrame, warehouse: Warehouse
     gets all months.
     """
     months = months_of(load if warehouse.has(HOUSEHOLD_MONTHS) else readings)
-    with Rollups.shared(in_months(readings, months)) as rollups:
-        by_month = {
-            HOURLY: rollups.hourly(),
-            DAILY: rollups.daily(),
-            HOUSEHOLD_MONTHS: rollups.household_months,
-        }
-        write_tables(warehouse.spark, warehouse.replace_partitions, by_month)
+    rollups = Rollups.shared(in_months(readings, months))
+    by_month = {
+        HOURLY: rollups.hourly(),
+        DAILY: rollups.daily(),
+        HOUSEHOLD_MONTHS: rollups.household_months,
+    }
+    write_tables(warehouse.spark, warehouse.replace_partitions, by_month)
     tallies = warehouse.read(HOUSEHOLD_MONTHS)
     whole = {MONTHLY: summarise_months(tallies), HOUSEHOLD: summarise_households(tallies)}
     write_tables(warehouse.spark, warehouse.replace, whole)

@@ -16,19 +16,14 @@ log = logging.getLogger(__name__)
 Result = TypeVar("Result")
 
 
-def side_by_side(
-    spark: SparkSession, stages: Mapping[str, Callable[[], Result]]
-) -> dict[str, Result]:
+def side_by_side(spark: SparkSession, *stages: Callable[[], Result]) -> list[Result]:
     """Submit stages together, so that their Spark jobs share the cluster.
 
     All of them run to their end before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor(len(stages)) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(stage))
-            for name, stage in stages.items()
-        }
-    return {name: future.result() for name, future in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(stage)) for stage in stages]
+    return [future.result() for future in running]
 
 
 def write_tables(
@@ -37,17 +32,19 @@ def write_tables(
     contents: Mapping[Table, DataFrame],
 ) -> dict[str, int]:
     """Apply one of a warehouse's writes to several tables side by side; returns the row counts."""
-    writes = {table.name: partial(write, table, rows) for table, rows in contents.items()}
-    counts = side_by_side(spark, writes)
+    written = side_by_side(spark, *[partial(write, *content) for content in contents.items()])
+    counts = {table.name: rows for table, rows in zip(contents, written, strict=True)}
     log.info("Rows written per table: %s", counts)
     return counts
 
 
-def with_one_retry(name: str, stage: Callable[[], Result], delay_seconds: float) -> Result:
+def with_one_retry(
+    name: str, stage: Callable[..., Result], *arguments: object, delay_seconds: float
+) -> Result:
     """Run a stage, and once more after a pause if it fails."""
     try:
-        return stage()
+        return stage(*arguments)
     except Exception:
         log.exception("Stage %s failed; trying once more in %g s", name, delay_seconds)
     time.sleep(delay_seconds)
-    return stage()
+    return stage(*arguments)

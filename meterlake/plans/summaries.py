@@ -21,8 +21,7 @@ def build_summaries(readings: DataFrame, warehouse: Warehouse) -> dict[str, int]
     """
     if _nothing_to_summarise(readings):
         return {}
-    with Rollups.shared(readings) as rollups:
-        return store_summaries(rollups, warehouse)
+    return store_summaries(Rollups.shared(readings), warehouse)
 
 
 def store_summaries(rollups: Rollups, warehouse: Warehouse) -> dict[str, int]:
@@ -41,13 +40,13 @@ def backfill_summaries(readings: DataFrame, warehouse: Warehouse) -> dict[str, i
     """Replace the hourly, daily and monthly tables at full precision; returns their row counts."""
     if _nothing_to_summarise(readings):
         return {}
-    with Rollups.shared(readings) as rollups:
-        contents = {
-            HOURLY: rollups.hourly(digits=None),
-            DAILY: rollups.daily(digits=None),
-            MONTHLY: rollups.monthly(digits=None),
-        }
-        return write_tables(warehouse.spark, warehouse.replace, contents)
+    rollups = Rollups.shared(readings)
+    contents = {
+        HOURLY: rollups.hourly(digits=None),
+        DAILY: rollups.daily(digits=None),
+        MONTHLY: rollups.monthly(digits=None),
+    }
+    return write_tables(warehouse.spark, warehouse.replace, contents)
 
 
 def build_households(readings: DataFrame, warehouse: Warehouse) -> int:

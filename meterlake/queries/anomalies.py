@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import anomalies, meter_faults, reports, robust_anomalies
-from meterlake.operators.rollups import Rollups
+from meterlake.operators.rollups import Rollups, household_days
 from meterlake.plans import detection
 from meterlake.sources.inputs import READINGS
 from meterlake.sources.tables import BASELINES, GRID_REPORT
@@ -82,7 +82,7 @@ def stuck_meter_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consumption_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Households whose use has stayed under half its earlier level for a week."""
-    return meter_faults.lasting_drops(Rollups.of(READINGS.read(spark, data_dir)).household_days)
+    return meter_faults.lasting_drops(household_days(READINGS.read(spark, data_dir)))
 
 
 def silent_meters(spark: SparkSession, data_dir: str) -> DataFrame:

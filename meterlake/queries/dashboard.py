@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import anomalies, reports
-from meterlake.operators.rollups import Rollups
+from meterlake.operators.rollups import Rollups, household_days
 from meterlake.plans.catalog import offer_kpi_view
 from meterlake.plans.dashboard import Dashboard
 from meterlake.plans.flows import run_daily
@@ -81,4 +81,4 @@ def tier_month_slices(
     month: int | None = None,
 ) -> DataFrame:
     """Consumption for every combination of tier, year and month that the slicers leave open."""
-    return reports.tier_slices(_rollups(spark, data_dir).household_days, tier, year, month)
+    return reports.tier_slices(household_days(READINGS.read(spark, data_dir)), tier, year, month)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import households
-from meterlake.operators.rollups import Rollups
+from meterlake.operators.rollups import Rollups, household_days
 from meterlake.sources.inputs import READINGS
 
 
@@ -38,7 +38,7 @@ def household_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def household_search(spark: SparkSession, data_dir: str, text: str = "em0000") -> DataFrame:
     """The daily use of households whose id contains ``text``, beside the average household's."""
-    return households.search_households(_rollups(spark, data_dir), text)
+    return households.search_households(household_days(READINGS.read(spark, data_dir)), text)
 
 
 def peak_hour_contribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def start_scoring(setup: StreamSetup, baselines: DataFrame) -> StreamingQuery:
     def store(batch: Batch) -> None:
         setup.warehouse.write_load(LIVE_ANOMALIES, batch.rows, batch.load_id)
 
-    flagged = anomalies.score(setup.readings(), anomalies.baseline_lookup(baselines))
+    flagged = anomalies.score(setup.readings(), anomalies.baseline_lookup(baselines).pinned())
     return setup.start(flagged.select(*LIVE_ANOMALIES.types), setup.progress("scoring"), store)
 
 
@@ -39,7 +39,7 @@ def start_alerts(
         setup.warehouse.replace(LIVE_ALERTS, batch.rows)
 
     alerts = (
-        anomalies.with_z(setup.readings(), anomalies.baseline_lookup(baselines))
+        anomalies.with_z(setup.readings(), anomalies.baseline_lookup(baselines).pinned())
         .groupBy(F.window("reading_datetime", ALERT_PERIOD, ALERT_STEP))
         .agg(
             F.count("*").alias("reading_count"),

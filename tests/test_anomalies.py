@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from meterlake.operators import anomalies, gaps, meter_faults, robust_anomalies
-from meterlake.operators.rollups import Rollups
+from meterlake.operators.rollups import Rollups, household_days
 from tests.builders import DAY, HALF_HOUR, HOUR, at, frame, reading, readings_frame, rows_of, series
 
 START = at("2024-01-01")
@@ -88,7 +88,7 @@ def test_stuck_run_goes_on_over_gaps_and_midnights(spark):
 def test_drop_takes_a_full_week_strictly_below_half(spark):
     uses = {"below": [4] * 7, "half": [5] * 7, "patchy": [4, 4, None, 4, 4, 4, 4]}
     rows = [row for name, week in uses.items() for row in series(name, START, DAY, [10] * 7 + week)]
-    found = meter_faults.lasting_drops(Rollups.of(readings_frame(spark, rows)).household_days)
+    found = meter_faults.lasting_drops(household_days(readings_frame(spark, rows)))
     assert rows_of(found) == [("below", date(2024, 1, 14), 4, 10, 7)]
 
 

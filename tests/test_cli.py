@@ -69,7 +69,7 @@ def test_publish_reports_where_to_resume(site, tmp_path):
         ("forecast --horizon 5", {"total_rows": 45, "future_rows": 5}),
         ("grid-report --alert-share 0.6", {"alert_days": 0}),
         ("train grid", {"rows": 30}),
-        ("compact", {"readings": 80}),
+        ("compact", {"written": 80}),
     ],
 )
 def test_job_prints_its_figures(on_site_readings, command, figures):

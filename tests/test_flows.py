@@ -8,7 +8,7 @@ from meterlake.plans import flows
 from meterlake.plans.gates import GateError
 from meterlake.plans.publish import publish_csv
 from meterlake.sources import tables
-from meterlake.sources.inputs import READINGS
+from meterlake.sources.inputs import READINGS, InputTable
 from meterlake.sources.topics import FolderTopic
 from meterlake.sources.warehouse import Warehouse
 from tests.builders import CSV_HEADER, DAY, rows_of, series, write_table
@@ -39,6 +39,22 @@ def failing(warehouse: Warehouse, failing_table: tables.Table, times: int) -> Wa
     return Failing(warehouse.spark, warehouse.root)
 
 
+def test_readings_are_scanned_three_times(spark, warehouse, raw_path, monkeypatch):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    readings = READINGS.read_path(spark, raw_path).repartition(7)
+    watched = readings.mapInArrow(counted, readings.schema)
+    monkeypatch.setattr(InputTable, "read_path", lambda *_: watched)
+    flows.run_daily(warehouse, raw_path)
+    # The remainder is the gate's look at the first partition.
+    assert scanned.value // COUNTS["raw"] == 3
+
+
 def test_failed_stage_is_retried_once_without_doubling_rows(warehouse, raw_path):
     counts = flows.run_daily(failing(warehouse, tables.DAILY, 1), raw_path, retry_delay_seconds=0)
     assert dict(rows_of(counts)) == COUNTS

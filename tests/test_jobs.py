@@ -124,6 +124,16 @@ def test_refresh_brings_stale_months_back_into_parity(warehouse, late_load):
     assert january_files(warehouse, tables.HOURLY) == before
 
 
+def test_compacting_again_rewrites_only_the_months_that_grew(spark, warehouse):
+    assert compaction.compact(readings_frame(spark, OLD + OLD), warehouse) == 5
+    before = january_files(warehouse, tables.COMPACTED)
+    grown = readings_frame(spark, [*OLD, *OLD, reading("A", "2024-02-02", 0, "2024-04-01")])
+    assert [compaction.compact(grown, warehouse) for _ in range(2)] == [2, 0]
+    assert january_files(warehouse, tables.COMPACTED) == before
+    february = warehouse.read(tables.COMPACTED, [202402])
+    assert rows_of(february, "kwh", "copies", "conflicting") == [(0, 3, True), (3, 2, False)]
+
+
 def test_backlogs_merge_in_any_order_and_any_number_of_times(spark, warehouse):
     def backlog(offset: int, kwh: float):
         sent_at, value = at("2024-06-01") + offset * DAY, message_body("A", "2024-02-01", kwh)

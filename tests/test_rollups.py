@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.operators import households, ordering, reports
-from meterlake.operators.rollups import Rollups
+from meterlake.operators.rollups import Rollups, household_days
 from meterlake.session import unless_set
 from tests.builders import DAY, at, frame, reading, readings_frame, rows_of, series
 
@@ -73,7 +73,7 @@ def test_search_is_literal_and_ignores_only_ascii_case(spark):
 
 
 def test_slicers_do_not_change_the_tier(spark):
-    days = rollups_of(spark, series("A", "2024-01-31", DAY, [40, 1])).household_days
+    days = household_days(readings_frame(spark, series("A", "2024-01-31", DAY, [40, 1])))
     february = reports.tier_slices(days, tier="High Consumer", year=2024, month=2)
     assert rows_of(february) == [("High Consumer", 2024, 2, 1, 1, 1, 1, 1)]
 

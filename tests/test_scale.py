@@ -5,9 +5,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from meterlake.operators import lookup
+from meterlake.operators import anomalies, lookup
 from meterlake.queries.listing import QUERIES
 from meterlake.session import unless_set
+from meterlake.sources.inputs import READINGS
 from meterlake.sources.scratch import SHARED_FOLDER_SETTING, shared_folder
 from tests.comparison import assert_same_rows, plan_of
 
@@ -28,6 +29,7 @@ NOTHING_FITS = {
         "dump_load_job",
         "iqr_anomalies",
         "power_swings",
+        "stored_forecast_accuracy",
         "stream_anomaly_scoring",
         "stream_critical_alerts",
     ],
@@ -60,6 +62,17 @@ def test_only_lookups_measured_to_be_small_are_broadcast(spark):
         assert joins_by_shuffle(key_length=300)
 
 
+def test_pinned_lookup_is_not_shuffled_again_by_each_join(spark, awkward_dir):
+    readings = READINGS.read(spark, awkward_dir)
+
+    def shuffles(baselines: lookup.Lookup) -> int:
+        return plan_of(anomalies.with_z(readings, baselines)).count("ENSURE_REQUIREMENTS")
+
+    with unless_set(spark, NOTHING_FITS):
+        large = anomalies.baseline_lookup(anomalies.hour_baselines(readings))
+        assert (shuffles(large), shuffles(large.pinned())) == (2, 1)
+
+
 def test_low_readings_are_dropped_in_the_scan_before_scoring(spark, awkward_dir):
     assert "GreaterThan(kwh,0.5)" in plan_of(QUERIES["anomaly_episodes"](spark, awkward_dir))
 
