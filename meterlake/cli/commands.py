@@ -3,7 +3,6 @@
 import inspect
 from argparse import Namespace
 from collections.abc import Callable
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +21,7 @@ from meterlake.cli.options import (
     readings_and_warehouse,
     warehouse_of,
 )
+from meterlake.cli.streams import STREAMS
 from meterlake.operators.forecast import HORIZON_DAYS
 from meterlake.operators.reports import ALERT_SHARE
 from meterlake.operators.segments import SEGMENTS
@@ -40,10 +40,9 @@ from meterlake.plans import (
 from meterlake.plans.dashboard import Dashboard
 from meterlake.plans.publish import publish_csv
 from meterlake.queries.listing import QUERIES
-from meterlake.sources import exports, files, inputs, tables
+from meterlake.sources import exports, files, inputs
 from meterlake.sources.topics import MESSAGES_PER_BATCH, topic_at
-from meterlake.streaming import landing, scoring, sessions
-from meterlake.streaming import summaries as live_summaries
+from meterlake.streaming import scoring
 from meterlake.streaming.runner import BATCH_INTERVAL, StreamSetup
 
 
@@ -62,24 +61,6 @@ CHARTS = {
     if not name.startswith("_")
 }
 MODELS = {"households": training.train_household_demand, "grid": training.train_grid_load}
-STREAMS = {
-    "landing": lambda setup, args: landing.start_landing(
-        setup, partial(landing.record_batch, setup.warehouse) if args.log_batches else None
-    ),
-    "distinct": lambda setup, args: landing.start_distinct_landing(setup),
-    "quarantine": lambda setup, args: landing.start_quarantine(setup),
-    "inspect": lambda setup, args: landing.start_inspection(setup),
-    "hourly": lambda setup, args: live_summaries.start_hourly_summary(setup),
-    "daily": lambda setup, args: live_summaries.start_daily_peaks(setup),
-    "households": lambda setup, args: live_summaries.start_household_summary(
-        setup, readings_and_warehouse(setup.warehouse.spark, args)[0]
-    ),
-    "sessions": lambda setup, args: sessions.start_sessions(setup),
-    "scoring": lambda setup, args: scoring.start_scoring(setup, _stored_baselines(setup)),
-    "alerts": lambda setup, args: scoring.start_alerts(
-        setup, _stored_baselines(setup), args.alert_share
-    ),
-}
 
 
 def command(*options: Option) -> Callable:
@@ -92,12 +73,6 @@ def command(*options: Option) -> Callable:
     return register
 
 
-def _stored_baselines(setup: StreamSetup) -> DataFrame:
-    warehouse = setup.warehouse
-    files.require(warehouse.spark, warehouse.path(tables.BASELINES), "Table of baselines")
-    return warehouse.read(tables.BASELINES)
-
-
 # Getting readings in.
 
 
@@ -210,16 +185,10 @@ def backfill(spark: SparkSession, args: Namespace) -> dict:
     return summaries.backfill_summaries(*readings_and_warehouse(spark, args))
 
 
-@command(
-    WAREHOUSE,
-    RAW,
-    option("--hours", "how far back landed rows are new", type=int, default=incremental.LOAD_HOURS),
-)
+@command(WAREHOUSE, RAW)
 def refresh(spark: SparkSession, args: Namespace) -> dict:
-    """Update the summary tables for just the months that have newly landed readings."""
-    readings, warehouse = readings_and_warehouse(spark, args)
-    _, new = incremental.split_latest_load(readings, args.hours)
-    return {"months": incremental.refresh_summaries(readings, new, warehouse)}
+    """Update the summary tables for just the months that have new or late readings."""
+    return {"months": incremental.refresh_summaries(*readings_and_warehouse(spark, args))}
 
 
 @command(WAREHOUSE, RAW)

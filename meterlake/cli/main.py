@@ -35,14 +35,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. Returns 1 if its input is missing or a gate refuses it, else 0."""
+    """Run a command. Returns 1 if its input or target is unfit for it, else 0."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("meterlake").setLevel(logging.INFO)
     spark = build_session(args.master, dict(args.conf or ()))
     try:
         outcome = COMMANDS[args.command].run(spark, args)
-    except (FileNotFoundError, MissingColumnError, GateError) as refusal:
+    except (FileNotFoundError, FileExistsError, MissingColumnError, GateError) as refusal:
         log.error("%s", refusal)
         return 1
     if not isinstance(outcome, DataFrame):

@@ -77,3 +77,12 @@ def landed_by_partition(raw: DataFrame) -> DataFrame:
             F.max("topic_offset").alias("last_offset"),
         )
     )
+
+
+def no_longer_on_topic(raw: DataFrame, messages: DataFrame) -> DataFrame:
+    """The raw table's rows that a stream starting at the earliest message will not meet again."""
+    earliest = messages.groupBy("topic_partition").agg(F.min("topic_offset").alias("earliest"))
+    is_gone = F.isnull("earliest") | (F.col("topic_offset") < F.col("earliest"))
+    # One row per partition of the topic.
+    marked = raw.join(F.broadcast(earliest), "topic_partition", "left")
+    return marked.where(is_gone).drop("earliest")

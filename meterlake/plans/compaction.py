@@ -3,12 +3,11 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from meterlake.functions.calendar import year_month
 from meterlake.operators import versions
 from meterlake.operators.messages import valid_readings
-from meterlake.plans.incremental import in_months, months_of, reading_month
+from meterlake.plans.incremental import in_months, months_of, stale_months
 from meterlake.sources.scratch import cached
 from meterlake.sources.tables import COMPACTED, CORRECTED, HOUSEHOLD_FORECASTS
 from meterlake.sources.warehouse import Warehouse
@@ -50,10 +49,7 @@ def merge_backlog(readings: DataFrame, messages: DataFrame, warehouse: Warehouse
 
 
 def _stale_months(readings: DataFrame, stored: DataFrame) -> list[int]:
-    """The months in which the stored ``copies`` no longer add up to the readings."""
-    landed = readings.groupBy(reading_month(readings)).count()
-    merged = stored.groupBy("year_month").agg(F.sum("copies"))
-    return [month for month, _ in landed.subtract(merged).collect()]
+    return stale_months(readings, stored.withColumnRenamed("copies", "reading_count"))
 
 
 def merge_forecast_runs(runs: DataFrame, warehouse: Warehouse) -> int:

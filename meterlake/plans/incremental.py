@@ -1,7 +1,7 @@
-"""Bringing stored summaries up to date with a new load, late readings included.
+"""Bringing stored summaries up to date with new readings, late ones included.
 
-Each job takes all ``readings``, which already include the new ``load``. The load only says which
-periods or households to compute again, so merging it twice changes nothing.
+Each job takes all ``readings``, the new ones among them. A ``load`` only says which periods or
+households to compute again, so merging it twice changes nothing.
 """
 
 import logging
@@ -50,13 +50,28 @@ def in_months(readings: DataFrame, months: list[int]) -> DataFrame:
     return recent.where(reading_month(readings).isin(months))
 
 
-def refresh_summaries(readings: DataFrame, load: DataFrame, warehouse: Warehouse) -> list[int]:
-    """Bring all four summary tables up to date in one scan of the touched months; returns these.
+def stale_months(readings: DataFrame, *summaries: DataFrame) -> list[int]:
+    """The months whose readings some summary's ``year_month`` and ``reading_count`` do not match.
 
-    The monthly and household tables follow from the stored tallies. A warehouse that has none yet
-    gets all months.
+    The raw table only grows, so counts tell. Taking them reads no more of it than file footers.
     """
-    months = months_of(load if warehouse.has(HOUSEHOLD_MONTHS) else readings)
+    landed = dict(readings.groupBy(reading_month(readings)).count().collect())
+    known = [dict(rows.groupBy("year_month").sum("reading_count").collect()) for rows in summaries]
+    return sorted(
+        month for month, count in landed.items() if any(seen.get(month) != count for seen in known)
+    )
+
+
+def refresh_summaries(readings: DataFrame, warehouse: Warehouse) -> list[int]:
+    """Bring all four summary tables up to date in one scan of the stale months; returns these.
+
+    The household and monthly tables follow from the stored tallies. The monthly one is written
+    last, so the months of an interrupted run are still stale for the next.
+    """
+    monthly = warehouse.read(MONTHLY).withColumn("year_month", F.col("year") * 100 + F.col("month"))
+    months = stale_months(readings, warehouse.scan(HOUSEHOLD_MONTHS), monthly)
+    if not months:
+        return []
     rollups = Rollups.shared(in_months(readings, months))
     by_month = {
         HOURLY: rollups.hourly(),
@@ -65,8 +80,8 @@ def refresh_summaries(readings: DataFrame, load: DataFrame, warehouse: Warehouse
     }
     write_tables(warehouse.spark, warehouse.replace_partitions, by_month)
     tallies = warehouse.read(HOUSEHOLD_MONTHS)
-    whole = {MONTHLY: summarise_months(tallies), HOUSEHOLD: summarise_households(tallies)}
-    write_tables(warehouse.spark, warehouse.replace, whole)
+    warehouse.replace(HOUSEHOLD, summarise_households(tallies))
+    warehouse.replace(MONTHLY, summarise_months(tallies))
     log.info("Refreshed the summaries for %s", months)
     return months
 

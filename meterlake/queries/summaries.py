@@ -45,9 +45,9 @@ def build_aggregates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def summaries_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the summaries without the last 168 hours' load, then refresh the months it touches."""
     warehouse, readings = Warehouse.scratch(spark), READINGS.read(spark, data_dir)
-    older, load = incremental.split_latest_load(readings)
+    older, _ = incremental.split_latest_load(readings)
     summaries.build_summaries(older, warehouse)
-    incremental.refresh_summaries(readings, load, warehouse)
+    incremental.refresh_summaries(readings, warehouse)
     return _by_table_and_key(warehouse)
 
 

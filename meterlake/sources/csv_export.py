@@ -5,8 +5,9 @@ section is a stretch of consecutive rows that is small enough for one task. Rows
 section and then by ``row_no``, which lets a publish resume without sorting the whole export.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from meterlake.functions.text import WHITE_SPACE
 from meterlake.sources import files
@@ -38,12 +39,9 @@ def read_export(
     first_line = spark.read.options(**options).csv(path).first() or ()
     header = [name or "" for name in first_line]
     wanted = HEADER_NAMES | ({"row_no": order_column} if order_column else {})
-    fields = [
-        F.make_valid_utf8(f"field_{_position(header, name)}").alias(field)
-        for field, name in wanted.items()
-    ]
-    schema = ", ".join(f"field_{position} string" for position in range(len(header)))
-    rows = spark.read.options(**options, header=True).schema(schema).csv(path)
+    positions = {field: _position(header, name) for field, name in wanted.items()}
+    rows = _read_as_text(spark.read.options(**options), path, header)
+    fields = [F.make_valid_utf8(rows[place]).alias(field) for field, place in positions.items()]
     if order_column:
         return in_sections(rows.select(fields).withColumn("row_no", F.col("row_no").cast("bigint")))
     split = F.concat_ws(" ", "_metadata.file_path", F.lpad("_metadata.file_block_start", 19, "0"))
@@ -52,6 +50,17 @@ def read_export(
     )
 
 
+def _read_as_text(reader: DataFrameReader, path: str, header: list[str]) -> DataFrame:
+    """The rows below the header, with plain column names.
+
+    Where the header's names can serve as a schema, Spark refuses a file that has another header.
+    """
+    plain = [f"field_{position}" for position in range(len(header))]
+    usable = all(header) and len({name.lower() for name in header}) == len(header)
+    schema = StructType([StructField(name, StringType()) for name in (header if usable else plain)])
+    return reader.csv(path, schema, header=True, enforceSchema=not usable).toDF(*plain)
+
+
 def in_sections(export_rows: DataFrame) -> DataFrame:
     """Cut rows with a unique ``row_no`` into sections of at most 65,536."""
     return export_rows.withColumn("section", F.shiftright("row_no", _SECTION_BITS))

@@ -4,6 +4,7 @@ Either kind is read in the shape of :data:`meterlake.sources.inputs.MESSAGES`, s
 on both.
 """
 
+import math
 import re
 from dataclasses import dataclass
 from typing import Protocol
@@ -20,6 +21,9 @@ MESSAGES_PER_BATCH = 100_000
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 # Spark reads so little in a few tasks, which would leave most cores out of the costly parsing.
 _UNSPLIT_BYTES_PER_CORE = 1024 * 1024
+# Each task of a batch writes files of its own, so smaller ones would litter the tables.
+_FEWEST_MESSAGES_PER_TASK = 12_500
+_MOST_MESSAGES_PER_TASK = 2_000_000
 _KAFKA_SCHEME = "kafka://"
 
 
@@ -44,26 +48,32 @@ class KafkaTopic:
     name: str
     messages_per_batch: int = MESSAGES_PER_BATCH
 
-    def read_options(self, spark: SparkSession) -> dict[str, str]:
+    def read_options(self) -> dict[str, str | int]:
         """Source options.
 
-        Offsets lost to retention or compaction do not stop a reader. Partitions are cut into offset
-        ranges, so that neither their small number nor a crowded one limits the cluster.
+        Offsets lost to retention or compaction do not stop a reader, and a crowded partition is cut
+        into offset ranges for several tasks.
         """
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
-            "minPartitions": str(core_count(spark)),
+            "maxRecordsPerPartition": _MOST_MESSAGES_PER_TASK,
         }
 
+    def stream_options(self, cores: int) -> dict[str, str | int]:
+        """The options of a stream, whose batches use as many of the cores as they are worth."""
+        tasks = min(cores, math.ceil(self.messages_per_batch / _FEWEST_MESSAGES_PER_TASK))
+        limits = {"maxOffsetsPerTrigger": self.messages_per_batch, "minPartitions": tasks}
+        return self.read_options() | limits
+
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self.read_options(spark))
-        return from_kafka(reader.option("maxOffsetsPerTrigger", self.messages_per_batch).load())
+        options = self.stream_options(core_count(spark))
+        return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
     def backlog(self, spark: SparkSession) -> DataFrame:
-        return from_kafka(spark.read.format("kafka").options(**self.read_options(spark)).load())
+        return from_kafka(spark.read.format("kafka").options(**self.read_options()).load())
 
     def publish(self, messages: DataFrame) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
@@ -109,8 +119,9 @@ class FolderTopic:
         # The file source takes a single file only as a pattern, so the name is written as one.
         folder, slash, name = self.path.rstrip("/").rpartition("/")
         pattern = folder + slash + "{" + re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", name) + "}"
-        reader = spark.readStream.schema(MESSAGES.schema).option("maxBytesPerTrigger", limit)
-        messages = reader.parquet(pattern)
+        # By default Spark would skip a file that is a week older than one it has read.
+        reader = spark.readStream.options(maxBytesPerTrigger=limit, maxFileAge="36500d")
+        messages = reader.schema(MESSAGES.schema).parquet(pattern)
         if files.size_bytes(spark, self.path) < _UNSPLIT_BYTES_PER_CORE * cores:
             return messages.repartition(cores, "topic_partition", "topic_offset")
         return messages

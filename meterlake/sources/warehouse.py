@@ -2,7 +2,8 @@
 
 There is no plain append. Every write replaces something with a name (a table, its months, its keys
 or one load), so any job can be run again after a failure without doubling rows. A table expects
-one writer at a time, except that different loads may be written side by side.
+one writer at a time, except that different loads may be written side by side. A folder that holds
+anything but was not created as that table is never written to.
 """
 
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from meterlake.sources import files
 from meterlake.sources.scratch import cached, work_folder
 from meterlake.sources.tables import Table
 
+_STRIPES_PER_ID = 8
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -91,6 +94,7 @@ class Warehouse:
         return self._write(table, _gathered(table, load) if gather else load, "dynamic")
 
     def _write(self, table: Table, rows: DataFrame, overwrite_mode: str) -> int:
+        self._claim(table)
         written = Observation()
         (
             rows.observe(written, F.count("*").alias("rows"))
@@ -102,17 +106,25 @@ class Warehouse:
         )
         return written.get["rows"]
 
+    def _claim(self, table: Table) -> None:
+        """Note an empty folder as the table's own, and refuse one that someone else has filled."""
+        occupied, note = self.has(table), self.folder("_tables", table.name)
+        if occupied and not files.exists(self.spark, note):
+            raise FileExistsError(f"{self.path(table)} holds files that are not this warehouse's")
+        files.make_folder(self.spark, note)
+
 
 def _gathered(table: Table, rows: DataFrame) -> DataFrame:
     """Bring the rows of each folder together, in files of a useful size.
 
     A big folder is cut into one stripe of households per core. All cores then write, and a
-    household's rows lie side by side, where later aggregates merge them before their shuffle.
-    Rebalancing joins small stripes and splits the one that holds a hot id.
+    household's rows lie side by side, where later aggregates merge them before their shuffle. An
+    id is salted over a few stripes; rebalancing then joins small ones and splits any still too big.
     """
     if table.calendar_sized:
         return rows.repartition("year_month") if table.month_of else rows.repartition(1)
-    stripe = F.pmod(F.xxhash64(table.key[0]), F.lit(core_count(rows.sparkSession)))
+    salt = (F.spark_partition_id() % _STRIPES_PER_ID).cast("bigint")
+    stripe = F.pmod(F.hash(table.key[0]) + salt, F.lit(core_count(rows.sparkSession)))
     striped = rows.withColumn("_stripe", stripe)
     return striped.hint("rebalance", *table.partition_types, "_stripe").drop("_stripe")
 

@@ -100,8 +100,8 @@ def start_daily_peaks(setup: StreamSetup) -> StreamingQuery:
 def start_household_summary(setup: StreamSetup, history: DataFrame) -> StreamingQuery:
     """Keep one row per household over its landed ``history`` and all messages.
 
-    The history is summarised once, at the first start. A restart keeps that snapshot, since by then
-    the raw table may hold readings that this stream has already counted.
+    A reading that is in both counts twice. The history is summarised once, at the first start. A
+    restart keeps that snapshot, since by then the raw table may hold readings already counted.
     """
     warehouse, progress = setup.warehouse, setup.progress("household-summary")
     if progress.is_new:

@@ -6,10 +6,13 @@ from io import StringIO
 
 import pytest
 
-from meterlake.cli.commands import CHARTS, COMMANDS, STREAMS
+from meterlake.cli.commands import CHARTS, COMMANDS
 from meterlake.cli.main import main
+from meterlake.cli.streams import STREAMS
+from meterlake.plans.loading import load_readings
 from meterlake.sources import inputs
-from tests.builders import CSV_HEADER, DAY, data_files, series
+from meterlake.sources.tables import LIVE_HOUSEHOLD
+from tests.builders import CSV_HEADER, DAY, data_files, readings_frame, rows_of, series
 
 
 def run(*arguments: object, status: int = 0) -> str:
@@ -83,6 +86,16 @@ def test_stream_works_off_the_topic_and_stops(site, on_site_readings, tmp_path,
     assert list((tmp_path / "warehouse" / "progress").glob("*/*/commits/0"))
 
 
+def test_household_stream_counts_once_what_is_both_landed_and_on_the_topic(site, warehouse):
+    places = ["--topic", site / "topic", "--warehouse", warehouse.root, "--once"]
+    earlier = readings_frame(warehouse.spark, series("North", "2023-01-01", DAY, [1, 1]))
+    load_readings(earlier, warehouse, "earlier")
+    run("stream", "landing", *places)
+    run("stream", "households", *places)
+    live = rows_of(warehouse.read(LIVE_HOUSEHOLD), "lcl_id", "reading_count", "streamed_count")
+    assert live == [("North", 42, 40), ("South", 40, 40)]
+
+
 @pytest.mark.parametrize("chart", CHARTS)
 def test_every_chart_has_rows(site, tmp_path, chart):
     assert listed(tmp_path, "dashboard", chart, "--warehouse", site / "warehouse")

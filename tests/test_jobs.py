@@ -111,7 +111,7 @@ def test_merge_spares_other_months_and_can_be_repeated(warehouse, late_load, mer
 
 
 def test_refresh_brings_stale_months_back_into_parity(warehouse, late_load):
-    readings, load = late_load
+    readings, _ = late_load
 
     def stale_months() -> set:
         stale = gates.check_parity(readings, warehouse).where("NOT in_parity")
@@ -119,8 +119,9 @@ def test_refresh_brings_stale_months_back_into_parity(warehouse, late_load):
 
     before = january_files(warehouse, tables.HOURLY)
     assert stale_months() == {202402, 202403}
-    assert incremental.refresh_summaries(readings, load, warehouse) == [202402, 202403]
+    assert incremental.refresh_summaries(readings, warehouse) == [202402, 202403]
     assert stale_months() == set()
+    assert incremental.refresh_summaries(readings, warehouse) == []
     assert january_files(warehouse, tables.HOURLY) == before
 
 

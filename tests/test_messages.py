@@ -92,11 +92,11 @@ def test_kafka_records_take_the_shape_of_the_message_table(spark):
     assert rows_of(received.drop("sent_at")) == [(3, 2**40, b"A", b"{}")]
 
 
-def test_kafka_is_read_from_the_start_by_all_cores_despite_lost_offsets(spark):
-    options = KafkaTopic("broker:9092", "readings").read_options(spark)
-    assert options["startingOffsets"] == "earliest"
-    assert options["failOnDataLoss"] == "false"
-    assert int(options["minPartitions"]) == spark.sparkContext.defaultParallelism
+@pytest.mark.parametrize(("cores", "tasks"), [(2, 2), (8000, 8)])
+def test_kafka_batches_are_limited_and_survive_lost_offsets(cores, tasks):
+    options = KafkaTopic("broker:9092", "readings").stream_options(cores)
+    assert (options["startingOffsets"], options["failOnDataLoss"]) == ("earliest", "false")
+    assert (options["maxOffsetsPerTrigger"], options["minPartitions"]) == (100_000, tasks)
 
 
 def test_topic_addresses():

@@ -8,7 +8,7 @@ from meterlake.session import unless_set
 from meterlake.sources.csv_export import MissingColumnError, in_sections
 from meterlake.sources.inputs import EXPORT_ROWS
 from meterlake.sources.topics import FolderTopic
-from tests.builders import CSV_HEADER, at, frame, rows_of
+from tests.builders import CSV_HEADER, at, data_files, frame, rows_of
 
 
 @pytest.fixture
@@ -54,6 +54,22 @@ def test_missing_column_fails_naming_the_actual_header(spark, tmp_path, topic):
         publish_csv(spark, csv_file(tmp_path, b"LCLid,datetime\nA,2024-01-01\n"), topic)
 
 
+def test_first_of_two_equal_names_wins_and_a_byte_order_mark_is_ignored(spark, tmp_path, topic):
+    content = f"{CSV_HEADER},,LCLid\nA,2024-01-01,1,,B\n".encode("utf-8-sig")
+    published = publish_csv(spark, csv_file(tmp_path, content), topic)
+    assert rows_of(published.rows, "lcl_id") == [("A",)]
+
+
+def test_folder_whose_files_disagree_on_the_header_is_refused(spark, tmp_path, topic):
+    folder = tmp_path / "export"
+    folder.mkdir()
+    (folder / "1.csv").write_text(f"{CSV_HEADER}\n7,2024-01-01,1\n")
+    (folder / "2.csv").write_text("KWH/hh (per half hour),DateTime,LCLid\n1,2024-01-01,7\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        publish_csv(spark, str(folder), topic)
+    assert not data_files(topic.path)
+
+
 def test_resuming_a_split_file_loses_no_row_and_sends_none_twice(spark, tmp_path, topic):
     figures = ["Null" if number % 7 == 0 else number for number in range(1, 301)]
     lines = [CSV_HEADER, *[f"A,2024-01-01,{kwh}" for kwh in figures]]

@@ -1,5 +1,6 @@
 """Streams across batches, restarts and replays. The crashes are made up for these tests."""
 
+import os
 import time
 from dataclasses import replace
 from pathlib import Path
@@ -134,6 +135,16 @@ def test_restart_without_valid_new_messages_writes_nothing(setup):
     assert setup.warehouse.read(tables.RAW).where("ingested_at IS NOT NULL").count() == 1
 
 
+def test_file_that_arrives_with_an_old_date_is_still_landed(setup):
+    send(setup, message_body("A", "2024-01-01", 1))
+    landing.start_landing(setup).awaitTermination()
+    restored = next_file(setup)
+    send(setup, message_body("A", "2024-01-01", 2))
+    os.utime(restored, (0, at("2020-01-01").timestamp()))
+    landing.start_landing(setup).awaitTermination()
+    assert rows_of(setup.warehouse.read(tables.RAW), "kwh") == [(1,), (2,)]
+
+
 def test_starting_over_appends_again_but_counts_afresh(setup):
     send(setup, message_body("A", "2024-01-01", 1))
     for start in (landing.start_landing, summaries.start_hourly_summary, sessions.start_sessions):

@@ -60,6 +60,16 @@ def test_writes_that_do_not_suit_a_table_are_refused(warehouse):
         warehouse.write_load(DAILY, warehouse.read(DAILY), "first")
 
 
+def test_folder_of_someone_else_is_never_replaced(warehouse):
+    notes = Path(warehouse.path(DAILY)) / "notes.txt"
+    rows = warehouse.read(DAILY)
+    notes.parent.mkdir(parents=True)
+    notes.write_text("mine")
+    with pytest.raises(FileExistsError, match="not this warehouse's"):
+        warehouse.replace(DAILY, rows)
+    assert notes.read_text() == "mine"
+
+
 def test_catalog_has_typed_tables_and_a_second_setup_keeps_their_rows(spark, warehouse):
     view = set_up_catalog(warehouse, "typed")
     assert rows_of(spark.table(view)) == [(0, 0, None, None, None, None, 0)]
