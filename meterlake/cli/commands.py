@@ -47,10 +47,11 @@ from meterlake.streaming.runner import BATCH_INTERVAL, StreamSetup
 
 
 class Command(NamedTuple):
-    """A function of the session and the parsed arguments, with the options that it takes."""
+    """A function of the session and the parsed arguments, with its options and further help."""
 
     run: Callable[[SparkSession, Namespace], DataFrame | dict]
     options: tuple[Option, ...]
+    epilog: str | None
 
 
 COMMANDS: dict[str, Command] = {}
@@ -63,16 +64,22 @@ CHARTS = {
 MODELS = {"households": training.train_household_demand, "grid": training.train_grid_load}
 
 
-def command(*options: Option) -> Callable:
+def command(*options: Option, epilog: str | None = None) -> Callable:
     """Offer a function as the command of its name."""
 
     def register(run: Callable) -> Callable:
-        COMMANDS[run.__name__.replace("_", "-")] = Command(run, options)
+        COMMANDS[run.__name__.replace("_", "-")] = Command(run, options, epilog)
         return run
 
     return register
 
 
+def _described(functions: dict[str, Callable]) -> str:
+    """Each name above the first line of its function's docstring."""
+    purposes = {name: function.__doc__.splitlines()[0] for name, function in functions.items()}
+    return "\n".join(f"{name}\n    {purpose}" for name, purpose in purposes.items())
+
+
 # Getting readings in.
 
 
@@ -133,7 +140,7 @@ def stream(spark: SparkSession, args: Namespace) -> dict:
 @command(
     WAREHOUSE,
     option("--readings", "a Parquet table of clean readings", required=True),
-    option("--name", "the load's name; loading it again replaces it", required=True),
+    option("--name", "the load's name, under which it can be repeated safely", required=True),
 )
 def load(spark: SparkSession, args: Namespace) -> dict:
     """Add clean readings to the raw table."""
@@ -270,13 +277,14 @@ def parity(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 @command(
-    option("chart", "which chart's data to list", choices=CHARTS),
+    option("chart", "one of the charts below", choices=CHARTS, metavar="CHART"),
     WAREHOUSE,
     option("--year", "keep one year", type=int),
     option("--month", "keep one month, 1 to 12", type=int),
     option("--tier", "keep one consumer tier"),
     option("--search", "keep the households whose id contains this"),
     *LISTING,
+    epilog=_described(CHARTS),
 )
 def dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """List a dashboard chart's data from the stored tables."""
@@ -293,9 +301,10 @@ def export_tsv(spark: SparkSession, args: Namespace) -> dict:
 
 
 @command(
-    option("name", "one of: %(choices)s", choices=QUERIES, metavar="NAME"),
+    option("name", "one of the queries below", choices=QUERIES, metavar="NAME"),
     option("--data", "the folder of input tables", required=True),
     *LISTING,
+    epilog=_described(QUERIES),
 )
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of input tables."""

@@ -1,4 +1,6 @@
-"""Transformations from DataFrames to DataFrames. They write no tables.
+"""Transformations from DataFrames to DataFrames.
+
+They write no tables, but those that must measure or reuse a result checkpoint it when called.
 
 One id, or one repeated reading, may hold a large share of all rows. So rows are always combined
 within their task before a shuffle, and no window or array spans more than the calendar allows: a

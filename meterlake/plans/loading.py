@@ -19,7 +19,7 @@ _DUMP_LOAD_PREFIX = "dump-"
 
 
 def load_readings(readings: DataFrame, warehouse: Warehouse, name: str) -> int:
-    """Add clean readings to the raw table unchanged. A load of the same name is replaced."""
+    """Add clean readings to the raw table unchanged. Repeating a load by its name adds nothing."""
     loaded = warehouse.write_load(RAW, readings, f"bulk-{name}")
     log.info("Loaded %d readings as %r", loaded, name)
     return loaded

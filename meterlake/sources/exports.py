@@ -22,8 +22,13 @@ def write_tsv_chunks(
 
 
 def read_tsv_chunks(spark: SparkSession, folder: str) -> DataFrame:
-    """The exported lines. Only a line feed ends one, as an id may hold a carriage return."""
-    return spark.read.text(folder, lineSep="\n").toDF("line")
+    """The exported lines, exactly as written.
+
+    Chunks are small, so each is read whole. Spark's line reader would take a carriage return in an
+    id for a line end, and U+FEFF at the start of one for a byte order mark.
+    """
+    chunks = spark.read.text(folder, wholetext=True)
+    return chunks.select(F.explode(F.split("value", "\n")).alias("line")).where("line != ''")
 
 
 def write_json_lines(rows: DataFrame, folder: str) -> None:

@@ -83,7 +83,7 @@ class Warehouse:
             return self.replace_partitions(table, kept.unionByName(changed))
 
     def write_load(self, table: Table, rows: DataFrame, load_id: str, gather: bool = True) -> int:
-        """Add rows as a named load. Writing the same load again replaces it.
+        """Add rows as a named load. Writing it again replaces it in the months that it reaches.
 
         Without ``gather`` each task writes its own rows, which saves a shuffle where they are
         already in time order, as a topic's are.

@@ -27,17 +27,20 @@ def peaking_at(hour: int) -> np.ndarray:
     return 0.2 + np.exp(-((np.arange(24) - hour) ** 2) / 8)
 
 
-def test_household_model_beats_the_previous_day_on_held_out_days(spark, large_sample_dir):
-    result = models.boosted_household_demand(spark, large_sample_dir).toPandas()
+@pytest.mark.parametrize("data", ["sample_dir", "large_sample_dir"])
+def test_household_model_beats_the_previous_day_on_held_out_days(spark, request, data):
+    result = models.boosted_household_demand(spark, request.getfixturevalue(data)).toPandas()
     misses = result[["predicted_kwh", "previous_kwh"]].sub(result.actual_kwh, axis=0).abs().median()
     assert misses.predicted_kwh < misses.previous_kwh
 
 
-def test_grid_model_beats_the_mean_load_on_held_out_days(spark, sample_dir):
-    readings = load_readings(sample_dir)
+@pytest.mark.parametrize("data", ["sample_dir", "large_sample_dir"])
+def test_grid_model_beats_the_mean_load_on_held_out_days(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    readings = load_readings(data_dir)
     loads = readings.kwh.groupby(readings.reading_datetime.dt.floor("h")).mean()
     earlier_mean = loads[loads.index < first_test_day(readings)].mean()
-    result = models.boosted_grid_load(spark, sample_dir).toPandas()
+    result = models.boosted_grid_load(spark, data_dir).toPandas()
     model_miss = (result.predicted_kwh - result.actual_kwh).abs().mean()
     assert model_miss <= 0.9 * (earlier_mean - result.actual_kwh).abs().mean()
 

@@ -95,6 +95,13 @@ def test_tsv_chunks_are_bounded_and_unescaped(spark, tmp_path):
     assert chunks == [line * 5_000, line * 10_000, line * 10_000]
 
 
+def test_tsv_lines_are_read_back_unchanged(spark, tmp_path):
+    household, folder = "\N{BYTE ORDER MARK}a\rb", str(tmp_path / "tsv")
+    exports.write_tsv_chunks(readings_frame(spark, [reading(household, "2024-01-01", 1)]), folder)
+    line = f"{household}\t2024-01-01 00:00:00\t1.0000"
+    assert rows_of(exports.read_tsv_chunks(spark, folder)) == [(line,)]
+
+
 def test_json_lines_keep_their_order_and_types(spark, tmp_path):
     daily = Rollups.of(readings_frame(spark, series("A", "2024-01-09", -DAY, range(9)))).daily()
     trend = daily.select("reading_date", "total_kwh").orderBy("reading_date")
