@@ -17,9 +17,8 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Spark pushes a filter below a projection by copying the projected expressions into it, which
     would parse a text again for every test made on it. It cannot do that to a generator's output.
     """
-    values = F.struct(*[column.alias(name) for name, column in columns.items()])
     kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(values)))
+    return rows.withColumns(columns).select(*kept, F.inline(F.array(F.struct(*columns))))
 
 
 def set_bits(mask: ColumnOrName, width: int) -> Column:

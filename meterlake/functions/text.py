@@ -22,7 +22,7 @@ _VISIBLE_ASCII = r"\A[!-~]*+\z"
 _NUMBER = r"\A[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _YEAR = r"(?!0000)\d{4}"
 _HH_MM = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_MESSAGE_TIME = rf"\A{_YEAR}-\d\d-\d\d {_HH_MM}:[0-5]\d\z"
+MESSAGE_TIME_PATTERN = rf"{_YEAR}-\d\d-\d\d {_HH_MM}:[0-5]\d"
 _EXPORT_TIME = (
     rf"\A{_YEAR}(?:-\d\d-\d\d|\d{{4}})"
     rf"(?:[ T]{_HH_MM}(?::[0-5]\d(?:\.\d++)?)?(?:Z|[+-]{_HH_MM})?)?\z"
@@ -78,7 +78,7 @@ def kwh_text(kwh: ColumnOrName) -> Column:
 def message_time(text: ColumnOrName) -> Column:
     """The time of a text that is exactly a real ``YYYY-MM-DD HH:MM:SS``."""
     text = as_column(text)
-    return F.when(text.rlike(_MESSAGE_TIME), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(rf"\A{MESSAGE_TIME_PATTERN}\z"), text.try_cast("timestamp_ntz"))
 
 
 def export_time(text: ColumnOrName) -> Column:

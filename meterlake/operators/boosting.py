@@ -19,7 +19,8 @@ from meterlake.functions.calendar import is_weekend
 _FLOOR_KWH = 0.01
 # Outages and spikes cannot be foreseen. Departures are learned up to a factor of this size.
 _LARGEST_DEPARTURE = math.log(1.5)
-_EXAMPLES_PER_TASK = 200_000
+_EXAMPLES_PER_TASK = 1_000_000
+_FEWEST_TASKS = 4
 
 
 @dataclass(frozen=True)
@@ -89,8 +90,9 @@ def train(
         return None
     limit = F.lit(_LARGEST_DEPARTURE)
     # A fixed layout makes the model depend on the examples alone, not on how they were stored.
+    tasks = max(math.ceil(count / _EXAMPLES_PER_TASK), _FEWEST_TASKS)
     laid_out = (
-        known.repartition(math.ceil(count / _EXAMPLES_PER_TASK), series, "reading_date")
+        known.repartition(tasks, series, "reading_date")
         .sortWithinPartitions(series, "reading_date")
         .withColumn("label", F.greatest(F.least(_departure("actual_kwh"), limit), -limit))
     )

@@ -8,18 +8,27 @@ from meterlake.functions.energy import KWH_DIGITS, is_finite
 
 MESSAGE_SCHEMA = "struct<household_id: string, timestamp: string, energy_consumption: double>"
 
-# A message as the publisher spells it: these fields in this order, in ASCII and without escapes.
+# A plain message is spelled as the publisher would: these three fields, clean and without escapes.
+_BEFORE_ID = '{"household_id":"'
+_BEFORE_TIME = '","timestamp":"'
+_BEFORE_KWH = '","energy_consumption":'
 _PLAIN_MESSAGE = (
-    r'\A\{"household_id":"[\w-]*+","timestamp":"[\d :-]*+",'
-    r'"energy_consumption":(?:0|[1-9]\d{0,9}+)(?:\.\d{1,20}+)?+\}\z'
+    rf"\A\Q{_BEFORE_ID}\E[\w-]*+{_BEFORE_TIME}{text.MESSAGE_TIME_PATTERN}{_BEFORE_KWH}"
+    r"(?:0|[1-9]\d{0,9}+)(?:\.\d{1,4}+)?+\}\z"
 )
+_TIME_LENGTH = len("YYYY-MM-DD HH:MM:SS")
+
 _NUMERIC_ID = r'("household_id"\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
 _END_MARK = "meterlake: end of message"
 
 
 def encode_messages(readings: DataFrame) -> DataFrame:
     """Add ``message_key`` and a compact JSON ``message_value`` to readings."""
-    body = _body(F.col("lcl_id"), F.col("reading_datetime").cast("string"), F.col("kwh"))
+    body = F.struct(
+        F.col("lcl_id").alias("household_id"),
+        F.col("reading_datetime").cast("string").alias("timestamp"),
+        F.col("kwh").alias("energy_consumption"),
+    )
     return readings.withColumns({"message_key": F.col("lcl_id"), "message_value": F.to_json(body)})
 
 
@@ -28,59 +37,69 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     Every message stays. ``reason`` is the first fault found, or null for a valid message, whose
     reading is then in ``lcl_id``, ``reading_datetime`` and ``kwh``.
+
+    Nearly all messages are plain. Their fields are cut out by position, which is several times
+    faster than the JSON parser that reads all others by ``MESSAGE_SCHEMA``.
     """
-    value = F.col("message_value").cast("string")
-    items = F.when(value.rlike(_PLAIN_MESSAGE), _cut(value)).otherwise(_parsed(value))
-    body, end = F.get("items", 0), F.get("items", 1)
-    parsed = computed_once(
-        computed_once(messages, items=items), reading_datetime=text.message_time(body.timestamp)
+    value, id_end = F.col("message_value").cast("string"), F.col("id_end")
+    closing_quote = F.locate('"', value, len(_BEFORE_ID) + 1)
+    prepared = messages.withColumn("id_end", F.when(value.rlike(_PLAIN_MESSAGE), closing_quote))
+    decoded = computed_once(
+        prepared.withColumn("items", F.when(id_end.isNull(), _parse(value))),
+        reading=F.when(id_end.isNull(), _parsed_reading("items")).otherwise(_cut(value, id_end)),
     )
-    energy = body.energy_consumption
     reason = (
-        F.when(body.isNull() | ~end.timestamp.eqNullSafe(_END_MARK), "not_json")
-        .when(body.household_id.isNull(), "no_household")
-        .when(F.col("reading_datetime").isNull(), "bad_time")
-        .when(energy.isNull() | ~is_finite(energy) | (energy < 0), "bad_value")
-    )
-    return parsed.select(
-        *messages.columns,
-        reason.alias("reason"),
-        text.stored_id(body.household_id).alias("lcl_id"),
-        "reading_datetime",
-        F.round(energy, KWH_DIGITS).alias("kwh"),
+        F.when(F.isnull("reading"), "not_json")
+        .when(F.isnull("reading.lcl_id"), "no_household")
+        .when(F.isnull("reading.reading_datetime"), "bad_time")
+        .when(F.isnull("reading.kwh"), "bad_value")
     )
+    return decoded.select(*messages.columns, reason.alias("reason"), "reading.*")
 
 
-def _parsed(value: Column) -> Column:
+def _parse(value: Column) -> Column:
     """A message's fields, followed by the end mark if it is one whole JSON value.
 
     On its own, ``from_json`` stops after the first value and gives a broken text the same nulls as
     an empty object. As the first of two array items, a message is whole only if the second is read.
     A numeric id is put in quotes first, as the parser would respell it.
     """
-    end = F.lit(f',{{"timestamp":"{_END_MARK}"}}]')
     body = F.regexp_replace(F.try_validate_utf8(value), _NUMERIC_ID, '$1"$2"')
-    framed = F.concat(F.lit("["), body, end)
+    framed = F.concat(F.lit("["), body, F.lit(f',{{"timestamp":"{_END_MARK}"}}]'))
     return F.from_json(framed, f"array<{MESSAGE_SCHEMA}>", {"allowSingleQuotes": "false"})
 
 
-def _cut(value: Column) -> Column:
-    """What :func:`_parsed` gives for a plainly spelled message, several times faster."""
+def _parsed_reading(items: str) -> Column:
+    """A parsed message's reading with a null for each faulty field; null if it is no object."""
+    body, end = F.get(items, 0), F.get(items, 1)
+    energy = body.energy_consumption
+    reading = _reading(
+        F.when(body.household_id.isNotNull(), text.stored_id(body.household_id)),
+        text.message_time(body.timestamp),
+        F.when(is_finite(energy) & (energy >= 0), F.round(energy, KWH_DIGITS)),
+    )
+    return F.when(body.isNotNull() & (end.timestamp == _END_MARK), reading)
 
-    def after_quote(number: int) -> Column:
-        return F.substring_index(F.substring_index(value, '"', number + 1), '"', -1)
 
-    energy = F.substring_index(F.substring_index(value, ":", -1), "}", 1).try_cast("double")
-    end = _body(F.lit(None), F.lit(_END_MARK), F.lit(None))
-    return F.array(_body(after_quote(3), after_quote(7), energy), end)
+def _cut(value: Column, id_end: Column) -> Column:
+    """The reading of a plain message whose id ends before the position ``id_end``."""
 
+    def between(start: Column, end: Column) -> Column:
+        return value.cast("binary").substr(start, end - start).cast("string")
 
-def _body(household: Column, time: Column, energy: Column) -> Column:
-    return F.struct(
-        household.alias("household_id"), time.alias("timestamp"), energy.alias("energy_consumption")
+    time_start = id_end + len(_BEFORE_TIME)
+    time_end = time_start + _TIME_LENGTH
+    return _reading(
+        between(F.lit(len(_BEFORE_ID) + 1), id_end),
+        between(time_start, time_end).try_cast("timestamp_ntz"),
+        between(time_end + len(_BEFORE_KWH), F.octet_length(value)).try_cast("double"),
     )
 
 
+def _reading(household: Column, time: Column, kwh: Column) -> Column:
+    return F.struct(household.alias("lcl_id"), time.alias("reading_datetime"), kwh.alias("kwh"))
+
+
 def valid_readings(messages: DataFrame) -> DataFrame:
     """The readings of the valid messages, with partition, offset and ``sent_at``."""
     decoded = decode_messages(messages).where("reason IS NULL")
