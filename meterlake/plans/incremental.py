@@ -43,11 +43,8 @@ def months_of(readings: DataFrame) -> list[int]:
 
 
 def in_months(readings: DataFrame, months: list[int]) -> DataFrame:
-    """The readings of some months. Other folders are skipped, and so are older row groups."""
-    year, month = divmod(min(months, default=101), 100)
-    earliest = F.lit(f"{year:04}-{month:02}-01").cast("timestamp_ntz")
-    recent = readings.where(F.col("reading_datetime") >= earliest)
-    return recent.where(reading_month(readings).isin(months))
+    """The readings of some months. In a table divided by month, the others are not read."""
+    return readings.where(reading_month(readings).isin(months))
 
 
 def stale_months(readings: DataFrame, *summaries: DataFrame) -> list[int]:

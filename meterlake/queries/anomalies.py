@@ -11,26 +11,40 @@ from meterlake.sources.warehouse import Warehouse
 
 
 def household_hour_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each household's usual use and spread for every hour of day."""
+    """Store each household's usual use and spread for every hour of day.
+
+    Streams score arriving readings against this table. Hours that never vary have no row, as any
+    change in them would look extreme.
+    """
     warehouse = Warehouse.scratch(spark)
     detection.build_baselines(READINGS.read(spark, data_dir), warehouse)
     return warehouse.read(BASELINES)
 
 
 def anomaly_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the readings far above their baseline, graded, and list them most extreme first."""
+    """Store the readings far above their baseline, graded, and list them most extreme first.
+
+    Such spikes point at faulty meters or appliances. A z-score of 3 is a Warning, 3.5 High and 5
+    Critical.
+    """
     warehouse = Warehouse.scratch(spark)
     detection.build_anomalies(READINGS.read(spark, data_dir), warehouse)
     return detection.worst_first(warehouse).drop("detected_at")
 
 
 def anomaly_severity_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Anomalies and affected households by severity."""
+    """Anomalies and affected households by severity.
+
+    It shows whether the severe cases are spread out or come from a few meters.
+    """
     return anomalies.by_severity(anomalies.detect(READINGS.read(spark, data_dir)))
 
 
 def top_critical_anomalies(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """The most extreme Critical readings."""
+    """The most extreme Critical readings.
+
+    They are the first that an engineer should look at.
+    """
     return anomalies.most_critical(anomalies.detect(READINGS.read(spark, data_dir)), limit)
 
 
@@ -41,7 +55,10 @@ def anomalous_households(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A household's anomalies at most an hour apart, united into incidents."""
+    """A household's anomalies at most an hour apart, united into incidents.
+
+    An appliance left on for an evening is then one case to look into rather than eight.
+    """
     return anomalies.episodes(anomalies.detect(READINGS.read(spark, data_dir)))
 
 
@@ -54,34 +71,54 @@ def grid_surges(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_grid_report(
     spark: SparkSession, data_dir: str, alert_share: float = reports.ALERT_SHARE
 ) -> DataFrame:
-    """Store each day's demand and anomalies, with an alert where too many are Critical."""
+    """Store each day's demand and anomalies, with an alert where too many are Critical.
+
+    ``alert_share`` is the share of a day's readings above which it alerts. Those days are also
+    stored as a table of their own.
+    """
     warehouse = Warehouse.scratch(spark)
     detection.build_grid_report(READINGS.read(spark, data_dir), warehouse, alert_share)
     return warehouse.read(GRID_REPORT)
 
 
 def iqr_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings above the interquartile fence of their household and hour of day."""
+    """Readings above the interquartile fence of their household and hour of day.
+
+    A second opinion to the z-score: quartiles, unlike a mean, are not moved by the spikes.
+    """
     return robust_anomalies.above_quartile_fence(READINGS.read(spark, data_dir))
 
 
 def clipped_baseline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Anomalies including those that larger spikes in the same baseline hide."""
+    """Anomalies including those that larger spikes in the same baseline hide.
+
+    The first pass is the ordinary detection. Up to four more leave out what is already flagged.
+    """
     return robust_anomalies.above_clipped_baseline(READINGS.read(spark, data_dir))
 
 
 def power_swings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Abnormal rises and falls from one half hour to the next."""
+    """Abnormal rises and falls from one half hour to the next.
+
+    A change counts if it exceeds 0.5 kWh and is three deviations from the household's usual change.
+    Unlike the anomaly rule, this also finds sudden falls.
+    """
     return meter_faults.abnormal_swings(READINGS.read(spark, data_dir))
 
 
 def stuck_meter_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Meters that report the same value twelve or more times in a row."""
+    """Meters that report the same value twelve or more times in a row.
+
+    Real use is rarely that even, so a run suggests a frozen register or a disconnected meter.
+    """
     return meter_faults.stuck_runs(READINGS.read(spark, data_dir))
 
 
 def consumption_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Households whose use has stayed under half its earlier level for a week."""
+    """Households whose use has stayed under half its earlier level for a week.
+
+    A bypassed or failing meter looks like this. A drop has a row for each date that it holds.
+    """
     return meter_faults.lasting_drops(household_days(READINGS.read(spark, data_dir)))
 
 

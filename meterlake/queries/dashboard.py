@@ -16,7 +16,10 @@ def _rollups(spark: SparkSession, data_dir: str) -> Rollups:
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures of all readings."""
+    """The headline figures of all readings.
+
+    One row for the top of the dashboard: how much was measured, by how many households, and when.
+    """
     return reports.headline_figures(READINGS.read(spark, data_dir))
 
 
@@ -27,7 +30,10 @@ def kpi_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekday and weekend load by hour of day."""
+    """Weekday and weekend load by hour of day.
+
+    It averages the hourly means, so a date with many meters does not outweigh one with few.
+    """
     return reports.load_profile(_rollups(spark, data_dir).hourly())
 
 
@@ -38,12 +44,18 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def season_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consumption by calendar month within season, over all years."""
+    """Consumption by calendar month within season, over all years.
+
+    It shows which part of the year the grid has to be sized for.
+    """
     return reports.season_totals(_rollups(spark, data_dir).monthly())
 
 
 def peak_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each hour was the day's peak, as a weekday by hour matrix."""
+    """How often each hour was the day's peak, as a weekday by hour matrix.
+
+    It shows when peak pricing would have to apply on each day of the week.
+    """
     return reports.peak_hour_matrix(_rollups(spark, data_dir).daily())
 
 
@@ -53,12 +65,19 @@ def peak_hour_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_days(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """The daily summary of the most recent dates."""
+    """The daily summary of the most recent dates.
+
+    A quick look at whether fresh readings are arriving and look plausible.
+    """
     return reports.most_recent_days(_rollups(spark, data_dir).daily(), limit)
 
 
 def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The consumption and anomaly cards for every choice of the year and month slicer."""
+    """The consumption and anomaly cards for every choice of the year and month slicer.
+
+    ``period`` is ``all``, a year or a month. Anomalies are judged against the whole history, so a
+    reading has the same grade under every choice.
+    """
     readings = READINGS.read(spark, data_dir)
     rollups = Rollups.of(readings)
     return reports.period_measures(
@@ -80,5 +99,8 @@ def tier_month_slices(
     year: int | None = None,
     month: int | None = None,
 ) -> DataFrame:
-    """Consumption for every combination of tier, year and month that the slicers leave open."""
+    """Consumption for every combination of tier, year and month that the slicers leave open.
+
+    A household keeps its lifetime tier in every month, so the slices compare like with like.
+    """
     return reports.tier_slices(household_days(READINGS.read(spark, data_dir)), tier, year, month)

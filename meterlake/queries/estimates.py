@@ -8,18 +8,27 @@ from meterlake.sources.inputs import READINGS
 
 
 def approx_tercile_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Households tiered by estimated terciles of their average daily use."""
+    """Households tiered by estimated terciles of their average daily use.
+
+    It spares the sort of all households that exact terciles need.
+    """
     households = Rollups.of(READINGS.read(spark, data_dir)).households(digits=None)
     return estimates.estimated_tercile_tiers(households)
 
 
 def approx_active_households(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated reporting households per day and over the trailing 7 and 30 days."""
+    """Estimated reporting households per day and over the trailing 7 and 30 days.
+
+    Daily counts cannot be added up to these, since most households report on every day.
+    """
     return estimates.active_households(READINGS.read(spark, data_dir))
 
 
 def approx_load_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median, 95th and 99th percentile of use by season and hour of day."""
+    """Estimated median, 95th and 99th percentile of use by season and hour of day.
+
+    Connections are sized for the upper percentiles, which a mean hides.
+    """
     return estimates.load_quantiles(READINGS.read(spark, data_dir))
 
 

@@ -28,14 +28,21 @@ def demand_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the grid's fitted history and 30 future days with 95% bands."""
+    """Store the grid's fitted history and 30 future days with 95% bands.
+
+    The model is a straight trend times a weekday factor. With under a week of history nothing is
+    stored.
+    """
     warehouse = Warehouse.scratch(spark)
     build_forecast(READINGS.read(spark, data_dir), warehouse)
     return warehouse.read(FORECAST).drop("generated_at")
 
 
 def forecast_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The grid's 30 future days with bands and the running total."""
+    """The grid's 30 future days with bands and the running total.
+
+    The running total is the energy to procure up to each day.
+    """
     return forecast.outlook(_grid_forecast(spark, data_dir))
 
 
@@ -45,7 +52,11 @@ def forecast_far_end(spark: SparkSession, data_dir: str, limit: int = 15) -> Dat
 
 
 def forecast_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast page's cards: record counts, 30-day demand and variance."""
+    """The forecast page's cards: record counts, 30-day demand and variance.
+
+    ``variance`` counts future days against the actuals too, as the dashboard's card does.
+    ``history_variance`` is the fair measure of fit.
+    """
     return forecast.measures(_grid_forecast(spark, data_dir)).select(
         "total_records",
         F.col("future_records").alias("future_days"),
@@ -62,24 +73,37 @@ def forecast_variance_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def household_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trend and weekday forecast with bands, for every household at once."""
+    """The trend and weekday forecast with bands, for every household at once.
+
+    Each household is fitted on its own days and needs seven of them.
+    """
     demand = forecast.daily_demand(READINGS.read(spark, data_dir), ["lcl_id"])
     return forecast.seasonal_forecast(demand, ["lcl_id"], digits=None)
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The grid's forecast refitted at every month end and scored on the 30 days after."""
+    """The grid's forecast refitted at every month end and scored on the 30 days after.
+
+    ``coverage`` is the share of those days inside the band; well under 95%, the band is too narrow.
+    """
     return forecast.backtest(forecast.daily_demand(READINGS.read(spark, data_dir)))
 
 
 def stored_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Earlier household forecasts scored against later readings, by model and lead time."""
+    """Earlier household forecasts scored against later readings, by model and lead time.
+
+    It shows which model to trust, and how far ahead. Superseded runs are scored as well.
+    """
     runs, readings = FORECAST_RUNS.read(spark, data_dir), READINGS.read(spark, data_dir)
     return forecast.accuracy_by_lead(runs, readings)
 
 
 def holt_winters_household_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each household's next 30 days by multiplicative Holt-Winters smoothing."""
+    """Each household's next 30 days by multiplicative Holt-Winters smoothing.
+
+    Level, trend and weekday factors adapt day by day, so it follows a change of habits that a
+    straight trend would miss.
+    """
     return smoothing.smoothed_forecast(READINGS.read(spark, data_dir))
 
 

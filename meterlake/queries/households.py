@@ -12,12 +12,18 @@ def _rollups(spark: SparkSession, data_dir: str) -> Rollups:
 
 
 def household_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All households numbered from the largest consumer to the smallest."""
+    """All households numbered from the largest consumer to the smallest.
+
+    Equal totals go by id, so positions are the same on every run.
+    """
     return households.rank_households(_rollups(spark, data_dir).households())
 
 
 def top_consumers(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """The households with the greatest total consumption."""
+    """The households with the greatest total consumption.
+
+    They are where an efficiency programme has most to gain.
+    """
     return households.largest_consumers(_rollups(spark, data_dir).households(), limit)
 
 
@@ -27,7 +33,11 @@ def tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How households move between tiers from one month to the next."""
+    """How households move between tiers from one month to the next.
+
+    Here a tier follows that month's use alone. ``from_tier`` is ``None`` for a household that had
+    no readings in the month before.
+    """
     return households.tier_moves(_rollups(spark, data_dir).household_months)
 
 
@@ -37,10 +47,17 @@ def household_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def household_search(spark: SparkSession, data_dir: str, text: str = "em0000") -> DataFrame:
-    """The daily use of households whose id contains ``text``, beside the average household's."""
+    """The daily use of households whose id contains ``text``, beside the average household's.
+
+    It answers the dashboard's search box, so case is ignored and no character is a wildcard.
+    """
     return households.search_households(household_days(READINGS.read(spark, data_dir)), text)
 
 
 def peak_hour_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each household's use in the grid's daily peak hours, to target demand response."""
+    """Each household's use in the grid's daily peak hours, to target demand response.
+
+    ``own_share`` is how much of its own use falls in those hours, ``grid_share`` how much of the
+    peaks it causes.
+    """
     return households.peak_hour_use(READINGS.read(spark, data_dir))

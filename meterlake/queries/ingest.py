@@ -37,12 +37,19 @@ def csv_publish_resume(
 
 
 def csv_reject_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many export rows would be sent, and how many skipped for each reason."""
+    """How many export rows would be sent, and how many skipped for each reason.
+
+    Run it before a publish to check an export: every row is counted once, under its first fault,
+    and ``first_row_no`` points at an example.
+    """
     return cleansing.count_outcomes(cleansing.clean_fields(EXPORT_ROWS.read(spark, data_dir)))
 
 
 def warehouse_setup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the catalog tables, load the readings and list what the raw table holds by month."""
+    """Create the catalog tables, load the readings and list what the raw table holds by month.
+
+    The setup runs again after the load, which keeps the rows and registers their folders.
+    """
     warehouse, database = Warehouse.scratch(spark), f"meterlake_{uuid.uuid4().hex}"
     set_up_catalog(warehouse, database)
     loading.load_readings(READINGS.read(spark, data_dir), warehouse, "initial")
@@ -51,7 +58,11 @@ def warehouse_setup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dump_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the daily dumps into the raw table and list the stored rows by file and line."""
+    """Load the daily dumps into the raw table and list the stored rows by file and line.
+
+    Collectors order their columns differently, so each file is split by its own header. A file that
+    lacks a required column is refused without holding up the others.
+    """
     warehouse = Warehouse.scratch(spark)
     loading.load_dumps(DUMP_LINES.read(spark, data_dir), warehouse)
     return loading.dumped_readings(warehouse)
@@ -64,29 +75,46 @@ def dump_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dump_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each dump's header, and where it has the three required columns."""
+    """Each dump's header, and where it has the three required columns.
+
+    It shows what to ask of a collector whose files are refused.
+    """
     return dumps.check_headers(DUMP_LINES.read(spark, data_dir)).drop("scanned_lines")
 
 
 def dump_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each dump arrived with the declared line count and checksum."""
+    """Whether each dump arrived with the declared line count and checksum.
+
+    It catches files cut short or altered on the way, those announced but never sent, and those sent
+    but never announced.
+    """
     return dumps.check_integrity(DUMP_FILES.read(spark, data_dir), DUMP_LINES.read(spark, data_dir))
 
 
 def dump_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days for which a collector's dump is still awaited."""
+    """The days for which a collector's dump is still awaited.
+
+    A collector owes one for every date since its first. ``announced`` tells a file lost on the way
+    from one that was never made.
+    """
     return dumps.awaited_days(DUMP_FILES.read(spark, data_dir), DUMP_LINES.read(spark, data_dir))
 
 
 def tsv_chunk_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the readings as chunks of tab-separated text and read the lines back."""
+    """Export the readings as chunks of tab-separated text and read the lines back.
+
+    A chunk has at most 10,000 lines, so a database can take it as one insert.
+    """
     folder = work_folder(spark)
     exports.write_tsv_chunks(READINGS.read(spark, data_dir), folder)
     return exports.read_tsv_chunks(spark, folder)
 
 
 def daily_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the daily trend as JSON lines in date order and read it back."""
+    """Export the daily trend as JSON lines in date order and read it back.
+
+    This is the feed for dashboards that can fetch files but not query tables.
+    """
     trend = Rollups.of(READINGS.read(spark, data_dir)).daily().select(reports.DAILY_TREND)
     folder = work_folder(spark)
     exports.write_json_lines(trend.orderBy("reading_date"), folder)

@@ -17,14 +17,22 @@ from meterlake.sources.warehouse import Warehouse
 
 
 def readings_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the readings to one per household and time."""
+    """Compact the readings to one per household and time.
+
+    Retries and re-sends inflate every total. The copy that landed last wins, and ``conflicting``
+    marks the times for which copies disagree.
+    """
     warehouse = Warehouse.scratch(spark)
     compaction.compact(READINGS.read(spark, data_dir), warehouse)
     return warehouse.read(tables.COMPACTED)
 
 
 def backlog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the topic's backlog into the readings and list what each of its readings did."""
+    """Merge the topic's backlog into the readings and list what each of its readings did.
+
+    The message sent last for a household and time replaces the stored figure, so a correction does
+    not count beside what it corrects.
+    """
     warehouse = Warehouse.scratch(spark)
     readings, messages = READINGS.read(spark, data_dir), MESSAGES.read(spark, data_dir)
     compaction.merge_backlog(readings, messages, warehouse)
@@ -33,14 +41,21 @@ def backlog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the forecast runs to the newest version of each household, date and model."""
+    """Merge the forecast runs to the newest version of each household, date and model.
+
+    Runs are appended as they finish, so adding them up unmerged would count a day many times.
+    """
     warehouse = Warehouse.scratch(spark)
     compaction.merge_forecast_runs(FORECAST_RUNS.read(spark, data_dir), warehouse)
     return warehouse.read(tables.HOUSEHOLD_FORECASTS)
 
 
 def daily_rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the new load into the daily table and show which dates it inserted or replaced."""
+    """Merge the new load into the daily table and show which dates it inserted or replaced.
+
+    A late reading can move a date's peak hour and household count, so a touched date is computed
+    afresh from all its readings.
+    """
     warehouse, readings = Warehouse.scratch(spark), READINGS.read(spark, data_dir)
     older, load = incremental.split_latest_load(readings)
     warehouse.replace(tables.DAILY, Rollups.of(older).daily())
@@ -51,7 +66,10 @@ def daily_rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_month_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the hourly table's months that the new load touches; show each before and after."""
+    """Rebuild the hourly table's months that the new load touches; show each before and after.
+
+    The other months' files stay as they are.
+    """
     warehouse, readings = Warehouse.scratch(spark), READINGS.read(spark, data_dir)
     older, load = incremental.split_latest_load(readings)
 
@@ -73,7 +91,10 @@ def hourly_month_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def household_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the new load into the household table and show whose tier it changed."""
+    """Merge the new load into the household table and show whose tier it changed.
+
+    ``previous_tier`` is null for a household that the load brought.
+    """
     warehouse, readings = Warehouse.scratch(spark), READINGS.read(spark, data_dir)
     older, load = incremental.split_latest_load(readings)
     summaries.build_households(older, warehouse)
@@ -84,7 +105,10 @@ def household_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_parity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show in which months the summaries stored before the new load have gone stale."""
+    """Show in which months the summaries stored before the new load have gone stale.
+
+    A month is in parity while its summary accounts for as many readings as the raw table holds.
+    """
     warehouse, readings = Warehouse.scratch(spark), READINGS.read(spark, data_dir)
     older, _ = incremental.split_latest_load(readings)
     summaries.backfill_summaries(older, warehouse)

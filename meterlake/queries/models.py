@@ -11,24 +11,37 @@ from meterlake.sources.warehouse import Warehouse
 
 
 def boosted_household_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each household's last 30 days, as predicted a day ahead by trees trained on earlier dates."""
+    """Each household's last 30 days, as predicted a day ahead by trees trained on earlier dates.
+
+    One model serves all households. ``previous_kwh`` is the naive forecast that it has to beat.
+    """
     readings = READINGS.read(spark, data_dir)
     return training.train_household_demand(readings, Warehouse.scratch(spark)).tested
 
 
 def boosted_grid_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly load per meter of the last 30 days, as predicted a day ahead."""
+    """The hourly load per meter of the last 30 days, as predicted a day ahead.
+
+    The mean per meter is used, so that households joining or leaving do not look like demand.
+    """
     trained = training.train_grid_load(READINGS.read(spark, data_dir), Warehouse.scratch(spark))
     hour = time_on("reading_date", F.col("hour") * 3600).alias("reading_hour")
     return trained.tested.select(hour, "actual_kwh", "previous_kwh", "predicted_kwh")
 
 
 def load_shape_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Households in five segments by the shape of their day."""
+    """Households in five segments by the shape of their day.
+
+    Size plays no part, so night storage, daytime use and evening peaks can each get their own
+    offer.
+    """
     members = training.build_segments(READINGS.read(spark, data_dir), Warehouse.scratch(spark))
     return members.select("lcl_id", F.array_max("shape").alias("peak_share"), "segment", "distance")
 
 
 def learned_unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every household-day scored by how far its load curve lies from learned normal variation."""
+    """Every household-day scored by how far its load curve lies from learned normal variation.
+
+    It finds days that suggest theft or a fault although no reading spikes; ``pattern`` says how.
+    """
     return unusual_days.score_days(READINGS.read(spark, data_dir))

@@ -8,17 +8,26 @@ from meterlake.sources.inputs import MESSAGES, READINGS
 
 
 def ingestion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The count and range of the landed readings; an error if there are none."""
+    """The count and range of the landed readings; an error if there are none.
+
+    Run it before the summaries, so that an empty raw table is noticed rather than summarised.
+    """
     return verify_ingestion(READINGS.read(spark, data_dir))
 
 
 def missing_interval_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run of missing half hours in each household's history."""
+    """Every run of missing half hours in each household's history.
+
+    A gap needs a reading on both sides, so joining late or leaving early is none.
+    """
     return gaps.missing_intervals(READINGS.read(spark, data_dir))
 
 
 def daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of expected half-hourly readings that arrived, per calendar day."""
+    """The share of expected half-hourly readings that arrived, per calendar day.
+
+    It tells a day of low demand from a day of poor reporting.
+    """
     return gaps.completeness_by_day(READINGS.read(spark, data_dir))
 
 
@@ -28,10 +37,16 @@ def gap_filled_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated and late readings per month, and the kWh that the repeats add."""
+    """Repeated and late readings per month, and the kWh that the repeats add.
+
+    A reading is late if it landed more than a day after it was taken.
+    """
     return quality.delivery_by_month(READINGS.read(spark, data_dir))
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The balance of the topic's partitions and the offsets lost from them."""
+    """The balance of the topic's partitions and the offsets lost from them.
+
+    The landing stream passes over lost offsets without a word, so this is where they show.
+    """
     return offsets.audit_offsets(MESSAGES.read(spark, data_dir))

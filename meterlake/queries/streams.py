@@ -17,21 +17,31 @@ def _replay(spark: SparkSession, data_dir: str) -> StreamSetup:
 
 
 def stream_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table after landing every valid message."""
+    """The raw table after landing every valid message.
+
+    A valid message has an id, a real time and a finite figure that is not negative. Others are
+    dropped and never stop the stream.
+    """
     setup = _replay(spark, data_dir)
     landing.start_landing(setup).awaitTermination()
     return setup.warehouse.read(tables.RAW).select("lcl_id", "reading_datetime", "kwh")
 
 
 def stream_topic_inspect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message as text with its partition, offset and timestamp."""
+    """Every message as text with its partition, offset and timestamp.
+
+    Nothing is parsed, so it shows what a publisher really sends.
+    """
     setup = _replay(spark, data_dir)
     landing.start_inspection(setup, keep=True).awaitTermination()
     return setup.warehouse.read(tables.INSPECTED)
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantined messages with the reason for each."""
+    """The quarantined messages with the reason for each.
+
+    They are exactly those that the landing drops, kept so that their senders can be put right.
+    """
     setup = _replay(spark, data_dir)
     landing.start_quarantine(setup).awaitTermination()
     quarantined = setup.warehouse.read(tables.QUARANTINE)
@@ -39,14 +49,20 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct reading landed once, however often it was sent."""
+    """Each distinct reading landed once, however often it was sent.
+
+    The same household and time with another figure is a correction, and is landed too.
+    """
     setup = _replay(spark, data_dir)
     landing.start_distinct_landing(setup).awaitTermination()
     return setup.warehouse.read(tables.DISTINCT_READINGS).drop("ingested_at")
 
 
 def stream_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly summary as kept from the topic."""
+    """The hourly summary as kept from the topic.
+
+    It needs no nightly run, and a late reading revises its hour however old that is.
+    """
     setup = _replay(spark, data_dir)
     summaries.start_hourly_summary(setup).awaitTermination()
     return setup.warehouse.read(tables.LIVE_HOURLY).drop("generation", "batch_id")
@@ -67,7 +83,10 @@ def stream_household_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_anomaly_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that are anomalous by the baselines of the landed history."""
+    """The messages that are anomalous by the baselines of the landed history.
+
+    A spike shows within one batch of its arrival. Households without history are not scored.
+    """
     setup = _replay(spark, data_dir)
     scoring.start_scoring(setup, hour_baselines(READINGS.read(spark, data_dir))).awaitTermination()
     return setup.warehouse.read(tables.LIVE_ANOMALIES)
@@ -76,14 +95,20 @@ def stream_anomaly_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_critical_alerts(
     spark: SparkSession, data_dir: str, alert_share: float = scoring.ALERT_SHARE
 ) -> DataFrame:
-    """The three-hour periods in which too many of the topic's readings are Critical."""
+    """The three-hour periods in which too many of the topic's readings are Critical.
+
+    A period starts every hour, so a burst cannot hide by straddling two of them.
+    """
     setup, baselines = _replay(spark, data_dir), hour_baselines(READINGS.read(spark, data_dir))
     scoring.start_alerts(setup, baselines, alert_share).awaitTermination()
     return setup.warehouse.read(tables.LIVE_ALERTS)
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each meter's unbroken spells of reporting."""
+    """Each meter's unbroken spells of reporting.
+
+    An hour without a reading ends a spell, so the breaks between spells are outages.
+    """
     setup = _replay(spark, data_dir)
     sessions.start_sessions(setup).awaitTermination()
     return sessions.read_sessions(setup.warehouse)

@@ -16,27 +16,42 @@ _FIGURES = ["total_kwh", "avg_kwh", "min_kwh", "max_kwh", "reading_count", "hous
 
 
 def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All households' use per clock hour."""
+    """All households' use per clock hour.
+
+    The finest summary, from which load profiles are drawn. Hours without readings have no row.
+    """
     return Rollups.of(READINGS.read(spark, data_dir)).hourly()
 
 
 def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All households' use per date, with the day's peak hour."""
+    """All households' use per date, with the day's peak hour.
+
+    The peak is the hour with the greatest total, the earlier one on a tie.
+    """
     return Rollups.of(READINGS.read(spark, data_dir)).daily()
 
 
 def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All households' use per month, with season and average daily demand."""
+    """All households' use per month, with season and average daily demand.
+
+    The average is over dates with readings, so a month that is still running is not understated.
+    """
     return Rollups.of(READINGS.read(spark, data_dir)).monthly()
 
 
 def household_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each household's lifetime figures and fixed consumer tier."""
+    """Each household's lifetime figures and fixed consumer tier.
+
+    The tier picks the efficiency programme: High above 15 kWh per active day, Medium from 5.
+    """
     return Rollups.of(READINGS.read(spark, data_dir)).households()
 
 
 def build_aggregates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the four summary tables and list all their rows by table and key."""
+    """Store the four summary tables and list all their rows by table and key.
+
+    Dashboards read these tables instead of the readings. All four come from one scan.
+    """
     warehouse = Warehouse.scratch(spark)
     summaries.build_summaries(READINGS.read(spark, data_dir), warehouse)
     return _by_table_and_key(warehouse)
@@ -65,7 +80,10 @@ def _by_table_and_key(warehouse: Warehouse) -> DataFrame:
 
 
 def populate_aggregates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the three calendar summaries unrounded and list all their rows by grain and start."""
+    """Store the three calendar summaries unrounded and list all their rows by grain and start.
+
+    For a backfill whose figures feed further arithmetic rather than a chart.
+    """
     warehouse = Warehouse.scratch(spark)
     summaries.backfill_summaries(READINGS.read(spark, data_dir), warehouse)
     first_of_month = F.make_date("year", "month", F.lit(1))
@@ -88,12 +106,18 @@ def _stacked(keyed: dict, label_name: str, key_name: str, extras: list[str]) ->
 
 
 def household_tercile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the household table with tiers set by the exact terciles of daily use."""
+    """Store the household table with tiers set by the exact terciles of daily use.
+
+    Unlike the fixed limits, terciles give tiers of about equal size in any region.
+    """
     warehouse = Warehouse.scratch(spark)
     summaries.build_tercile_households(READINGS.read(spark, data_dir), warehouse)
     return warehouse.read(HOUSEHOLD)
 
 
 def daily_analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole daily flow on the landed readings and count the seven tables."""
+    """Run the whole daily flow on the landed readings and count the seven tables.
+
+    A missing or empty raw table stops it before anything is written.
+    """
     return run_daily(Warehouse.scratch(spark), READINGS.path_in(data_dir))

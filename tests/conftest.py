@@ -15,11 +15,11 @@ from tests.builders import write_table
 def spark(tmp_path_factory):
     """A session that retries a task once, in a zone whose clock changes must not affect results."""
     settings = {
-        "spark.sql.shuffle.partitions": 4,
+        "spark.sql.shuffle.partitions": 8,
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    session = build_session("local[4,2]", settings)
+    session = build_session("local[*,2]", settings)
     context = session.sparkContext
     context.setLogLevel("ERROR")
     if not context.getCheckpointDir():

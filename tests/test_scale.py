@@ -102,6 +102,18 @@ def test_results_that_grow_with_the_data_pass_through_no_single_task(spark, awkw
     assert "SinglePartition" not in plan_of(QUERIES[name](spark, awkward_dir))
 
 
+@pytest.mark.parametrize("name", ["anomaly_episodes", "household_ranking", "power_swings"])
+def test_result_outlives_everything_that_an_executor_holds(spark, awkward_dir, name):
+    result = QUERIES[name](spark, awkward_dir)
+    before = result.toArrow()
+    context = spark.sparkContext._jsc
+    executor = context.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in context.getPersistentRDDs():
+        executor.blockManager().master().removeRdd(cached, True)
+    assert_same_rows(result, before)
+
+
 def cluster_session(settings: dict) -> SimpleNamespace:
     folders = []
     context = SimpleNamespace(
