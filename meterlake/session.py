@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
+    "spark.app.name": "meterlake",
     # Load times are stamped in the session's zone.
     "spark.sql.session.timeZone": "UTC",
     # A reading takes about 7 bytes in Parquet, so even small files are worth splitting.
@@ -25,8 +26,12 @@ DEFAULTS = {
 
 
 def build_session(master: str | None = None, settings: Mapping | None = None) -> SparkSession:
-    """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("meterlake").config(map={**DEFAULTS, **(settings or {})})
+    """Start a session with the defaults, or join the running one. ``settings`` apply to both.
+
+    Without ``master``, ``spark-submit`` decides where it runs.
+    """
+    defaults = {} if SparkSession.getActiveSession() else DEFAULTS
+    builder = SparkSession.builder.config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

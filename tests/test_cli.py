@@ -141,6 +141,10 @@ def test_parity_and_segments_are_listed(site, awkward_dir, tmp_path):
     assert "distance" in run("segments", "--raw", raw, "--warehouse", tmp_path / "warehouse")
 
 
+def test_command_leaves_a_running_session_as_it_is(spark, site):
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/New_York"
+
+
 def test_query_is_listed(spark, awkward_dir):
     table = run("query", "top_consumers", "--data", awkward_dir, "--rows", 1).replace(" ", "")
     assert "|1|dropping|" in table and "|2|" not in table
