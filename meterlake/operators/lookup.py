@@ -35,7 +35,7 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: list[str], weight: str) -> "Lookup":
-        """Build a lookup of scalar columns. ``weight`` counts the rows that a key will meet."""
+        """Build a lookup. ``weight`` counts the rows that a key will meet."""
         settings = rows.sparkSession.conf
         max_bytes = int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         kept, measured = materialize_measured(
@@ -86,5 +86,7 @@ def _bytes_in_memory(rows: DataFrame, keys: list[str]) -> Column:
     """About what a row takes in a join's hash table, which holds its key a second time."""
     held, types = [*rows.columns, *keys], dict(rows.dtypes)
     texts = [name for name in held if types[name] in ("string", "binary")]
-    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name in texts]
+    # With its field names, the JSON of a nested value is about as long as the value's own bytes.
+    texts += [F.to_json(name) for name in held if "<" in types[name]]
+    lengths = [F.coalesce(F.octet_length(text), F.lit(0)) for text in texts]
     return sum(lengths, start=F.lit(8 * (len(held) + 2)))
