@@ -31,12 +31,13 @@ def store(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def document_key() -> Column:
+def document_key(text_hash: Column | None = None) -> Column:
     """What identifies a document in joins, also if its ``doc_id`` is null or shared with others.
 
-    Rows with equal id and text are the same document. Keys sort by id, null first.
+    Rows with equal id and text are the same document. Keys sort by id, null last.
     """
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    text_hash = F.xxhash64("text") if text_hash is None else text_hash
+    return F.struct(F.isnull("doc_id").alias("unnumbered"), "doc_id", text_hash.alias("text_hash"))
 
 
 def enclosed(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -3,25 +3,133 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm import curriculum
+from meterlake.llm import chat_template, curriculum, toxicity
+from meterlake.llm.captures import assemble_captures, metadata_field
 from meterlake.llm.decontamination import find_contamination
 from meterlake.llm.expressions import word_count
 from meterlake.llm.frames import settle
 from meterlake.llm.host_quality import judge_documents
 from meterlake.llm.license_templates import FAMILY_NAMES
 from meterlake.llm.licenses import scan_licenses
-from meterlake.llm.tables import BENCHMARK, DOCUMENTS
+from meterlake.llm.line_dedup import remove_repeated_lines
+from meterlake.llm.main_text import extract_main_text, train_tree
+from meterlake.llm.near_dedup import near_duplicate_groups
+from meterlake.llm.page_layouts import labelled_pages
+from meterlake.llm.reply_trees import as_reply_chains, best_paths
+from meterlake.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
+from meterlake.llm.warc_reader import read_records
+from meterlake.llm.warc_writer import base32
 from meterlake.operators.ordering import with_position
 
 # Weights at the start and end of training, with means of 5, 2 and 1: the light sources gain late.
 SOURCE_CURVES = ((7.0, 3.0), (2.0, 2.0), (0.25, 1.75))
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier line of the corpus."""
+    return remove_repeated_lines(DOCUMENTS.read(spark, data_dir).select("doc_id", "text")).select(
+        "row.doc_id",
+        "text",
+        F.size("removed_lines").cast("bigint").alias("n_removed"),
+        "removed_lines",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a lexicon learned from the labels that are not held out."""
+    docs = DOCUMENTS.read(spark, data_dir).select("doc_id", "text")
+    return toxicity.score_documents(docs, learned_lexicon(spark, data_dir)).select(
+        "row.doc_id",
+        is_held_out(F.col("row.doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.array_join("terms", ",").alias("terms"),
+    )
+
+
+def learned_lexicon(spark: SparkSession, data_dir: str) -> toxicity.Lexicon:
+    """The toxicity lexicon of a data folder. It has seen no held-out label."""
+    labels = LABELS.read(spark, data_dir).where(~is_held_out(F.col("doc_id")))
+    return toxicity.learn_lexicon(DOCUMENTS.read(spark, data_dir), labels)
+
+
+def is_held_out(doc_id: Column) -> Column:
+    """Whether a document is in the fifth whose labels are kept for measuring."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
 def host_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality signals, and whether it and its source pass the rules."""
     return judge_documents(DOCUMENTS.read(spark, data_dir))
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without the menus, adverts and comments around it."""
+    texts = extract_main_text(PAGES.read(spark, data_dir), train_tree(labelled_pages(spark)))
+    return texts.select(
+        "row.page_id", "row.url", "text", F.length("text").cast("bigint").alias("n_chars")
+    )
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, then read each back: digests of its turns and of its trained text."""
+    text = F.col("text")
+    read_back = chat_template.format_paths(best_paths(as_reply_chains(turns))).select(
+        F.col("tree_id").alias("conv_id"),
+        chat_template.parsed_turns(text).alias("turns"),
+        F.concat_ws("", chat_template.trained_texts(text, F.col("loss_spans"))).alias("trained"),
+        F.length(text).cast("bigint").alias("formatted_chars"),
+    )
+    end = F.lit("\n")
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], end, turn["text"], end))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),
+        F.length("trained").cast("bigint").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def archived_pages(spark: SparkSession, path: str, id_field: str = "page-id") -> DataFrame:
+    """Each page in a folder of archives: its payload's size and digest, and who holds the payload.
+
+    A page's id comes from its capture's metadata. Sizes and digests are taken of the bytes that are
+    read, for a revisit of those of the response that it refers to.
+    """
+    is_note = F.col("record_type") == "metadata"
+    records = read_records(spark, path).select(
+        "record_id",
+        "record_type",
+        "concurrent_to",
+        "refers_to",
+        F.when(is_note, metadata_field(F.col("payload"), id_field).try_cast("bigint")).alias("page"),
+        F.octet_length("payload").cast("bigint").alias("bytes"),
+        F.when(F.col("record_type") == "response", base32(F.sha1("payload"))).alias("digest"),
+    )
+    pages = settle(
+        assemble_captures(settle(records)).dropna(subset="response").select(
+            "capture_id",
+            F.array_min("metadata.page").alias("page_id"),
+            "response.record_type",
+            "response.refers_to",
+            "response.bytes",
+            "response.digest",
+            (F.size("requests") + F.size("metadata") + 1).alias("n_records"),
+        )
+    )
+    holds = F.coalesce("page.refers_to", "page.capture_id") == F.col("holder.capture_id")
+    return pages.alias("page").join(pages.alias("holder"), holds, "left").select(
+        "page.page_id",
+        F.col("holder.bytes").alias("payload_bytes"),
+        F.col("holder.digest").alias("payload_digest"),
+        "page.record_type",
+        F.when(F.isnotnull("page.refers_to"), F.col("holder.page_id")).alias("refers_to"),
+        "page.n_records",
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in passages of test items, where, and of which."""
     found = find_contamination(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
@@ -37,6 +145,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one of them to keep."""
+    return near_duplicate_groups(DOCUMENTS.read(spark, data_dir))
+
+
 def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document names a license family, and all the licenses that it names or quotes."""
 
