@@ -84,8 +84,8 @@ def repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()) ->
     hashed = words.withColumn("id", F.xxhash64("words"))
     prints = settle(simhash.fingerprints(hashed, settings.simhash))
     distinct = settle(prints.groupBy("id", "section", "blocks", "evidence").count())
-    key = F.explode(simhash.pigeonhole_keys(settings.simhash)).alias("bucket")
-    members = buckets.with_pivots(distinct.select("id", key).dropna())
+    keys = simhash.with_pigeonhole_keys(distinct, settings.simhash)
+    members = buckets.with_pivots(keys.select("id", "bucket"))
 
     # Most lines occur once and resemble no other. They take no further part.
     candidates = settle(members.select(F.explode(F.array("id", "pivot")).alias("id")).distinct())

@@ -84,15 +84,18 @@ def fingerprints(lines: DataFrame, settings: SimHashSettings) -> DataFrame:
     )
 
 
-def pigeonhole_keys(settings: SimHashSettings) -> Column:
-    """A fingerprint's keys, one for each choice of blocks; null where the evidence is too thin."""
-    keys = []
-    for number, chosen in enumerate(combinations(range(settings.blocks), settings.key_blocks)):
-        evidence = [F.col("evidence")[block] for block in chosen]
-        sound = reduce(and_, [votes > 0 for votes in evidence])
-        key = F.xxhash64(F.lit(number), *(F.col("blocks")[block] for block in chosen))
-        keys.append(F.when(sound & (reduce(add, evidence) >= settings.key_evidence), key))
-    return F.array(*keys)
+def with_pigeonhole_keys(prints: DataFrame, settings: SimHashSettings) -> DataFrame:
+    """A row per fingerprint and choice of blocks with enough evidence, its key as ``bucket``."""
+    # Spelling out all keys in one expression makes a method too large for the JVM to compile.
+    choices = [list(chosen) for chosen in combinations(range(settings.blocks), settings.key_blocks)]
+    chosen = [F.get("chosen", place) for place in range(settings.key_blocks)]
+    evidence = [F.get("evidence", block) for block in chosen]
+    return (
+        prints.select("*", F.posexplode(F.lit(choices)).alias("choice", "chosen"))
+        .where(reduce(and_, [votes > 0 for votes in evidence]))
+        .where(reduce(add, evidence) >= settings.key_evidence)
+        .withColumn("bucket", F.xxhash64("choice", *(F.get("blocks", block) for block in chosen)))
+    )
 
 
 def _majority(tally: Column, voters: Column) -> Column:

@@ -105,8 +105,8 @@ def test_edited_lines_share_a_key_and_others_do_not(spark):
     lines = frame(spark, "pair bigint, line string", rows)
     settings = simhash.SimHashSettings()
     prints = simhash.fingerprints(lines.withColumn("words", normal_words(F.col("line"))), settings)
-    keys = prints.select("pair", F.explode(simhash.pigeonhole_keys(settings)).alias("key")).dropna()
-    buckets = [row[1] for row in keys.groupBy("key").agg(F.collect_list("pair")).collect()]
+    keys = simhash.with_pigeonhole_keys(prints, settings)
+    buckets = [row[1] for row in keys.groupBy("bucket").agg(F.collect_list("pair")).collect()]
     assert all(len(set(pairs)) == 1 for pairs in buckets)
     assert len({pairs[0] for pairs in buckets if len(pairs) == 2}) >= 0.99 * len(originals)
 
