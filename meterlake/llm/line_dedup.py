@@ -96,7 +96,7 @@ def repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()) ->
         .join(copied.union(candidates).hint("shuffle_hash"), "id", "semi")
         .select("id", place)
     )
-    labels = _link(members, _fetch(occurrences.join(candidates, "id"), docs), settings)
+    labels = _link(members, _fetch(candidates, occurrences, docs), settings)
     grouped = settle(labelled(occurrences, labels))
     firsts = settle(grouped.groupBy("component").agg(F.min("place").alias("first")))
     repeats = grouped.join(firsts, "component").where(F.col("place") != F.col("first"))
@@ -140,11 +140,12 @@ def similar(line: Column, other: Column, min_percent: int) -> Column:
     )
 
 
-def _fetch(occurrences: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``line`` of each ``id`` as symbols, read from its first occurrence."""
+def _fetch(candidates: DataFrame, occurrences: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``line`` of each candidate ``id`` as symbols, read from its first occurrence."""
     wanted = (
         occurrences.groupBy("id")
         .agg(F.min("place").alias("place"))
+        .join(candidates, "id")
         .groupBy("place.doc")
         .agg(F.collect_list(F.struct("id", "place.line_no")).alias("wanted"))
     )
