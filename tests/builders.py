@@ -1,12 +1,15 @@
 """Making small input tables, and looking at what jobs leave on disk."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.sources.inputs import READINGS, InputTable
@@ -19,6 +22,7 @@ CSV_HEADER = "LCLid,DateTime,KWH/hh (per half hour)"
 _ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
+    "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
     "date": pa.date32(),
@@ -79,3 +83,17 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
 def data_files(folder: str | Path) -> set[Path]:
     """The files that hold rows below a folder. Each write gives its files new names."""
     return set(Path(folder).rglob("part-*"))
+
+
+def ids_written_since(before: set[Path], folder: str | Path) -> list[str]:
+    """The household of each row in the new files. All earlier files must still be there."""
+    assert before <= data_files(folder)
+    new = [pq.ParquetFile(path).read() for path in data_files(folder) - before]
+    return sorted(name for rows in new for name in rows["lcl_id"].to_pylist())
+
+
+@contextmanager
+def stopped_at(owner: object, step: str) -> Iterator[None]:
+    """Require that a block breaks off at a function of a module or class, by a made-up crash."""
+    with patch.object(owner, step, side_effect=InterruptedError), pytest.raises(InterruptedError):
+        yield
