@@ -1,5 +1,6 @@
 """Cutting HTML into flat blocks of text, each with what the markup says about it."""
 
+import math
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -39,11 +40,9 @@ _DESCRIPTION = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S+")
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
-_COUNTS = ("words", "link_words", "prose", "in_chrome", "in_article")
-_BLOCKS_TYPE = pa.list_(
-    pa.struct({"text": pa.string(), **dict.fromkeys(_COUNTS, pa.int32()), "mass": pa.float64()})
-)
-_BLOCKS = f"array<struct<text: string, {', '.join(f'{n}: int' for n in _COUNTS)}, mass: double>>"
+_COUNTS = ("words", "link_words", "prose", "in_chrome", "in_article", "bare_links", "mass")
+_BLOCKS_TYPE = pa.list_(pa.struct({"text": pa.string(), **dict.fromkeys(_COUNTS, pa.int32())}))
+_BLOCKS = f"array<struct<text: string, {', '.join(f'{n}: int' for n in _COUNTS)}>>"
 
 
 def text_blocks(html: str) -> Column:
@@ -51,8 +50,8 @@ def text_blocks(html: str) -> Column:
 
     Beside its text, words and link_words, a block has ``prose`` (0 to 4, by its tag), ``in_chrome``
     (1 inside a marked menu, footer, advert or the like), ``in_article`` (1 inside a marked article,
-    -1 outside it, 0 on a page without one) and ``mass`` (the unlinked words in its container, as a
-    share of those in the page's fullest).
+    -1 outside it, 0 on a page without one), ``bare_links`` (the blocks in its container that are
+    all link) and ``mass`` (the container's unlinked words, in percent of the fullest one's).
     """
 
     @F.arrow_udf(_BLOCKS)
@@ -73,6 +72,7 @@ class _Element:
     prose: int = 0
     chrome: "_Element | None" = None
     container: "_Element | None" = None
+    outer_container: "_Element | None" = None
     holds_headline: bool = False
 
 
@@ -84,24 +84,7 @@ class _Splitter(HTMLParser):
         self.feed(html.replace("<![", "<!_["))
         self.close()
         self.end_block()
-
-        in_chrome = Counter()
-        for _, words, _, element in self.blocks:
-            in_chrome[element.chrome] += words
-        # A form or layout column around the headline and most of the page is only a wrapper.
-        half = in_chrome.total() / 2
-        free = {c for c, words in in_chrome.items() if not c or c.holds_headline and words > half}
-        masses, marked = Counter(), False
-        for _, words, link_words, element in self.blocks:
-            if element.chrome in free:
-                masses[element.container] += words - link_words
-                marked |= element.article
-        fullest = max([1, *masses.values()])
-        return [
-            (*block, e.prose, int(e.chrome not in free), 1 if e.article else -marked,
-             masses[e.container] / fullest)
-            for *block, e in self.blocks
-        ]
+        return _in_context(self.blocks)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         is_block = tag in _BLOCK_TAGS
@@ -133,7 +116,7 @@ class _Splitter(HTMLParser):
             elif marks & _ARTICLE_MARKS:
                 element.article = True
             if tag not in _PROSE and tag not in _LIST_TAGS:
-                element.container = element
+                element.container, element.outer_container = element, parent.container
             if tag in ("h1", "main") and parent.chrome:
                 parent.chrome.holds_headline = True
         self.open.append(element)
@@ -160,3 +143,35 @@ class _Splitter(HTMLParser):
             link_words = min(self.link_words, len(words))
             self.blocks.append((" ".join(words), len(words), link_words, self.open[-1]))
         self.pieces, self.link_words = [], 0
+
+
+def _in_context(blocks: list[tuple[str, int, int, _Element]]) -> list[tuple]:
+    """Replace each block's element by what it says in view of the whole page."""
+    sizes, crowds = Counter(), Counter(element.container for *_, element in blocks)
+    for _, words, _, element in blocks:
+        sizes[element.chrome] += words
+        # A division or cell that holds just one run of text serves as a paragraph.
+        is_plain = element.container not in (None, element.chrome) and not element.prose
+        if is_plain and crowds[element.container] == 1:
+            element.container = element.container.outer_container
+    # A form or layout column around the headline and most of the page is only a wrapper.
+    half = sizes.total() / 2
+    free = {part for part in sizes if part is None or part.holds_headline and sizes[part] > half}
+    masses, bare_links, marked = Counter(), Counter(), False
+    for _, words, link_words, element in blocks:
+        if element.chrome in free:
+            masses[element.container] += words - link_words
+            bare_links[element.container] += words == link_words
+            marked |= element.article
+    fullest = max([1, *masses.values()])
+    return [
+        (
+            *block,
+            element.prose,
+            int(element.chrome not in free),
+            1 if element.article else -marked,
+            bare_links[element.container],
+            math.ceil(100 * masses[element.container] / fullest),
+        )
+        for *block, element in blocks
+    ]

@@ -21,7 +21,7 @@ from meterlake.llm.html_blocks import text_blocks
 
 BLOCK_SEPARATOR = "\n\n"
 _NEIGHBOURS = {"previous_": -1, "": 0, "next_": 1}
-_MARKUP = ("prose", "in_chrome", "in_article", "mass")
+_MARKUP = ("prose", "in_chrome", "in_article", "bare_links", "mass")
 FEATURES = (*(side + name for side in _NEIGHBOURS for name in ("words", "link_density")), *_MARKUP)
 
 
@@ -62,10 +62,14 @@ def described(blocks: Column) -> Column:
     return F.transform(blocks, features)
 
 
-def train_tree(examples: DataFrame, max_depth: int = 9, max_pages: int = 5_000) -> Split | bool:
+def train_tree(
+    examples: DataFrame, max_depth: int = 12, min_leaf_blocks: int = 8, max_pages: int = 5_000
+) -> Split | bool:
     """Fit a tree to at most ``max_pages`` pages with their ``html`` and its right ``main_text``.
 
-    A block is labelled as article if the main text has it. There must be at least one block.
+    A block is labelled as article if the main text has it. Without blocks, nothing is accepted.
+    Pages that mark their article get a branch of their own, so that the guesswork which the others
+    need does not spill over to them.
     """
 
     def labelled(wanted: Column) -> Column:
@@ -81,9 +85,18 @@ def train_tree(examples: DataFrame, max_depth: int = 9, max_pages: int = 5_000)
         .select(F.inline(let(F.split(or_empty("main_text"), BLOCK_SEPARATOR), labelled)))
         .select(*FEATURES, F.col("label").cast("double").alias("label"))
     )
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(blocks)
-    classifier = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=3, seed=0)
-    return _parse(iter(classifier.fit(settle(vectors)).toDebugString.splitlines()[1:]))
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    vectors = settle(assembler.transform(blocks))
+    classifier = DecisionTreeClassifier(
+        maxDepth=max_depth, minInstancesPerNode=min_leaf_blocks, impurity="entropy", seed=0
+    )
+    kinds = [vectors.where("in_article != 0"), vectors.where("in_article = 0")]
+    models = [classifier.fit(kind) for kind in kinds if not kind.isEmpty()]
+    trees = [_parse(iter(model.toDebugString.splitlines()[1:])) for model in models]
+    if len(trees) < 2:
+        return trees[0] if trees else False
+    marked, unmarked = trees
+    return Split("in_article", -0.5, marked, Split("in_article", 0.5, unmarked, marked))
 
 
 def _parse(lines: Iterator[str]) -> Split | bool:

@@ -1,17 +1,18 @@
 """The labelled pages that the block classifier learns from unless it is given others.
 
-They are made up, from the common parts of a page in three styles of markup: semantic tags, named
-``div`` elements, and bare ones. Their words are placeholders, since no feature reads them.
+They are made up, from the common parts of a page in four styles of markup: semantic tags, named
+``div`` elements, bare ones, and none at all. Their words are placeholders, which no feature reads.
 """
 
 import random
-from itertools import count
+from itertools import count, cycle, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.llm.main_text import BLOCK_SEPARATOR
 
+_SEMANTIC, _NAMED, _BARE, _FLAT = _STYLES = range(4)
 # Per part of a page: its opening tag in the semantic and in the named style.
 _OPENINGS = {
     "header": ("header", 'div class="site-header"'),
@@ -26,10 +27,10 @@ _OPENINGS = {
 }
 
 
-def labelled_pages(spark: SparkSession, pages: int = 240, seed: int = 0) -> DataFrame:
+def labelled_pages(spark: SparkSession, pages: int = 1_000, seed: int = 0) -> DataFrame:
     """Pages as their ``html`` and its right ``main_text``."""
     chance = random.Random(seed)
-    html, texts = zip(*(_Page(chance, style=number % 3).written() for number in range(pages)))
+    html, texts = zip(*(_Page(chance, style).written() for style in islice(cycle(_STYLES), pages)))
     return spark.createDataFrame(pa.table({"html": html, "main_text": texts}))
 
 
@@ -45,22 +46,27 @@ class _Page:
 
     def article(self) -> str:
         parts = [self.prose("h1", 1, 14)] if self.chance.random() < 0.85 else []
+        paragraph = self.chance.choice(("p",) * 8 + ("div", "br"))
         for _ in range(self.chance.randint(1, 12)):
             pick = self.chance.random()
             if pick < 0.6:
-                parts.append(self.prose("p", 15, 160, linked=self.chance.choice((0, 0, 0, 2, 6))))
+                parts.append(self.prose(paragraph, 15, 160, self.chance.choice((0, 0, 0, 2, 6))))
             elif pick < 0.78:
-                parts.append(self.prose("p", 1, 14, linked=self.chance.choice((0, 0, 0, 0, 2))))
+                parts.append(self.prose(paragraph, 1, 14, self.chance.choice((0, 0, 0, 0, 2))))
             elif pick < 0.84:
                 parts.append(self.prose("h2", 1, 8))
             elif pick < 0.88:
-                parts.append(self.prose(self.chance.choice(("blockquote", "pre", "div")), 3, 70))
+                parts.append(self.prose(self.chance.choice(("blockquote", "pre")), 3, 70))
             elif pick < 0.92:
                 parts.append(f"<ul>{''.join(self.prose('li', 1, 20) for _ in range(3))}</ul>")
-            elif pick < 0.94 and self.style < 2:
+            elif pick < 0.94 and self.style < _BARE:
                 parts.append(f"<table>{''.join(self.prose('td', 1, 4) for _ in range(4))}</table>")
             else:
-                parts.append(self.some("advert", "menu"))
+                parts.append(self.some("menu") + f"<aside>{self.some('advert')}</aside>")
+        if self.chance.random() < (0.4 if self.style < _BARE else 0.1):
+            size = self.chance.randint(1, 4)
+            sections = ["".join(parts[n : n + size]) for n in range(0, len(parts), size)]
+            parts = [f"<div>{section}</div>" for section in sections]
         return "".join(parts)
 
     def some(self, *names: str) -> str:
@@ -85,15 +91,18 @@ class _Page:
         return self.part(name, contents[name])
 
     def part(self, name: str, content: str) -> str:
-        # Pages that mark their article do not always mark everything else.
-        bare = self.style == 2 or name != "article" and self.chance.random() < 0.15
+        if self.style == _FLAT:
+            return f"{content}<hr>"
+        # Pages that mark some of their parts do not always mark all.
+        bare = self.style == _BARE or self.chance.random() < 0.2
         opening = "div" if bare else _OPENINGS[name][self.style]
         return f"<{opening}>{content}</{opening.split()[0]}>"
 
     def prose(self, tag: str, fewest: int, most: int, linked: int = 0) -> str:
         text, anchor = self.words(fewest, most), self.words(linked, linked)
         self.main.append(f"{text} {anchor}".strip())
-        return f'<{tag}>{text} <a href="#">{anchor}</a></{tag}>'
+        content = f'{text} <a href="#">{anchor}</a>'
+        return f"{content}<br><br>" if tag == "br" else f"<{tag}>{content}</{tag}>"
 
     def links(self, number: int, fewest: int, most: int, tag: str = "span") -> str:
         anchors = (self.words(fewest, most) for _ in range(number))
