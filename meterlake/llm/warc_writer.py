@@ -26,9 +26,10 @@ def write_archives(
     Of equal payloads of at least ``min_revisit_bytes``, only that of the smallest capture_id, null
     last, is stored; the others become revisit records that refer to it.
 
-    A null payload or text counts as empty, a null url as ``about:blank`` and a null time as 1970.
-    Rows that are equal in capture_id, url, time and payload get equal record ids. Other columns are
-    ignored. Spark commits the files, so a repeated task leaves no second copy.
+    A null url counts as ``about:blank``, a null time as 1970, a null response_head as a bare 200,
+    and any other null as empty. Rows that are equal in capture_id, url, time and payload get equal
+    record ids. Other columns are ignored. Spark commits the files, so a repeated task leaves no
+    second copy.
     """
     payload = F.coalesce(F.col("payload").cast("binary"), F.lit(b""))
     url = F.replace(F.regexp_replace("url", r"\p{Cntrl}", ""), F.lit(" "), F.lit("%20"))
@@ -37,7 +38,8 @@ def write_archives(
         "capture_id",
         F.coalesce(url, F.lit("about:blank")).alias("url"),
         F.concat(F.replace(time, F.lit(" "), F.lit("T")), F.lit("Z")).alias("date"),
-        *(or_empty(name).alias(name) for name in ("request_head", "response_head", "metadata")),
+        F.coalesce("response_head", F.lit("HTTP/1.1 200 OK\r\n\r\n")).alias("response_head"),
+        *(or_empty(name).alias(name) for name in ("request_head", "metadata")),
         payload.alias("payload"),
     )
     identity = F.md5(F.concat_ws(" ", "capture_id", "url", "date", "sha1"))
