@@ -9,7 +9,7 @@ RESPONSE_TYPES = ("response", "revisit", "resource")
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
-    """One row per capture: capture_id, its ``response``, and lists of ``requests`` and ``metadata``.
+    """One row per capture: capture_id, ``response``, and lists of ``requests`` and ``metadata``.
 
     Each is a struct of all columns of ``records``, which are read several times and so are best
     stored first. Records belong together if either names the other in ``concurrent_to``, in

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from meterlake.llm.expressions import let, or_empty
 
 OPENING, AFTER_ROLE, CLOSING = "### ", ": ", "</turn>"
+_TURN_END = CLOSING + "\n"
 
 
 def format_paths(paths: DataFrame, trained_roles: Sequence[str] = ("assistant",)) -> DataFrame:
@@ -28,11 +29,11 @@ def format_paths(paths: DataFrame, trained_roles: Sequence[str] = ("assistant",)
     turns = paths.select(
         *path,
         "depth",
-        F.concat(F.lit(OPENING), role, F.lit(AFTER_ROLE), body, F.lit(CLOSING + "\n")).alias("turn"),
+        F.concat(F.lit(OPENING), role, F.lit(AFTER_ROLE), body, F.lit(_TURN_END)).alias("turn"),
         F.when(F.col("role").isin(*trained_roles), F.length(body)).alias("length"),
     )
     end = F.sum(F.length("turn")).over(Window.partitionBy(*path).orderBy("depth"))
-    start = (end - len(CLOSING + "\n") - F.col("length")).cast("int")
+    start = (end - len(_TURN_END) - F.col("length")).cast("int")
     span = F.when(F.isnotnull("length"), F.struct(start.alias("start"), "length"))
     ordered = F.sort_array(F.collect_list(F.struct("depth", "turn", "span")))
     return (
@@ -69,7 +70,7 @@ def parsed_turns(text: Column) -> Column:
     def parsed(turn: Column) -> Column:
         return let(F.split(F.substr(turn, F.lit(len(OPENING) + 1)), AFTER_ROLE, 2), fields)
 
-    return F.transform(F.array_remove(F.split(text, CLOSING + "\n"), ""), parsed)
+    return F.transform(F.array_remove(F.split(text, _TURN_END), ""), parsed)
 
 
 def trained_texts(text: Column, loss_spans: Column) -> Column:

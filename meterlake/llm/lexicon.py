@@ -28,7 +28,7 @@ _STAND_INS = {
     "p": "рρ", "r": "г", "s": "5$ѕ", "t": "7+тτ", "u": "υ", "v": "ν", "w": "ѡω", "x": "хχ",
     "y": "уγ", "z": "2ζ", " ": "-_",
 }
-_INVISIBLE = re.compile("[\xad​-‏⁠﻿]")
+_INVISIBLE = re.compile("[\xad\u200b-\u200f\u2060\ufeff]")
 _FINDS = "struct<n_words: bigint, hits: array<struct<term: int, count: int>>>"
 _FINDS_TYPE = pa.struct(
     {"n_words": pa.int64(), "hits": pa.list_(pa.struct({"term": pa.int32(), "count": pa.int32()}))}

@@ -107,7 +107,7 @@ def _gram_hashes(rows: DataFrame, text: str, sizes: Sequence[int]) -> DataFrame:
     that runs off the end has no hash.
     """
     others, words = [name for name in rows.columns if name != text], F.col("words")
-    shifted = [F.slice(words, step + 1, F.size(words)).alias(f"w{step}") for step in range(max(sizes))]
+    shifted = [F.slice(words, n + 1, F.size(words)).alias(f"w{n}") for n in range(max(sizes))]
     runs = computed_once(rows, words=split_words(F.lower(text), NOT_ALPHANUMERIC)).select(
         *others, F.posexplode(F.arrays_zip(*shifted)).alias("place", "run")
     )

@@ -98,13 +98,13 @@ def archived_pages(spark: SparkSession, path: str, id_field: str = "page-id") ->
     A page's id comes from its capture's metadata. Sizes and digests are taken of the bytes that are
     read, for a revisit of those of the response that it refers to.
     """
-    is_note = F.col("record_type") == "metadata"
+    page_id = metadata_field(F.col("payload"), id_field).try_cast("bigint")
     records = read_records(spark, path).select(
         "record_id",
         "record_type",
         "concurrent_to",
         "refers_to",
-        F.when(is_note, metadata_field(F.col("payload"), id_field).try_cast("bigint")).alias("page"),
+        F.when(F.col("record_type") == "metadata", page_id).alias("page"),
         F.octet_length("payload").cast("bigint").alias("bytes"),
         F.when(F.col("record_type") == "response", base32(F.sha1("payload"))).alias("digest"),
     )

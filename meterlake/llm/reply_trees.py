@@ -15,7 +15,7 @@ from meterlake.llm.frames import store
 def as_reply_chains(turns: DataFrame) -> DataFrame:
     """Numbered turns (conv_id, turn, role, text) as messages that each reply to the one before.
 
-    Every row is a message, repeats too. A null turn comes last, and equal turns go by role and text.
+    Every row is a message, repeats too. A null turn comes last; equal turns go by role and text.
     """
     order = F.col("turn").asc_nulls_last(), or_empty("role"), or_empty("text")
     number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
@@ -32,9 +32,9 @@ def as_reply_chains(turns: DataFrame) -> DataFrame:
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The messages on the best ``branches`` root-to-leaf paths of each tree.
 
-    ``messages`` has tree_id, message_id, parent_id, score, role and text; other columns are ignored.
-    Paths rank by mean score, then by length, then by the smaller leaf id. The result has tree_id,
-    branch (from 1), leaf_id, path_score, depth (0 at the root), message_id, role and text.
+    ``messages`` has tree_id, message_id, parent_id, score, role and text; other columns are
+    ignored. Paths rank by mean score, then by length, then by the smaller leaf id. The result has
+    tree_id, branch (from 1), leaf_id, path_score, depth (0 at the root), message_id, role and text.
 
     A message whose parent is null or absent is a root. Messages on or below a cycle have no root,
     and so no path. A null or NaN score counts as 0, a null role or text as empty, and null is an id
@@ -55,18 +55,18 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     links = store(chosen())
     levels = _climb(links)
     on_paths = _descend(_best_leaves(levels[-1], links, branches), levels[:-1])
-    return on_paths.join(chosen("role", "text"), "node").select(
-        "node.tree_id", "branch", "leaf_id", "path_score", "depth", "node.message_id", "role", "text"
-    )
+    path = "node.tree_id", "branch", "leaf_id", "path_score"
+    with_texts = on_paths.join(chosen("role", "text"), "node")
+    return with_texts.select(*path, "depth", "node.message_id", "role", "text")
 
 
 def _climb(links: DataFrame) -> list[DataFrame]:
-    """Level k: the ``length`` and ``score`` of up to 2^k messages upwards, and the one ``above``."""
+    """Level k: ``length`` and ``score`` of up to 2^k messages upwards, and the one ``above``."""
     present = links.select(F.col("node").alias("parent"), F.col("node").alias("above"))
     replies = links.dropna(subset="parent").join(present, "parent", "left")
     start = replies.unionByName(links.where(F.isnull("parent")), allowMissingColumns=True)
-    levels = [store(start.select("node", "above", F.lit(1).cast("bigint").alias("length"), "score"))]
-    before = None
+    length = F.lit(1).cast("bigint").alias("length")
+    levels, before = [store(start.select("node", "above", length, "score"))], None
     # In a forest some message reaches its root in every step. If none does, only cycles are left.
     while (climbing := levels[-1].dropna(subset="above").count()) not in (0, before):
         low, high = levels[-1].alias("low"), levels[-1].alias("high")
@@ -83,9 +83,8 @@ def _climb(links: DataFrame) -> list[DataFrame]:
 
 def _best_leaves(climbed: DataFrame, links: DataFrame, branches: int) -> DataFrame:
     """The leaves of the chosen paths. Each task passes on only its best few of a tree."""
-    leaves = climbed.where(F.isnull("above")).join(
-        links.dropna(subset="parent").select(F.col("parent").alias("node")).distinct(), "node", "anti"
-    )
+    answered = links.dropna(subset="parent").select(F.col("parent").alias("node")).distinct()
+    leaves = climbed.where(F.isnull("above")).join(answered, "node", "anti")
     paths = leaves.select(
         "node",
         F.col("node.message_id").alias("leaf_id"),

@@ -18,9 +18,8 @@ CLASHING = (
 def words(count: int, seed: int | str) -> list[str]:
     """Words of five to nine random letters."""
     chance = random.Random(seed)
-    return [
-        "".join(chance.choices(string.ascii_lowercase, k=chance.randint(5, 9))) for _ in range(count)
-    ]
+    lengths = (chance.randint(5, 9) for _ in range(count))
+    return ["".join(chance.choices(string.ascii_lowercase, k=length)) for length in lengths]
 
 
 def prose(count: int, seed: int | str) -> str:
