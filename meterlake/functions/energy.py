@@ -17,6 +17,7 @@ TICKS_PER_KWH = 10.0**KWH_DIGITS
 # Limits of the fixed consumer tiers, in kWh per day.
 HIGH_CONSUMER_ABOVE = 15.0
 MEDIUM_CONSUMER_FROM = 5.0
+TERCILE_TIERS = ("Low", "Medium", "High")
 
 
 def to_ticks(kwh: ColumnOrName) -> Column:
@@ -54,6 +55,5 @@ def consumer_tier(
 
 def tercile_tier(daily_kwh: Column, lower_cut: Column, upper_cut: Column) -> Column:
     """The tier of a daily average between two cuts. A value equal to a cut goes up."""
-    return (
-        F.when(daily_kwh < lower_cut, "Low").when(daily_kwh < upper_cut, "Medium").otherwise("High")
-    )
+    low, medium, high = TERCILE_TIERS
+    return F.when(daily_kwh < lower_cut, low).when(daily_kwh < upper_cut, medium).otherwise(high)

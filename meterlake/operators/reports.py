@@ -46,11 +46,6 @@ FROM (
 """
 
 
-def kpis(readings: DataFrame, anomalies: DataFrame) -> DataFrame:
-    """The one row of the KPI view: reading totals and the number of anomalies."""
-    return readings.sparkSession.sql(KPI_VIEW_SQL, readings=readings, anomalies=anomalies)
-
-
 def reading_statistics(tallies: DataFrame) -> DataFrame:
     """One unrounded row about all readings, from tallies of any grain that keeps ``lcl_id``.
 
@@ -216,5 +211,20 @@ def grid_report(
         to_kwh("peak_ticks").alias("peak_kwh"),
         "anomaly_count",
         "critical_count",
-        (F.col("critical_count") / F.col("reading_count") > alert_share).alias("alert"),
+        _is_alert(alert_share).alias("alert"),
     )
+
+
+def operations_report(
+    daily: DataFrame, anomalies: DataFrame, alert_share: float = ALERT_SHARE, **counted: DataFrame
+) -> DataFrame:
+    """A daily summary with its anomalies and alerts, and a count of each further table's rows."""
+    report = with_daily_counts(daily, anomalies).withColumn("alert", _is_alert(alert_share))
+    for name, rows in counted.items():
+        counts = rows.groupBy(F.to_date("reading_datetime").alias("reading_date")).count()
+        report = report.join(counts.withColumnRenamed("count", name), "reading_date", "left")
+    return report.fillna(0, list(counted))
+
+
+def _is_alert(alert_share: float) -> Column:
+    return F.col("critical_count") / F.col("reading_count") > alert_share

@@ -1,59 +1,47 @@
 """Offering a warehouse's analytics tables and KPI view to SQL clients."""
 
 import re
+import uuid
 from functools import partial
 
-from pyspark.sql import DataFrame
-
-from meterlake.operators.reports import KPI_VIEW_SQL, kpis
+from meterlake.operators.reports import KPI_VIEW_SQL
 from meterlake.plans.stages import side_by_side
-from meterlake.sources import files, tables
+from meterlake.sources import files
+from meterlake.sources.catalog import CatalogEntry, literal
+from meterlake.sources.inputs import READINGS
+from meterlake.sources.tables import ANALYTICS_TABLES, ANOMALIES, RAW, Table
 from meterlake.sources.warehouse import Warehouse
 
 DEFAULT_DATABASE = "meterlake"
 KPI_VIEW = "kpis"
 
 
-def set_up_catalog(warehouse: Warehouse, database: str = DEFAULT_DATABASE) -> str:
+def new_database_name() -> str:
+    """A name that no other run uses, for the catalog of a scratch warehouse."""
+    return f"{DEFAULT_DATABASE}_{uuid.uuid4().hex}"
+
+
+def set_up_catalog(
+    warehouse: Warehouse, database: str = DEFAULT_DATABASE, raw_path: str | None = None
+) -> str:
     """Create the seven typed tables and the KPI view, and return the view's name.
 
-    Existing tables and rows stay. Running this again also makes the catalog notice the folders that
-    jobs have written since.
+    ``raw_path`` is the raw table if it lies outside the warehouse. Existing tables and rows stay.
+    Once is enough: from then on every write to the warehouse keeps the catalog current.
     """
     if not re.fullmatch(r"\w+", database, re.ASCII):
         raise ValueError(f"{database!r} is not a plain database name")
     spark = warehouse.spark
-    spark.sql(
-        f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_location(warehouse, warehouse.root)}"
-    )
-    register = partial(_register, warehouse, database)
-    side_by_side(spark, *[partial(register, table) for table in tables.ANALYTICS_TABLES])
+    location = literal(files.absolute(spark, warehouse.root))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
+    steps = {table: partial(warehouse.register, table, database) for table in ANALYTICS_TABLES}
+    if raw_path:
+        outside = CatalogEntry(spark, database, Table(RAW.name, READINGS.schema, RAW.key))
+        steps[RAW] = partial(outside.create, raw_path)
+    side_by_side(spark, *steps.values())
     view = f"{database}.{KPI_VIEW}"
     definition = KPI_VIEW_SQL.format(
-        readings=f"{database}.{tables.RAW.name}", anomalies=f"{database}.{tables.ANOMALIES.name}"
+        readings=f"{database}.{RAW.name}", anomalies=f"{database}.{ANOMALIES.name}"
     )
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS {definition}")
     return view
-
-
-def offer_kpi_view(readings: DataFrame, anomalies: DataFrame, name: str = KPI_VIEW) -> DataFrame:
-    """Offer the KPI view under a name in this session only, and return it."""
-    kpis(readings, anomalies).createOrReplaceTempView(name)
-    return readings.sparkSession.table(name)
-
-
-def _register(warehouse: Warehouse, database: str, table: tables.Table) -> None:
-    spark, name, path = warehouse.spark, f"{database}.{table.name}", warehouse.path(table)
-    files.make_folder(spark, path)
-    folders = ", ".join(table.partition_types)
-    partitioning = f"PARTITIONED BY ({folders})" if folders else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING parquet {partitioning} "
-        f"LOCATION {_location(warehouse, path)}"
-    )
-    spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS" if folders else f"REFRESH TABLE {name}")
-
-
-def _location(warehouse: Warehouse, path: str) -> str:
-    """A path as an absolute URI in an SQL string literal."""
-    return "'" + re.sub(r"['\\]", r"\\\g<0>", files.absolute(warehouse.spark, path)) + "'"

@@ -1,8 +1,10 @@
 """Merging repeated rows and newer versions into tables with one row per key."""
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterlake.functions.calendar import year_month
 from meterlake.operators import versions
@@ -55,11 +57,23 @@ def _stale_months(readings: DataFrame, stored: DataFrame) -> list[int]:
 def merge_forecast_runs(runs: DataFrame, warehouse: Warehouse) -> int:
     """Merge runs into the household forecast table, where a newer version always wins.
 
-    Only the months that the runs forecast are read and written. Returns the rows written.
+    Only the months that the runs forecast are read and written. A merge is recorded under a digest
+    of its rows, so repeating it, also after it broke off, counts no version twice. Returns the rows
+    written.
     """
-    stored = None
+    month = year_month("forecast_date")
+    row_hash = F.xxhash64(*versions.FORECAST_KEY, *versions.FORECAST_PRECEDENCE)
+    digests = sorted(runs.groupBy(month).agg(F.sum(row_hash.cast("decimal(20,0)"))).collect())
+    name = hashlib.sha256(str([tuple(map(int, row)) for row in digests]).encode()).hexdigest()[:32]
+    if name in warehouse.log(HOUSEHOLD_FORECASTS).completed():
+        return 0
+    months, stored = [number for number, _ in digests], None
     if warehouse.has(HOUSEHOLD_FORECASTS):
-        months = runs.select(year_month("forecast_date")).distinct().collect()
-        stored = warehouse.read(HOUSEHOLD_FORECASTS, [month for (month,) in months])
-    merged = versions.latest_forecasts(runs, stored)
-    return warehouse.replace_partitions(HOUSEHOLD_FORECASTS, merged)
+        reached = warehouse.read(HOUSEHOLD_FORECASTS, months).where(F.col("merged_by") == name)
+        months = sorted({*months} - {row[0] for row in reached.select(month).distinct().collect()})
+        stored = warehouse.read(HOUSEHOLD_FORECASTS, months).drop("merged_by")
+    merged = versions.latest_forecasts(runs.where(month.isin(months)), stored)
+    signed = merged.withColumn("merged_by", F.lit(name))
+    written = warehouse.replace_partitions(HOUSEHOLD_FORECASTS, signed)
+    warehouse.log(HOUSEHOLD_FORECASTS).note_completed(name, written)
+    return written

@@ -27,10 +27,13 @@ class Dashboard:
     search: str | None = None
 
     def cards(self) -> DataFrame:
-        """All measures in one row."""
+        """All measures in one row. Households count if they reported in the chosen period."""
         ticks, weekend = to_ticks("total_kwh"), F.col("is_weekend") == 1
         counts = self._anomalies().agg(*anomalies.severity_counts())
         outlook = forecast.measures(self._forecast())
+        reporting = self._households()
+        if self.year is not None or self.month is not None:
+            reporting = reporting.join(self._by_month(tables.HOUSEHOLD_MONTHS), "lcl_id", "semi")
         consumption = self._by_month(tables.DAILY).agg(
             to_kwh(F.sum(ticks)).alias("total_kwh"),
             to_kwh(F.avg(ticks)).alias("avg_daily_kwh"),
@@ -41,7 +44,7 @@ class Dashboard:
         )
         return consumption.withColumns(
             {
-                "total_households": self._households().agg(F.count("*")).scalar(),
+                "total_households": reporting.agg(F.count("*")).scalar(),
                 "total_anomalies": counts.select("anomaly_count").scalar(),
                 "critical_anomalies": counts.select("critical_count").scalar(),
                 "future_demand_kwh": outlook.select("future_demand_kwh").scalar(),

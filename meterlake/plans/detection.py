@@ -37,7 +37,7 @@ def build_grid_report(
     readings: DataFrame, warehouse: Warehouse, alert_share: float = reports.ALERT_SHARE
 ) -> int:
     """Replace the daily grid report and the table of its alert days; returns how many those are."""
-    report = reports.grid_report(Rollups.of(readings), anomalies.detect(readings), alert_share)
+    report = reports.grid_report(Rollups.shared(readings), anomalies.detect(readings), alert_share)
     days = warehouse.replace(GRID_REPORT, report)
     alerts = warehouse.replace(GRID_ALERTS, warehouse.read(GRID_REPORT).where("alert"))
     log.log(logging.WARNING if alerts else logging.INFO, "Alerts on %d of %d days", alerts, days)

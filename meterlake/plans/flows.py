@@ -16,7 +16,7 @@ from meterlake.plans.forecasting import forecast_from_daily_table
 from meterlake.plans.publish import publish_csv
 from meterlake.plans.stages import side_by_side, with_one_retry
 from meterlake.plans.summaries import store_summaries
-from meterlake.sources.inputs import READINGS
+from meterlake.sources.scratch import materialize
 from meterlake.sources.tables import ANALYTICS_TABLES, RAW
 from meterlake.sources.topics import Topic
 from meterlake.sources.warehouse import Warehouse
@@ -38,19 +38,27 @@ def run_daily(
     """Check the data, then rebuild the summaries, then the anomalies and the forecast together.
 
     ``raw_path`` is the raw table if it lies outside the warehouse, and ``source`` a further path
-    that must exist, such as the export. A failed gate or stage stops all that follows it. Stages
-    replace their tables, so their one retry cannot double rows. Returns the row counts of the seven
-    tables as stored.
+    that must exist, such as the export. Every gate and stage is retried once, and if it fails again
+    stops all that follows it. Stages replace their tables, so a retry cannot double rows. Returns
+    the row counts of the seven tables as stored.
 
     The readings are scanned three times: once for statistics, summaries and forecast, once for
     the baselines, and once to score them.
     """
-    spark, raw_path = warehouse.spark, raw_path or warehouse.path(RAW)
-    gates.check_source(spark, source or raw_path)
-    readings = READINGS.read_path(spark, raw_path)
-    gates.require_readings(readings)
+    spark, stage = warehouse.spark, partial(with_one_retry, delay_seconds=retry_delay_seconds)
 
-    stage = partial(with_one_retry, delay_seconds=retry_delay_seconds)
+    def landed() -> DataFrame:
+        readings = warehouse.readings(raw_path)
+        gates.require_readings(readings)
+        return readings
+
+    def counts() -> DataFrame:
+        stored = {table.name: warehouse.read(table) for table in ANALYTICS_TABLES if table != RAW}
+        raw = rollups.hours.agg(F.lit(RAW.name), F.sum("reading_count"))
+        return materialize(row_counts(stored).union(raw))
+
+    stage("source check", gates.check_source, spark, source or raw_path or warehouse.path(RAW))
+    readings = stage("ingestion gate", landed)
     rollups = stage("rollups", Rollups.shared, readings)
     statistics = stage("statistics", reading_statistics(rollups.household_months).first)
     log.info("Ingestion: %s", statistics.asDict())
@@ -60,8 +68,7 @@ def run_daily(
         partial(stage, "anomalies", build_anomalies, readings, warehouse),
         partial(stage, "forecast", forecast_from_daily_table, warehouse),
     )
-    stored = {table.name: warehouse.read(table) for table in ANALYTICS_TABLES if table is not RAW}
-    return row_counts({RAW.name: readings, **stored})
+    return stage("final count", counts)
 
 
 def run_from_csv(
@@ -77,11 +84,10 @@ def run_from_csv(
     Nothing else may publish to the topic meanwhile, as the landed rows must equal those sent.
     """
     published = publish_csv(warehouse.spark, source, topic, multiline=multiline)
-    batches = []
+    before = warehouse.scan(RAW).count()
     setup = StreamSetup(topic, warehouse, warehouse.folder("progress"), interval=None)
-    start_landing(setup, on_batch=batches.append).awaitTermination()
-    of_this_run = F.col("load_id").isin([batch.load_id for batch in batches])
-    gates.verify_landed(published.sent, warehouse.scan(RAW).where(of_this_run).count())
+    start_landing(setup).awaitTermination()
+    gates.verify_landed(published.sent, warehouse.scan(RAW).count() - before)
     if warehouse.has(RAW):
         run_daily(warehouse, source=source)
     return warehouse.spark.table(set_up_catalog(warehouse, database))

@@ -5,13 +5,18 @@ households to compute again, so merging it twice changes nothing.
 """
 
 import logging
+from calendar import monthrange
+from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.calendar import year_month
-from meterlake.operators.rollups import Rollups, summarise_households, summarise_months
-from meterlake.plans.stages import write_tables
+from meterlake.functions.energy import TERCILE_TIERS
+from meterlake.operators.rollups import Rollups, summarise_households, summarise_months, tally
+from meterlake.plans.gates import GateError
+from meterlake.plans.stages import side_by_side
 from meterlake.sources.scratch import materialize
 from meterlake.sources.tables import DAILY, HOURLY, HOUSEHOLD, HOUSEHOLD_MONTHS, MONTHLY
 from meterlake.sources.warehouse import Warehouse
@@ -43,10 +48,21 @@ def months_of(readings: DataFrame) -> list[int]:
 
 
 def in_months(readings: DataFrame, months: list[int]) -> DataFrame:
-    """The readings of some months. In a table divided by month, the others are not read."""
+    """The readings of some months. Folders, or else row groups, outside them are not read."""
+    if months and "year_month" not in readings.columns:
+        first, last = divmod(min(months), 100), divmod(max(months), 100)
+        readings = on_dates(readings, date(*first, 1), date(*last, monthrange(*last)[1]))
     return readings.where(reading_month(readings).isin(months))
 
 
+def on_dates(readings: DataFrame, first: date, last: date) -> DataFrame:
+    """The readings from one date to another, by filters that reach the scan."""
+    times = [F.lit(time).cast("timestamp_ntz") for time in (f"{first}", f"{last} 23:59:59")]
+    months = [day.year * 100 + day.month for day in (first, last)]
+    in_span = F.col("reading_datetime").between(*times)
+    return readings.where(in_span & reading_month(readings).between(*months))
+
+
 def stale_months(readings: DataFrame, *summaries: DataFrame) -> list[int]:
     """The months whose readings some summary's ``year_month`` and ``reading_count`` do not match.
 
@@ -70,12 +86,12 @@ def refresh_summaries(readings: DataFrame, warehouse: Warehouse) -> list[int]:
     if not months:
         return []
     rollups = Rollups.shared(in_months(readings, months))
-    by_month = {
-        HOURLY: rollups.hourly(),
-        DAILY: rollups.daily(),
-        HOUSEHOLD_MONTHS: rollups.household_months,
-    }
-    write_tables(warehouse.spark, warehouse.replace_partitions, by_month)
+    side_by_side(
+        warehouse.spark,
+        partial(warehouse.replace_partitions, HOURLY, rollups.hourly()),
+        partial(warehouse.replace_partitions, DAILY, rollups.daily()),
+        partial(warehouse.upsert, HOUSEHOLD_MONTHS, rollups.household_months),
+    )
     tallies = warehouse.read(HOUSEHOLD_MONTHS)
     warehouse.replace(HOUSEHOLD, summarise_households(tallies))
     warehouse.replace(MONTHLY, summarise_months(tallies))
@@ -86,7 +102,7 @@ def refresh_summaries(readings: DataFrame, warehouse: Warehouse) -> list[int]:
 def rebuild_hourly_months(readings: DataFrame, load: DataFrame, warehouse: Warehouse) -> list[int]:
     """Replace the months of the hourly table that the load touches, and return them."""
     months = months_of(load)
-    warehouse.replace_partitions(HOURLY, Rollups.of(in_months(readings, months)).hourly())
+    warehouse.replace_partitions(HOURLY, Rollups.shared(in_months(readings, months)).hourly())
     log.info("Rebuilt the hourly table for %s", months)
     return months
 
@@ -96,13 +112,15 @@ def merge_daily(readings: DataFrame, load: DataFrame, warehouse: Warehouse) -> D
 
     Returns the whole table with ``change``: ``inserted``, ``replaced`` or ``kept``.
     """
-    date = F.to_date("reading_datetime")
-    dates = [day for (day,) in load.select(date).distinct().collect()]
+    reading_date = F.to_date("reading_datetime")
+    dates = [day for (day,) in load.select(reading_date).distinct().collect()]
     months = sorted({day.year * 100 + day.month for day in dates})
     touched = F.col("reading_date").isin(dates)
     stored = warehouse.read(DAILY, months).where(touched).select("reading_date").collect()
 
-    warehouse.upsert(DAILY, Rollups.of(in_months(readings, months).where(date.isin(dates))).daily())
+    fresh = Rollups.shared(in_months(readings, months).where(reading_date.isin(dates))).daily()
+    others = warehouse.read(DAILY, months).where(~touched)
+    warehouse.replace_partitions(DAILY, others.unionByName(fresh))
     log.info("Daily table: %d dates inserted, %d replaced", len(dates) - len(stored), len(stored))
     was_stored = F.col("reading_date").isin([day for (day,) in stored])
     change = F.when(was_stored, "replaced").when(touched, "inserted").otherwise("kept")
@@ -113,15 +131,23 @@ def merge_households(readings: DataFrame, load: DataFrame, warehouse: Warehouse)
     """Insert or replace the rows of the household table that the load touches.
 
     Only the touched months of the readings are read; the rest of a household's life comes from its
-    stored monthly tallies. Returns the whole table with ``previous_tier`` and ``change``.
+    stored monthly tallies. Only the load's households are written. Returns the whole table with
+    ``previous_tier`` and ``change``. A table tiered by terciles is refused, as a load can move
+    every household's tier there.
     """
+    before = warehouse.read(HOUSEHOLD).select("lcl_id", F.col("consumer_tier").alias("was"))
+    if not before.where(F.col("was").isin(*TERCILE_TIERS)).isEmpty():
+        raise GateError("The household table is tiered by terciles; build it again instead")
+    changed = materialize(tally(load).select(*HOUSEHOLD_MONTHS.key).distinct())
     if warehouse.has(HOUSEHOLD_MONTHS):
-        readings = in_months(readings, months_of(load))
-    warehouse.replace_partitions(HOUSEHOLD_MONTHS, Rollups.of(readings).household_months)
+        months = changed.select(year_month("month_start")).distinct().collect()
+        tallies = Rollups.of(in_months(readings, [month for (month,) in months])).household_months
+        warehouse.upsert(HOUSEHOLD_MONTHS, tallies.join(changed, changed.columns, "left_semi"))
+    else:
+        warehouse.replace(HOUSEHOLD_MONTHS, Rollups.of(readings).household_months)
 
-    before = warehouse.read(HOUSEHOLD).select("lcl_id", F.col("consumer_tier").alias("was"))
     touched = materialize(
-        load.select("lcl_id")
+        changed.select("lcl_id")
         .distinct()
         .join(before, "lcl_id", "left")
         .withColumn("change", F.when(F.col("was").isNull(), "inserted").otherwise("replaced"))

@@ -3,7 +3,7 @@
 import logging
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.calendar import now
@@ -19,14 +19,21 @@ _DUMP_LOAD_PREFIX = "dump-"
 
 
 def load_readings(readings: DataFrame, warehouse: Warehouse, name: str) -> int:
-    """Add clean readings to the raw table unchanged. Repeating a load by its name adds nothing."""
-    loaded = warehouse.write_load(RAW, readings, f"bulk-{name}")
+    """Add clean readings to the raw table unchanged.
+
+    A load that broke off can be repeated under its name. The name of a complete one is refused,
+    since the raw table never gives up rows.
+    """
+    load_id = f"bulk-{name}"
+    if load_id in warehouse.log(RAW).completed():
+        raise FileExistsError(f"The load {name!r} is complete; other readings need another name")
+    loaded = warehouse.write_load(RAW, readings, load_id)
     log.info("Loaded %d readings as %r", loaded, name)
     return loaded
 
 
-def load_dumps(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add the accepted lines of all files not seen before to the raw table.
+def load_dumps(lines: DataFrame, warehouse: Warehouse, stamp: Column | None = None) -> DataFrame:
+    """Add the accepted lines of all new files to the raw table, as landed at ``stamp`` or now.
 
     Returns a row per new file with its actual header, whether it was refused for that header, and
     its scanned, loaded and skipped lines. These rows are kept in ``dump_loads``, which is how a
@@ -47,7 +54,8 @@ def load_dumps(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     already_stored = dumped_readings(warehouse).where(among_new_files)
     if not already_stored.isEmpty():
         accepted = accepted.join(already_stored, ["file_id", "line_no"], "left_anti")
-    warehouse.write_load(RAW, accepted.withColumn("ingested_at", now()), load_id)
+    landed = accepted.withColumn("ingested_at", now() if stamp is None else stamp)
+    warehouse.write_load(RAW, landed, load_id)
 
     stored = dumped_readings(warehouse).where(among_new_files).groupBy("file_id").count()
     loaded = F.coalesce("count", F.lit(0))

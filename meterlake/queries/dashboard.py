@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import anomalies, reports
 from meterlake.operators.rollups import Rollups, household_days
-from meterlake.plans.catalog import offer_kpi_view
+from meterlake.plans.catalog import new_database_name, set_up_catalog
 from meterlake.plans.dashboard import Dashboard
+from meterlake.plans.detection import build_anomalies
 from meterlake.plans.flows import run_daily
 from meterlake.sources.inputs import READINGS
 from meterlake.sources.warehouse import Warehouse
@@ -24,9 +25,10 @@ def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The session's ``kpis`` view: reading totals beside the number of anomalies."""
-    readings = READINGS.read(spark, data_dir)
-    return offer_kpi_view(readings, anomalies.detect(readings))
+    """The catalog's ``kpis`` view: reading totals beside the number of stored anomalies."""
+    warehouse = Warehouse.scratch(spark)
+    build_anomalies(READINGS.read(spark, data_dir), warehouse)
+    return spark.table(set_up_catalog(warehouse, new_database_name(), READINGS.path_in(data_dir)))
 
 
 def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +81,7 @@ def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     reading has the same grade under every choice.
     """
     readings = READINGS.read(spark, data_dir)
-    rollups = Rollups.of(readings)
+    rollups = Rollups.shared(readings)
     return reports.period_measures(
         rollups.daily(), rollups.household_months, anomalies.detect(readings)
     )
@@ -88,7 +90,7 @@ def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_dashboard_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily flow, then serve all dashboard cards from the stored tables alone."""
     warehouse = Warehouse.scratch(spark)
-    run_daily(warehouse, READINGS.path_in(data_dir))
+    run_daily(warehouse, READINGS.path_in(data_dir), retry_delay_seconds=0)
     return Dashboard(warehouse).cards()
 
 

@@ -1,13 +1,11 @@
 """Getting readings in and out: the CSV export, daily dumps, the raw table and text exports."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import cleansing, dumps, quality, reports
 from meterlake.operators.rollups import Rollups
 from meterlake.plans import loading
-from meterlake.plans.catalog import set_up_catalog
+from meterlake.plans.catalog import new_database_name, set_up_catalog
 from meterlake.plans.publish import publish_rows
 from meterlake.sources import exports
 from meterlake.sources.csv_export import in_sections
@@ -48,9 +46,9 @@ def csv_reject_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_setup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the catalog tables, load the readings and list what the raw table holds by month.
 
-    The setup runs again after the load, which keeps the rows and registers their folders.
+    The setup runs again after the load, which changes nothing.
     """
-    warehouse, database = Warehouse.scratch(spark), f"meterlake_{uuid.uuid4().hex}"
+    warehouse, database = Warehouse.scratch(spark), new_database_name()
     set_up_catalog(warehouse, database)
     loading.load_readings(READINGS.read(spark, data_dir), warehouse, "initial")
     set_up_catalog(warehouse, database)

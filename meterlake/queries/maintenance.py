@@ -47,7 +47,7 @@ def forecast_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark)
     compaction.merge_forecast_runs(FORECAST_RUNS.read(spark, data_dir), warehouse)
-    return warehouse.read(tables.HOUSEHOLD_FORECASTS)
+    return warehouse.read(tables.HOUSEHOLD_FORECASTS).drop("merged_by")
 
 
 def daily_rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def daily_rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse, readings = Warehouse.scratch(spark), READINGS.read(spark, data_dir)
     older, load = incremental.split_latest_load(readings)
-    warehouse.replace(tables.DAILY, Rollups.of(older).daily())
+    warehouse.replace(tables.DAILY, Rollups.shared(older).daily())
     return incremental.merge_daily(readings, load, warehouse).select(
         "reading_date", "total_kwh", "avg_kwh", "reading_count", "household_count", "peak_hour",
         "change",
@@ -80,7 +80,7 @@ def hourly_month_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
             to_kwh(F.sum(to_ticks("total_kwh"))).alias(f"kwh_{moment}"),
         )
 
-    warehouse.replace(tables.HOURLY, Rollups.of(older).hourly())
+    warehouse.replace(tables.HOURLY, Rollups.shared(older).hourly())
     before = materialize(month_totals("before"))
     rebuilt = incremental.rebuild_hourly_months(readings, load, warehouse)
     return month_totals("after").join(before, "year_month", "left").fillna(0).select(

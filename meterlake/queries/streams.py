@@ -79,7 +79,7 @@ def stream_household_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's totals and tier over the landed history and the topic."""
     setup = _replay(spark, data_dir)
     summaries.start_household_summary(setup, READINGS.read(spark, data_dir)).awaitTermination()
-    return setup.warehouse.read(tables.LIVE_HOUSEHOLD)
+    return summaries.read_households(setup.warehouse)
 
 
 def stream_anomaly_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,4 +120,4 @@ def daily_analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A missing or empty raw table stops it before anything is written.
     """
-    return run_daily(Warehouse.scratch(spark), READINGS.path_in(data_dir))
+    return run_daily(Warehouse.scratch(spark), READINGS.path_in(data_dir), retry_delay_seconds=0)

@@ -1,7 +1,9 @@
-"""Questions about paths, answered by whichever Hadoop file system holds them."""
+"""Paths and small files, on whichever Hadoop file system holds them."""
 
 from pyspark.sql import SparkSession
 
+_made_in_this_run: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -56,3 +58,39 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
     file_system, location = _locate(spark, path)
     if exists(spark, new_path) or not file_system.rename(location, _locate(spark, new_path)[1]):
         raise OSError(f"Cannot rename {path} to {new_path}")
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, which appears whole or not at all."""
+    folder, _, name = path.rpartition("/")
+    draft = child(folder, f".{name}.draft")
+    file_system, location = _locate(spark, draft)
+    stream = file_system.create(location)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    rename(spark, draft, path)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def note_as_own(path: str) -> None:
+    """Remember that this run has just made a file or folder."""
+    _made_in_this_run.add(path)
+
+
+def remove_if_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder if this run made it. Anything else is left as it is."""
+    if path in _made_in_this_run:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+        _made_in_this_run.discard(path)

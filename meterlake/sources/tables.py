@@ -1,14 +1,12 @@
 """The tables of a warehouse: their columns, keys and folder layout."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.calendar import year_month
 
-HOUSEHOLD_BUCKETS = 8
-
 
 @dataclass(frozen=True)
 class Table:
@@ -19,8 +17,8 @@ class Table:
         columns: ``name type`` pairs, separated by commas.
         key: the order of rows within a file, and what an upsert matches rows by.
         month_of: the date or time whose month divides the table into folders.
-        bucketed: divide by a hash of ``lcl_id`` instead, for tables without a month.
         by_load: give each load a folder of its own, so that writing it again replaces it.
+        versioned: for a table by load: take upserts as loads, and show each key's newest row.
         calendar_sized: the table grows with the calendar only, so one file per folder is enough.
         optional: columns that are stored as null where a writer has nothing to say.
     """
@@ -29,8 +27,8 @@ class Table:
     columns: str
     key: tuple[str, ...]
     month_of: str | None = None
-    bucketed: bool = False
     by_load: bool = False
+    versioned: bool = False
     calendar_sized: bool = False
     optional: tuple[str, ...] = ()
 
@@ -44,15 +42,24 @@ class Table:
         """The columns that name the table's folders, outermost first."""
         return {
             **({"year_month": "int"} if self.month_of else {}),
-            **({"bucket": "int"} if self.bucketed else {}),
             **({"load_id": "string"} if self.by_load else {}),
         }
 
+    @property
+    def stored_types(self) -> dict[str, str]:
+        """All columns, as they are stored."""
+        return self.types | ({"version": "bigint"} if self.versioned else {}) | self.partition_types
+
     @property
     def schema(self) -> str:
         """All columns as DDL."""
-        types = self.types | self.partition_types
-        return ", ".join(f"`{name}` {data_type}" for name, data_type in types.items())
+        return ", ".join(f"`{name}` {data_type}" for name, data_type in self.stored_types.items())
+
+    @property
+    def is_newest(self) -> str:
+        """SQL that tells a key's newest version. A filter on the month or key passes through it."""
+        key = ", ".join(["year_month", *self.key] if self.month_of else self.key)
+        return f"row_number() OVER (PARTITION BY {key} ORDER BY version DESC) = 1"
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Rows with exactly the table's columns and types, partition columns included."""
@@ -61,9 +68,7 @@ class Table:
         }
         if self.month_of:
             derived["year_month"] = year_month(self.month_of)
-        if self.bucketed:
-            derived["bucket"] = F.pmod(F.xxhash64("lcl_id"), F.lit(HOUSEHOLD_BUCKETS))
-        types = self.types | self.partition_types
+        types = self.stored_types
         return (rows.withColumns(derived) if derived else rows).selectExpr(
             *[f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in types.items()]
         )
@@ -118,7 +123,8 @@ HOUSEHOLD = Table(
     "total_kwh double, avg_kwh_per_reading double, avg_daily_kwh double, min_kwh double, "
     "max_kwh double, reading_count bigint, consumer_tier string",
     key=("lcl_id",),
-    bucketed=True,
+    by_load=True,
+    versioned=True,
 )
 ANOMALIES = Table(
     "anomalies",
@@ -144,6 +150,8 @@ HOUSEHOLD_MONTHS = Table(
     "day_mask int",
     key=("lcl_id", "month_start"),
     month_of="month_start",
+    by_load=True,
+    versioned=True,
 )
 BASELINES = Table(
     "baselines",
@@ -166,7 +174,7 @@ CORRECTED = Table(
 HOUSEHOLD_FORECASTS = Table(
     "household_forecasts",
     f"lcl_id string, forecast_date date, model_name string, {_BAND}, "
-    "generated_at timestamp_ntz, versions bigint",
+    "generated_at timestamp_ntz, versions bigint, merged_by string",
     key=("lcl_id", "forecast_date", "model_name"),
     month_of="forecast_date",
 )
@@ -177,6 +185,60 @@ DUMP_LOADS = Table(
     key=("file_id",),
     by_load=True,
 )
+DUMP_CHECKS = Table(
+    "dump_checks",
+    "file_id bigint, file_name string, line_count bigint, size_bytes bigint, status string",
+    key=("file_id",),
+)
+DUMP_QUARANTINE = Table(
+    "dump_quarantine",
+    "file_id bigint, path string, status string, sha256 string, content binary, "
+    "refused_at timestamp_ntz",
+    key=("path",),
+    by_load=True,
+)
+AWAITED_DUMPS = Table(
+    "awaited_dumps",
+    "collector string, dump_date date, announced boolean",
+    key=("collector", "dump_date"),
+)
+GAPS = Table(
+    "gaps",
+    "lcl_id string, gap_start timestamp_ntz, gap_end timestamp_ntz, missing_slots bigint",
+    key=("lcl_id", "gap_start"),
+)
+SWINGS = Table(
+    "swings",
+    "lcl_id string, reading_datetime timestamp_ntz, previous_kwh double, kwh double, "
+    "change_kwh double, z_score double",
+    key=_READING_KEY,
+    month_of="reading_datetime",
+)
+NEXT_DAY_FORECASTS = Table(
+    "next_day_forecasts",
+    "lcl_id string, forecast_date date, recent_days int, recent_kwh double, forecast_kwh double, "
+    "model_name string, generated_at timestamp_ntz",
+    key=("lcl_id", "forecast_date", "model_name"),
+    month_of="forecast_date",
+    by_load=True,
+    versioned=True,
+)
+DAILY_PARITY = Table(
+    "daily_parity",
+    "reading_date date, raw_count bigint, hourly_count bigint, daily_count bigint, "
+    "in_parity boolean",
+    key=("reading_date",),
+    calendar_sized=True,
+)
+DAILY_REPORT = Table(
+    "daily_report",
+    "reading_date date, total_kwh double, reading_count bigint, loaded_count bigint, "
+    "household_count bigint, peak_hour int, anomaly_count bigint, critical_count bigint, "
+    "alert boolean, swing_count bigint, in_parity boolean",
+    key=("reading_date",),
+    calendar_sized=True,
+)
+DAILY_ALERTS = replace(DAILY_REPORT, name="daily_alerts")
 GRID_REPORT = Table(
     "grid_report",
     "reading_date date, total_kwh double, reading_count bigint, household_count bigint, "
@@ -184,7 +246,7 @@ GRID_REPORT = Table(
     key=("reading_date",),
     calendar_sized=True,
 )
-GRID_ALERTS = Table("grid_alerts", GRID_REPORT.columns, key=GRID_REPORT.key, calendar_sized=True)
+GRID_ALERTS = replace(GRID_REPORT, name="grid_alerts")
 SEGMENTS = Table(
     "segments",
     "segment int, household_count bigint, centre array<double>",
@@ -237,7 +299,8 @@ LIVE_HOURLY = Table(
     "live_hourly",
     f"reading_hour timestamp_ntz, total_kwh double, {_SPREAD_AND_COUNTS}, {_WRITTEN_BY}",
     key=("reading_hour",),
-    month_of="reading_hour",
+    by_load=True,
+    versioned=True,
     calendar_sized=True,
 )
 LIVE_DAILY = Table(
@@ -245,26 +308,21 @@ LIVE_DAILY = Table(
     "reading_date date, total_kwh double, reading_count bigint, peak_hour int, peak_kwh double, "
     "late_count bigint",
     key=("reading_date",),
-    month_of="reading_date",
+    by_load=True,
+    versioned=True,
     calendar_sized=True,
 )
-HOUSEHOLD_HISTORY = Table(
-    "household_history",
-    "lcl_id string, last_reading timestamp_ntz, dates array<date>, reading_count bigint, "
-    "ticks double",
-    key=("lcl_id",),
-)
 LIVE_HOUSEHOLD = Table(
     "live_household",
-    "lcl_id string, last_reading timestamp_ntz, days_active int, reading_count bigint, "
-    "streamed_count bigint, total_kwh double, consumer_tier string",
-    key=("lcl_id",),
-    bucketed=True,
+    "lcl_id string, month_start date, last_reading timestamp_ntz, day_mask int, "
+    "reading_count bigint, streamed_count bigint, ticks double",
+    key=("lcl_id", "month_start"),
+    by_load=True,
 )
 SESSION_PARTS = Table(
     "session_parts",
     "lcl_id string, span_start timestamp_ntz, span_end timestamp_ntz, reading_count bigint, "
-    f"ticks double, {_WRITTEN_BY}",
+    "ticks double",
     key=("lcl_id", "span_start"),
-    month_of="span_start",
+    by_load=True,
 )

@@ -18,9 +18,7 @@ from meterlake.sources import files
 from meterlake.sources.inputs import MESSAGES
 
 MESSAGES_PER_BATCH = 100_000
-BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
-# Spark reads so little in a few tasks, which would leave most cores out of the costly parsing.
-_UNSPLIT_BYTES_PER_CORE = 1024 * 1024
+MESSAGES_PER_FILE = 10_000
 # Each task of a batch writes files of its own, so smaller ones would litter the tables.
 _FEWEST_MESSAGES_PER_TASK = 12_500
 _MOST_MESSAGES_PER_TASK = 2_000_000
@@ -63,8 +61,8 @@ class KafkaTopic:
         }
 
     def stream_options(self, cores: int) -> dict[str, str | int]:
-        """The options of a stream, whose batches use as many of the cores as they are worth."""
-        tasks = min(cores, math.ceil(self.messages_per_batch / _FEWEST_MESSAGES_PER_TASK))
+        """The options of a stream."""
+        tasks = _tasks_per_batch(self.messages_per_batch, cores)
         limits = {"maxOffsetsPerTrigger": self.messages_per_batch, "minPartitions": tasks}
         return self.read_options() | limits
 
@@ -105,26 +103,29 @@ def to_kafka(messages: DataFrame) -> DataFrame:
 class FolderTopic:
     """Parquet files that stand in for a topic, such as an archived one.
 
-    A batch takes whole files, oldest first, up to ``bytes_per_batch``: by default one input split
-    for each core.
+    A batch takes whole files, oldest first: as many as cannot exceed ``messages_per_batch``, and at
+    least one. Publishing writes at most ``messages_per_file`` to a file; if the folder holds larger
+    ones when a stream starts, the largest sets the measure.
     """
 
     path: str
-    bytes_per_batch: int | None = None
+    messages_per_batch: int = MESSAGES_PER_BATCH
+    messages_per_file: int = MESSAGES_PER_FILE
 
     def stream(self, spark: SparkSession) -> DataFrame:
         files.require(spark, self.path, "Topic")
-        cores = core_count(spark)
-        limit = self.bytes_per_batch or BATCH_BYTES_PER_CORE * cores
+        sizes = self.backlog(spark).groupBy("_metadata.file_path").count()
+        largest = max(sizes.agg(F.max("count")).first()[0] or 0, self.messages_per_file)
+        limit = max(self.messages_per_batch // largest, 1)
         # The file source takes a single file only as a pattern, so the name is written as one.
         folder, slash, name = self.path.rstrip("/").rpartition("/")
         pattern = folder + slash + "{" + re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", name) + "}"
         # By default Spark would skip a file that is a week older than one it has read.
-        reader = spark.readStream.options(maxBytesPerTrigger=limit, maxFileAge="36500d")
+        reader = spark.readStream.options(maxFilesPerTrigger=limit, maxFileAge="36500d")
         messages = reader.schema(MESSAGES.schema).parquet(pattern)
-        if files.size_bytes(spark, self.path) < _UNSPLIT_BYTES_PER_CORE * cores:
-            return messages.repartition(cores, "topic_partition", "topic_offset")
-        return messages
+        # Parsing costs far more than moving a message, and a row group is read by a single task.
+        tasks = _tasks_per_batch(self.messages_per_batch, core_count(spark))
+        return messages.repartition(tasks, "topic_partition", "topic_offset")
 
     def backlog(self, spark: SparkSession) -> DataFrame:
         return MESSAGES.read_path(spark, self.path)
@@ -139,7 +140,7 @@ class FolderTopic:
             F.col("message_value").cast("binary"),
             "row_no",
         )
-        writer = records.write.mode("append").option("maxRecordsPerFile", MESSAGES_PER_BATCH)
+        writer = records.write.mode("append").option("maxRecordsPerFile", self.messages_per_file)
         writer.parquet(self.path)
 
     def _next_offset(self, spark: SparkSession) -> int:
@@ -148,10 +149,15 @@ class FolderTopic:
         return self.backlog(spark).agg(F.coalesce(F.max("topic_offset") + 1, F.lit(0))).first()[0]
 
 
+def _tasks_per_batch(messages_per_batch: int, cores: int) -> int:
+    """As many of the cores as a full batch is worth."""
+    return min(cores, math.ceil(messages_per_batch / _FEWEST_MESSAGES_PER_TASK))
+
+
 def topic_at(address: str, messages_per_batch: int = MESSAGES_PER_BATCH) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name``, or else in the folder ``address``."""
     if not address.startswith(_KAFKA_SCHEME):
-        return FolderTopic(address)
+        return FolderTopic(address, messages_per_batch)
     servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"Expected {_KAFKA_SCHEME}host:port/name, not {address!r}")

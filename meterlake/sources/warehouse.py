@@ -2,29 +2,44 @@
 
 There is no plain append. Every write replaces something with a name (a table, its months, its keys
 or one load), so any job can be run again after a failure without doubling rows. A table expects
-one writer at a time, except that different loads may be written side by side. A folder that holds
-anything but was not created as that table is never written to.
+one writer at a time, except that different loads, and one fold, may be written side by side. A
+folder that holds anything but was not created as that table is never written to.
 """
 
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.session import core_count
-from meterlake.sources import files
-from meterlake.sources.scratch import cached, work_folder
-from meterlake.sources.tables import Table
+from meterlake.sources import files, loads
+from meterlake.sources.catalog import CatalogEntry
+from meterlake.sources.inputs import READINGS
+from meterlake.sources.loads import Folds, LoadLog
+from meterlake.sources.scratch import work_folder
+from meterlake.sources.tables import RAW, Table
 
+# Ten minutes of batches at the default interval.
+LOADS_PER_FOLD = 120
+# A folded folder of this size is not written again, so a fold's cost follows the new rows.
+SETTLED_BYTES = 1024**3
 _STRIPES_PER_ID = 8
 
+Merge = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder with one subfolder per table. All writes return the number of rows written."""
+    """A folder with one subfolder per table. All writes return the number of rows written.
+
+    Numbered loads are folded after every ``loads_per_fold``; with 0, only on request.
+    """
 
     spark: SparkSession
     root: str
+    loads_per_fold: int = LOADS_PER_FOLD
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -39,15 +54,28 @@ class Warehouse:
         """A folder beside the tables, such as for a model or a stream's progress."""
         return files.child(self.root, *names)
 
+    def log(self, table: Table) -> LoadLog:
+        """The notes on the table's loads and folds."""
+        return LoadLog(self.spark, self.folder("_tables", table.name))
+
     def has(self, table: Table) -> bool:
         """Whether anything was written to the table, apart from Spark's hidden files."""
         return any(name[0] not in "._" for name in files.names_in(self.spark, self.path(table)))
 
     def scan(self, table: Table) -> DataFrame:
         """The stored rows with their partition columns; filters on those skip whole folders."""
-        if self.has(table):
-            return self.spark.read.schema(table.schema).parquet(self.path(table))
-        return self.spark.createDataFrame([], table.schema).limit(0)
+        if not self.has(table):
+            return self.spark.createDataFrame([], table.schema).limit(0)
+        reader = self.spark.read.schema(table.schema)
+        if not table.by_load:
+            return reader.parquet(self.path(table))
+        listed_after, folds = None, self.log(table).folds()
+        while listed_after != folds:
+            listed_after, rows = folds, reader.parquet(self.path(table))
+            folds = self.log(table).folds()
+        rows = rows.where(folds.condition(table))
+        versions = filter(folds.counts, self._parts(table)) if table.versioned else ()
+        return rows if all(map(loads.is_fold, versions)) else _newest(table, rows)
 
     def read(self, table: Table, months: list[int] | None = None) -> DataFrame:
         """The declared columns of a table, or of some of its months, such as ``[202402]``."""
@@ -56,63 +84,199 @@ class Warehouse:
             rows = rows.where(F.col("year_month").isin(months))
         return rows.select(*table.types)
 
+    def readings(self, raw_path: str | None = None) -> DataFrame:
+        """The raw table's readings with their ``year_month``, or those at ``raw_path`` instead."""
+        if raw_path:
+            return READINGS.read_path(self.spark, raw_path)
+        files.require(self.spark, self.path(RAW), f"Table {RAW.name}")
+        return self.scan(RAW).drop("load_id", *RAW.optional)
+
+    def register(self, table: Table, database: str) -> None:
+        """Enter a table in a database of the catalog, where later writes keep it current."""
+        files.make_folder(self.spark, self.path(table))
+        files.make_folder(self.spark, self.folder("_databases", database))
+        entry = CatalogEntry(self.spark, database, table)
+        entry.create(self.path(table))
+        if self.has(table):
+            entry.rediscover()
+        if table.by_load:
+            entry.show(self.log(table).folds())
+
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Replace the whole table."""
-        return self._write(table, _gathered(table, table.conform(rows)), "static")
+        if not table.by_load:
+            return self._write(table, rows, "static")[0]
+        first_version = rows.withColumn("version", F.lit(0))
+        written = self._write_fold(table, first_version, self.log(table).next_fold(), "static")
+        self._retire(table)
+        return written
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> int:
-        """Replace the months or buckets that have rows here and leave the other folders alone.
+        """Replace the months that have rows here and leave the other folders alone.
 
         Spark swaps the folders only after all tasks have finished, so ``rows`` may be computed
         from the table itself.
         """
-        _partition_column(table)
-        return self._write(table, _gathered(table, table.conform(rows)), "dynamic")
+        if list(table.partition_types) != ["year_month"]:
+            raise ValueError(f"Table {table.name} is not divided by month alone")
+        return self._write(table, rows, "dynamic")[0]
 
     def upsert(self, table: Table, rows: DataFrame) -> int:
-        """Insert or replace rows by the table's key, rewriting only the folders they fall in."""
-        partition = _partition_column(table)
-        if not self.has(table):
-            return self.replace_partitions(table, rows)
-        with cached(table.conform(rows)) as changed:
-            touched = [row[0] for row in changed.select(partition).distinct().collect()]
-            if not touched:
-                return 0
-            stored = self.scan(table).where(F.col(partition).isin(touched))
-            kept = stored.join(changed, list(table.key), "left_anti")
-            return self.replace_partitions(table, kept.unionByName(changed))
-
-    def write_load(self, table: Table, rows: DataFrame, load_id: str, gather: bool = True) -> int:
+        """Insert or replace rows by the table's key. Only these rows are written, as a version."""
+        if not table.versioned:
+            raise ValueError(f"Table {table.name} does not keep versions")
+        version = self.log(table).next_fold().through.get(loads.UPSERTS, 0) + 1
+        load_id = loads.numbered(loads.UPSERTS, version)
+        return self.write_load(table, rows.withColumn("version", F.lit(version)), load_id)
+
+    def write_load(
+        self,
+        table: Table,
+        rows: DataFrame,
+        load_id: str,
+        gather: bool = True,
+        merge: Merge | None = None,
+    ) -> int:
         """Add rows as a named load. Writing it again replaces it in the months that it reaches.
 
-        Without ``gather`` each task writes its own rows, which saves a shuffle where they are
-        already in time order, as a topic's are.
+        Without ``gather`` each task writes its own rows, which saves a shuffle for a load that is
+        folded later anyway. ``merge`` is passed on to :meth:`fold` when one is due.
         """
-        if not table.by_load:
-            raise ValueError(f"Table {table.name} is not divided into loads")
-        load = table.conform(rows.withColumn("load_id", F.lit(load_id)))
-        return self._write(table, _gathered(table, load) if gather else load, "dynamic")
+        _require_loads(table)
+        written, _ = self._write(table, rows, "dynamic", load_id, gather)
+        self.log(table).note_completed(load_id, written)
+        place = loads.place_in_series(load_id)
+        if place and self.loads_per_fold and (place[1] + 1) % self.loads_per_fold == 0:
+            self.fold(table, merge)
+        return written
 
-    def _write(self, table: Table, rows: DataFrame, overwrite_mode: str) -> int:
+    def fold(self, table: Table, merge: Merge | None = None) -> int:
+        """Copy the complete numbered loads into large sorted files, which then count instead.
+
+        Months without such loads are left alone. Every row is kept, except that ``merge`` may
+        condense them and that a table of versions keeps the newest. Stopping at any point leaves
+        the table's rows as they were. Replaced folders are removed if this run wrote them; those of
+        other runs stay on disk, and :meth:`superseded` lists them.
+        """
+        _require_loads(table)
+        before, after = self.log(table).folds(), self.log(table).next_fold()
+        written = 0
+        if after.through != before.through:
+            taken, settled = self._choose_parts(table, before, after)
+            rows = self._read_parts(table, taken)
+            rows = _newest(table, rows) if table.versioned else merge(rows) if merge else rows
+            written = self._write_fold(table, rows, replace(after, folders=settled), "dynamic")
+        self._retire(table)
+        return written
+
+    def superseded(self, table: Table) -> list[str]:
+        """The folders below a table whose rows a fold has taken over."""
+        folds = self.log(table).folds()
+        return [
+            part
+            for part in self._parts(table)
+            if not folds.counts(part)
+            and not (loads.is_fold(part) and loads.load_of(part) > folds.load_id)
+        ]
+
+    def _choose_parts(self, table: Table, before: Folds, after: Folds) -> tuple[list, list]:
+        """The folders that a fold takes in, and those of earlier folds that it leaves alone."""
+        current = list(filter(before.counts, self._parts(table)))
+        tail = [part for part in current if after.covers(loads.load_of(part))]
+        rows = self.log(table).completed()
+        due = sum(rows[load] for load in rows if after.covers(load) and not before.covers(load))
+        if self._read_parts(table, tail).count() < due:
+            raise OSError(f"Rows of complete loads are missing from {self.path(table)}")
+        months = {part.rpartition("/")[0] for part in tail}
+        taken, settled = tail, []
+        for part in filter(loads.is_fold, current):
+            grows = part.rpartition("/")[0] in months
+            is_open = grows and (table.versioned or self._size(table, part) < SETTLED_BYTES)
+            (taken if is_open else settled).append(part)
+        return taken, settled
+
+    def _write_fold(self, table: Table, rows: DataFrame, folds: Folds, overwrite_mode: str) -> int:
+        written, parts = self._write(table, rows, overwrite_mode, folds.load_id)
+        self.log(table).commit(replace(folds, folders=sorted(folds.folders + parts)))
+        return written
+
+    def _retire(self, table: Table) -> None:
+        """Switch the catalog to the latest fold, and only then let go of what that replaces."""
+        parts = self.superseded(table)
+        for entry in self._entries(table):
+            entry.show(self.log(table).folds())
+            entry.forget(dict(name.split("=") for name in part.split("/")) for part in parts)
+        for part in parts:
+            files.remove_if_own(self.spark, self.folder(table.name, part))
+
+    def _write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        overwrite_mode: str,
+        load_id: str | None = None,
+        gather: bool = True,
+    ) -> tuple[int, list[str]]:
+        """Returns the rows written and the folders that they went to."""
         self._claim(table)
-        written = Observation()
+        rows = table.conform(rows.withColumn("load_id", F.lit(load_id)))
+        observation = Observation()
+        reached = F.to_json(F.collect_set("year_month" if table.month_of else F.lit(0)))
         (
-            rows.observe(written, F.count("*").alias("rows"))
+            (_gathered(table, rows) if gather else rows)
+            .observe(observation, F.count("*").alias("rows"), reached.alias("months"))
             .sortWithinPartitions(*table.partition_types, *table.key)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", overwrite_mode)
             .partitionBy(*table.partition_types)
             .parquet(self.path(table))
         )
-        return written.get["rows"]
+        written, months = observation.get["rows"], json.loads(observation.get["months"])
+        partitions = [
+            {name: month if name == "year_month" else load_id for name in table.partition_types}
+            for month in months
+        ]
+        parts = ["/".join(f"{k}={v}" for k, v in partition.items()) for partition in partitions]
+        for part in parts if table.by_load else ():
+            files.note_as_own(self.folder(table.name, part))
+        for entry in self._entries(table):
+            if overwrite_mode == "static":
+                entry.rediscover()
+            else:
+                entry.add(partitions)
+        return written, parts
 
     def _claim(self, table: Table) -> None:
         """Note an empty folder as the table's own, and refuse one that someone else has filled."""
-        occupied, note = self.has(table), self.folder("_tables", table.name)
+        occupied, note = self.has(table), self.log(table).folder
         if occupied and not files.exists(self.spark, note):
             raise FileExistsError(f"{self.path(table)} holds files that are not this warehouse's")
         files.make_folder(self.spark, note)
 
+    def _entries(self, table: Table) -> Iterator[CatalogEntry]:
+        databases = files.names_in(self.spark, self.folder("_databases"))
+        entries = (CatalogEntry(self.spark, database, table) for database in databases)
+        return filter(CatalogEntry.exists, entries)
+
+    def _parts(self, table: Table) -> list[str]:
+        """The table's innermost folders, as paths below it."""
+        parts = [[]]
+        for column in table.partition_types:
+            parts = [
+                [*part, name]
+                for part in parts
+                for name in files.names_in(self.spark, self.folder(table.name, *part))
+                if name.startswith(f"{column}=")
+            ]
+        return ["/".join(part) for part in parts]
+
+    def _read_parts(self, table: Table, parts: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(table.schema).option("basePath", self.path(table))
+        return reader.parquet(*(self.folder(table.name, part) for part in parts))
+
+    def _size(self, table: Table, part: str) -> int:
+        return files.size_bytes(self.spark, self.folder(table.name, part))
+
 
 def _gathered(table: Table, rows: DataFrame) -> DataFrame:
     """Bring the rows of each folder together, in files of a useful size.
@@ -129,7 +293,10 @@ def _gathered(table: Table, rows: DataFrame) -> DataFrame:
     return striped.hint("rebalance", *table.partition_types, "_stripe").drop("_stripe")
 
 
-def _partition_column(table: Table) -> str:
-    if table.by_load or not table.partition_types:
-        raise ValueError(f"Table {table.name} is not divided by month or bucket alone")
-    return next(iter(table.partition_types))
+def _newest(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_newest", F.expr(table.is_newest)).where("_newest").drop("_newest")
+
+
+def _require_loads(table: Table) -> None:
+    if not table.by_load:
+        raise ValueError(f"Table {table.name} is not divided into loads")

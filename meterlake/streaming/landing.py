@@ -39,8 +39,9 @@ def start_landing(
     """Append the reading of every valid message to the raw table, exactly once.
 
     A batch is parsed, counted and written in one pass. It goes to a folder of its own in each month
-    that it has readings for, so a replay replaces it and an empty batch writes nothing.
-    ``on_batch`` hears of each batch once its rows are stored.
+    that it has readings for, so a replay replaces it and an empty batch writes nothing. Now and
+    then the warehouse folds these folders into month files. ``on_batch`` hears of each batch once
+    its rows are stored.
     """
 
     def land(batch: Batch) -> None:

@@ -18,3 +18,12 @@ def with_batch_time(rows: DataFrame) -> DataFrame:
 def is_new_key() -> Column:
     """An aggregate that is true only in the first batch that brings its group."""
     return F.min("batch_time") == F.max("batch_time")
+
+
+def new_values(column: str, count: int) -> Column:
+    """An aggregate with a bit for each number below ``count`` that is new to its group."""
+    bits = (
+        f"IF(min(IF({column} = {value}, batch_time, NULL)) = max(batch_time), {1 << value}, 0)"
+        for value in range(count)
+    )
+    return F.expr(" | ".join(bits))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.operators.messages import valid_readings
 from meterlake.session import unless_set
-from meterlake.sources import files
+from meterlake.sources import files, loads
 from meterlake.sources.topics import Topic
 from meterlake.sources.warehouse import Warehouse
 
@@ -37,7 +37,7 @@ class Batch:
     @property
     def load_id(self) -> str:
         """A name that is the same on a replay and differs from that of any other load."""
-        return f"stream-{self.generation}-{self.batch_id:09}"
+        return loads.numbered(f"stream-{self.generation}", self.batch_id)
 
     def signed(self, rows: DataFrame) -> DataFrame:
         """Rows marked as written by this batch, so that its replay can recognise them."""

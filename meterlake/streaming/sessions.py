@@ -1,19 +1,16 @@
 """Each meter's unbroken spells of reporting.
 
 A late reading can unite two sessions of any age. Spark's session windows allow that only by
-emitting every session ever seen in each batch, and they gather a shared id in one task. So sessions
-are stored cut at the ends of months: a batch rewrites only the months that it has readings for, and
-the parts are united when they are read.
+emitting every session ever seen in each batch, and they gather a shared id in one task. So a batch
+only adds its own spans to a table, and spans are united when they are folded or read.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterlake.functions.calendar import year_month
 from meterlake.functions.energy import to_kwh, to_ticks
 from meterlake.operators.spans import as_spans, unite_spans
-from meterlake.sources.scratch import cached
 from meterlake.sources.tables import SESSION_PARTS
 from meterlake.sources.warehouse import Warehouse
 from meterlake.streaming.runner import Batch, StreamSetup
@@ -21,45 +18,28 @@ from meterlake.streaming.runner import Batch, StreamSetup
 # A silence of a full hour, which is one missed half hour, ends a session.
 MAX_SILENCE_SECONDS = 3599
 _FIGURES = {"reading_count": F.sum, "ticks": F.sum}
-_PART_KEYS = ["lcl_id", "year_month"]
 
 
 def start_sessions(setup: StreamSetup) -> StreamingQuery:
-    """Keep the stored sessions current; :func:`read_sessions` gives them."""
-    readings = setup.readings().select("lcl_id", "reading_datetime", "kwh")
-    return setup.start(
-        readings, setup.progress("sessions"), lambda batch: add_batch(setup.warehouse, batch)
-    )
-
+    """Keep the stored sessions current; :func:`read_sessions` gives them.
 
-def add_batch(warehouse: Warehouse, batch: Batch) -> None:
-    """Unite a batch of readings with the stored sessions of its months.
-
-    Each month's rows name the batch that wrote them, so a replay adds nothing to the months that
-    it had already reached. A stream that started over builds the months that it reaches afresh.
+    A stream that begins at the earliest message begins without sessions.
     """
-    columns = {"year_month": year_month("reading_datetime"), "ticks": to_ticks("kwh")}
-    arrived = _united(as_spans(batch.rows).withColumns(columns), _PART_KEYS)
-    if not warehouse.has(SESSION_PARTS):
-        warehouse.replace_partitions(SESSION_PARTS, batch.signed(arrived))
-        return
-    with cached(arrived):
-        stored = warehouse.scan(SESSION_PARTS).where(
-            _in_months_of(arrived) & (F.col("generation") == batch.generation)
-        )
-        pending = ~_in_months_of(stored.where(F.col("batch_id") == batch.batch_id))
-        parts = stored.select(arrived.columns).unionByName(arrived).where(pending)
-        warehouse.replace_partitions(SESSION_PARTS, batch.signed(_united(parts, _PART_KEYS)))
+    warehouse, progress = setup.warehouse, setup.progress("sessions")
+    if progress.is_new and warehouse.has(SESSION_PARTS):
+        warehouse.replace(SESSION_PARTS, warehouse.spark.createDataFrame([], SESSION_PARTS.columns))
 
+    def store(batch: Batch) -> None:
+        spans = _united(as_spans(batch.rows).withColumn("ticks", to_ticks("kwh")))
+        warehouse.write_load(SESSION_PARTS, spans, batch.load_id, gather=False, merge=_united)
 
-def _in_months_of(parts: DataFrame) -> Column:
-    months = parts.select("year_month").distinct().collect()
-    return F.col("year_month").isin([month for (month,) in months])
+    readings = setup.readings().select("lcl_id", "reading_datetime", "kwh")
+    return setup.start(readings, progress, store)
 
 
 def read_sessions(warehouse: Warehouse) -> DataFrame:
     """All sessions so far, those still open included."""
-    return _united(warehouse.read(SESSION_PARTS), ["lcl_id"]).select(
+    return _united(warehouse.read(SESSION_PARTS)).select(
         "lcl_id",
         F.col("span_start").alias("session_start"),
         F.col("span_end").alias("session_end"),
@@ -68,5 +48,5 @@ def read_sessions(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _united(spans: DataFrame, keys: list[str]) -> DataFrame:
-    return unite_spans(spans, keys, MAX_SILENCE_SECONDS, _FIGURES)
+def _united(spans: DataFrame) -> DataFrame:
+    return unite_spans(spans, ["lcl_id"], MAX_SILENCE_SECONDS, _FIGURES)

@@ -1,7 +1,6 @@
 """Summary tables kept current straight from the topic.
 
-Running totals are Spark state. Each batch emits the full figures of the keys that it changed, and
-these replace the stored rows by key.
+A batch writes rows only for the hours, dates or households that it has readings for.
 """
 
 from functools import partial
@@ -11,34 +10,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.functions import set_bits
-from meterlake.functions.calendar import LONGEST_MONTH, clock_hour
+from meterlake.functions.calendar import HOURS_PER_DAY, time_on
 from meterlake.functions.curves import hourly_curve
 from meterlake.functions.energy import consumer_tier, to_kwh, to_ticks
-from meterlake.operators.rollups import Rollups, kwh_figures
-from meterlake.sources.tables import HOUSEHOLD_HISTORY, LIVE_DAILY, LIVE_HOURLY, LIVE_HOUSEHOLD
+from meterlake.operators.rollups import kwh_figures, tally
+from meterlake.sources.tables import LIVE_DAILY, LIVE_HOURLY, LIVE_HOUSEHOLD
 from meterlake.sources.warehouse import Warehouse
-from meterlake.streaming.novelty import is_new_key, with_batch_time
+from meterlake.streaming.novelty import new_values, with_batch_time
 from meterlake.streaming.runner import Batch, StreamSetup
 
+_HOUR_FIGURES = {"ticks": F.sum, "min_kwh": F.min, "max_kwh": F.max, "reading_count": F.sum}
+
 
 def start_hourly_summary(setup: StreamSetup) -> StreamingQuery:
     """Keep one row per clock hour with its kWh figures, readings and exact household count.
 
-    A stream cannot count distinct values. So each reading enters the aggregate twice: for its hour
-    as a whole (a null id), and for its household, to learn whether that is new to the hour. Both
-    combine before the shuffle, so an id that floods one hour weighs no more than any other.
+    A stream cannot count distinct values, and has only one aggregate. So that has two kinds of key:
+    an hour, with its running figures, and a household's day, which gives a mask of the hours that
+    are new to it. Both combine before the shuffle, so a flooding id weighs no more than any other.
     """
+    of_household = F.col("of_household")
     changes = (
-        with_batch_time(setup.readings())
-        .withColumn("reading_hour", clock_hour("reading_datetime"))
-        .withColumn("lcl_id", F.explode(F.array(F.lit(None), "lcl_id")))
-        .groupBy("reading_hour", "lcl_id")
+        with_batch_time(tally(setup.readings()))
+        .withColumn("of_household", F.explode(F.lit([False, True])))
+        .groupBy(
+            "reading_date",
+            F.when(of_household, F.col("lcl_id")).alias("lcl_id"),
+            F.when(~of_household, F.col("hour")).alias("whole_hour"),
+        )
         .agg(
-            F.sum(to_ticks("kwh")).alias("ticks"),
-            F.min("kwh").alias("min_kwh"),
-            F.max("kwh").alias("max_kwh"),
-            F.count("*").alias("reading_count"),
-            is_new_key().alias("is_new"),
+            *[merge(name).alias(name) for name, merge in _HOUR_FIGURES.items()],
+            new_values("hour", HOURS_PER_DAY).alias("new_hours"),
         )
     )
     store = partial(_store_hours, setup.warehouse)
@@ -50,13 +52,15 @@ def _store_hours(warehouse: Warehouse, batch: Batch) -> None:
 
     A stored row names the batch that wrote it, so a replay does not add them again.
     """
-    whole_hour = F.col("lcl_id").isNull()
-    hours = batch.rows.groupBy("reading_hour").agg(
-        F.count_if(F.col("is_new") & ~whole_hour).alias("new_households"),
-        *[
-            F.max(F.when(whole_hour, F.col(name))).alias(name)
-            for name in ("ticks", "min_kwh", "max_kwh", "reading_count")
-        ],
+    is_whole, new_hours = F.isnotnull("whole_hour"), set_bits("new_hours", HOURS_PER_DAY)
+    reached = F.when(is_whole, F.array("whole_hour")).otherwise(new_hours)
+    hours = (
+        batch.rows.withColumn("hour", F.explode(reached))
+        .groupBy(time_on("reading_date", F.col("hour") * 3600).alias("reading_hour"))
+        .agg(
+            F.count_if(~is_whole).alias("new_households"),
+            *[F.max(F.when(is_whole, F.col(name))).alias(name) for name in _HOUR_FIGURES],
+        )
     )
     stored = (
         warehouse.read(LIVE_HOURLY)
@@ -98,57 +102,44 @@ def start_daily_peaks(setup: StreamSetup) -> StreamingQuery:
 
 
 def start_household_summary(setup: StreamSetup, history: DataFrame) -> StreamingQuery:
-    """Keep one row per household over its landed ``history`` and all messages.
+    """Keep each household's totals over its landed ``history`` and all messages.
+
+    :func:`read_households` gives them. A batch adds the monthly tallies of its own readings, and
+    needs neither state nor the stored rows.
 
     A reading that is in both counts twice. The history is summarised once, at the first start. A
     restart keeps that snapshot, since by then the raw table may hold readings already counted.
     """
     warehouse, progress = setup.warehouse, setup.progress("household-summary")
     if progress.is_new:
-        warehouse.replace(HOUSEHOLD_HISTORY, _landed_lifetimes(history))
-    landed = warehouse.read(HOUSEHOLD_HISTORY)
-    if progress.is_new:
-        warehouse.replace(LIVE_HOUSEHOLD, _with_tier(landed.withColumn("streamed_count", F.lit(0))))
+        landed = tally(history).withColumn("streamed_count", F.lit(0))
+        warehouse.replace(LIVE_HOUSEHOLD, _by_household_month(landed))
 
     def store(batch: Batch) -> None:
-        both = batch.rows.alias("new").join(landed.alias("old"), "lcl_id", "left").selectExpr(
-            "lcl_id",
-            "greatest(new.last_reading, old.last_reading) AS last_reading",
-            "array_union(new.dates, coalesce(old.dates, array())) AS dates",
-            "new.reading_count + coalesce(old.reading_count, 0) AS reading_count",
-            "new.ticks + coalesce(old.ticks, 0) AS ticks",
-            "new.reading_count AS streamed_count",
+        months = _by_household_month(batch.rows.withColumn("streamed_count", F.lit(1)))
+        warehouse.write_load(
+            LIVE_HOUSEHOLD, months, batch.load_id, gather=False, merge=_by_household_month
         )
-        warehouse.upsert(LIVE_HOUSEHOLD, _with_tier(both))
-
-    # A household's set of dates is bounded by the calendar, however much it sends.
-    streamed = setup.readings().groupBy("lcl_id").agg(
-        F.max("reading_datetime").alias("last_reading"),
-        F.collect_set(F.to_date("reading_datetime")).alias("dates"),
-        F.count("*").alias("reading_count"),
-        F.sum(to_ticks("kwh")).alias("ticks"),
-    )
-    return setup.start(streamed, progress, store, "update", large_state=True)
 
+    return setup.start(tally(setup.readings()), progress, store)
 
-def _landed_lifetimes(history: DataFrame) -> DataFrame:
-    """Per household its totals and dates, which are spelled out from its monthly tallies."""
-    dates = F.transform(
-        set_bits("day_mask", LONGEST_MONTH), lambda day: F.date_add("month_start", day)
-    )
-    return Rollups.of(history).household_months.groupBy("lcl_id").agg(
+
+def read_households(warehouse: Warehouse) -> DataFrame:
+    """One row per household with its totals and tier, as of the last batch."""
+    days, ticks = F.sum(F.bit_count("day_mask")), F.sum("ticks")
+    return _by_household_month(warehouse.read(LIVE_HOUSEHOLD)).groupBy("lcl_id").agg(
         F.max("last_reading").alias("last_reading"),
-        F.flatten(F.collect_list(dates)).alias("dates"),
+        days.cast("int").alias("days_active"),
         F.sum("reading_count").alias("reading_count"),
-        F.sum("ticks").alias("ticks"),
+        F.sum("streamed_count").alias("streamed_count"),
+        to_kwh(ticks).alias("total_kwh"),
+        consumer_tier(to_kwh(ticks, per=days)).alias("consumer_tier"),
     )
 
 
-def _with_tier(lifetimes: DataFrame) -> DataFrame:
-    return lifetimes.withColumns(
-        {
-            "days_active": F.size("dates"),
-            "total_kwh": to_kwh("ticks"),
-            "consumer_tier": consumer_tier(to_kwh("ticks", per=F.size("dates"))),
-        }
+def _by_household_month(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy(*LIVE_HOUSEHOLD.key).agg(
+        F.max("last_reading").alias("last_reading"),
+        F.bit_or("day_mask").alias("day_mask"),
+        *[F.sum(name).alias(name) for name in ("reading_count", "streamed_count", "ticks")],
     )

@@ -4,9 +4,10 @@ from pathlib import Path
 
 import pytest
 
-from meterlake.plans import flows
+from meterlake.plans import flows, gates
 from meterlake.plans.gates import GateError
 from meterlake.plans.publish import publish_csv
+from meterlake.queries.listing import QUERIES
 from meterlake.sources import tables
 from meterlake.sources.inputs import READINGS, InputTable
 from meterlake.sources.topics import FolderTopic
@@ -22,7 +23,7 @@ COUNTS = {
 @pytest.fixture
 def raw_path(tmp_path) -> str:
     rows = series("A", "2024-01-01", DAY, [9] + [0] * 27)
-    return write_table(tmp_path / "raw.parquet", READINGS, rows)
+    return write_table(READINGS.path_in(str(tmp_path)), READINGS, rows)
 
 
 def failing(warehouse: Warehouse, failing_table: tables.Table, times: int) -> Warehouse:
@@ -39,7 +40,22 @@ def failing(warehouse: Warehouse, failing_table: tables.Table, times: int) -> Wa
     return Failing(warehouse.spark, warehouse.root)
 
 
-def test_readings_are_scanned_three_times(spark, warehouse, raw_path, monkeypatch):
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [
+        ("daily_analytics_run", 3),
+        ("dashboard_measures", 3),
+        ("daily_grid_report", 3),
+        ("grid_surges", 3),
+        # The view itself reads the files once more, by their path.
+        ("kpi_view", 2),
+        ("daily_rollup_upsert", 4),
+        ("hourly_month_rebuild", 4),
+        ("household_summary_upsert", 4),
+        ("grid_capacity_report", 1),
+    ],
+)
+def test_how_often_the_readings_are_scanned(spark, raw_path, monkeypatch, query, scans):
     scanned = spark.sparkContext.accumulator(0)
 
     def counted(batches):
@@ -50,9 +66,25 @@ def test_readings_are_scanned_three_times(spark, warehouse, raw_path, monkeypatc
     readings = READINGS.read_path(spark, raw_path).repartition(7)
     watched = readings.mapInArrow(counted, readings.schema)
     monkeypatch.setattr(InputTable, "read_path", lambda *_: watched)
-    flows.run_daily(warehouse, raw_path)
-    # The remainder is the gate's look at the first partition.
-    assert scanned.value // COUNTS["raw"] == 3
+    QUERIES[query](spark, str(Path(raw_path).parent)).collect()
+    # A remainder is a gate's look at the first partition.
+    assert scanned.value // COUNTS["raw"] == scans
+
+
+@pytest.mark.parametrize(
+    ("module", "name"),
+    [(gates, "check_source"), (gates, "require_readings"), (flows, "row_counts")],
+)
+def test_failed_gate_is_retried_once(warehouse, raw_path, monkeypatch, module, name):
+    gate, failures = getattr(module, name), [OSError("The disk went away")]
+
+    def failing_once(*arguments):
+        if failures:
+            raise failures.pop()
+        return gate(*arguments)
+
+    monkeypatch.setattr(module, name, failing_once)
+    assert dict(rows_of(flows.run_daily(warehouse, raw_path, retry_delay_seconds=0))) == COUNTS
 
 
 def test_failed_stage_is_retried_once_without_doubling_rows(warehouse, raw_path):
@@ -74,7 +106,7 @@ def test_forecast_does_not_depend_on_the_anomalies(warehouse, raw_path):
 
 def test_missing_source_stops_the_flow_before_any_write(warehouse, raw_path, tmp_path):
     with pytest.raises(FileNotFoundError, match="export.csv"):
-        flows.run_daily(warehouse, raw_path, source=str(tmp_path / "export.csv"))
+        flows.run_daily(warehouse, raw_path, source=f"{tmp_path}/export.csv", retry_delay_seconds=0)
     assert not Path(warehouse.root).exists()
 
 

@@ -7,19 +7,23 @@ import pytest
 
 from meterlake.operators.rollups import Rollups
 from meterlake.plans import compaction, detection, forecasting, gates, incremental, summaries
+from meterlake.plans.dashboard import Dashboard
 from meterlake.plans.loading import load_readings
 from meterlake.sources import tables
 from meterlake.sources.inputs import FORECAST_RUNS, MESSAGES, READINGS
+from meterlake.sources.loads import LoadLog
 from tests.builders import (
     DAY,
     at,
     data_files,
     frame,
+    ids_written_since,
     message_body,
     reading,
     readings_frame,
     rows_of,
     series,
+    stopped_at,
 )
 from tests.comparison import assert_same_rows
 
@@ -110,6 +114,39 @@ def test_merge_spares_other_months_and_can_be_repeated(warehouse, late_load, mer
     assert january_files(warehouse, spared) == before
 
 
+@pytest.mark.parametrize(
+    "merge",
+    [incremental.rebuild_hourly_months, incremental.merge_daily, incremental.merge_households],
+)
+def test_merge_does_not_read_the_other_months(spark, warehouse, late_load, merge):
+    for path in january_files(warehouse, tables.RAW):
+        path.write_bytes(b"spoiled on purpose for this test")
+    merge(warehouse.readings(), readings_frame(spark, LATE), warehouse)
+
+
+def test_merge_writes_only_the_households_of_its_load(spark, warehouse):
+    old = [reading(f"H{number}", "2024-01-01", 1) for number in range(50)]
+    load = [reading(f"H{number % 3}", f"2024-01-02 00:{number:02}", 1) for number in range(30)]
+    summaries.build_households(readings_frame(spark, old), warehouse)
+    before = data_files(warehouse.root)
+    frames = readings_frame(spark, old + load), readings_frame(spark, load)
+    assert incremental.merge_households(*frames, warehouse).count() == 50
+    # One row each in the household table and in its monthly tallies.
+    assert ids_written_since(before, warehouse.root) == sorted(["H0", "H1", "H2"] * 2)
+
+
+def test_merge_refuses_a_table_of_terciles(warehouse, late_load):
+    summaries.build_tercile_households(late_load[0], warehouse)
+    with pytest.raises(gates.GateError, match="terciles"):
+        incremental.merge_households(*late_load, warehouse)
+
+
+def test_cards_count_the_households_of_the_chosen_month(spark, warehouse):
+    summaries.build_summaries(readings_frame(spark, OLD + LATE), warehouse)
+    cards = [Dashboard(warehouse, 2024, month).cards().first() for month in (None, 1, 3)]
+    assert [card.total_households for card in cards] == [3, 2, 1]
+
+
 def test_refresh_brings_stale_months_back_into_parity(warehouse, late_load):
     readings, _ = late_load
 
@@ -164,3 +201,16 @@ def test_older_forecast_run_never_replaces_a_newer_one(spark, warehouse):
     compaction.merge_forecast_runs(run("2024-01-10", 5, *days[2:]), warehouse)
     stored = rows_of(warehouse.read(tables.HOUSEHOLD_FORECASTS), "forecast_date", "forecast_kwh")
     assert stored == list(zip(days, [2, 2, 2, 5], strict=True))
+
+
+def test_repeated_forecast_merge_counts_no_version_twice(spark, warehouse):
+    forecast = "A", date(2024, 2, 1), "Profile", None, 1, 0, 9
+    first, second = (
+        frame(spark, FORECAST_RUNS.schema, [(*forecast, at(day))] * 2)
+        for day in ("2024-01-10", "2024-01-20")
+    )
+    with stopped_at(LoadLog, "note_completed"):
+        compaction.merge_forecast_runs(first, warehouse)
+    for runs in (first, second, first, second):
+        compaction.merge_forecast_runs(runs, warehouse)
+    assert rows_of(warehouse.read(tables.HOUSEHOLD_FORECASTS), "versions") == [(4,)]

@@ -14,7 +14,7 @@ from meterlake.plans.publish import publish_rows
 from meterlake.queries import streams_sql
 from meterlake.sources import tables
 from meterlake.sources.inputs import EXPORT_ROWS, MESSAGES, READINGS
-from meterlake.sources.topics import FolderTopic
+from meterlake.sources.topics import FolderTopic, topic_at
 from meterlake.streaming import landing, scoring, sessions, summaries
 from meterlake.streaming.runner import StreamSetup
 from tests.builders import (
@@ -22,6 +22,7 @@ from tests.builders import (
     at,
     data_files,
     frame,
+    ids_written_since,
     message_body,
     reading,
     readings_frame,
@@ -51,7 +52,7 @@ STREAMS = {
     "DEDUPLICATE": (alone(landing.start_distinct_landing), stored(tables.DISTINCT_READINGS)),
     "HOURLY_ROLLUP": (alone(summaries.start_hourly_summary), stored(tables.LIVE_HOURLY)),
     "DAILY_PEAK": (alone(summaries.start_daily_peaks), stored(tables.LIVE_DAILY)),
-    "HOUSEHOLD_SUMMARY": (summaries.start_household_summary, stored(tables.LIVE_HOUSEHOLD)),
+    "HOUSEHOLD_SUMMARY": (summaries.start_household_summary, summaries.read_households),
     "ANOMALY_SCORING": (with_baselines(scoring.start_scoring), stored(tables.LIVE_ANOMALIES)),
     "CRITICAL_ALERTS": (with_baselines(scoring.start_alerts), stored(tables.LIVE_ALERTS)),
     "REPORTING_SESSIONS": (alone(sessions.start_sessions), sessions.read_sessions),
@@ -74,7 +75,7 @@ class CrashingSetup(StreamSetup):
 def setup(warehouse, tmp_path) -> StreamSetup:
     """An empty topic that is read one file per batch."""
     (tmp_path / "topic").mkdir()
-    topic = FolderTopic(str(tmp_path / "topic"), bytes_per_batch=1)
+    topic = FolderTopic(str(tmp_path / "topic"), messages_per_batch=1)
     return StreamSetup(topic, warehouse, str(tmp_path / "progress"), interval=None)
 
 
@@ -93,6 +94,8 @@ def send(setup: StreamSetup, *values: bytes) -> None:
 def test_crash_and_replay_do_not_change_the_result(spark, awkward_dir, setup, name):
     start, read = STREAMS[name]
     history = READINGS.read(spark, awkward_dir)
+    # The batch that is replayed has then been folded as well.
+    setup = replace(setup, warehouse=replace(setup.warehouse, loads_per_fold=2))
     messages = pq.read_table(MESSAGES.path_in(awkward_dir))
     for first in range(3):
         pq.write_table(messages[first::3], next_file(setup))
@@ -205,6 +208,45 @@ def test_restart_ignores_history_that_the_stream_has_already_counted(spark, setu
     send(setup, message_body("A", "2024-01-02 12:00", 4))
     grown = readings_frame(spark, [*history, streamed])
     summaries.start_household_summary(setup, grown).awaitTermination()
-    assert rows_of(setup.warehouse.read(tables.LIVE_HOUSEHOLD)) == [
+    assert rows_of(summaries.read_households(setup.warehouse)) == [
         ("A", at("2024-01-02 12:00"), 2, 3, 2, 7, "Low Consumer")
     ]
+
+
+def test_folder_topic_keeps_to_the_batch_limit(setup):
+    body = message_body("A", "2024-01-01", 1)
+    for _ in range(15):
+        send(setup, *[body] * 10_000)
+    reports, limited = [], replace(setup, topic=topic_at(setup.topic.path, 20_000))
+    landing.start_landing(limited, reports.append).awaitTermination()
+    assert [report.messages for report in reports] == [20_000] * 7 + [10_000]
+    assert setup.warehouse.read(tables.RAW).count() == 150_000
+
+
+def test_files_above_the_declared_size_lower_the_files_per_batch(setup):
+    for _ in range(3):
+        send(setup, *[b"broken"] * 5)
+    reports, topic = [], FolderTopic(setup.topic.path, messages_per_batch=10, messages_per_file=1)
+    landing.start_landing(replace(setup, topic=topic), reports.append).awaitTermination()
+    assert [report.messages for report in reports] == [10, 5]
+
+
+@pytest.mark.parametrize("name", ["HOUSEHOLD_SUMMARY", "REPORTING_SESSIONS"])
+def test_batch_writes_rows_only_for_its_own_households(spark, setup, name):
+    start, read = STREAMS[name]
+    history = readings_frame(spark, [reading(f"H{n}", "2023-12-01", 1) for n in range(50)])
+    send(setup, *[message_body(f"H{n}", "2024-01-01", 1) for n in range(50)])
+    start(setup, history).awaitTermination()
+    before = data_files(setup.warehouse.root)
+    send(setup, *[message_body(f"H{n % 3}", f"2024-01-01 00:{n:02}", 1) for n in range(30)])
+    start(setup, history).awaitTermination()
+    assert ids_written_since(before, setup.warehouse.root) == ["H0", "H1", "H2"]
+    assert read(setup.warehouse).count() == 50
+
+
+def test_hourly_state_has_one_row_per_household_and_day(setup):
+    times = [f"2024-01-01 {hour:02}:00" for hour in range(24)]
+    send(setup, *[message_body(f"H{n}", time, 1) for n in range(10) for time in times])
+    running = summaries.start_hourly_summary(setup)
+    running.awaitTermination()
+    assert running.recentProgress[0].stateOperators[0].numRowsUpdated == 10 + 24

@@ -12,8 +12,18 @@ from meterlake.plans.catalog import set_up_catalog
 from meterlake.plans.loading import load_readings
 from meterlake.sources import exports
 from meterlake.sources.inputs import READINGS
+from meterlake.sources.loads import LoadLog
 from meterlake.sources.tables import ANALYTICS_TABLES, DAILY, MONTHLY, RAW
-from tests.builders import DAY, HALF_HOUR, data_files, reading, readings_frame, rows_of, series
+from tests.builders import (
+    DAY,
+    HALF_HOUR,
+    data_files,
+    reading,
+    readings_frame,
+    rows_of,
+    series,
+    stopped_at,
+)
 from tests.comparison import assert_same_rows
 
 
@@ -35,10 +45,23 @@ def test_one_month_is_read_without_opening_the_others(spark, warehouse):
     assert rows_of(warehouse.read(RAW, months=[202402]), "kwh") == [(2,)]
 
 
-def test_load_replaces_only_the_load_of_the_same_name(spark, warehouse):
-    for name, kwh in [("first", 1), ("second", 2), ("first", 3)]:
+def test_name_of_a_complete_load_is_refused(spark, warehouse):
+    def load(name: str, kwh: float) -> None:
         load_readings(readings_frame(spark, [reading("A", "2024-01-01", kwh)]), warehouse, name)
-    assert rows_of(warehouse.read(RAW), "kwh") == [(2,), (3,)]
+
+    load("first/half", 1)
+    load("second", 2)
+    with pytest.raises(FileExistsError, match="is complete"):
+        load("first/half", 3)
+    assert rows_of(warehouse.read(RAW), "kwh") == [(1,), (2,)]
+
+
+def test_load_that_broke_off_can_be_repeated(spark, warehouse):
+    readings = readings_frame(spark, [reading("A", "2024-01-01", 1)])
+    with stopped_at(LoadLog, "note_completed"):
+        load_readings(readings, warehouse, "first")
+    load_readings(readings, warehouse, "first")
+    assert warehouse.read(RAW).count() == 1
 
 
 def test_failed_task_attempts_leave_no_rows_and_no_counts(spark, warehouse):
@@ -55,6 +78,8 @@ def test_failed_task_attempts_leave_no_rows_and_no_counts(spark, warehouse):
 
 def test_writes_that_do_not_suit_a_table_are_refused(warehouse):
     with pytest.raises(ValueError, match="not divided by month"):
+        warehouse.replace_partitions(MONTHLY, warehouse.read(MONTHLY))
+    with pytest.raises(ValueError, match="does not keep versions"):
         warehouse.upsert(MONTHLY, warehouse.read(MONTHLY))
     with pytest.raises(ValueError, match="not divided into loads"):
         warehouse.write_load(DAILY, warehouse.read(DAILY), "first")
@@ -79,7 +104,7 @@ def test_catalog_has_typed_tables_and_a_second_setup_keeps_their_rows(spark, war
 
     load_readings(readings_frame(spark, series("A", "2024-01-31", DAY, [1, 2])), warehouse, "first")
     assert rows_of(spark.table(set_up_catalog(warehouse, "typed")))[0][:4] == (2, 1, 3, 1.5)
-    assert spark.sql("SHOW PARTITIONS typed.raw").count() == 2
+    assert spark.sql("SHOW PARTITIONS typed.raw_loads").count() == 2
 
 
 def test_catalog_takes_only_plain_database_names(warehouse):
