@@ -3,7 +3,7 @@
 A household-day is reduced to 48 bits before any shuffle, however often its id reports.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions import calendar, set_bits
@@ -11,15 +11,27 @@ from meterlake.functions.calendar import SLOT_SECONDS, SLOTS_PER_DAY
 from meterlake.functions.curves import total
 from meterlake.functions.energy import to_kwh, to_ticks
 
+REGULAR_SLOTS = 24
+LONGEST_OUTAGE_DAYS = 14
 _FULL_DAY = 2**SLOTS_PER_DAY - 1
 
 
-def _filled_slots(readings: DataFrame) -> DataFrame:
-    """Per household and date its ``ticks``, and ``slots``: a bit per half hour with a reading."""
+def filled_slots(readings: DataFrame, *keys: str) -> DataFrame:
+    """Per ``keys``, household and date: its totals, and a bit per half hour with a reading.
+
+    Those bits are ``slots``. In ``punctual`` only readings right at a half hour's start count.
+    """
+    time = F.col("reading_datetime")
     return (
-        readings.withColumn("slot", calendar.slot_of_day("reading_datetime"))
-        .groupBy("lcl_id", F.to_date("reading_datetime").alias("reading_date"))
-        .agg(F.expr("bit_or(shiftleft(1L, slot)) AS slots"), F.sum(to_ticks("kwh")).alias("ticks"))
+        readings.withColumn("slot", calendar.slot_of_day(time))
+        .withColumn("on_time", (F.minute(time) % 30 == 0) & (F.second(time) == 0))
+        .groupBy(*keys, "lcl_id", F.to_date(time).alias("reading_date"))
+        .agg(
+            F.expr("bit_or(shiftleft(1L, slot)) AS slots"),
+            F.expr("bit_or(shiftleft(bigint(on_time), slot)) AS punctual"),
+            F.sum(to_ticks("kwh")).alias("ticks"),
+            F.count("*").alias("reading_count"),
+        )
     )
 
 
@@ -31,7 +43,7 @@ def missing_intervals(readings: DataFrame) -> DataFrame:
         set_bits(slots.bitwiseXOR(F.shiftleft(slots, 1)), SLOTS_PER_DAY + 1)
     )
     changes = (
-        _filled_slots(readings)
+        filled_slots(readings)
         .select("lcl_id", "reading_date", F.posexplode(edges).alias("edge", "slot"))
         .withColumn("time", calendar.time_on("reading_date", F.col("slot") * SLOT_SECONDS))
     )
@@ -58,7 +70,7 @@ def completeness_by_day(readings: DataFrame) -> DataFrame:
     date, filled = F.col("reading_date"), F.bit_count("slots")
     own_days = Window.partitionBy("lcl_id").orderBy(date)
     days = (
-        _filled_slots(readings)
+        filled_slots(readings)
         .withColumn("arrives", F.lag(date).over(own_days).isNull())
         .withColumn("leaves", F.lead(date).over(own_days).isNull())
         .groupBy(date)
@@ -90,38 +102,61 @@ def completeness_by_day(readings: DataFrame) -> DataFrame:
     )
 
 
-def demand_with_gaps_filled(readings: DataFrame) -> DataFrame:
-    """Each date's metered demand, plus an estimate for the half hours that are owed but missing.
+def demand_with_gaps_filled(
+    readings: DataFrame,
+    regular_slots: int = REGULAR_SLOTS,
+    longest_outage_days: int = LONGEST_OUTAGE_DAYS,
+) -> DataFrame:
+    """Each date's metered demand, plus an estimate for the half hours that working meters missed.
+
+    A meter's day is regular if ``regular_slots`` of its half hours have a punctual reading. A spell
+    is a run of such days with at most ``longest_outage_days`` between them, from its first reading
+    to its last. Within a spell, a missing half hour counts as the household's mean reading for that
+    time of day, or as its overall mean if it never had one.
 
-    A household owes every half hour from its first to its last date. A missing one counts as the
-    household's mean reading for that time of day, or as its overall mean if it never had one.
+    Nothing is estimated elsewhere, so not for stray or misdated readings, nor for an id that many
+    meters share. The half hours missing on such an id's dates are ``unestimated_slots``.
     """
-    date = F.col("reading_date")
-    next_date = F.lead(date).over(Window.partitionBy("lcl_id").orderBy(date))
-    is_silent = F.col("day") != date
-    owed = (
-        _filled_slots(readings)
-        .withColumn("silent_until", F.coalesce(F.date_sub(next_date, 1), date))
-        .withColumn("day", F.explode(F.sequence(date, "silent_until")))
-        .select(
-            "lcl_id",
-            F.col("day").alias("reading_date"),
-            F.when(is_silent, 0.0).otherwise(F.col("ticks")).alias("ticks"),
-            (_FULL_DAY - F.when(is_silent, 0).otherwise(F.col("slots"))).alias("missing"),
-        )
+    date, day, slots = F.col("reading_date"), F.col("day"), F.col("slots")
+    own_days = Window.partitionBy("lcl_id").orderBy(date)
+    regular = F.when(F.bit_count("punctual") >= regular_slots, date)
+    before = F.max(regular).over(own_days.rowsBetween(Window.unboundedPreceding, -1))
+    latest_first = Window.partitionBy("lcl_id").orderBy(date.desc())
+    after = F.min(regular).over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
+
+    def bridged(start: Column, end: Column) -> Column:
+        return F.coalesce(F.datediff(end, start) <= longest_outage_days + 1, F.lit(False))
+
+    filled = set_bits(slots, SLOTS_PER_DAY)
+    first = F.when(F.col("from_before"), 0).when(regular.isNotNull(), F.array_min(filled))
+    last = F.when(F.col("onward"), SLOTS_PER_DAY).when(regular.isNotNull(), F.array_max(filled))
+    gaps = F.filter(
+        set_bits(_FULL_DAY - slots, SLOTS_PER_DAY),
+        lambda slot: slot.between(F.col("first_owed"), F.col("last_owed")),
+    )
+    until = F.when(F.col("onward"), F.date_sub(F.lead(date).over(own_days), 1)).otherwise(date)
+    days = (
+        filled_slots(readings)
+        .withColumn("from_before", bridged(before, F.coalesce(regular, after)))
+        .withColumn("onward", bridged(F.coalesce(regular, before), after))
+        .withColumns({"first_owed": first, "last_owed": last, "until": until})
+        # Each date also stands in for the silent ones that follow it within its spell.
+        .withColumn("day", F.explode(F.sequence(date, "until")))
+        .withColumn("slots", F.when(day == date, slots).otherwise(0))
+        .withColumn("ticks", F.when(day == date, F.col("ticks")).otherwise(0))
+        .withColumn("gaps", F.when(slots == _FULL_DAY, F.array()).otherwise(gaps))
     )
     usual = F.transform(
-        set_bits("missing", SLOTS_PER_DAY),
-        lambda slot: F.coalesce(F.try_element_at("slot_means", slot), "overall_mean"),
+        "gaps", lambda slot: F.coalesce(F.try_element_at("slot_means", slot), "overall_mean")
     )
-    estimate = F.when(F.col("missing") == 0, 0.0).otherwise(total(usual))
     return (
-        owed.join(_usual_use(readings), "lcl_id")
-        .groupBy("reading_date")
+        days.join(_usual_use(readings), "lcl_id")
+        .groupBy(day.alias("reading_date"))
         .agg(
             to_kwh(F.sum("ticks")).alias("metered_kwh"),
-            F.sum(F.bit_count("missing")).alias("missing_slots"),
-            F.sum(estimate).alias("estimated_kwh"),
+            F.sum(F.size("gaps")).alias("missing_slots"),
+            F.sum(total(usual)).alias("estimated_kwh"),
+            F.sum(SLOTS_PER_DAY - F.bit_count(slots) - F.size("gaps")).alias("unestimated_slots"),
         )
         .withColumn("filled_kwh", F.col("metered_kwh") + F.col("estimated_kwh"))
     )

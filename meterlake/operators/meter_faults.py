@@ -1,12 +1,12 @@
 """Signs of a faulty or bypassed meter in the sequence of its readings."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.calendar import HOURS_PER_DAY, SLOT_SECONDS, seconds_between
-from meterlake.functions.energy import TICKS_PER_KWH, to_kwh, to_ticks
+from meterlake.functions.energy import KWH_DIGITS, TICKS_PER_KWH, to_kwh, to_ticks
 from meterlake.operators.anomalies import MIN_EXCESS_KWH, MIN_STD_KWH, WARNING_Z
 from meterlake.operators.lookup import Lookup
 from meterlake.operators.versions import READING_PRECEDENCE, latest_readings
@@ -18,6 +18,7 @@ EARLIER_DAYS = 28
 MIN_EARLIER_DAYS = 7
 DROP_SHARE = 0.5
 SILENT_HOURS = 48
+DEPARTED_AFTER_DAYS = 30
 _TOLERANCE_KWH = 1e-9
 
 
@@ -148,16 +149,37 @@ def lasting_drops(household_days: DataFrame, share: float = DROP_SHARE) -> DataF
     )
 
 
-def fallen_silent(households: DataFrame, min_hours: int = SILENT_HOURS) -> DataFrame:
-    """Rows of a household summary whose last reading lies ``min_hours`` or more behind the newest.
+def fallen_silent(
+    readings: DataFrame,
+    as_of: datetime | None = None,
+    min_hours: int = SILENT_HOURS,
+    departed_after_days: int = DEPARTED_AFTER_DAYS,
+) -> DataFrame:
+    """The households whose last reading lies ``min_hours`` or more before ``as_of``.
 
-    No gap shows these meters, as a gap needs a reading after it. ``unmetered_kwh`` is what they
-    would have used since at their daily average.
+    No gap shows these meters, as a gap needs a reading after it. A reading counts as taken no later
+    than it landed, so a misdated one moves nothing; ``as_of`` defaults to the newest such time.
+    ``status`` is ``silent``, or ``departed`` after ``departed_after_days``. For a silent meter,
+    ``unmetered_kwh`` is what it would have used since at its daily average.
     """
-    lifetimes = materialize(households.select("lcl_id", "last_reading", "avg_daily_kwh"))
-    hours = seconds_between("last_reading", lifetimes.agg(F.max("last_reading")).scalar()) / 3600
+    days = readings.groupBy("lcl_id", F.to_date("reading_datetime")).agg(
+        F.max(F.least("reading_datetime", "ingested_at")).alias("last_reading"),
+        F.sum(to_ticks("kwh")).alias("ticks"),
+    )
+    lifetimes = materialize(
+        days.groupBy("lcl_id").agg(
+            F.max("last_reading").alias("last_reading"),
+            to_kwh(F.sum("ticks"), per=F.count("*"), digits=KWH_DIGITS).alias("avg_daily_kwh"),
+        )
+    )
+    newest = lifetimes.agg(F.max("last_reading")).scalar()
+    moment = F.lit(str(as_of)).cast("timestamp_ntz") if as_of else newest
+    hours = F.col("silent_hours")
+    departed = hours > departed_after_days * HOURS_PER_DAY
+    unmetered = F.when(~departed, F.col("avg_daily_kwh") * hours / HOURS_PER_DAY)
     return (
-        lifetimes.withColumn("silent_hours", hours)
-        .where(F.col("silent_hours") >= min_hours)
-        .withColumn("unmetered_kwh", F.col("avg_daily_kwh") * F.col("silent_hours") / HOURS_PER_DAY)
+        lifetimes.withColumn("silent_hours", seconds_between("last_reading", moment) / 3600)
+        .where(hours >= min_hours)
+        .withColumn("status", F.when(departed, "departed").otherwise("silent"))
+        .withColumn("unmetered_kwh", unmetered)
     )

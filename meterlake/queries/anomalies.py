@@ -65,7 +65,7 @@ def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clock hours in which a fifth or more of the reporting households are anomalous at once."""
     readings = READINGS.read(spark, data_dir)
-    return anomalies.surges(anomalies.detect(readings), Rollups.of(readings).hourly())
+    return anomalies.surges(anomalies.detect(readings), Rollups.shared(readings).hourly())
 
 
 def daily_grid_report(
@@ -123,5 +123,8 @@ def consumption_drops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silent_meters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Meters that stopped reporting two days or more before the newest reading."""
-    return meter_faults.fallen_silent(Rollups.of(READINGS.read(spark, data_dir)).households())
+    """Meters that stopped reporting two days or more before the newest reading.
+
+    Those that stopped within the last 30 days are worth a visit; the others have likely left.
+    """
+    return meter_faults.fallen_silent(READINGS.read(spark, data_dir))

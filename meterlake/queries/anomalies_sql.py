@@ -148,8 +148,13 @@ HAVING count(*) FILTER (age < 7) = 7 AND earlier_days >= 7
 """
 
 SILENT_METERS = f"""
-SELECT lcl_id, last_reading, avg_daily_kwh,
-       date_diff('second', last_reading, max(last_reading) OVER ()) / 3600 AS silent_hours,
-       avg_daily_kwh * silent_hours / 24 AS unmetered_kwh
-FROM ({HOUSEHOLD_SUMMARY}) QUALIFY silent_hours >= 48
+WITH heard AS (
+    SELECT lcl_id, max(least(reading_datetime, ingested_at)) AS last_heard
+    FROM meter_readings GROUP BY lcl_id
+)
+SELECT lcl_id, last_heard AS last_reading, avg_daily_kwh,
+       date_diff('second', last_heard, max(last_heard) OVER ()) / 3600 AS silent_hours,
+       CASE WHEN silent_hours > 720 THEN 'departed' ELSE 'silent' END AS status,
+       CASE WHEN status = 'silent' THEN avg_daily_kwh * silent_hours / 24 END AS unmetered_kwh
+FROM ({HOUSEHOLD_SUMMARY}) JOIN heard USING (lcl_id) QUALIFY silent_hours >= 48
 """

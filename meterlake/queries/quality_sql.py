@@ -43,21 +43,33 @@ SELECT *, filled_slots / nullif(48 * expected_households, 0) AS completeness FRO
 GAP_FILLED_DEMAND = f"""
 WITH filled AS (
     SELECT lcl_id, time_bucket(INTERVAL 30 MINUTE, reading_datetime) AS slot,
-           {EXACT_TOTAL} AS total, count(*) AS n
+           {EXACT_TOTAL} AS total, count(*) AS n, min(reading_datetime) AS first
     FROM meter_readings GROUP BY ALL
 ),
+regular AS (
+    SELECT lcl_id, slot::DATE AS day, min(slot) AS first, max(slot) AS last
+    FROM filled GROUP BY ALL HAVING count(*) FILTER (filled.first = slot) >= 24
+),
 owed AS (
-    SELECT lcl_id, sum(total) / sum(n) AS overall,
-           unnest(range(min(slot)::DATE, max(slot)::DATE + 1, INTERVAL 30 MINUTE)) AS slot
-    FROM filled GROUP BY lcl_id
+    SELECT DISTINCT a.lcl_id, unnest(generate_series(a.first, b.last, INTERVAL 30 MINUTE)) AS slot,
+           true AS is_owed
+    FROM regular a JOIN regular b ON a.lcl_id = b.lcl_id AND b.day - a.day BETWEEN 0 AND 15
+),
+all_slots AS (
+    SELECT lcl_id, unnest(range(day, day + 1, INTERVAL 30 MINUTE)) AS slot
+    FROM (SELECT lcl_id, slot::DATE AS day FROM filled UNION SELECT lcl_id, slot::DATE FROM owed)
 ),
-usual AS (SELECT lcl_id, slot::TIME AS clock, sum(total) / sum(n) AS mean FROM filled GROUP BY ALL)
+usual AS (SELECT lcl_id, slot::TIME AS clock, sum(total) / sum(n) AS mean FROM filled GROUP BY ALL),
+overall AS (SELECT lcl_id, sum(total) / sum(n) AS any_time FROM filled GROUP BY ALL)
 SELECT slot::DATE AS reading_date, coalesce(sum(total), 0)::DOUBLE AS metered_kwh,
-       count(*) - count(total) AS missing_slots,
-       coalesce(sum(coalesce(mean, overall)) FILTER (total IS NULL), 0) AS estimated_kwh,
+       count(is_owed) FILTER (total IS NULL) AS missing_slots,
+       coalesce(sum(coalesce(mean, any_time)) FILTER (total IS NULL AND is_owed), 0)
+           AS estimated_kwh,
+       count(*) - count(total) - missing_slots AS unestimated_slots,
        metered_kwh + estimated_kwh AS filled_kwh
-FROM owed LEFT JOIN filled USING (lcl_id, slot)
-LEFT JOIN usual ON usual.lcl_id = owed.lcl_id AND clock = slot::TIME
+FROM all_slots LEFT JOIN filled USING (lcl_id, slot) LEFT JOIN owed USING (lcl_id, slot)
+JOIN overall USING (lcl_id)
+LEFT JOIN usual ON usual.lcl_id = all_slots.lcl_id AND clock = slot::TIME
 GROUP BY 1
 """
 

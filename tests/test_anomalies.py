@@ -3,9 +3,11 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterlake.operators import anomalies, gaps, meter_faults, robust_anomalies
 from meterlake.operators.rollups import Rollups, household_days
+from meterlake.sources.inputs import READINGS
 from tests.builders import DAY, HALF_HOUR, HOUR, at, frame, reading, readings_frame, rows_of, series
 
 START = at("2024-01-01")
@@ -95,8 +97,17 @@ def test_drop_takes_a_full_week_strictly_below_half(spark):
 def test_meter_is_silent_from_two_days_behind_the_newest_reading(spark):
     last_seen = {"silent": START, "slow": START + HALF_HOUR, "live": START + 2 * DAY}
     readings = readings_frame(spark, [reading(name, time, 6) for name, time in last_seen.items()])
-    found = meter_faults.fallen_silent(Rollups.of(readings).households())
-    assert rows_of(found) == [("silent", START, 6, 48, 12)]
+    assert rows_of(meter_faults.fallen_silent(readings)) == [("silent", START, 6, 48, "silent", 12)]
+
+
+def test_misdated_reading_silences_nobody_and_long_silence_is_departure(spark):
+    now = START + 40 * DAY
+    misdated = reading("odd", "2052-01-01", 1, landed=now)
+    readings = readings_frame(spark, [reading("gone", START, 6), reading("live", now, 1), misdated])
+    found = meter_faults.fallen_silent(readings)
+    assert rows_of(found) == [("gone", START, 6, 960, "departed", None)]
+    later = meter_faults.fallen_silent(readings, as_of=now + 3 * DAY)
+    assert rows_of(later.where("status = 'silent'"), "lcl_id") == [("live",), ("odd",)]
 
 
 def test_gap_is_found_counted_and_filled_with_the_usual_use(spark):
@@ -107,7 +118,29 @@ def test_gap_is_found_counted_and_filled_with_the_usual_use(spark):
     shares = dict(rows_of(gaps.completeness_by_day(readings), "reading_date", "completeness"))
     assert list(shares.values()) == pytest.approx([47 / 48, 0, 1])
     assert rows_of(gaps.demand_with_gaps_filled(readings)) == [
-        (date(2024, 1, 1), 47, 1, 3, 50),
-        (date(2024, 1, 2), 0, 48, 50, 50),
-        (date(2024, 1, 3), 50, 0, 0, 50),
+        (date(2024, 1, 1), 47, 1, 3, 0, 50),
+        (date(2024, 1, 2), 0, 48, 50, 0, 50),
+        (date(2024, 1, 3), 50, 0, 0, 0, 50),
     ]
+
+
+def test_fill_comes_close_to_the_energy_that_was_removed(spark, sample_dir):
+    readings = READINGS.read(spark, sample_dir)
+    day, hour = F.day("reading_datetime"), F.hour("reading_datetime")
+    lost = (day % 10 == 4) | (day % 10 == 8) & hour.between(16, 21)
+    removed = lost & ~F.col("lcl_id").isin("", "EM00000000")
+
+    def estimate(rows) -> float:
+        return gaps.demand_with_gaps_filled(rows).agg(F.sum("estimated_kwh")).first()[0]
+
+    restored = estimate(readings.where(~removed)) - estimate(readings)
+    assert restored == pytest.approx(readings.where(removed).agg(F.sum("kwh")).first()[0], rel=0.15)
+
+
+def test_stray_shared_and_misdated_readings_count_but_cause_no_estimate(spark):
+    steady = series("A", START, HALF_HOUR, [1] * 96)
+    stray = series("", START, 9 * DAY, [1, 1, 1])
+    shared = series("EM00000000", "2024-01-01 00:07:13", 1.5 * HALF_HOUR, [1] * 64)
+    readings = readings_frame(spark, [*steady, *stray, *shared, reading("A", "2052-01-01", 1)])
+    totals = gaps.demand_with_gaps_filled(readings).groupBy().sum()
+    assert rows_of(totals) == [(164, 0, 0, 4 * 47 + 32, 164)]
