@@ -46,7 +46,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     prepared = messages.withColumn("id_end", F.when(value.rlike(_PLAIN_MESSAGE), closing_quote))
     decoded = computed_once(
         prepared.withColumn("items", F.when(id_end.isNull(), _parse(value))),
-        reading=F.when(id_end.isNull(), _parsed_reading("items")).otherwise(_cut(value, id_end)),
+        reading=F.when(id_end.isNull(), _parsed_reading(value)).otherwise(_cut(value, id_end)),
     )
     reason = (
         F.when(F.isnull("reading"), "not_json")
@@ -69,16 +69,20 @@ def _parse(value: Column) -> Column:
     return F.from_json(framed, f"array<{MESSAGE_SCHEMA}>", {"allowSingleQuotes": "false"})
 
 
-def _parsed_reading(items: str) -> Column:
+def _parsed_reading(value: Column) -> Column:
     """A parsed message's reading with a null for each faulty field; null if it is no object."""
-    body, end = F.get(items, 0), F.get(items, 1)
+    body, end = F.get("items", 0), F.get("items", 1)
     energy = body.energy_consumption
+    # A double may lie across a tie from its text, so the digits are read again where they matter.
+    exact = F.from_json(value, f"energy_consumption decimal(38,{KWH_DIGITS})").energy_consumption
+    rounded = F.when(energy.between(1e-6, 1e15), exact.cast("double"))
     reading = _reading(
         F.when(body.household_id.isNotNull(), text.stored_id(body.household_id)),
         text.message_time(body.timestamp),
-        F.when(is_finite(energy) & (energy >= 0), F.round(energy, KWH_DIGITS)),
+        F.when(is_finite(energy) & (energy >= 0), F.coalesce(rounded, F.round(energy, KWH_DIGITS))),
     )
-    return F.when(body.isNotNull() & (end.timestamp == _END_MARK), reading)
+    is_whole = (F.array_size("items") == 2) & (end.timestamp == _END_MARK)
+    return F.when(body.isNotNull() & is_whole, reading)
 
 
 def _cut(value: Column, id_end: Column) -> Column:

@@ -29,7 +29,7 @@ def test_each_fault_gets_the_first_reason_that_applies(spark):
         "not_json": [
             None, b"", b" ", b"null", b'"text"', b"[" + body() + b"]", body()[:-1], body() + body(),
             body() + b"," + body(), body() + b"]", body().replace(b'"', b"'"), body(energy="01"),
-            body().replace(b"A", b"\xff"),
+            body().replace(b"A", b"\xff"), body() + b',{"timestamp":"meterlake: end of message"}',
         ],
         "no_household": [b"{}", body("null", "null"), body().replace(b"household", b"Household")],
         "bad_time": [
@@ -50,6 +50,8 @@ def test_unusual_but_valid_messages_give_their_reading(spark):
     expected = {
         body(energy="2"): ("A", 2),
         body(energy="12.345e-2"): ("A", 0.1235),
+        body(energy="0.12344999999999999999"): ("A", 0.1234),
+        body(energy="1e-999999999"): ("A", 0),
         body(energy="-0.0"): ("A", 0),
         body('" a\\tb\\u00a0"'): ("ab", 0.5),
         body('" "'): ("", 0.5),
