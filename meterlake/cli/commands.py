@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.cli.options import (
     DATABASE,
+    DECLARED,
     LISTING,
     MULTILINE,
+    NEXT_DAY,
     RAW,
+    RETRY_DELAY,
     SOURCE,
     TOPIC,
     WAREHOUSE,
@@ -34,14 +37,19 @@ from meterlake.plans import (
     gates,
     incremental,
     loading,
+    next_day,
     summaries,
     training,
 )
+from meterlake.plans.daily_chain import run_daily_chain
 from meterlake.plans.dashboard import Dashboard
+from meterlake.plans.folding import fold_raw
+from meterlake.plans.intake import take_in_dumps
 from meterlake.plans.publish import publish_csv
 from meterlake.queries.listing import QUERIES
-from meterlake.sources import exports, files, inputs
+from meterlake.sources import exports, files, inputs, tables
 from meterlake.sources.topics import MESSAGES_PER_BATCH, topic_at
+from meterlake.sources.warehouse import LOADS_PER_FOLD, Warehouse
 from meterlake.streaming import scoring
 from meterlake.streaming.runner import BATCH_INTERVAL, StreamSetup
 
@@ -62,6 +70,8 @@ CHARTS = {
     if not name.startswith("_")
 }
 MODELS = {"households": training.train_household_demand, "grid": training.train_grid_load}
+_LINES = option("--lines", "a Parquet table of dump lines", required=True)
+_ALERT_SHARE = option("--alert-share", "the threshold", type=float, default=ALERT_SHARE)
 
 
 def command(*options: Option, epilog: str | None = None) -> Callable:
@@ -85,7 +95,7 @@ def _described(functions: dict[str, Callable]) -> str:
 
 @command(WAREHOUSE, DATABASE)
 def set_up(spark: SparkSession, args: Namespace) -> dict:
-    """Create or refresh the catalog's tables and KPI view."""
+    """Create the catalog's tables and KPI view."""
     return {"view": catalog.set_up_catalog(warehouse_of(spark, args), args.database)}
 
 
@@ -116,7 +126,8 @@ def publish(spark: SparkSession, args: Namespace) -> dict:
     RAW,
     option("--progress", "where progress is saved, if not in the warehouse"),
     option("--interval", "the time between batches", default=BATCH_INTERVAL),
-    option("--batch-size", "Kafka messages per batch", type=int, default=MESSAGES_PER_BATCH),
+    option("--batch-size", "messages per batch", type=int, default=MESSAGES_PER_BATCH),
+    option("--fold-every", "batches between folds; 0 for none", type=int, default=LOADS_PER_FOLD),
     option("--alert-share", "for alerts: the threshold", type=float, default=scoring.ALERT_SHARE),
     flag("--log-batches", "for landing: keep each batch's throughput in the batch log"),
     flag("--once", "work off the messages that are there, then stop"),
@@ -124,7 +135,7 @@ def publish(spark: SparkSession, args: Namespace) -> dict:
 )
 def stream(spark: SparkSession, args: Namespace) -> dict:
     """Run a stream from the topic into the warehouse."""
-    warehouse = warehouse_of(spark, args)
+    warehouse = Warehouse(spark, args.warehouse, args.fold_every)
     setup = StreamSetup(
         topic_at(args.topic, args.batch_size),
         warehouse,
@@ -140,7 +151,7 @@ def stream(spark: SparkSession, args: Namespace) -> dict:
 @command(
     WAREHOUSE,
     option("--readings", "a Parquet table of clean readings", required=True),
-    option("--name", "the load's name, under which it can be repeated safely", required=True),
+    option("--name", "a new name, under which a load that broke off is repeated", required=True),
 )
 def load(spark: SparkSession, args: Namespace) -> dict:
     """Add clean readings to the raw table."""
@@ -148,7 +159,7 @@ def load(spark: SparkSession, args: Namespace) -> dict:
     return {"loaded": loading.load_readings(readings, warehouse_of(spark, args), args.name)}
 
 
-@command(WAREHOUSE, option("--lines", "a Parquet table of dump lines", required=True), *LISTING)
+@command(WAREHOUSE, _LINES, *LISTING)
 def load_dumps(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add the daily dumps not seen before to the raw table, and list them, refused ones first."""
     lines = inputs.DUMP_LINES.read_path(spark, args.lines)
@@ -156,13 +167,35 @@ def load_dumps(spark: SparkSession, args: Namespace) -> DataFrame:
     return report.orderBy(report.refused.desc(), "file_id")
 
 
+@command(WAREHOUSE, option("--folder", "the CSV dump files", required=True), DECLARED, *LISTING)
+def intake(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Verify a folder of dump files, load the sound ones once and quarantine the rest."""
+    declared = inputs.DUMP_FILES.read_path(spark, args.declared)
+    return take_in_dumps(args.folder, declared, warehouse_of(spark, args)).orderBy("file_id")
+
+
 # Whole runs.
 
 
-@command(WAREHOUSE, RAW, option("--source", "a further path that must exist"), *LISTING)
+@command(WAREHOUSE, RAW, option("--source", "a path that must exist too"), RETRY_DELAY, *LISTING)
 def daily(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check the data, rebuild summaries, anomalies and forecast, and count all tables."""
-    return flows.run_daily(warehouse_of(spark, args), args.raw, source=args.source)
+    warehouse, delay = warehouse_of(spark, args), args.retry_delay
+    return flows.run_daily(warehouse, args.raw, source=args.source, retry_delay_seconds=delay)
+
+
+@command(WAREHOUSE, _LINES, DECLARED, DATABASE, _ALERT_SHARE, RETRY_DELAY, *LISTING)
+def daily_chain(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Verify and load the dumps, update summaries, findings and forecasts, and list the report."""
+    report = run_daily_chain(
+        inputs.DUMP_FILES.read_path(spark, args.declared),
+        inputs.DUMP_LINES.read_path(spark, args.lines),
+        warehouse_of(spark, args),
+        database=args.database,
+        alert_share=args.alert_share,
+        retry_delay_seconds=args.retry_delay,
+    )
+    return report.orderBy(report.reading_date.desc())
 
 
 @command(SOURCE, TOPIC, WAREHOUSE, DATABASE, MULTILINE, *LISTING)
@@ -222,7 +255,7 @@ def forecast(spark: SparkSession, args: Namespace) -> dict:
     return forecasting.build_forecast(*readings_and_warehouse(spark, args), args.horizon)
 
 
-@command(WAREHOUSE, RAW, option("--alert-share", "the threshold", type=float, default=ALERT_SHARE))
+@command(WAREHOUSE, RAW, _ALERT_SHARE)
 def grid_report(spark: SparkSession, args: Namespace) -> dict:
     """Rebuild the daily grid report, with an alert where too many readings are Critical."""
     readings, warehouse = readings_and_warehouse(spark, args)
@@ -236,6 +269,22 @@ def train(spark: SparkSession, args: Namespace) -> dict:
     return {"model_path": trained.model_path, **trained.errors}
 
 
+@command(WAREHOUSE, RAW, *NEXT_DAY)
+def train_next_day(spark: SparkSession, args: Namespace) -> dict:
+    """Train the household demand model on all dates and store it for publishing."""
+    readings, warehouse = readings_and_warehouse(spark, args)
+    model_dir = args.models or next_day.default_model_dir(warehouse)
+    return next_day.train_model(readings, model_dir, args.last_date)
+
+
+@command(WAREHOUSE, RAW, *NEXT_DAY)
+def publish_next_day(spark: SparkSession, args: Namespace) -> dict:
+    """Store each active household's forecast for tomorrow, from the newest stored model."""
+    readings, warehouse = readings_and_warehouse(spark, args)
+    model_dir = args.models or next_day.default_model_dir(warehouse)
+    return {"published": next_day.publish_forecasts(readings, warehouse, model_dir, args.last_date)}
+
+
 @command(WAREHOUSE, RAW, option("--count", "segments", type=int, default=SEGMENTS), *LISTING)
 def segments(spark: SparkSession, args: Namespace) -> DataFrame:
     """Group households by the shape of their day, store the centres and list the members."""
@@ -245,6 +294,25 @@ def segments(spark: SparkSession, args: Namespace) -> DataFrame:
 # Upkeep.
 
 
+@command(WAREHOUSE, *LISTING)
+def fold(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fold the raw table's batches into month files, and list rows and files before and after."""
+    return fold_raw(warehouse_of(spark, args))
+
+
+@command(WAREHOUSE)
+def superseded(spark: SparkSession, args: Namespace) -> dict:
+    """List the folders that folds have replaced but left on disk, which may be deleted."""
+    warehouse = warehouse_of(spark, args)
+    left = [
+        warehouse.folder(table.name, part)
+        for table in vars(tables).values()
+        if isinstance(table, tables.Table) and table.by_load
+        for part in warehouse.superseded(table)
+    ]
+    return {"folders": left}
+
+
 @command(WAREHOUSE, RAW)
 def compact(spark: SparkSession, args: Namespace) -> dict:
     """Update the compacted table, which has one reading per household and time."""

@@ -1,13 +1,13 @@
 """The options that several commands share, and what they stand for."""
 
 from argparse import Namespace
+from datetime import date
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.plans.catalog import DEFAULT_DATABASE
-from meterlake.sources import tables
-from meterlake.sources.inputs import READINGS
+from meterlake.plans.flows import RETRY_DELAY_SECONDS
 from meterlake.sources.warehouse import Warehouse
 
 
@@ -35,6 +35,15 @@ TOPIC = option("--topic", "kafka://host:port/name, or a folder of messages", req
 SOURCE = option("--source", "the CSV export", required=True)
 MULTILINE = flag("--multiline", "quoted fields may hold line breaks; files then cannot be split")
 DATABASE = option("--database", "the catalog database", default=DEFAULT_DATABASE)
+DECLARED = option("--declared", "a Parquet table of the collectors' declarations", required=True)
+RETRY_DELAY = option(
+    "--retry-delay", "seconds before a failed stage is retried", type=float,
+    default=RETRY_DELAY_SECONDS,
+)
+NEXT_DAY = (
+    option("--models", "the folder of trained models, if not in the warehouse"),
+    option("--last-date", "the last date to use, if not the latest", type=date.fromisoformat),
+)
 # For commands whose outcome is a table.
 LISTING = (
     option("--rows", "how many rows to print", type=int, default=20),
@@ -50,4 +59,4 @@ def warehouse_of(spark: SparkSession, args: Namespace) -> Warehouse:
 def readings_and_warehouse(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Warehouse]:
     """What most batch jobs take: the readings of ``--raw`` or of the warehouse, and the latter."""
     warehouse = warehouse_of(spark, args)
-    return READINGS.read_path(spark, args.raw or warehouse.path(tables.RAW)), warehouse
+    return warehouse.readings(args.raw), warehouse

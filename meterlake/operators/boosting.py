@@ -15,22 +15,27 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.calendar import is_weekend
 
+# How many days, up to and including the latest, the features look back over.
+HISTORY_DAYS = 28
 # Keeps ratios finite on days without use.
 _FLOOR_KWH = 0.01
-# Outages and spikes cannot be foreseen. Departures are learned up to a factor of this size.
-_LARGEST_DEPARTURE = math.log(1.5)
 _EXAMPLES_PER_TASK = 1_000_000
 _FEWEST_TASKS = 4
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The size of the model."""
+    """The size of the model, and how far it follows extremes.
+
+    Outages and spikes cannot be foreseen. So a day that departs from its series' level by more than
+    the factor ``largest_departure`` is learned as departing by just that; infinity turns this off.
+    """
 
     trees: int = 12
     depth: int = 3
     step_size: float = 0.15
     min_leaf_examples: int = 20
+    largest_departure: float = 1.5
     seed: int = 1
 
 
@@ -46,13 +51,13 @@ def next_day_examples(days: DataFrame, series: str) -> DataFrame:
     def mean(value: Column, first: int, last: int = 0) -> Column:
         return F.avg(value).over(by_date.rangeBetween(first, last))
 
-    weekend_mean = mean(F.when(is_weekend(date) == 1, kwh), -27)
-    weekday_mean = mean(F.when(is_weekend(date) == 0, kwh), -27)
+    weekend_mean = mean(F.when(is_weekend(date) == 1, kwh), 1 - HISTORY_DAYS)
+    weekday_mean = mean(F.when(is_weekend(date) == 0, kwh), 1 - HISTORY_DAYS)
     recent = {
         "previous_kwh": kwh,
         "last_three_days": mean(kwh, -2),
         "last_week": mean(kwh, -6),
-        "last_four_weeks": mean(kwh, -27),
+        "last_four_weeks": mean(kwh, 1 - HISTORY_DAYS),
         "a_week_before": mean(kwh, -6, -6),
         "same_kind_of_day": F.when(is_weekend(tomorrow) == 1, weekend_mean).otherwise(weekday_mean),
     }
@@ -65,7 +70,7 @@ def next_day_examples(days: DataFrame, series: str) -> DataFrame:
         *[value.alias(name) for name, value in recent.items()],
     )
     inputs = {f"{name}_ratio": F.coalesce(_departure(name), F.lit(0.0)) for name in recent} | {
-        "completeness": F.col("completeness"),
+        "completeness": F.coalesce("completeness", F.lit(1.0)),
         "size": F.log1p("level_kwh"),
         "weekday": F.weekday(date),
         "month": F.month(date),
@@ -88,7 +93,7 @@ def train(
     count = known.count()
     if not count:
         return None
-    limit = F.lit(_LARGEST_DEPARTURE)
+    limit = F.lit(math.log(settings.largest_departure))
     # A fixed layout makes the model depend on the examples alone, not on how they were stored.
     tasks = max(math.ceil(count / _EXAMPLES_PER_TASK), _FEWEST_TASKS)
     laid_out = (

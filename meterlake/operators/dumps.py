@@ -5,17 +5,21 @@ from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions import computed_once
+from meterlake.functions import ColumnOrName, computed_once
+from meterlake.functions.calendar import SLOTS_PER_DAY
+from meterlake.functions.energy import to_kwh
 from meterlake.functions.text import ascii_lower, csv_fields, trimmed, unquoted
 from meterlake.operators.cleansing import clean_fields
+from meterlake.operators.gaps import filled_slots
 from meterlake.operators.lookup import Lookup
 from meterlake.sources.csv_export import HEADER_NAMES
 from meterlake.sources.scratch import materialize_measured
 
 LINES_PER_BLOCK = 8192
+SOUND = "ok"
 
 # The column that holds each required field's position in a file.
 _POSITIONS = {"id_text": "id_column", "datetime_text": "time_column", "kwh_text": "kwh_column"}
@@ -27,12 +31,11 @@ def check_headers(lines: DataFrame) -> DataFrame:
     ``scanned_lines`` counts the lines after the header, ``data_lines`` those that are not empty.
     """
     is_header = F.col("line_no") == 1
-    names = F.transform(csv_fields("line_text"), lambda field: trimmed(unquoted(field)))
     positions = [
         F.nullif(F.array_position("names", HEADER_NAMES[field]), F.lit(0)).cast("int").alias(column)
         for field, column in _POSITIONS.items()
     ]
-    headers = computed_once(lines.where(is_header), names=names).select(
+    headers = computed_once(lines.where(is_header), names=_header_names("line_text")).select(
         "file_id", F.col("line_text").alias("header"), *positions
     )
     sizes = lines.groupBy("file_id").agg(
@@ -75,14 +78,8 @@ def check_integrity(
             F.when(F.count("*") == 1, F.max(F.sha2("content", 256))).alias("sha256"),
         )
     )
-    status = (
-        F.when(F.col("file_name").isNull(), "unlisted")
-        .when(F.col("line_count") == 0, "missing")
-        .when(F.col("line_count") != F.col("declared_lines"), "wrong_length")
-        .when(F.col("sha256") != ascii_lower("declared_sha256"), "wrong_checksum")
-        .otherwise("ok")
-    )
-    needs_digest = (status == "ok") & F.isnull("sha256") & F.isnotnull("declared_sha256")
+    status = _first_fault().otherwise(SOUND)
+    needs_digest = (status == SOUND) & F.isnull("sha256") & F.isnotnull("declared_sha256")
     files, found = materialize_measured(
         declared.join(arrived, "file_id", "full").fillna(0, ["line_count", "size_bytes"]),
         long_files=F.count_if(needs_digest),
@@ -97,6 +94,55 @@ def check_integrity(
     return files.select("file_id", "file_name", "line_count", "size_bytes", status.alias("status"))
 
 
+def check_files(declared: DataFrame, delivered: DataFrame, sound: str = SOUND) -> DataFrame:
+    """Like :func:`check_integrity` for whole files, which can also fail as ``bad_header``.
+
+    Of several files with one id only the newest is looked at. One without an id is unlisted.
+    """
+    same_dump = Window.partitionBy("file_id", F.when(F.isnull("file_id"), F.col("path")))
+    age = F.row_number().over(same_dump.orderBy(F.desc("modified"), "path"))
+    header = F.make_valid_utf8(F.substring_index(F.col("content").cast("string"), "\n", 1))
+    absent = F.array_except(F.lit(list(HEADER_NAMES.values())), _header_names(header))
+    status = _first_fault().when(F.size(absent) > 0, "bad_header").otherwise(sound)
+    return (
+        delivered.withColumn("age", age)
+        .where("age = 1")
+        .withColumn("size_bytes", F.octet_length("content").cast("bigint"))
+        .withColumn("sha256", F.sha2("content", 256))
+        .join(declared, "file_id", "full")
+        .fillna(0, ["line_count", "size_bytes"])
+        .withColumn("status", status)
+    )
+
+
+def loaded_figures(readings: DataFrame, declared: DataFrame) -> DataFrame:
+    """Per file: its readings, their kWh, and the half hours of its date that its ids lack."""
+    filled = F.when(F.col("reading_date") == F.col("dump_date"), F.bit_count("slots")).otherwise(0)
+    return (
+        filled_slots(readings, "file_id")
+        .join(declared.select("file_id", "dump_date"), "file_id")
+        .groupBy("file_id")
+        .agg(
+            F.sum("reading_count").alias("loaded_rows"),
+            to_kwh(F.sum("ticks")).alias("loaded_kwh"),
+            (F.count_distinct("lcl_id") * SLOTS_PER_DAY - F.sum(filled)).alias("missing_slots"),
+        )
+    )
+
+
+def _first_fault() -> Column:
+    return (
+        F.when(F.col("file_name").isNull(), "unlisted")
+        .when(F.col("line_count") == 0, "missing")
+        .when(F.col("line_count") != F.col("declared_lines"), "wrong_length")
+        .when(F.col("sha256") != ascii_lower("declared_sha256"), "wrong_checksum")
+    )
+
+
+def _header_names(header: ColumnOrName) -> Column:
+    return F.transform(csv_fields(header), lambda field: trimmed(unquoted(field)))
+
+
 def _blocks(lines: DataFrame, lines_per_block: int) -> DataFrame:
     """The ``content`` of each stretch of a file's line numbers."""
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).line_text

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import calendar
@@ -45,6 +45,18 @@ def inventory_by_month(readings: DataFrame) -> DataFrame:
     )
 
 
+def inventory_by_household_month(readings: DataFrame) -> DataFrame:
+    """What a readings table holds of each household in each month."""
+    month = calendar.year_month("reading_datetime").alias("year_month")
+    return readings.groupBy("lcl_id", month).agg(
+        F.count("*").alias("reading_count"),
+        F.count_distinct("reading_datetime").alias("distinct_times"),
+        to_kwh(F.sum(to_ticks("kwh"))).alias("total_kwh"),
+        F.min("reading_datetime").alias("first_reading"),
+        F.max("reading_datetime").alias("last_reading"),
+    )
+
+
 def layer_parity(readings: DataFrame, layers: dict[str, DataFrame]) -> DataFrame:
     """Set each named summary table beside the raw readings, month by month."""
     month = (F.col("year") * 100 + F.col("month")).alias("year_month")
@@ -70,6 +82,22 @@ def layer_parity(readings: DataFrame, layers: dict[str, DataFrame]) -> DataFrame
     )
 
 
+def daily_parity(readings: DataFrame, hourly: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per date in any of the three: the readings that each counts, and whether all agree."""
+
+    def counts(rows: DataFrame, time: str, count: Column, name: str) -> DataFrame:
+        return rows.groupBy(F.to_date(time).alias("reading_date")).agg(count.alias(name))
+
+    summed, raw = F.sum("reading_count"), F.col("raw_count")
+    return (
+        counts(readings, "reading_datetime", F.count("*"), "raw_count")
+        .join(counts(hourly, "reading_hour", summed, "hourly_count"), "reading_date", "full")
+        .join(counts(daily, "reading_date", summed, "daily_count"), "reading_date", "full")
+        .fillna(0)
+        .withColumn("in_parity", (raw == F.col("hourly_count")) & (raw == F.col("daily_count")))
+    )
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """The number of rows in each named table."""
     counts = [

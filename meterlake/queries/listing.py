@@ -10,6 +10,7 @@ from meterlake.queries import (
     dashboard,
     estimates,
     forecasts,
+    grid,
     households,
     ingest,
     maintenance,
@@ -21,7 +22,7 @@ from meterlake.queries import (
 
 _MODULES = (
     ingest, streams, summaries, maintenance, dashboard, households,
-    anomalies, forecasts, models, estimates, quality,
+    anomalies, forecasts, models, estimates, quality, grid,
 )
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {

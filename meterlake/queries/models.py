@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.calendar import time_on
 from meterlake.operators import unusual_days
-from meterlake.plans import training
+from meterlake.plans import next_day, training
 from meterlake.sources.inputs import READINGS
+from meterlake.sources.tables import NEXT_DAY_FORECASTS
 from meterlake.sources.warehouse import Warehouse
 
 
@@ -19,6 +20,18 @@ def boosted_household_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_household_demand(readings, Warehouse.scratch(spark)).tested
 
 
+def boosted_forecast_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and store the demand model, then publish tomorrow's forecasts from the stored one.
+
+    A household gets a forecast if it reported in the last week, whose mean stands beside it.
+    """
+    warehouse, readings = Warehouse.scratch(spark), READINGS.read(spark, data_dir)
+    model_dir, last_date = next_day.default_model_dir(warehouse), next_day.latest_date(readings)
+    next_day.train_model(readings, model_dir, last_date)
+    next_day.publish_forecasts(readings, warehouse, model_dir, last_date)
+    return warehouse.read(NEXT_DAY_FORECASTS).drop("generated_at")
+
+
 def boosted_grid_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly load per meter of the last 30 days, as predicted a day ahead.
 

@@ -11,7 +11,7 @@ from meterlake.cli.main import main
 from meterlake.cli.streams import STREAMS
 from meterlake.plans.loading import load_readings
 from meterlake.sources import inputs
-from meterlake.sources.tables import LIVE_HOUSEHOLD
+from meterlake.streaming.summaries import read_households
 from tests.builders import CSV_HEADER, DAY, data_files, readings_frame, rows_of, series
 
 
@@ -92,7 +92,7 @@ def test_household_stream_counts_once_what_is_both_landed_and_on_the_topic(site,
     load_readings(earlier, warehouse, "earlier")
     run("stream", "landing", *places)
     run("stream", "households", *places)
-    live = rows_of(warehouse.read(LIVE_HOUSEHOLD), "lcl_id", "reading_count", "streamed_count")
+    live = rows_of(read_households(warehouse), "lcl_id", "reading_count", "streamed_count")
     assert live == [("North", 42, 40), ("South", 40, 40)]
 
 
@@ -106,7 +106,7 @@ def test_every_chart_has_rows(site, tmp_path, chart):
     [
         ([], {"total_kwh": 848, "total_households": 2, "critical_anomalies": 1}),
         (["--year", 2024, "--month", 1], {"total_kwh": 651, "future_demand_kwh": None}),
-        (["--year", 2023], {"total_kwh": None, "total_anomalies": 0}),
+        (["--year", 2023], {"total_kwh": None, "total_anomalies": 0, "total_households": 0}),
         (["--tier", "High Consumer"], {"total_households": 1}),
         (["--search", "SOUTH"], {"total_households": 1, "total_anomalies": 0}),
     ],
@@ -141,6 +141,21 @@ def test_parity_and_segments_are_listed(site, awkward_dir, tmp_path):
     assert "distance" in run("segments", "--raw", raw, "--warehouse", tmp_path / "warehouse")
 
 
+def test_forecasts_are_published_only_after_training(on_site_readings, caplog):
+    run("publish-next-day", *on_site_readings, status=1)
+    assert "No model found" in caplog.text
+    note = json.loads(run("train-next-day", *on_site_readings, "--last-date", "2024-02-01"))
+    assert note["last_date"] == "2024-02-01"
+    assert json.loads(run("publish-next-day", *on_site_readings)) == {"published": 2}
+
+
+def test_fold_lists_its_months(site, tmp_path):
+    into = ["--warehouse", tmp_path / "warehouse"]
+    run("stream", "landing", "--topic", site / "topic", "--once", *into)
+    assert [month["rows_after"] for month in listed(tmp_path, "fold", *into)] == [62, 18]
+    assert json.loads(run("superseded", *into)) == {"folders": []}
+
+
 def test_command_leaves_a_running_session_as_it_is(spark, site):
     assert spark.conf.get("spark.sql.session.timeZone") == "America/New_York"
 
@@ -151,6 +166,6 @@ def test_query_is_listed(spark, awkward_dir):
 
 
 def test_missing_input_ends_with_a_message_and_a_failing_status(site, tmp_path, caplog):
-    run("daily", "--warehouse", tmp_path, status=1)
+    run("daily", "--warehouse", tmp_path, "--retry-delay", 0, status=1)
     run("stream", "scoring", "--topic", site / "topic", "--warehouse", tmp_path, status=1)
     assert "Source not found" in caplog.text and "baselines not found" in caplog.text

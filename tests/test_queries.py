@@ -6,13 +6,14 @@ import pytest
 
 from meterlake.plans.gates import GateError
 from meterlake.queries.listing import QUERIES
-from tests.comparison import assert_same_rows, plan_of, run_sql
+from tests.comparison import assert_same_rows, run_sql
 
 # These are tested against brute force or held-out data instead.
 WITHOUT_SQL = {
     "approx_active_households",
     "approx_load_quantiles",
     "approx_tercile_tiers",
+    "boosted_forecast_publish_job",
     "boosted_grid_load",
     "boosted_household_demand",
     "learned_unusual_days",
@@ -27,13 +28,32 @@ def sql_of(name: str) -> str:
     return getattr(import_module(f"{QUERIES[name].__module__}_sql"), name.upper())
 
 
+@pytest.fixture
+def executed_plans(spark, monkeypatch) -> list[str]:
+    """The plans of all that is written, checkpointed or collected, also inside jobs and streams."""
+    plans, frame_type = [], type(spark.range(0))
+
+    def recording(action):
+        def record_and_run(rows, *arguments):
+            plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+            return action(rows, *arguments)
+
+        return record_and_run
+
+    for name in ("checkpoint", "collect", "toArrow"):
+        monkeypatch.setattr(frame_type, name, recording(getattr(frame_type, name)))
+    monkeypatch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
+    return plans
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL))
-def test_query_matches_its_sql(spark, request, name, data):
+def test_query_matches_its_sql(spark, request, executed_plans, name, data):
     data_dir = request.getfixturevalue(data)
     result = QUERIES[name](spark, data_dir)
     assert_same_rows(result, run_sql(data_dir, sql_of(name)))
-    assert not [step for step in UNSCALABLE_STEPS if step in plan_of(result)]
+    assert executed_plans
+    assert not [step for step in UNSCALABLE_STEPS for plan in executed_plans if step in plan]
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
