@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 
 from meterlake.functions import computed_once
 from meterlake.functions.text import ascii_lower
-from meterlake.llm.expressions import NOT_ALPHANUMERIC, or_empty, split_words, word_windows
+from meterlake.llm.expressions import (
+    NOT_ALPHANUMERIC,
+    decodable,
+    or_empty,
+    split_words,
+    word_windows,
+)
 from meterlake.llm.frames import document_key, enclosed, settle
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -137,7 +143,7 @@ def _scans(windows: DataFrame, settings: ContaminationSettings) -> Iterator[Colu
         owners = defaultdict(list)
         for window, item_id in part.collect():
             owners[window].append(item_id)
-        yield _scanner(windows.sparkSession.sparkContext.broadcast(dict(owners)))(or_empty("text"))
+        yield _scanner(windows.sparkSession.sparkContext.broadcast(dict(owners)))(decodable("text"))
 
 
 def _scanner(shared_windows):

@@ -21,6 +21,11 @@ def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(as_column(text).cast("string"), F.lit(""))
 
 
+def decodable(text: ColumnOrName) -> Column:
+    """Like :func:`or_empty`, with U+FFFD for bytes that are not UTF-8, which Python would refuse."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, also if a lambda in the body reads it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

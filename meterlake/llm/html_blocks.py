@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterlake.llm.expressions import or_empty
+from meterlake.llm.expressions import decodable
 
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
@@ -58,7 +58,7 @@ def text_blocks(html: str) -> Column:
     def split(pages: pa.Array) -> pa.Array:
         return pa.array([_Splitter().blocks_of(page.as_py()) for page in pages], _BLOCKS_TYPE)
 
-    return split(or_empty(html))
+    return split(decodable(html))
 
 
 @dataclass(eq=False)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterlake.llm.expressions import or_empty
+from meterlake.llm.expressions import decodable
 
 # A term that ends in this is a stem: it matches all words that begin so.
 STEM_MARK = "*"
@@ -70,7 +70,7 @@ def find_terms(text: str, terms: Sequence[str], exceptions: Sequence[str] = ())
             yield pa.array([_find(text.as_py(), automaton) for text in texts], _FINDS_TYPE)
 
     # Otherwise Spark would run it a second time for a filter on its result.
-    return find.asNondeterministic()(or_empty(text))
+    return find.asNondeterministic()(decodable(text))
 
 
 def _words(text: str) -> list[str]:

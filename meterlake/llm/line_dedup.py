@@ -19,7 +19,7 @@ from meterlake.llm.frames import document_key, enclosed, settle
 from meterlake.llm.simhash import SimHashSettings
 
 # Latin-1 other than letters and digits, Unicode's punctuation and symbols, and CJK punctuation.
-_SEPARATOR = r"[{} -⯿　-〿]".format(
+_SEPARATOR = r"[{}\u2000-\u2bff\u3000-\u303f]".format(
     "".join(f"\\x{code:02x}" for code in range(256) if not chr(code).isalnum())
 )
 # What a line weighs in a tile besides its words, which bounds the number of lines in one.

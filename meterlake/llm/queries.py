@@ -174,18 +174,19 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, and its first and last training step."""
-    docs = DOCUMENTS.read(spark, data_dir)
-    sized = settle(docs.select("doc_id", "source", word_count("text").alias("size")))
+    docs = DOCUMENTS.read(spark, data_dir).withColumn("row_id", F.monotonically_increasing_id())
+    sized = settle(docs.select("row_id", "doc_id", "source", word_count("text").alias("size")))
     schedules = curriculum.rotating_schedules(sized, SOURCE_CURVES)
     allocation = settle(curriculum.allocate(sized, "size", schedules))
     steps = with_position(settle(curriculum.training_order(allocation)), "step", first=0)
-    uses = steps.groupBy("doc_id").agg(
+    uses = steps.groupBy("row_id").agg(
         F.sum("size").alias("taken"),
         F.min("step").alias("first_step"),
         F.max("step").alias("last_step"),
     )
     return (
-        allocation.select("row.doc_id", "size", "source_size", "target")
-        .join(uses, "doc_id", "left")
+        allocation.select("row.row_id", "row.doc_id", "size", "source_size", "target")
+        .join(uses, "row_id", "left")
         .fillna({"taken": 0})
+        .drop("row_id")
     )

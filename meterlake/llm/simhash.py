@@ -5,7 +5,7 @@ is sparse: a word votes on the 16 bits of one block, which its hash chooses. A c
 leaves most blocks exactly as they were, where in the dense form it would flip bits in all blocks of
 a short line. Every choice of ``key_blocks`` blocks is a key (Manku, Jain and Das Sarma, 2007), so
 by the pigeonhole principle two fingerprints agree in a key if they differ in no more than
-``blocks - key_blocks`` bits, or words.
+``blocks - key_blocks`` bits, or words. Only in a short line can that key lack the evidence.
 """
 
 from dataclasses import dataclass
@@ -76,7 +76,8 @@ def fingerprints(lines: DataFrame, settings: SimHashSettings) -> DataFrame:
     for block in range(settings.blocks):
         low, high = F.col(f"low{block}"), F.col(f"high{block}")
         voters = low.bitwiseAND(SECTION_WORDS)
-        blocks.append((_majority(low, voters) + F.shiftleft(_majority(high, voters), 9)).cast("int"))
+        bits = _majority(low, voters) + F.shiftleft(_majority(high, voters), 9)
+        blocks.append(bits.cast("int"))
         evidence.append((voters + high.bitwiseAND(SECTION_WORDS)).cast("smallint"))
     counted = ballots.groupBy(*keys, "section").agg(*tallies)
     return counted.select(

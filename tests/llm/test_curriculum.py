@@ -33,6 +33,7 @@ def test_query_meets_its_targets_and_repeats_itself(spark, tmp_path):
         for place, (source, count) in enumerate(counts.items())
         for n in range(count + 1)
     ]
+    rows += rows[:2]
     write_table(DOCUMENTS.path_in(str(tmp_path)), DOCUMENTS, rows)
     mix, by_source = queries.curriculum_mix(spark, str(tmp_path)).collect(), defaultdict(list)
     for row in sorted(mix):

@@ -73,7 +73,8 @@ def test_crowded_buckets_lose_no_link(spark):
             variants.append(variant)
         lines += variants
     chance.shuffle(lines)
-    links = [(a, b) for a, b in combinations(range(len(lines)), 2) if is_similar(lines[a], lines[b])]
+    pairs = combinations(range(len(lines)), 2)
+    links = [(a, b) for a, b in pairs if is_similar(lines[a], lines[b])]
     firsts = set(smallest_reachable(range(len(lines)), links).values())
     assert 10 < len(firsts) < 100
 

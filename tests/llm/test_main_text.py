@@ -58,6 +58,12 @@ def test_odd_pages(spark, tree):
     assert extracted(spark, tree) == []
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark, tree):
+    pages = frame(spark, "raw binary", [(b"<article>caf\xe9 open",)])
+    text = extract_main_text(pages.selectExpr("string(raw) AS html"), tree).select("text")
+    assert text.first()[0] == "caf\N{REPLACEMENT CHARACTER} open"
+
+
 def test_held_out_layouts_are_classified_well(spark, tree):
     right = found = wanted = 0
     for page, text in extract_main_text(labelled_pages(spark, 150, seed=1), tree).collect():
