@@ -64,8 +64,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, each written as Parquet to the shared folder."""
+    """Apply the stages to the folder's documents, handed on as Parquet in the shared folder."""
     docs = DOCUMENTS.read(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        docs = stage(spark, store(docs) if number else docs, sf_dir)
     return docs
