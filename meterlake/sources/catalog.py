@@ -40,13 +40,16 @@ class CatalogEntry:
         return self.spark.catalog.tableExists(self.stored_name)
 
     def create(self, path: str) -> None:
-        """Register the table at a path, unless it is registered."""
-        folders = ", ".join(self.table.partition_types)
+        """Register the table at a path. A table of this name must have been registered there."""
+        location, folders = files.absolute(self.spark, path), ", ".join(self.table.partition_types)
         partitioning = f"PARTITIONED BY ({folders})" if folders else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.stored_name} ({self.table.schema}) USING parquet "
-            f"{partitioning} LOCATION {literal(files.absolute(self.spark, path))}"
-        )
+        if not self.exists():
+            self.spark.sql(
+                f"CREATE TABLE {self.stored_name} ({self.table.schema}) USING parquet "
+                f"{partitioning} LOCATION {literal(location)} COMMENT {literal(location)}"
+            )
+        elif self.spark.catalog.getTable(self.stored_name).description != location:
+            raise FileExistsError(f"{self.stored_name} is not at {path}; choose another database")
 
     def rediscover(self) -> None:
         """List all folders afresh, as is needed once the whole table was replaced."""

@@ -1,5 +1,7 @@
 """Paths and small files, on whichever Hadoop file system holds them."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 _made_in_this_run: set[str] = set()
@@ -56,14 +58,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is not taken yet, on the same file system."""
     file_system, location = _locate(spark, path)
-    if exists(spark, new_path) or not file_system.rename(location, _locate(spark, new_path)[1]):
+    if exists(spark, new_path):
+        raise FileExistsError(f"{new_path} exists already")
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
         raise OSError(f"Cannot rename {path} to {new_path}")
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file, which appears whole or not at all."""
     folder, _, name = path.rpartition("/")
-    draft = child(folder, f".{name}.draft")
+    draft = child(folder, f".{name}.{uuid.uuid4().hex}")
     file_system, location = _locate(spark, draft)
     stream = file_system.create(location)
     try:

@@ -7,6 +7,7 @@ folders that hold the result. So a reader sees either the loads or their fold, n
 
 import json
 import re
+import uuid
 from dataclasses import asdict, dataclass, field
 from urllib.parse import quote, unquote
 
@@ -50,10 +51,19 @@ class Folds:
     folders: list[str] = field(default_factory=list)
 
     @property
-    def load_id(self) -> str:
-        """The name under which the latest fold writes."""
+    def name(self) -> str:
+        """The name of the latest fold's note. Of two folds that race, only one can take it."""
         return f"{FOLD_PREFIX}{self.number:09}"
 
+    def new_load_id(self) -> str:
+        """A name for the latest fold's folders that no other attempt at it has."""
+        return f"{self.name}-{uuid.uuid4().hex[:12]}"
+
+    def outdates(self, folder: str) -> bool:
+        """Whether a folder will never count again, unlike that of a fold that is under way."""
+        under_way = is_fold(folder) and load_of(folder)[: len(self.name)] > self.name
+        return not self.counts(folder) and not under_way
+
     def covers(self, load_id: str) -> bool:
         """Whether a load's rows are in a fold."""
         place = place_in_series(load_id)
@@ -121,4 +131,4 @@ class LoadLog:
         return files.child(self._marks, f"{quote(load_id, safe='')}@{rows}")
 
     def _note(self, number: int) -> str:
-        return files.child(self.folder, f"{Folds(number).load_id}.json")
+        return files.child(self.folder, f"{Folds(number).name}.json")

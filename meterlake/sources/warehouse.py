@@ -2,11 +2,12 @@
 
 There is no plain append. Every write replaces something with a name (a table, its months, its keys
 or one load), so any job can be run again after a failure without doubling rows. A table expects
-one writer at a time, except that different loads, and one fold, may be written side by side. A
-folder that holds anything but was not created as that table is never written to.
+one writer at a time, except that different loads and folds may be written side by side. A folder
+that holds anything but was not created as that table is never written to.
 """
 
 import json
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
@@ -94,9 +95,9 @@ class Warehouse:
     def register(self, table: Table, database: str) -> None:
         """Enter a table in a database of the catalog, where later writes keep it current."""
         files.make_folder(self.spark, self.path(table))
-        files.make_folder(self.spark, self.folder("_databases", database))
         entry = CatalogEntry(self.spark, database, table)
         entry.create(self.path(table))
+        files.make_folder(self.spark, self.folder("_databases", database))
         if self.has(table):
             entry.rediscover()
         if table.by_load:
@@ -147,7 +148,10 @@ class Warehouse:
         self.log(table).note_completed(load_id, written)
         place = loads.place_in_series(load_id)
         if place and self.loads_per_fold and (place[1] + 1) % self.loads_per_fold == 0:
-            self.fold(table, merge)
+            try:
+                self.fold(table, merge)
+            except FileExistsError:
+                logging.getLogger(__name__).info("Another fold of %s came first", table.name)
         return written
 
     def fold(self, table: Table, merge: Merge | None = None) -> int:
@@ -171,13 +175,7 @@ class Warehouse:
 
     def superseded(self, table: Table) -> list[str]:
         """The folders below a table whose rows a fold has taken over."""
-        folds = self.log(table).folds()
-        return [
-            part
-            for part in self._parts(table)
-            if not folds.counts(part)
-            and not (loads.is_fold(part) and loads.load_of(part) > folds.load_id)
-        ]
+        return list(filter(self.log(table).folds().outdates, self._parts(table)))
 
     def _choose_parts(self, table: Table, before: Folds, after: Folds) -> tuple[list, list]:
         """The folders that a fold takes in, and those of earlier folds that it leaves alone."""
@@ -196,7 +194,7 @@ class Warehouse:
         return taken, settled
 
     def _write_fold(self, table: Table, rows: DataFrame, folds: Folds, overwrite_mode: str) -> int:
-        written, parts = self._write(table, rows, overwrite_mode, folds.load_id)
+        written, parts = self._write(table, rows, overwrite_mode, folds.new_load_id())
         self.log(table).commit(replace(folds, folders=sorted(folds.folders + parts)))
         return written
 

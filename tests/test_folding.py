@@ -13,6 +13,7 @@ from meterlake.sources import files, loads
 from meterlake.sources import warehouse as warehouse_module
 from meterlake.sources.catalog import CatalogEntry
 from meterlake.sources.inputs import MESSAGES
+from meterlake.sources.scratch import materialize
 from meterlake.sources.tables import ANALYTICS_TABLES, ANOMALIES, HOUSEHOLD, RAW
 from meterlake.sources.topics import FolderTopic
 from meterlake.streaming.landing import start_landing
@@ -91,6 +92,20 @@ def test_stop_in_the_middle_of_a_fold_changes_no_rows(spark, warehouse, owner, s
     assert counts() == {9} and len(folders(warehouse)) == 2
 
 
+def test_of_two_folds_that_race_only_the_first_to_finish_counts(warehouse):
+    def overtaken(rows):
+        copied = materialize(rows)
+        land(warehouse, 1)
+        warehouse.fold(RAW)
+        return copied
+
+    land(warehouse, 0)
+    with pytest.raises(FileExistsError):
+        warehouse.fold(RAW, merge=overtaken)
+    assert warehouse.read(RAW).count() == 6
+    assert warehouse.fold(RAW) == 0 and len(folders(warehouse)) == 2
+
+
 def test_half_written_batch_is_not_folded(warehouse):
     land(warehouse, 0)
     with stopped_at(loads.LoadLog, "note_completed"):

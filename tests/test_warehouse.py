@@ -14,6 +14,7 @@ from meterlake.sources import exports
 from meterlake.sources.inputs import READINGS
 from meterlake.sources.loads import LoadLog
 from meterlake.sources.tables import ANALYTICS_TABLES, DAILY, MONTHLY, RAW
+from meterlake.sources.warehouse import Warehouse
 from tests.builders import (
     DAY,
     HALF_HOUR,
@@ -107,6 +108,12 @@ def test_catalog_has_typed_tables_and_a_second_setup_keeps_their_rows(spark, war
     assert spark.sql("SHOW PARTITIONS typed.raw_loads").count() == 2
 
 
+def test_database_of_another_warehouse_is_refused(spark, warehouse):
+    set_up_catalog(Warehouse.scratch(spark), "taken")
+    with pytest.raises(FileExistsError, match="choose another database"):
+        set_up_catalog(warehouse, "taken")
+
+
 def test_catalog_takes_only_plain_database_names(warehouse):
     with pytest.raises(ValueError, match="plain database name"):
         set_up_catalog(warehouse, "two words")
