@@ -15,6 +15,9 @@ from tests.builders import write_table
 def spark(tmp_path_factory):
     """A session that retries a task once, in a zone whose clock changes must not affect results."""
     settings = {
+        # The tests run thousands of tiny jobs, which the JVM's slower optimiser only holds up.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": 8,
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -11,6 +11,7 @@ from meterlake.session import unless_set
 from meterlake.sources.inputs import READINGS
 from meterlake.sources.scratch import SHARED_FOLDER_SETTING, shared_folder
 from tests.comparison import assert_same_rows, plan_of
+from tests.failures import lose_executor_data
 
 # As on a cluster whose lookups have outgrown a broadcast.
 NOTHING_FITS = {
@@ -106,11 +107,7 @@ def test_results_that_grow_with_the_data_pass_through_no_single_task(spark, awkw
 def test_result_outlives_everything_that_an_executor_holds(spark, awkward_dir, name):
     result = QUERIES[name](spark, awkward_dir)
     before = result.toArrow()
-    context = spark.sparkContext._jsc
-    executor = context.sc().env()
-    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
-    for cached in context.getPersistentRDDs():
-        executor.blockManager().master().removeRdd(cached, True)
+    lose_executor_data(spark)
     assert_same_rows(result, before)
 
 
