@@ -22,7 +22,7 @@ def or_empty(text: ColumnOrName) -> Column:
 
 
 def decodable(text: ColumnOrName) -> Column:
-    """Like :func:`or_empty`, with U+FFFD for bytes that are not UTF-8, which Python would refuse."""
+    """Like :func:`or_empty`, with U+FFFD for bytes that are not UTF-8, which Python refuses."""
     return F.make_valid_utf8(or_empty(text))
 
 

@@ -1,9 +1,13 @@
 """The pipeline on documents with planted faults. The insults are made up for the test."""
 
+import pytest
+
 import corpus_pipeline
-from meterlake.llm.frames import store
+from meterlake.llm import frames
 from meterlake.llm.tables import BENCHMARK, DOCUMENTS, LABELS
+from meterlake.sources.scratch import materialize
 from tests.builders import rows_of, write_table
+from tests.failures import lose_executor_data
 from tests.llm.texts import edited, prose, with_clashes, words
 
 
@@ -14,7 +18,19 @@ def data_dir(folder, texts: dict, items=()) -> str:
     return str(folder)
 
 
-def test_each_stage_removes_its_own_fault_and_nothing_else(spark, tmp_path):
+@pytest.fixture
+def failing_executors(spark, monkeypatch):
+    """After every checkpoint, all that executors hold is lost."""
+
+    def materialize_and_lose(rows):
+        kept = materialize(rows)
+        lose_executor_data(spark)
+        return kept
+
+    monkeypatch.setattr(frames, "materialize", materialize_and_lose)
+
+
+def test_each_stage_removes_its_own_fault_and_nothing_else(spark, tmp_path, failing_executors):
     notice, item, story = prose(15, "notice"), prose(14, "item"), words(120, "story")
     texts = {
         1: f"{prose(50, 1)}\n{notice}",
@@ -31,7 +47,7 @@ def test_each_stage_removes_its_own_fault_and_nothing_else(spark, tmp_path):
     docs, left = with_clashes(DOCUMENTS.read(spark, folder)), set(texts)
     columns = docs.dtypes
     for (_, stage), removed in zip(corpus_pipeline.STAGES, [3, 4, 6, 7]):
-        docs = store(stage(spark, docs, folder))
+        docs = frames.store(stage(spark, docs, folder))
         left.remove(removed)
         assert docs.dtypes == columns and rows_of(docs, "doc_id") == [(n,) for n in sorted(left)]
     shortened = docs.where("doc_id = 2").first()
