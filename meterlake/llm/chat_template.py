@@ -32,7 +32,7 @@ def format_paths(paths: DataFrame, trained_roles: Sequence[str] = ("assistant",)
         F.concat(F.lit(OPENING), role, F.lit(AFTER_ROLE), body, F.lit(_TURN_END)).alias("turn"),
         F.when(F.col("role").isin(*trained_roles), F.length(body)).alias("length"),
     )
-    end = F.sum(F.length("turn")).over(Window.partitionBy(*path).orderBy("depth"))
+    end = F.sum(F.length("turn")).over(Window.partitionBy("tree_id", "branch").orderBy("depth"))
     start = (end - len(_TURN_END) - F.col("length")).cast("int")
     span = F.when(F.isnotnull("length"), F.struct(start.alias("start"), "length"))
     ordered = F.sort_array(F.collect_list(F.struct("depth", "turn", "span")))

@@ -53,38 +53,44 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         return versions.groupBy("node").agg(best).select("node", "best.*")
 
     links = store(chosen())
-    levels = _climb(links)
-    on_paths = _descend(_best_leaves(levels[-1], links, branches), levels[:-1])
+    rooted, jumps = _climb(links)
+    on_paths = _descend(_best_leaves(rooted, links, branches), jumps)
     path = "node.tree_id", "branch", "leaf_id", "path_score"
     with_texts = on_paths.join(chosen("role", "text"), "node")
     return with_texts.select(*path, "depth", "node.message_id", "role", "text")
 
 
-def _climb(links: DataFrame) -> list[DataFrame]:
-    """Level k: ``length`` and ``score`` of up to 2^k messages upwards, and the one ``above``."""
+def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The ``length`` and ``score`` of each message's path from its root, and the jumps taken.
+
+    Jump k leads from a ``node`` to the message 2^k ``above`` it. A step stores only the messages
+    that had not yet reached their root.
+    """
     present = links.select(F.col("node").alias("parent"), F.col("node").alias("above"))
     replies = links.dropna(subset="parent").join(present, "parent", "left")
     start = replies.unionByName(links.where(F.isnull("parent")), allowMissingColumns=True)
-    length = F.lit(1).cast("bigint").alias("length")
-    levels, before = [store(start.select("node", "above", length, "score"))], None
+    step = store(start.select("node", "above", F.lit(1).cast("bigint").alias("length"), "score"))
+    rooted, jumps, before = step.where(F.isnull("above")), [], None
     # In a forest some message reaches its root in every step. If none does, only cycles are left.
-    while (climbing := levels[-1].dropna(subset="above").count()) not in (0, before):
-        low, high = levels[-1].alias("low"), levels[-1].alias("high")
-        doubled = low.join(high, F.col("low.above") == F.col("high.node")).select(
-            "low.node",
-            "high.above",
-            (F.col("low.length") + F.col("high.length")).alias("length"),
-            (F.col("low.score") + F.col("high.score")).alias("score"),
+    while (count := (climbing := step.dropna(subset="above")).count()) not in (0, before):
+        jumps.append(climbing.select("node", "above"))
+        low, high = climbing.alias("low"), climbing.unionByName(rooted).alias("high")
+        step = store(
+            low.join(high, F.col("low.above") == F.col("high.node")).select(
+                "low.node",
+                "high.above",
+                (F.col("low.length") + F.col("high.length")).alias("length"),
+                (F.col("low.score") + F.col("high.score")).alias("score"),
+            )
         )
-        levels.append(store(doubled.unionByName(levels[-1].where(F.isnull("above")))))
-        before = climbing
-    return levels
+        rooted, before = rooted.unionByName(step.where(F.isnull("above"))), count
+    return rooted, jumps
 
 
-def _best_leaves(climbed: DataFrame, links: DataFrame, branches: int) -> DataFrame:
+def _best_leaves(rooted: DataFrame, links: DataFrame, branches: int) -> DataFrame:
     """The leaves of the chosen paths. Each task passes on only its best few of a tree."""
     answered = links.dropna(subset="parent").select(F.col("parent").alias("node")).distinct()
-    leaves = climbed.where(F.isnull("above")).join(answered, "node", "anti")
+    leaves = rooted.join(answered, "node", "anti")
     paths = leaves.select(
         "node",
         F.col("node.message_id").alias("leaf_id"),
@@ -96,16 +102,14 @@ def _best_leaves(climbed: DataFrame, links: DataFrame, branches: int) -> DataFra
     return paths.withColumn("branch", branch).where(F.col("branch") <= branches)
 
 
-def _descend(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
+def _descend(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     """All messages on the leaves' paths: ever shorter jumps fill in between those already found."""
-    found = leaves
-    for power, level in reversed(list(enumerate(levels))):
-        found = store(found)
-        jumps = level.dropna(subset="above").select("node", "above")
-        landed = found.join(jumps, "node").withColumns(
+    found = store(leaves)
+    for power, jump in reversed(list(enumerate(jumps))):
+        landed = found.join(jump, "node").withColumns(
             {"node": F.col("above"), "depth": F.col("depth") - 2**power}
         )
-        found = found.unionByName(landed.drop("above"))
+        found = found.unionByName(store(landed.drop("above")))
     return found
 
 
