@@ -15,7 +15,7 @@ from meterlake.llm.line_dedup import remove_repeated_lines
 from meterlake.llm.main_text import extract_main_text, train_tree
 from meterlake.llm.near_dedup import near_duplicate_groups
 from meterlake.llm.page_layouts import labelled_pages
-from meterlake.llm.reply_trees import as_reply_chains, best_paths
+from meterlake.llm.reply_trees import conversation_paths
 from meterlake.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from meterlake.llm.warc_reader import read_records
 from meterlake.llm.warc_writer import base32
@@ -74,7 +74,7 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, then read each back: digests of its turns and of its trained text."""
     text = F.col("text")
-    read_back = chat_template.format_paths(best_paths(as_reply_chains(turns))).select(
+    read_back = chat_template.format_paths(conversation_paths(turns)).select(
         F.col("tree_id").alias("conv_id"),
         chat_template.parsed_turns(text).alias("turns"),
         F.concat_ws("", chat_template.trained_texts(text, F.col("loss_spans"))).alias("trained"),

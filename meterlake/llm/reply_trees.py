@@ -11,22 +11,7 @@ from pyspark.sql import functions as F
 from meterlake.llm.expressions import or_empty
 from meterlake.llm.frames import store
 
-
-def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Numbered turns (conv_id, turn, role, text) as messages that each reply to the one before.
-
-    Every row is a message, repeats too. A null turn comes last; equal turns go by role and text.
-    """
-    order = F.col("turn").asc_nulls_last(), or_empty("role"), or_empty("text")
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    return turns.select(
-        F.col("conv_id").alias("tree_id"),
-        number.alias("message_id"),
-        F.nullif(number - 1, F.lit(0)).alias("parent_id"),
-        F.lit(0.0).alias("score"),
-        "role",
-        "text",
-    )
+_PLACE = ("branch", "leaf_id", "path_score", "depth")
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -43,7 +28,7 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     versions = messages.select(
         _node("message_id").alias("node"),
         F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score"),
-        F.when(F.isnotnull("parent_id"), _node("parent_id")).alias("parent"),
+        _parent(),
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
     )
@@ -52,12 +37,45 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         best = F.max(F.struct("score", "parent", *fields)).alias("best")
         return versions.groupBy("node").agg(best).select("node", "best.*")
 
-    links = store(chosen())
+    with_texts = _on_best_paths(chosen(), branches).join(chosen("role", "text"), "node")
+    return with_texts.select("node.tree_id", *_PLACE, "node.message_id", "role", "text")
+
+
+def conversation_paths(turns: DataFrame) -> DataFrame:
+    """Like :func:`best_paths`, for turns (conv_id, turn, role, text) that each answer the last.
+
+    Every row is kept, repeats too. A null turn comes last, and rows of one turn follow each other
+    by role and text. As all of a conversation lies on its path, texts are shuffled just once, to
+    the task that goes on to format them.
+    """
+    message = ["tree_id", "message_id"]
+    said = turns.select("conv_id", "turn", or_empty("role"), or_empty("text"))
+    said = said.toDF(*message, "role", "text")
+    in_turn = Window.partitionBy("tree_id").orderBy(F.asc_nulls_last("message_id"))
+    links = (
+        said.select(message)
+        .distinct()
+        .withColumn("parent_id", F.lag("message_id").over(in_turn))
+        .select(_node("message_id").alias("node"), F.lit(0.0).alias("score"), _parent())
+    )
+    places = _on_best_paths(links, 1).select("node.*", F.struct(*_PLACE).alias("place"))
+    along = Window.partitionBy("tree_id", "branch").orderBy("depth", "role", "text")
+    # A join would shuffle the texts by message, and they would have to move again to be formatted.
+    return (
+        said.unionByName(places, allowMissingColumns=True)
+        .repartition("tree_id")
+        .withColumn("place", F.max("place").over(Window.partitionBy(*message)))
+        .dropna(subset="text")
+        .select("tree_id", "place.*", "message_id", "role", "text")
+        .withColumn("depth", F.row_number().over(along).cast("bigint") - 1)
+    )
+
+
+def _on_best_paths(links: DataFrame, branches: int) -> DataFrame:
+    """Each ``node`` with its place on each chosen path, from links (node, parent, score)."""
+    links = store(links)
     rooted, jumps = _climb(links)
-    on_paths = _descend(_best_leaves(rooted, links, branches), jumps)
-    path = "node.tree_id", "branch", "leaf_id", "path_score"
-    with_texts = on_paths.join(chosen("role", "text"), "node")
-    return with_texts.select(*path, "depth", "node.message_id", "role", "text")
+    return _descend(_best_leaves(rooted, links, branches), jumps)
 
 
 def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
@@ -115,3 +133,7 @@ def _descend(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
 
 def _node(message_id: str) -> Column:
     return F.struct("tree_id", F.col(message_id).alias("message_id"))
+
+
+def _parent() -> Column:
+    return F.when(F.isnotnull("parent_id"), _node("parent_id")).alias("parent")

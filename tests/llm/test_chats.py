@@ -5,13 +5,15 @@ All turns are made up for these tests.
 
 import hashlib
 import random
+import re
 
 from pyspark.sql import functions as F
 
 from meterlake.llm import chat_template, queries
-from meterlake.llm.reply_trees import best_paths
+from meterlake.llm.reply_trees import best_paths, conversation_paths
 from meterlake.llm.tables import CONVERSATIONS
 from tests.builders import frame, rows_of
+from tests.comparison import plan_of
 from tests.llm.texts import with_clashes
 
 TURN = "role string, text string"
@@ -87,3 +89,14 @@ def test_digests_cover_every_row_in_order(spark):
         (1, 4, digest(f"user\n\nuser\n\nassistant\n{long}\nuser\nlast\n"), len(long), digest(long)),
     ]
     assert queries.chat_digests(turns.limit(0)).collect() == []
+
+
+def test_tied_turns_go_by_role_and_text_and_texts_move_once(spark):
+    said = [(-4, "user", "z"), (7, "assistant", "b"), *[(7, "user", "a")] * 2, (7, "user", "b")]
+    turns = frame(spark, CONVERSATIONS.schema, [(1, *row) for row in reversed(said)])
+    paths = conversation_paths(turns)
+    assert rows_of(paths, "depth", "message_id", "role", "text") == [
+        (depth, *row) for depth, row in enumerate(said)
+    ]
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(chat_template.format_paths(paths)))
+    assert sum(bool(re.search(r"\b(text|turn)#", columns)) for columns in shuffled) == 1
