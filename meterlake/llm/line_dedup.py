@@ -4,6 +4,9 @@ Lines are normalised to their lower-case words, and equal ones merged. Distinct
 fingerprints share a pigeonhole key are linked if their edit similarity is high enough. Of each
 connected group only the first occurrence stays. Only fingerprints pass through most steps: texts
 are shuffled once to fetch the candidates, and once to be rebuilt.
+
+A short line has too few votes for a steady fingerprint. It gets further keys, for which each word
+is a block of its own, so that no copy of it with one word changed, added or dropped is missed.
 """
 
 from dataclasses import dataclass
@@ -35,11 +38,13 @@ class LineSettings:
         min_percent: the least edit similarity: 1 - the Levenshtein distance in words, divided by
             the words of the longer line.
         simhash: how candidates are found.
+        short_words: a line of at most this many words also has the keys of a short line.
         tile_words: about how many words one side of a tile holds.
     """
 
     min_percent: int = 80
     simhash: SimHashSettings = SimHashSettings()
+    short_words: int = 11
     tile_words: int = 20_000
 
 
@@ -81,11 +86,12 @@ def repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()) ->
         "doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "words")
     )
     words = computed_once(lines, words=normal_words(F.col("words")))
-    hashed = words.withColumn("id", F.xxhash64("words"))
+    short = F.when(F.size("words") <= settings.short_words, F.concat_ws(" ", "words")).otherwise("")
+    hashed = words.withColumns({"id": F.xxhash64("words"), "short": short})
     prints = settle(simhash.fingerprints(hashed, settings.simhash))
-    distinct = settle(prints.groupBy("id", "section", "blocks", "evidence").count())
-    keys = simhash.with_pigeonhole_keys(distinct, settings.simhash)
-    members = buckets.with_pivots(keys.select("id", "bucket"))
+    distinct = settle(prints.groupBy("id", "short", "section", "blocks", "evidence").count())
+    keys = simhash.with_pigeonhole_keys(distinct, settings.simhash).select("id", "bucket")
+    members = buckets.with_pivots(keys.union(_short_line_keys(distinct, settings)))
 
     # Most lines occur once and resemble no other. They take no further part.
     candidates = settle(members.select(F.explode(F.array("id", "pivot")).alias("id")).distinct())
@@ -140,6 +146,24 @@ def similar(line: Column, other: Column, min_percent: int) -> Column:
     )
 
 
+def _short_line_keys(lines: DataFrame, settings: LineSettings) -> DataFrame:
+    """A ``bucket`` for each place of a ``short`` line where a word could change or be added.
+
+    The key is that place with the words around it. All members of such a bucket are within one edit
+    of each other, so its pivot settles it however large it is.
+    """
+    words, place, covered = F.col("words"), F.col("place"), F.col("covered")
+    longer = F.size(words) + 1 - covered
+    before, after = F.slice(words, 1, place), F.slice(words, place + covered + 1, F.size(words))
+    return (
+        computed_once(lines.where(F.col("short") != ""), words=F.split("short", " "))
+        .select("id", words, F.explode(F.lit([0, 1])).alias("covered"))
+        .where((longer <= settings.short_words) & (longer * (100 - settings.min_percent) >= 100))
+        .withColumn("place", F.explode(indexes(longer)))
+        .select("id", F.xxhash64(place, before, after).alias("bucket"))
+    )
+
+
 def _fetch(candidates: DataFrame, occurrences: DataFrame, docs: DataFrame) -> DataFrame:
     """The ``line`` of each candidate ``id`` as symbols, read from its first occurrence."""
     wanted = (

@@ -83,6 +83,25 @@ def test_crowded_buckets_lose_no_link(spark):
     assert kept == firsts
 
 
+def test_no_single_edit_of_a_short_line_is_missed(spark):
+    """No word here is long enough to vote, so fingerprints alone would find nothing."""
+    chance, lines = random.Random(2), []
+    for length in [*range(2, 9)] * 8:
+        line = [str(chance.randrange(999)) for _ in range(length)]
+        lines.append(line)
+        for dropped, added in ((1, ["new"]), (0, ["now"]), (1, []), (2, ["a", "b"])):
+            place = chance.randint(0, length - dropped)
+            lines.append([*line[:place], *added, *line[place + dropped :]])
+    chance.shuffle(lines)
+    pairs = combinations(range(len(lines)), 2)
+    links = [(a, b) for a, b in pairs if is_similar(lines[a], lines[b])]
+    firsts = set(smallest_reachable(range(len(lines)), links).values())
+    assert 50 < len(firsts) < 200
+
+    docs = documents(spark, enumerate(map(" ".join, lines)))
+    assert {doc_id for doc_id, text, _ in cleaned(docs) if text} == firsts
+
+
 def test_fingerprints_are_majority_votes(spark):
     line = words(300, "votes") + ["the", "of"]
     lines = frame(spark, "line string", [(" ".join(line),)])
