@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterable
 from functools import partial
 
 from meterlake.operators.reports import KPI_VIEW_SQL
@@ -22,9 +23,12 @@ def new_database_name() -> str:
 
 
 def set_up_catalog(
-    warehouse: Warehouse, database: str = DEFAULT_DATABASE, raw_path: str | None = None
+    warehouse: Warehouse,
+    database: str = DEFAULT_DATABASE,
+    raw_path: str | None = None,
+    tables: Iterable[Table] = ANALYTICS_TABLES,
 ) -> str:
-    """Create the seven typed tables and the KPI view, and return the view's name.
+    """Create the KPI view, the two tables that it reads and ``tables``; return the view's name.
 
     ``raw_path`` is the raw table if it lies outside the warehouse. Existing tables and rows stay.
     Once is enough: from then on every write to the warehouse keeps the catalog current.
@@ -34,7 +38,8 @@ def set_up_catalog(
     spark = warehouse.spark
     location = literal(files.absolute(spark, warehouse.root))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
-    steps = {table: partial(warehouse.register, table, database) for table in ANALYTICS_TABLES}
+    offered = (RAW, ANOMALIES, *tables)
+    steps = {table: partial(warehouse.register, table, database) for table in offered}
     if raw_path:
         outside = CatalogEntry(spark, database, Table(RAW.name, READINGS.schema, RAW.key))
         steps[RAW] = partial(outside.create, raw_path)

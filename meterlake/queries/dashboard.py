@@ -28,7 +28,8 @@ def kpi_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's ``kpis`` view: reading totals beside the number of stored anomalies."""
     warehouse = Warehouse.scratch(spark)
     build_anomalies(READINGS.read(spark, data_dir), warehouse)
-    return spark.table(set_up_catalog(warehouse, new_database_name(), READINGS.path_in(data_dir)))
+    view = set_up_catalog(warehouse, new_database_name(), READINGS.path_in(data_dir), tables=())
+    return spark.table(view)
 
 
 def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
