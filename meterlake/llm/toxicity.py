@@ -145,25 +145,33 @@ def learn_lexicon(
 
 
 def _telling_terms(examples: DataFrame, odds: float, settings: TrainingSettings) -> list[str]:
-    """The words and stems of at least two toxic texts that best tell them from the clean ones."""
+    """The words and stems of at least two toxic texts that best tell them from the clean ones.
+
+    A stem must be where different toxic words part. The mere beginning of one insult, such as the
+    "path" of "pathetic", would count it twice and blame harmless words.
+    """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), 0))
-    stems = [
-        F.when(F.length("word") >= size, F.concat(F.substring("word", 1, size), F.lit(STEM_MARK)))
-        for size in settings.stem_lengths
-    ]
+    terms = [F.col("word"), F.lit("")]
+    for size in settings.stem_lengths:
+        stem = F.concat(F.substring("word", 1, size), F.lit(STEM_MARK))
+        longer = F.substring("word", 1, size + 1) if size + 1 in settings.stem_lengths else "word"
+        terms += [F.when(F.length("word") >= size, stem), longer]
+    branch = F.when(F.isnotnull("toxic_text"), F.xxhash64("longer"))
     toxic, clean = F.col("in_toxic"), F.col("in_clean")
     ratio = toxic / (clean + 0.5) / odds
     best = (
         examples.select(F.when(F.col("toxic"), F.xxhash64("text")).alias("toxic_text"), "text")
         .select("toxic_text", F.explode(words).alias("word"))
-        .select("toxic_text", F.explode(F.array("word", *stems)).alias("term"))
+        .select("toxic_text", F.stack(F.lit(len(terms) // 2), *terms).alias("term", "longer"))
         .dropna(subset="term")
         .groupBy("term")
         .agg(
             F.count("toxic_text").alias("in_toxic"),
             F.count_if(F.isnull("toxic_text")).alias("in_clean"),
             (F.min("toxic_text") != F.max("toxic_text")).alias("in_several"),
+            (F.min(branch) != F.max(branch)).alias("branches"),
         )
+        .where(F.col("branches") | ~F.col("term").endswith(STEM_MARK))
         .where(F.col("in_several") & (ratio >= settings.min_ratio))
         .orderBy(F.desc(toxic * F.log(ratio)), "term")
         .limit(settings.max_terms)

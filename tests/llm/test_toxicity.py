@@ -66,6 +66,13 @@ def test_learning_finds_a_family_of_new_words(spark):
     assert learn_lexicon(docs, labels.where("toxic = 0")) == ENGLISH
 
 
+def test_the_beginning_of_a_single_insult_is_no_stem(spark):
+    docs = documents(spark, [(n, prose(40, n) + " partzorb" * (n % 5 == 0)) for n in range(200)])
+    labels = frame(spark, "doc_id bigint, toxic bigint", [(n, int(n % 5 == 0)) for n in range(200)])
+    unseen = documents(spark, [(1, "you partzorb"), (2, "partners part at a party, " * 5)])
+    assert rows_of(drop_toxic(unseen, learn_lexicon(docs, labels)), "doc_id") == [(2,)]
+
+
 def test_held_out_documents_are_classified_well(spark, large_sample_dir):
     scores = queries.toxicity_scores(spark, large_sample_dir).where("held_out")
     judged = scores.join(LABELS.read(spark, large_sample_dir), "doc_id")
