@@ -1,12 +1,12 @@
 """Removing lines that repeat anywhere in a corpus, exactly or nearly.
 
-Lines are normalised to their lower-case words, and equal ones merged. Distinct lines whose SimHash
-fingerprints share a pigeonhole key are linked if their edit similarity is high enough. Of each
-connected group only the first occurrence stays. Only fingerprints pass through most steps: texts
-are shuffled once to fetch the candidates, and once to be rebuilt.
+Lines are normalised to their lower-case words, and equal ones merged. Distinct lines that share a
+key are linked if their edit similarity is high enough, and all that are so similar share one. Of
+each connected group only the first occurrence stays. The normalised lines are stored once, and only
+hashes pass through most steps.
 
-A short line has too few votes for a steady fingerprint. It gets further keys, for which each word
-is a block of its own, so that no copy of it with one word changed, added or dropped is missed.
+Keys are windows of words, in a number that grows with the edits allowed. One edit can spoil all
+windows of a short line, so it also has a key for each place where a word could change or be added.
 """
 
 from dataclasses import dataclass
@@ -15,11 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions import computed_once
-from meterlake.llm import buckets, simhash
+from meterlake.llm import buckets, window_keys
 from meterlake.llm.components import composed, connected_components, labelled
 from meterlake.llm.expressions import indexes, let, or_empty, split_words, total
-from meterlake.llm.frames import document_key, enclosed, settle
-from meterlake.llm.simhash import SimHashSettings
+from meterlake.llm.frames import document_key, enclosed, settle, store
 
 # Latin-1 other than letters and digits, Unicode's punctuation and symbols, and CJK punctuation.
 _SEPARATOR = r"[{}\u2000-\u2bff\u3000-\u303f]".format(
@@ -37,13 +36,11 @@ class LineSettings:
     Attributes:
         min_percent: the least edit similarity: 1 - the Levenshtein distance in words, divided by
             the words of the longer line.
-        simhash: how candidates are found.
         short_words: a line of at most this many words also has the keys of a short line.
         tile_words: about how many words one side of a tile holds.
     """
 
     min_percent: int = 80
-    simhash: SimHashSettings = SimHashSettings()
     short_words: int = 11
     tile_words: int = 20_000
 
@@ -86,23 +83,21 @@ def repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()) ->
         "doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "words")
     )
     words = computed_once(lines, words=normal_words(F.col("words")))
-    short = F.when(F.size("words") <= settings.short_words, F.concat_ws(" ", "words")).otherwise("")
-    hashed = words.withColumns({"id": F.xxhash64("words"), "short": short})
-    prints = settle(simhash.fingerprints(hashed, settings.simhash))
-    distinct = settle(prints.groupBy("id", "short", "section", "blocks", "evidence").count())
-    keys = simhash.with_pigeonhole_keys(distinct, settings.simhash).select("id", "bucket")
-    members = buckets.with_pivots(keys.union(_short_line_keys(distinct, settings)))
+    line, length = F.concat_ws(" ", "words"), F.size("words")
+    columns = {"id": F.xxhash64("words"), "line": line, "length": length}
+    hashed = store(words.where(length > 0).withColumns(columns).drop("words"))
+    members = buckets.with_pivots(_keys(hashed.select(*columns), settings))
 
     # Most lines occur once and resemble no other. They take no further part.
-    candidates = settle(members.select(F.explode(F.array("id", "pivot")).alias("id")).distinct())
-    copied = distinct.where(F.col("count") > 1).select("id")
+    candidates = store(members.select(F.explode(F.array("id", "pivot")).alias("id")).distinct())
+    copied = hashed.groupBy("id").count().where(F.col("count") > 1).select("id")
     place = F.struct(document_key(F.col("text_hash")).alias("doc"), "line_no").alias("place")
     occurrences = settle(
-        prints.where(F.col("section") == 0)
-        .join(copied.union(candidates).hint("shuffle_hash"), "id", "semi")
+        hashed.join(copied.union(candidates).hint("shuffle_hash"), "id", "semi")
         .select("id", place)
+        .distinct()
     )
-    labels = _link(members, _fetch(candidates, occurrences, docs), settings)
+    labels = _link(members, _fetch(candidates, hashed), settings)
     grouped = settle(labelled(occurrences, labels))
     firsts = settle(grouped.groupBy("component").agg(F.min("place").alias("first")))
     repeats = grouped.join(firsts, "component").where(F.col("place") != F.col("first"))
@@ -146,8 +141,30 @@ def similar(line: Column, other: Column, min_percent: int) -> Column:
     )
 
 
+def _keys(lines: DataFrame, settings: LineSettings) -> DataFrame:
+    """Members (id, bucket): the keys of short lines, and windows for all other similar pairs.
+
+    A line that holds one window more than it may have edits, side by side, keeps one unspoilt. The
+    shortest lines limit that width; each further hundred words only repeat their pattern.
+    """
+    short = lines.where(F.col("length") <= settings.short_words)
+    keys = _short_line_keys(settle(short.distinct()), settings)
+    edits = {
+        longer: allowed
+        for longer in range(1, settings.short_words + 201)
+        if (allowed := longer * (100 - settings.min_percent) // 100)
+        > (1 if longer <= settings.short_words else 0)
+    }
+    if not edits:
+        return keys
+    width = min(longer // (allowed + 1) for longer, allowed in edits.items())
+    shortest = min(longer - allowed for longer, allowed in edits.items())
+    rest = lines.where(F.col("length") >= shortest)
+    return keys.union(window_keys.rarest_windows(rest, width, settings.min_percent))
+
+
 def _short_line_keys(lines: DataFrame, settings: LineSettings) -> DataFrame:
-    """A ``bucket`` for each place of a ``short`` line where a word could change or be added.
+    """A ``bucket`` for each place of a short line where a word could change or be added.
 
     The key is that place with the words around it. All members of such a bucket are within one edit
     of each other, so its pivot settles it however large it is.
@@ -156,7 +173,7 @@ def _short_line_keys(lines: DataFrame, settings: LineSettings) -> DataFrame:
     longer = F.size(words) + 1 - covered
     before, after = F.slice(words, 1, place), F.slice(words, place + covered + 1, F.size(words))
     return (
-        computed_once(lines.where(F.col("short") != ""), words=F.split("short", " "))
+        computed_once(lines, words=F.split("line", " "))
         .select("id", words, F.explode(F.lit([0, 1])).alias("covered"))
         .where((longer <= settings.short_words) & (longer * (100 - settings.min_percent) >= 100))
         .withColumn("place", F.explode(indexes(longer)))
@@ -164,26 +181,10 @@ def _short_line_keys(lines: DataFrame, settings: LineSettings) -> DataFrame:
     )
 
 
-def _fetch(candidates: DataFrame, occurrences: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``line`` of each candidate ``id`` as symbols, read from its first occurrence."""
-    wanted = (
-        occurrences.groupBy("id")
-        .agg(F.min("place").alias("place"))
-        .join(candidates, "id")
-        .groupBy("place.doc")
-        .agg(F.collect_list(F.struct("id", "place.line_no")).alias("wanted"))
-    )
-
-    def picked(lines: Column) -> Column:
-        return F.transform("wanted", lambda one: one.withField("line", lines[one["line_no"]]))
-
-    return settle(
-        docs.select(document_key().alias("doc"), "text")
-        .join(wanted.hint("shuffle_hash"), "doc")
-        .select(F.inline(let(F.split("text", "\n"), picked)))
-        .select("id", as_symbols(normal_words(F.col("line"))).alias("line"))
-        .distinct()
-    )
+def _fetch(candidates: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``line`` of each candidate ``id`` as symbols."""
+    wanted = lines.join(candidates, "id", "semi").select("id", "line").distinct()
+    return settle(wanted.withColumn("line", as_symbols(F.split("line", " "))))
 
 
 def _link(members: DataFrame, lines: DataFrame, settings: LineSettings) -> DataFrame:

@@ -2,8 +2,10 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterlake.llm import simhash
@@ -28,6 +30,23 @@ def is_similar(line: list[str], other: list[str]) -> bool:
     return 100 * edit_distance(line, other) <= 20 * max(len(line), len(other))
 
 
+def kept_lines(spark, lines: list[list[str]], settings=LineSettings()) -> set[int]:
+    docs = documents(spark, enumerate(map(" ".join, lines)))
+    return {doc_id for doc_id, text, _ in cleaned(docs, settings) if text}
+
+
+def first_lines(lines: list[list[str]], min_percent: int = 80) -> set[int]:
+    """The first line of each group, from all pairs. Each word without a match takes an edit."""
+    counts, links = [Counter(line) for line in lines], []
+    for a, b in combinations(range(len(lines)), 2):
+        longer = max(len(lines[a]), len(lines[b]))
+        allowed = longer * (100 - min_percent) // 100
+        unmatched = longer - (counts[a] & counts[b]).total()
+        if unmatched <= allowed and edit_distance(lines[a], lines[b]) <= allowed:
+            links.append((a, b))
+    return set(smallest_reachable(range(len(lines)), links).values())
+
+
 def test_odd_rows(spark):
     notice, long = prose(14, "notice"), prose(30_000, "long")
     shouted = "  " + notice.upper().replace(" ", " — ") + "!\r"
@@ -102,6 +121,24 @@ def test_no_single_edit_of_a_short_line_is_missed(spark):
     assert {doc_id for doc_id, text, _ in cleaned(docs) if text} == firsts
 
 
+@pytest.mark.parametrize("min_percent", [80, 65])
+def test_no_similar_line_is_missed_however_many_words_differ(spark, min_percent):
+    """Made-up lines whose edits are spread evenly, which leaves the fewest windows whole."""
+    lines = []
+    for length in (8, 10, 11, 15, 25, 50, 84, 126, 400):
+        for edits in sorted({length // 20, length // 10, length // 5, length // 4, length // 3}):
+            for dropped, added in ((1, 1), (0, 1), (1, 0)):
+                line = words(length, len(lines))
+                copy = list(line)
+                for number in reversed(range(edits)):
+                    place = (number + 1) * length // (edits + 1)
+                    copy[place : place + dropped] = words(added, f"{len(lines)} {number}")
+                lines += [line, copy]
+    firsts = first_lines(lines, min_percent)
+    assert len(lines) / 2 <= len(firsts) < 0.75 * len(lines)
+    assert kept_lines(spark, lines, LineSettings(min_percent=min_percent)) == firsts
+
+
 def test_fingerprints_are_majority_votes(spark):
     line = words(300, "votes") + ["the", "of"]
     lines = frame(spark, "line string", [(" ".join(line),)])
