@@ -139,6 +139,17 @@ def test_no_similar_line_is_missed_however_many_words_differ(spark, min_percent)
     assert kept_lines(spark, lines, LineSettings(min_percent=min_percent)) == firsts
 
 
+def test_a_long_line_is_found_behind_a_lead_in(spark):
+    """Made-up lines of 200 words. Up to 50 words put before one leave it 80% similar."""
+    lines = []
+    for added in [*range(15, 41), 50, 51]:
+        line = words(200, added)
+        lines += [line, words(added, f"lead-in {added}") + line]
+    firsts = first_lines(lines)
+    assert firsts == {*range(0, len(lines), 2), len(lines) - 1}
+    assert kept_lines(spark, lines) == firsts
+
+
 def test_fingerprints_are_majority_votes(spark):
     line = words(300, "votes") + ["the", "of"]
     lines = frame(spark, "line string", [(" ".join(line),)])
