@@ -150,6 +150,21 @@ def test_a_long_line_is_found_behind_a_lead_in(spark):
     assert kept_lines(spark, lines) == firsts
 
 
+def test_lines_of_only_short_words_are_compared(spark):
+    """Made-up rows of small numbers, of CJK characters and of bits, whose windows repeat."""
+    chance, lines = random.Random(3), []
+    numbers, characters = list(map(str, range(999))), list(map(chr, range(0x4E00, 0x4F00)))
+    for tokens in (numbers, characters, ["0", "1"]):
+        for length in (12, 13, 20, 60, 150):
+            for edits in (1, length // 5, length // 5 + 1):
+                line = chance.choices(tokens, k=length)
+                changed = chance.sample(range(length), edits)
+                lines += [line, ["x" if at in changed else word for at, word in enumerate(line)]]
+    firsts = first_lines(lines)
+    assert 45 < len(firsts) <= 60
+    assert kept_lines(spark, lines) == firsts
+
+
 def test_fingerprints_are_majority_votes(spark):
     line = words(300, "votes") + ["the", "of"]
     lines = frame(spark, "line string", [(" ".join(line),)])
