@@ -66,9 +66,9 @@ def hour_baselines(readings: DataFrame) -> DataFrame:
     )
 
 
-def baseline_lookup(baselines: DataFrame) -> Lookup:
+def baseline_lookup(baselines: DataFrame, *, may_broadcast: bool = True) -> Lookup:
     """Fix fresh or stored baselines for scoring."""
-    return Lookup.of(baselines, BASELINE_KEYS, weight="reading_count")
+    return Lookup.of(baselines, BASELINE_KEYS, weight="reading_count", may_broadcast=may_broadcast)
 
 
 def with_z(readings: DataFrame, baselines: Lookup) -> DataFrame:

@@ -34,14 +34,19 @@ class Lookup:
     hot_keys: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: list[str], weight: str) -> "Lookup":
-        """Build a lookup. ``weight`` counts the rows that a key will meet."""
+    def of(
+        cls, rows: DataFrame, keys: list[str], weight: str, *, may_broadcast: bool = True
+    ) -> "Lookup":
+        """Build a lookup. ``weight`` counts the rows that a key will meet.
+
+        A stream should not allow a broadcast, which Spark would gather and send anew in each batch.
+        """
         settings = rows.sparkSession.conf
         max_bytes = int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         kept, measured = materialize_measured(
             rows, size=F.sum(_bytes_in_memory(rows, keys)), weight=F.sum(weight)
         )
-        if (measured["size"] or 0) <= max_bytes:
+        if may_broadcast and (measured["size"] or 0) <= max_bytes:
             return cls(kept, keys)
 
         # A hot key outweighs 1/MAX_HOT_KEYS of the total, which bounds the broadcast list of them.
@@ -65,7 +70,7 @@ class Lookup:
         laid_out = self.rows.repartition(width, *by).sortWithinPartitions(*by).persist()
         # Spark trusts a cache's layout only once it is filled.
         laid_out.count()
-        return replace(self, rows=laid_out)
+        return replace(self, rows=laid_out.hint("merge"))
 
     def attach(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Add the lookup's columns to ``facts`` by an ``inner`` or ``left`` join."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.operators import anomalies
+from meterlake.operators.lookup import Lookup
 from meterlake.sources.tables import LIVE_ALERTS, LIVE_ANOMALIES
 from meterlake.streaming.runner import Batch, StreamSetup
 
@@ -22,7 +23,7 @@ def start_scoring(setup: StreamSetup, baselines: DataFrame) -> StreamingQuery:
     def store(batch: Batch) -> None:
         setup.warehouse.write_load(LIVE_ANOMALIES, batch.rows, batch.load_id)
 
-    flagged = anomalies.score(setup.readings(), anomalies.baseline_lookup(baselines).pinned())
+    flagged = anomalies.score(setup.readings(), _on_executors(baselines))
     return setup.start(flagged.select(*LIVE_ANOMALIES.types), setup.progress("scoring"), store)
 
 
@@ -39,7 +40,7 @@ def start_alerts(
         setup.warehouse.replace(LIVE_ALERTS, batch.rows)
 
     alerts = (
-        anomalies.with_z(setup.readings(), anomalies.baseline_lookup(baselines).pinned())
+        anomalies.with_z(setup.readings(), _on_executors(baselines))
         .groupBy(F.window("reading_datetime", ALERT_PERIOD, ALERT_STEP))
         .agg(
             F.count("*").alias("reading_count"),
@@ -49,3 +50,8 @@ def start_alerts(
         .withColumn("period_start", F.col("window.start"))
     )
     return setup.start(alerts, setup.progress("alerts"), store, "complete")
+
+
+def _on_executors(baselines: DataFrame) -> Lookup:
+    """The baselines dealt out once, so that a batch moves only its own readings."""
+    return anomalies.baseline_lookup(baselines, may_broadcast=False).pinned()
