@@ -11,8 +11,9 @@ from meterlake.streaming import landing, scoring, sessions, summaries
 from meterlake.streaming.runner import StreamSetup
 
 
-def _replay(spark: SparkSession, data_dir: str) -> StreamSetup:
-    warehouse, topic = Warehouse.scratch(spark), FolderTopic(MESSAGES.path_in(data_dir))
+def _replay(spark: SparkSession, data_dir: str, *, catch_up: bool = True) -> StreamSetup:
+    warehouse, archive = Warehouse.scratch(spark), FolderTopic(MESSAGES.path_in(data_dir))
+    topic = archive.catching_up() if catch_up else archive
     return StreamSetup(topic, warehouse, warehouse.folder("progress"), interval=None)
 
 
@@ -22,7 +23,7 @@ def stream_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     A valid message has an id, a real time and a finite figure that is not negative. Others are
     dropped and never stop the stream.
     """
-    setup = _replay(spark, data_dir)
+    setup = _replay(spark, data_dir, catch_up=False)
     landing.start_landing(setup).awaitTermination()
     return setup.warehouse.read(tables.RAW).select("lcl_id", "reading_datetime", "kwh")
 

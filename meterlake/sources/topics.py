@@ -6,7 +6,7 @@ on both.
 
 import math
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from meterlake.sources.inputs import MESSAGES
 
 MESSAGES_PER_BATCH = 100_000
 MESSAGES_PER_FILE = 10_000
+CATCH_UP_BATCHES = 4
 # Each task of a batch writes files of its own, so smaller ones would litter the tables.
 _FEWEST_MESSAGES_PER_TASK = 12_500
 _MOST_MESSAGES_PER_TASK = 2_000_000
@@ -31,6 +32,9 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream of limited batches, from the earliest."""
 
+    def catching_up(self) -> "Topic":
+        """The same topic for working off a backlog, in larger batches where it can size them."""
+
     def backlog(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
 
@@ -70,6 +74,9 @@ class KafkaTopic:
         options = self.stream_options(core_count(spark))
         return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
+    def catching_up(self) -> "KafkaTopic":
+        return self
+
     def backlog(self, spark: SparkSession) -> DataFrame:
         return from_kafka(spark.read.format("kafka").options(**self.read_options()).load())
 
@@ -106,17 +113,26 @@ class FolderTopic:
     A batch takes whole files, oldest first: as many as cannot exceed ``messages_per_batch``, and at
     least one. Publishing writes at most ``messages_per_file`` to a file; if the folder holds larger
     ones when a stream starts, the largest sets the measure.
+
+    With ``backlog_batches``, batches grow beyond that where it takes more to work off the folder in
+    so many. Each batch visits all partitions of a stream's state and lookups, which grow with the
+    data, so in batches of a fixed size the cost of a backlog grows with its square.
     """
 
     path: str
     messages_per_batch: int = MESSAGES_PER_BATCH
     messages_per_file: int = MESSAGES_PER_FILE
+    backlog_batches: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
         files.require(spark, self.path, "Topic")
         sizes = self.backlog(spark).groupBy("_metadata.file_path").count()
-        largest = max(sizes.agg(F.max("count")).first()[0] or 0, self.messages_per_file)
-        limit = max(self.messages_per_batch // largest, 1)
+        file_count, largest, total = sizes.agg(F.count("*"), F.max("count"), F.sum("count")).first()
+        per_batch = self.messages_per_batch
+        limit = max(per_batch // max(largest or 0, self.messages_per_file), 1)
+        if self.backlog_batches and file_count:
+            limit = max(limit, math.ceil(file_count / self.backlog_batches))
+            per_batch = max(per_batch, math.ceil(total / self.backlog_batches))
         # The file source takes a single file only as a pattern, so the name is written as one.
         folder, slash, name = self.path.rstrip("/").rpartition("/")
         pattern = folder + slash + "{" + re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", name) + "}"
@@ -124,8 +140,12 @@ class FolderTopic:
         reader = spark.readStream.options(maxFilesPerTrigger=limit, maxFileAge="36500d")
         messages = reader.schema(MESSAGES.schema).parquet(pattern)
         # Parsing costs far more than moving a message, and a row group is read by a single task.
-        tasks = _tasks_per_batch(self.messages_per_batch, core_count(spark))
-        return messages.repartition(tasks, "topic_partition", "topic_offset")
+        tasks = _tasks_per_batch(per_batch, core_count(spark))
+        waves = math.ceil(per_batch / tasks / _MOST_MESSAGES_PER_TASK)
+        return messages.repartition(tasks * waves, "topic_partition", "topic_offset")
+
+    def catching_up(self) -> "FolderTopic":
+        return replace(self, backlog_batches=self.backlog_batches or CATCH_UP_BATCHES)
 
     def backlog(self, spark: SparkSession) -> DataFrame:
         return MESSAGES.read_path(spark, self.path)

@@ -65,3 +65,12 @@ def test_batches_do_not_broadcast_the_baselines(spark, backlog_dir, warehouse, c
     stream.explain()
     joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
     assert "SortMergeJoin" in joins[0]
+
+
+@pytest.mark.parametrize("name", ["anomaly_scoring", "critical_alerts"])
+def test_baselines_are_not_visited_once_per_file_of_a_backlog(batches_of, name):
+    assert batches_of(name) == 4
+
+
+def test_landing_keeps_its_batch_limit_on_a_backlog(batches_of):
+    assert batches_of("landing_job") == FILES
