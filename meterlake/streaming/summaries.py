@@ -68,7 +68,8 @@ def _store_hours(warehouse: Warehouse, batch: Batch) -> None:
         .select("reading_hour", "household_count", "batch_id")
     )
     added = F.when(F.col("batch_id") == batch.batch_id, 0).otherwise(F.col("new_households"))
-    current = hours.join(stored, "reading_hour", "left").select(
+    # Left to itself, Spark would gather and broadcast all stored hours in each batch.
+    current = hours.join(stored.hint("merge"), "reading_hour", "left").select(
         "reading_hour",
         *kwh_figures(),
         "reading_count",

@@ -9,9 +9,10 @@ from meterlake.operators.anomalies import hour_baselines
 from meterlake.queries import streams, streams_sql
 from meterlake.sources.inputs import MESSAGES, READINGS
 from meterlake.sources.topics import FolderTopic
+from meterlake.sources.warehouse import Warehouse
 from meterlake.streaming import runner, scoring
 from tests.builders import DAY, at, message_body, series, write_table
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, plan_of, run_sql
 
 FILES = 8
 
@@ -74,3 +75,15 @@ def test_baselines_are_not_visited_once_per_file_of_a_backlog(batches_of, name):
 
 def test_landing_keeps_its_batch_limit_on_a_backlog(batches_of):
     assert batches_of("landing_job") == FILES
+
+
+def test_hourly_rollup_catches_up_without_broadcasting_its_table(batches_of, monkeypatch):
+    plans, upsert = [], Warehouse.upsert
+
+    def noted(warehouse, table, rows):
+        plans.append(plan_of(rows))
+        return upsert(warehouse, table, rows)
+
+    monkeypatch.setattr(Warehouse, "upsert", noted)
+    assert batches_of("hourly_rollup") == 4
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
