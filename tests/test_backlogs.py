@@ -87,3 +87,7 @@ def test_hourly_rollup_catches_up_without_broadcasting_its_table(batches_of, mon
     monkeypatch.setattr(Warehouse, "upsert", noted)
     assert batches_of("hourly_rollup") == 4
     assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
+def test_copies_are_dropped_across_the_few_batches_of_a_backlog(batches_of):
+    assert batches_of("deduplicate") == 4
