@@ -91,3 +91,7 @@ def test_hourly_rollup_catches_up_without_broadcasting_its_table(batches_of, mon
 
 def test_copies_are_dropped_across_the_few_batches_of_a_backlog(batches_of):
     assert batches_of("deduplicate") == 4
+
+
+def test_daily_peaks_are_revised_across_the_few_batches_of_a_backlog(batches_of):
+    assert batches_of("daily_peak") == 4
