@@ -1,9 +1,13 @@
 """Keeping the steps of long corpus jobs, and telling documents apart whatever their columns."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.session import unless_set
+from meterlake.sources import files
 from meterlake.sources.scratch import materialize, work_folder
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -25,7 +29,30 @@ def store(rows: DataFrame) -> DataFrame:
     Loops of joins need this. A checkpoint inherits the estimated size of its plan, and the digits
     of that estimate multiply with each join until planning takes longer than the work.
     """
-    spark, path = rows.sparkSession, work_folder(rows.sparkSession)
+    return _store_at(work_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def short_lived_store(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`store` whose tables go at the end of a block. Nothing may read them after that."""
+    made = []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        path = work_folder(spark)
+        kept = _store_at(path, rows)
+        files.note_as_own(path)
+        made.append(path)
+        return kept
+
+    try:
+        yield keep
+    finally:
+        for path in made:
+            files.remove_if_own(spark, path)
+
+
+def _store_at(path: str, rows: DataFrame) -> DataFrame:
+    spark = rows.sparkSession
     with unless_set(spark, _FREE_SHUFFLE_FILES):
         rows.select("*").write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -2,8 +2,8 @@
 
 Lines are normalised to their lower-case words, and equal ones merged. Distinct lines that share a
 key are linked if their edit similarity is high enough, and all that are so similar share one. Of
-each connected group only the first occurrence stays. The normalised lines are stored once, and only
-hashes pass through most steps.
+each connected group only the first occurrence stays. The lines are stored once, as the hashes of
+their words, and only their ids pass through most steps.
 
 Keys are windows of words, in a number that grows with the edits allowed. One edit can spoil all
 windows of a short line, so it also has a key for each place where a word could change or be added.
@@ -11,14 +11,15 @@ windows of a short line, so it also has a key for each place where a word could
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions import computed_once
 from meterlake.llm import buckets, window_keys
 from meterlake.llm.components import composed, connected_components, labelled
 from meterlake.llm.expressions import indexes, let, or_empty, split_words, total
-from meterlake.llm.frames import document_key, enclosed, settle, store
+from meterlake.llm.frames import document_key, enclosed, settle, short_lived_store, store
+from meterlake.session import shuffle_width
 
 # Latin-1 other than letters and digits, Unicode's punctuation and symbols, and CJK punctuation.
 _SEPARATOR = r"[{}\u2000-\u2bff\u3000-\u303f]".format(
@@ -27,6 +28,9 @@ _SEPARATOR = r"[{}\u2000-\u2bff\u3000-\u303f]".format(
 # What a line weighs in a tile besides its words, which bounds the number of lines in one.
 _LINE_OVERHEAD = 30
 _PIECE = 256
+# Lines that no pivot has settled elect so many leaders among about so many lines of their length.
+_LEADERS = 4
+_LINES_PER_ELECTION = 5_000
 
 
 @dataclass(frozen=True)
@@ -83,21 +87,23 @@ def repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()) ->
         "doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "words")
     )
     words = computed_once(lines, words=normal_words(F.col("words")))
-    line, length = F.concat_ws(" ", "words"), F.size("words")
+    line, length = F.transform("words", _word_hash), F.size("words")
     columns = {"id": F.xxhash64("words"), "line": line, "length": length}
-    hashed = store(words.where(length > 0).withColumns(columns).drop("words"))
-    members = buckets.with_pivots(_keys(hashed.select(*columns), settings))
-
-    # Most lines occur once and resemble no other. They take no further part.
-    candidates = store(members.select(F.explode(F.array("id", "pivot")).alias("id")).distinct())
-    copied = hashed.groupBy("id").count().where(F.col("count") > 1).select("id")
-    place = F.struct(document_key(F.col("text_hash")).alias("doc"), "line_no").alias("place")
-    occurrences = settle(
-        hashed.join(copied.union(candidates).hint("shuffle_hash"), "id", "semi")
-        .select("id", place)
-        .distinct()
-    )
-    labels = _link(members, _fetch(candidates, hashed), settings)
+    with short_lived_store(docs.sparkSession) as keep:
+        hashed = keep(words.where(length > 0).withColumns(columns).drop("words"))
+        members = buckets.with_pivots(_keys(hashed.select(*columns), settings))
+
+        # Most lines occur once and resemble no other. They take no further part.
+        candidates = keep(members.select(F.explode(F.array("id", "pivot")).alias("id")).distinct())
+        copied = hashed.groupBy("id").count().where(F.col("count") > 1).select("id")
+        place = F.struct(document_key(F.col("text_hash")).alias("doc"), "line_no").alias("place")
+        occurrences = settle(
+            hashed.join(copied.union(candidates).hint("shuffle_hash"), "id", "semi")
+            .select("id", place)
+            .distinct()
+        )
+        compared = _fetch(candidates, hashed)
+    labels = _link(members, compared, settings)
     grouped = settle(labelled(occurrences, labels))
     firsts = settle(grouped.groupBy("component").agg(F.min("place").alias("first")))
     repeats = grouped.join(firsts, "component").where(F.col("place") != F.col("first"))
@@ -114,11 +120,18 @@ def as_symbols(words: Column) -> Column:
 
     A word's hash picks one of the million characters beyond the Basic Multilingual Plane.
     """
+    return _symbols(F.transform(words, _word_hash))
+
+
+def _word_hash(word: Column) -> Column:
+    return F.xxhash64(word).bitwiseAND(2**31 - 1).cast("int")
 
+
+def _symbols(hashes: Column) -> Column:
     def code(word: Column) -> Column:
-        return F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(0x100000)) + 0x10000), 8, "0")
+        return F.lpad(F.hex(word % 0x100000 + 0x10000), 8, "0")
 
-    return F.decode(F.unhex(F.concat_ws("", F.transform(words, code))), "UTF-32")
+    return F.decode(F.unhex(F.concat_ws("", F.transform(hashes, code))), "UTF-32")
 
 
 def similar(line: Column, other: Column, min_percent: int) -> Column:
@@ -136,8 +149,10 @@ def similar(line: Column, other: Column, min_percent: int) -> Column:
 
     pieces = [F.regexp_extract_all(text, F.lit(f".{{1,{_PIECE}}}"), 0) for text in (line, other)]
     close_in_pieces = (longer > _PIECE) & (total(F.zip_with(*pieces, distance)) <= allowed)
-    return F.when(close_in_pieces, True).otherwise(
-        F.call_function("levenshtein", line, other, allowed) >= 0
+    return (
+        F.when(F.abs(F.length(line) - F.length(other)) > allowed, False)
+        .when(close_in_pieces, True)
+        .otherwise(F.call_function("levenshtein", line, other, allowed) >= 0)
     )
 
 
@@ -169,12 +184,11 @@ def _short_line_keys(lines: DataFrame, settings: LineSettings) -> DataFrame:
     The key is that place with the words around it. All members of such a bucket are within one edit
     of each other, so its pivot settles it however large it is.
     """
-    words, place, covered = F.col("words"), F.col("place"), F.col("covered")
+    words, place, covered = F.col("line"), F.col("place"), F.col("covered")
     longer = F.size(words) + 1 - covered
     before, after = F.slice(words, 1, place), F.slice(words, place + covered + 1, F.size(words))
     return (
-        computed_once(lines, words=F.split("line", " "))
-        .select("id", words, F.explode(F.lit([0, 1])).alias("covered"))
+        lines.select("id", words, F.explode(F.lit([0, 1])).alias("covered"))
         .where((longer <= settings.short_words) & (longer * (100 - settings.min_percent) >= 100))
         .withColumn("place", F.explode(indexes(longer)))
         .select("id", F.xxhash64(place, before, after).alias("bucket"))
@@ -184,7 +198,7 @@ def _short_line_keys(lines: DataFrame, settings: LineSettings) -> DataFrame:
 def _fetch(candidates: DataFrame, lines: DataFrame) -> DataFrame:
     """The ``line`` of each candidate ``id`` as symbols."""
     wanted = lines.join(candidates, "id", "semi").select("id", "line").distinct()
-    return settle(wanted.withColumn("line", as_symbols(F.split("line", " "))))
+    return settle(wanted.withColumn("line", _symbols(F.col("line"))))
 
 
 def _link(members: DataFrame, lines: DataFrame, settings: LineSettings) -> DataFrame:
@@ -193,18 +207,103 @@ def _link(members: DataFrame, lines: DataFrame, settings: LineSettings) -> DataF
     pairs = buckets.with_both_ends(buckets.pivot_pairs(members), lines)
     labels = connected_components(pairs.where(linked))
 
-    rest = settle(buckets.unsettled(members, labels).join(lines, "id"))
-    sides = buckets.tiles(rest, F.length("line") + _LINE_OVERHEAD, settings.tile_words)
+    rest = store(buckets.unsettled(members, labels).join(lines, "id"))
+    if rest.isEmpty():
+        return labels
+    families = connected_components(_links_to_leaders(rest, settings))
+    regrouped = labelled(rest.withColumnRenamed("component", "former"), families, "former")
+    further = connected_components(_links_in_tiles(regrouped.drop("former"), settings))
+    return composed(labels, store(composed(families, further)))
+
+
+def _links_to_leaders(rest: DataFrame, settings: LineSettings) -> DataFrame:
+    """Links that settle families of near copies which are unlike their pivot, in linear time.
+
+    Among a pivot's lines of one length, the free one with the most buckets leads and takes all that
+    are similar to it. Then the next free one does.
+    """
+    shards = F.ceil(F.count("*") / _LINES_PER_ELECTION).alias("shards")
+    election = Window.partitionBy("pivot", "length", "shard").orderBy(F.desc("shared"), "id")
+    so_far = election.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    voters = rest.join(store(rest.groupBy("pivot").agg(shards)), "pivot").withColumns(
+        {
+            "length": F.length("line"),
+            "shard": F.pmod(F.xxhash64("id"), "shards"),
+            "shared": F.size("buckets"),
+            "other": F.lit(None).cast("bigint"),
+        }
+    )
+    free = F.isnull("other")
+    leader = F.first(F.when(free, F.struct("component", "line")), ignorenulls=True).over(so_far)
+    follows = F.when(F.col("component") == F.col("leader.component"), True).otherwise(
+        similar(F.col("line"), F.col("leader.line"), settings.min_percent)
+    )
+    chosen = F.when(~free, F.col("other")).when(follows, F.col("leader.component"))
+    for _ in range(_LEADERS):
+        voters = voters.withColumn("leader", leader).withColumn("other", chosen)
+    links = computed_once(voters.select("component", "other"), other=F.col("other"))
+    return links.select(F.col("component").alias("id"), "other").distinct()
+
+
+def _links_in_tiles(rest: DataFrame, settings: LineSettings) -> DataFrame:
+    """A link between any two components that hold similar lines with a bucket in common.
+
+    A component's lines in a tile form one bundle, and two bundles are searched only up to their
+    first similar pair. Lengths and shared words rule out most pairs before the edit distance.
+    """
+    length = F.length("line")
+    counted = store(rest.withColumn("words", _word_counts(F.col("line"))))
+    sides = buckets.tiles(counted, length + _LINE_OVERHEAD, settings.tile_words)
+    bundle = F.collect_list(F.struct(length.alias("length"), "buckets", "words", "line"))
+    # Tiles are small for the work that they hold, so Spark must not join their partitions.
     outsiders, everyone = (
-        side.select(*buckets.TILE, F.struct("component", "outside", "buckets", "line").alias(name))
+        side.repartition(shuffle_width(rest.sparkSession), *buckets.TILE)
+        .groupBy(*buckets.TILE, "component", "outside")
+        .agg(F.struct("component", "outside", bundle.alias("lines")).alias(name))
+        .select(*buckets.TILE, name)
         for side, name in zip(sides, "ab", strict=True)
     )
+
+    def linked(one: Column, other: Column) -> Column:
+        needed = F.greatest(one["length"], other["length"]).cast("bigint") * settings.min_percent
+        shorter = F.least(one["length"], other["length"])
+        return (
+            F.when(shorter.cast("bigint") * 100 < needed, False)
+            .when(~F.arrays_overlap(one["buckets"], other["buckets"]), False)
+            .when(_shared_words(one["words"], other["words"]) * 100 < needed, False)
+            .otherwise(similar(one["line"], other["line"], settings.min_percent))
+        )
+
     unseen = ~F.col("b.outside") | (F.col("a.component") > F.col("b.component"))
-    candidates = unseen & F.arrays_overlap("a.buckets", "b.buckets")
-    further = (
-        outsiders.join(everyone, buckets.TILE)
-        .where(F.when(candidates, linked))
+    touching = F.exists("a.lines", lambda one: F.exists("b.lines", lambda two: linked(one, two)))
+    return (
+        outsiders.join(everyone.hint("merge"), buckets.TILE)
+        .where(F.when(unseen, touching))
         .select(F.col("a.component").alias("id"), F.col("b.component").alias("other"))
         .distinct()
     )
-    return composed(labels, connected_components(further))
+
+
+def _word_counts(line: Column) -> Column:
+    """A map from the code of each symbol of a line to how often it stands there."""
+
+    def counted(codes: Column) -> Column:
+        def runs(starts: Column) -> Column:
+            ends = F.array_append(F.slice(starts, 2, F.size(starts)), F.size(codes))
+            counts = F.zip_with(starts, ends, lambda start, end: end - start)
+            return F.map_from_arrays(F.transform(starts, lambda start: codes[start]), counts)
+
+        places = indexes(F.size(codes))
+        return let(F.filter(places, lambda at: ~codes[at].eqNullSafe(F.get(codes, at - 1))), runs)
+
+    symbols = F.regexp_extract_all(line, F.lit("."), 0)
+    return let(F.sort_array(F.transform(symbols, lambda symbol: F.ascii(symbol))), counted)
+
+
+def _shared_words(counts: Column, others: Column) -> Column:
+    """How many words two lines share in any order. Each other word of the longer takes an edit."""
+
+    def shared(_: Column, one: Column, other: Column) -> Column:
+        return F.least(F.coalesce(one, F.lit(0)), F.coalesce(other, F.lit(0)))
+
+    return total(F.map_values(F.map_zip_with(counts, others, shared)))

@@ -12,8 +12,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions import computed_once
-from meterlake.llm.expressions import indexes
 from meterlake.llm.frames import store
 
 # All windows are shuffled in this many parts, one after the other, to hold less on disk at a time.
@@ -23,7 +21,7 @@ _PARTS = 4
 def rarest_windows(lines: DataFrame, width: int, min_percent: int) -> DataFrame:
     """The members (id, bucket) that bring together all similar lines with a window in common.
 
-    ``lines`` has an ``id``, a ``line`` of words joined by spaces and their number as ``length``.
+    ``lines`` has an ``id``, a ``line`` that is an array of words and their number as ``length``.
     Its rows may repeat. It is read several times, so it should be stored.
     """
     hopeful = lines.join(_with_possible_partners(lines, width, min_percent), "id", "semi")
@@ -62,10 +60,10 @@ def _with_possible_partners(lines: DataFrame, width: int, min_percent: int) -> D
 
 def _windows(lines: DataFrame, width: int) -> DataFrame:
     """A row per line and run of ``width`` words in it, whose hash is the ``bucket``."""
-    window = [F.get("words", F.col("start") + offset) for offset in range(width)]
+    window = [F.get("line", F.col("start") + offset) for offset in range(width)]
     return (
-        computed_once(lines, words=F.split("line", " "))
-        .withColumn("start", F.explode(indexes(F.col("length") - (width - 1))))
+        lines.select("*", F.posexplode("line").alias("start", "word"))
+        .where(F.col("start") + width <= F.col("length"))
         .select("id", "length", F.xxhash64(F.lit(width), *window).alias("bucket"))
     )
 

@@ -1,11 +1,17 @@
 """Signs of a faulty or bypassed meter in the sequence of its readings."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.calendar import HOURS_PER_DAY, SLOT_SECONDS, seconds_between
+from meterlake.functions.calendar import (
+    HOURS_PER_DAY,
+    SLOT_SECONDS,
+    SLOTS_PER_DAY,
+    seconds_between,
+    slot_of_day,
+)
 from meterlake.functions.energy import KWH_DIGITS, TICKS_PER_KWH, to_kwh, to_ticks
 from meterlake.operators.anomalies import MIN_EXCESS_KWH, MIN_STD_KWH, WARNING_Z
 from meterlake.operators.lookup import Lookup
@@ -19,6 +25,8 @@ MIN_EARLIER_DAYS = 7
 DROP_SHARE = 0.5
 SILENT_HOURS = 48
 DEPARTED_AFTER_DAYS = 30
+# More readings than this under one id and date are not sent to a single task.
+FLOOD_READINGS = 500_000
 _TOLERANCE_KWH = 1e-9
 
 
@@ -64,24 +72,44 @@ def abnormal_swings(readings: DataFrame) -> DataFrame:
 def _half_hour_changes(readings: DataFrame) -> DataFrame:
     """The latest readings that have one exactly 30 minutes before, with the ``change`` in ticks.
 
-    Each reading competes for its own time and, as the previous one, for the time half an hour on.
-    So a single aggregate both drops the copies and pairs the neighbours, with no window over an id.
+    A reading is shuffled once, to its household's day, and sorted only there. That one order both
+    drops the copies and pairs the neighbours. A day's last half hour also precedes the next day.
     """
-    time, is_own = F.col("reading_datetime"), F.col("is_own")
-    version = F.struct(*READING_PRECEDENCE)
-    competes_for = F.when(is_own, time).otherwise(time + timedelta(seconds=SLOT_SECONDS))
+    own_slot, slot = slot_of_day("reading_datetime"), F.col("slot")
+    is_last = own_slot == SLOTS_PER_DAY - 1
+    slots = F.when(is_last, F.array(own_slot, F.lit(-1))).otherwise(F.array(own_slot))
+    # Only readings of one day that lie whole half hours apart have the same origin.
+    since_origin = (slot * SLOT_SECONDS).cast("interval second")
+    in_order = Window.partitionBy("origin", "lcl_id").orderBy(slot, *READING_PRECEDENCE)
+    previous = F.when(F.lag(slot).over(in_order) == slot - 1, F.lag("kwh").over(in_order))
     return (
-        readings.withColumn("is_own", F.explode(F.lit([True, False])))
-        .groupBy(competes_for.alias("reading_datetime"), "lcl_id")
-        .agg(
-            F.max(F.when(is_own, version)).kwh.alias("kwh"),
-            F.max(F.when(~is_own, version)).kwh.alias("previous_kwh"),
+        _without_floods(readings.select("lcl_id", "reading_datetime", *READING_PRECEDENCE))
+        .withColumn("slot", F.explode(slots))
+        .withColumn("origin", F.col("reading_datetime") - since_origin)
+        .withColumn("is_outdated", slot.eqNullSafe(F.lead(slot).over(in_order)))
+        .where("NOT is_outdated")
+        .select(
+            (F.col("origin") + since_origin).alias("reading_datetime"),
+            "lcl_id",
+            "kwh",
+            previous.alias("previous_kwh"),
         )
         .withColumn("change", to_ticks("kwh") - to_ticks("previous_kwh"))
         .where("change IS NOT NULL")
     )
 
 
+def _without_floods(readings: DataFrame) -> DataFrame:
+    """The readings, with the outdated copies of flooded household-days dropped where they lie."""
+    day = ["lcl_id", "reading_date"]
+    dated = readings.withColumn("reading_date", F.to_date("reading_datetime"))
+    flooded = materialize(dated.groupBy(day).count().where(F.col("count") > FLOOD_READINGS))
+    if flooded.isEmpty():
+        return readings
+    calm, floods = (dated.join(F.broadcast(flooded), day, how) for how in ("anti", "semi"))
+    return calm.drop("reading_date").unionByName(latest_readings(floods))
+
+
 def stuck_runs(readings: DataFrame, min_readings: int = STUCK_READINGS) -> DataFrame:
     """Runs of ``min_readings`` or more successive equal readings; gaps do not break a run.
 

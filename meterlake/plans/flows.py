@@ -82,10 +82,11 @@ def run_from_csv(
     """Publish a CSV export, land it, run the daily flow and return the KPI view.
 
     Nothing else may publish to the topic meanwhile, as the landed rows must equal those sent.
+    The whole export is on the topic before the landing starts, so it is landed as a backlog.
     """
     published = publish_csv(warehouse.spark, source, topic, multiline=multiline)
     before = warehouse.scan(RAW).count()
-    setup = StreamSetup(topic, warehouse, warehouse.folder("progress"), interval=None)
+    setup = StreamSetup(topic.catching_up(), warehouse, warehouse.folder("progress"), interval=None)
     start_landing(setup).awaitTermination()
     gates.verify_landed(published.sent, warehouse.scan(RAW).count() - before)
     if warehouse.has(RAW):

@@ -8,7 +8,9 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from meterlake.llm import simhash
+from meterlake.llm import line_dedup, simhash
+from meterlake.llm.components import connected_components
+from meterlake.llm.frames import short_lived_store, store
 from meterlake.llm.line_dedup import (
     LineSettings,
     as_symbols,
@@ -16,6 +18,7 @@ from meterlake.llm.line_dedup import (
     remove_repeated_lines,
     similar,
 )
+from meterlake.sources import files
 from tests.builders import frame
 from tests.llm.brute_force import edit_distance, smallest_reachable
 from tests.llm.texts import documents, edited, prose, words
@@ -102,6 +105,30 @@ def test_crowded_buckets_lose_no_link(spark):
     assert kept == firsts
 
 
+def test_near_copies_unlike_their_pivot_are_not_linked_pair_by_pair(spark, monkeypatch):
+    """Made-up near copies of two paragraphs, and longer lines that hold them but are unlike them."""
+    paragraphs, counts = [prose(40, name) for name in ("one", "two")], []
+    copies = [edited(text, n % 40, seed=n) for text in paragraphs for n in range(150)]
+
+    def counted(links):
+        links = store(links.select("id", "other"))
+        counts.append(links.count())
+        return connected_components(links)
+
+    monkeypatch.setattr(line_dedup, "connected_components", counted)
+    lines = [*copies, *(f"{text} {text}" for text in paragraphs), " ".join(paragraphs)]
+    assert kept_lines(spark, [line.split() for line in lines]) == {0, 150, 300, 301, 302}
+    assert sum(counts) < 10 * len(lines)
+
+
+def test_short_lived_store_removes_only_its_own_tables(spark):
+    with short_lived_store(spark) as keep:
+        passing = keep(spark.range(3))
+        paths, lasting = passing.inputFiles(), store(passing)
+    assert paths and not any(files.exists(spark, path) for path in paths)
+    assert lasting.count() == 3
+
+
 def test_no_single_edit_of_a_short_line_is_missed(spark):
     """No word here is long enough to vote, so fingerprints alone would find nothing."""
     chance, lines = random.Random(2), []

@@ -9,6 +9,7 @@ from meterlake.operators import anomalies, gaps, meter_faults, robust_anomalies
 from meterlake.operators.rollups import Rollups, household_days
 from meterlake.sources.inputs import READINGS
 from tests.builders import DAY, HALF_HOUR, HOUR, at, frame, reading, readings_frame, rows_of, series
+from tests.comparison import plan_of
 
 START = at("2024-01-01")
 BASELINE = "lcl_id string, hour_of_day bigint, avg_kwh double, std_kwh double, reading_count bigint"
@@ -144,3 +145,26 @@ def test_stray_shared_and_misdated_readings_count_but_cause_no_estimate(spark):
     readings = readings_frame(spark, [*steady, *stray, *shared, reading("A", "2052-01-01", 1)])
     totals = gaps.demand_with_gaps_filled(readings).groupBy().sum()
     assert rows_of(totals) == [(164, 0, 0, 4 * 47 + 32, 164)]
+
+
+@pytest.mark.parametrize("flood", [meter_faults.FLOOD_READINGS, 2])
+def test_changes_pair_the_latest_copies_across_midnight(spark, monkeypatch, flood):
+    monkeypatch.setattr(meter_faults, "FLOOD_READINGS", flood)
+    rows = [
+        *series("A", "2024-01-01 23:00", HALF_HOUR, [1, 9, 3, None, 5]),
+        *[reading("A", "2024-01-01 23:30", kwh, "2024-02-01") for kwh in (1, 2, 2)],
+        *series("A", "2024-01-01 23:59:59", HALF_HOUR, [6, 7]),
+        reading("B", "2024-01-02 00:30", 8),
+    ]
+    changes = meter_faults._half_hour_changes(readings_frame(spark, rows))
+    assert rows_of(changes, "reading_datetime", "previous_kwh", "kwh") == [
+        (at("2024-01-01 23:30"), 1, 2),
+        (at("2024-01-02 00:00"), 2, 3),
+        (at("2024-01-02 00:29:59"), 6, 7),
+    ]
+
+
+def test_changes_sort_readings_only_after_their_one_shuffle(spark, awkward_dir):
+    plan = plan_of(meter_faults._half_hour_changes(READINGS.read(spark, awkward_dir)))
+    steps = [line.split()[1] for line in plan.splitlines() if line.startswith("(")]
+    assert [step for step in steps if step in ("Exchange", "Sort")] == ["Exchange", "Sort"]

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from meterlake.plans import flows, gates
+from meterlake.plans.catalog import new_database_name
 from meterlake.plans.gates import GateError
 from meterlake.plans.publish import publish_csv
 from meterlake.queries.listing import QUERIES
@@ -117,3 +118,12 @@ def test_run_from_csv_stops_if_other_rows_land_than_it_sent(spark, warehouse, tm
     with pytest.raises(GateError, match="1 messages were sent but 2 rows landed"):
         flows.run_from_csv(str(source), topic, warehouse)
     assert not warehouse.has(tables.DAILY)
+
+
+def test_run_from_csv_lands_a_long_export_in_few_batches(warehouse, tmp_path):
+    source = tmp_path / "export.csv"
+    source.write_text("\n".join([CSV_HEADER, *(f"A,2024-01-0{day},1" for day in range(1, 9))]))
+    topic = FolderTopic(str(tmp_path / "topic"), messages_per_batch=1, messages_per_file=1)
+    kpis = flows.run_from_csv(str(source), topic, warehouse, database=new_database_name())
+    assert kpis.first().total_readings == 8
+    assert list(warehouse.log(tables.RAW).completed().values()) == [2] * 4
