@@ -52,7 +52,7 @@ class Lookup:
         # A hot key outweighs 1/MAX_HOT_KEYS of the total, which bounds the broadcast list of them.
         rows_per_shard = max(
             int(settings.get(ROWS_PER_SHARD_SETTING, str(DEFAULT_ROWS_PER_SHARD))),
-            measured["weight"] / MAX_HOT_KEYS,
+            (measured["weight"] or 0) / MAX_HOT_KEYS,
         )
         shards = F.greatest(F.ceil(F.col(weight) / rows_per_shard), F.lit(1))
         hot_keys = materialize(kept.where(shards > 1).select(*keys, shards.alias("_shards")))

@@ -48,7 +48,7 @@ def batches_of(spark, backlog_dir, tmp_path, monkeypatch):
 
     def run(name: str) -> int:
         rows = getattr(streams, f"stream_{name}")(spark, backlog_dir)
-        assert_same_rows(rows, run_sql(str(whole), getattr(streams_sql, name.upper())))
+        assert_same_rows(rows, run_sql(str(whole), getattr(streams_sql, f"STREAM_{name.upper()}")))
         assert not rows.isEmpty()
         return len(seen)
 
