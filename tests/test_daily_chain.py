@@ -9,7 +9,7 @@ from datetime import date
 import numpy as np
 import pytest
 
-from meterlake.operators import boosting
+from meterlake.operators import boosting, meter_faults
 from meterlake.operators.forecast import daily_demand
 from meterlake.plans import daily_chain, next_day
 from meterlake.plans.catalog import new_database_name
@@ -20,6 +20,7 @@ from meterlake.queries.models import boosted_forecast_publish_job
 from meterlake.sources import tables
 from meterlake.sources.inputs import DUMP_FILES, DUMP_LINES
 from tests.builders import CSV_HEADER, DAY, frame, reading, readings_frame, rows_of, series
+from tests.comparison import plan_of
 
 SOUND = f"{CSV_HEADER}\nA,2024-02-01 00:00,1\nA,2024-02-01 00:10,2\nB,2024-02-02,4\nB,,1\n"
 AS_SENT = f"{CSV_HEADER}\r\nC,2024-02-01,8\r\n"
@@ -137,3 +138,20 @@ def test_chain_writes_no_report_from_stale_summaries(warehouse, run_chain, monke
     with pytest.raises(GateError, match="differ on 17 dates"):
         run_chain(new_database_name())
     assert not warehouse.has(tables.DAILY_REPORT) and warehouse.has(tables.NEXT_DAY_FORECASTS)
+
+
+def test_swing_stage_sorts_the_stored_readings_only_once(spark, warehouse, monkeypatch):
+    """Each further sort of all readings would spill them to disk once more."""
+    plans, materialize = [], meter_faults.materialize
+
+    def noted(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(meter_faults, "materialize", noted)
+    rows = series("A", "2024-01-31 14:00", DAY / 48, [1] * 20 + [9] * 20)
+    load_readings(readings_frame(spark, rows), warehouse, "landed")
+    daily_chain._store_swings(warehouse.readings(), warehouse)
+    assert rows_of(warehouse.read(tables.SWINGS), "previous_kwh", "kwh") == [(1, 9)]
+    steps = [line.split()[1] for line in "".join(plans).splitlines() if line.startswith("(")]
+    assert steps.count("Sort") == 1
