@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from meterlake.functions import computed_once
 from meterlake.llm import buckets, window_keys
 from meterlake.llm.components import composed, connected_components, labelled
-from meterlake.llm.expressions import indexes, let, or_empty, split_words, total
+from meterlake.llm.expressions import indexes, let, or_empty, total
 from meterlake.llm.frames import document_key, enclosed, settle, short_lived_store, store
 from meterlake.session import shuffle_width
 
-# Latin-1 other than letters and digits, Unicode's punctuation and symbols, and CJK punctuation.
+# Latin-1 but for letters, digits and space, Unicode's punctuation and symbols, and CJK punctuation.
 _SEPARATOR = r"[{}\u2000-\u2bff\u3000-\u303f]".format(
-    "".join(f"\\x{code:02x}" for code in range(256) if not chr(code).isalnum())
+    "".join(f"\\x{code:02x}" for code in range(256) if not (chr(code).isalnum() or code == 0x20))
 )
 # What a line weighs in a tile besides its words, which bounds the number of lines in one.
 _LINE_OVERHEAD = 30
@@ -91,20 +91,18 @@ def repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()) ->
     columns = {"id": F.xxhash64("words"), "line": line, "length": length}
     with short_lived_store(docs.sparkSession) as keep:
         hashed = keep(words.where(length > 0).withColumns(columns).drop("words"))
-        members = buckets.with_pivots(_keys(hashed.select(*columns), settings))
+        keys, keyed = _keys(hashed.select(*columns), settings)
+        members = buckets.with_pivots(keys)
 
         # Most lines occur once and resemble no other. They take no further part.
         candidates = keep(members.select(F.explode(F.array("id", "pivot")).alias("id")).distinct())
         copied = hashed.groupBy("id").count().where(F.col("count") > 1).select("id")
         place = F.struct(document_key(F.col("text_hash")).alias("doc"), "line_no").alias("place")
-        occurrences = settle(
-            hashed.join(copied.union(candidates).hint("shuffle_hash"), "id", "semi")
-            .select("id", place)
-            .distinct()
-        )
-        compared = _fetch(candidates, hashed)
+        involved = copied.union(candidates).hint("shuffle_hash")
+        occurrences = settle(hashed.join(involved, "id", "semi").select("id", place))
+        compared = _fetch(candidates, keyed)
     labels = _link(members, compared, settings)
-    grouped = settle(labelled(occurrences, labels))
+    grouped = settle(labelled(occurrences.distinct(), labels))
     firsts = settle(grouped.groupBy("component").agg(F.min("place").alias("first")))
     repeats = grouped.join(firsts, "component").where(F.col("place") != F.col("first"))
     return repeats.select("place", "first")
@@ -112,7 +110,9 @@ def repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()) ->
 
 def normal_words(line: Column) -> Column:
     """A line's words in lower case, without punctuation and symbols."""
-    return split_words(F.lower(line), _SEPARATOR)
+    # A split compiles its pattern anew for each row, unless that is a single plain character.
+    spaced = F.regexp_replace(F.lower(or_empty(line)), _SEPARATOR, " ")
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def as_symbols(words: Column) -> Column:
@@ -156,14 +156,15 @@ def similar(line: Column, other: Column, min_percent: int) -> Column:
     )
 
 
-def _keys(lines: DataFrame, settings: LineSettings) -> DataFrame:
-    """Members (id, bucket): the keys of short lines, and windows for all other similar pairs.
+def _keys(lines: DataFrame, settings: LineSettings) -> tuple[DataFrame, DataFrame]:
+    """Members (id, bucket), and the lines that they come from.
 
+    Short lines have keys of their own, and windows bring together all other similar pairs.
     A line that holds one window more than it may have edits, side by side, keeps one unspoilt. The
     shortest lines limit that width; each further hundred words only repeat their pattern.
     """
-    short = lines.where(F.col("length") <= settings.short_words)
-    keys = _short_line_keys(settle(short.distinct()), settings)
+    short = settle(lines.where(F.col("length") <= settings.short_words).distinct())
+    keys = _short_line_keys(short, settings)
     edits = {
         longer: allowed
         for longer in range(1, settings.short_words + 201)
@@ -171,11 +172,13 @@ def _keys(lines: DataFrame, settings: LineSettings) -> DataFrame:
         > (1 if longer <= settings.short_words else 0)
     }
     if not edits:
-        return keys
+        return keys, short
     width = min(longer // (allowed + 1) for longer, allowed in edits.items())
     shortest = min(longer - allowed for longer, allowed in edits.items())
     rest = lines.where(F.col("length") >= shortest)
-    return keys.union(window_keys.rarest_windows(rest, width, settings.min_percent))
+    hopeful = window_keys.with_possible_partners(rest, width, settings.min_percent)
+    windows = window_keys.rarest_windows(hopeful, width, settings.min_percent)
+    return keys.union(windows), short.union(hopeful)
 
 
 def _short_line_keys(lines: DataFrame, settings: LineSettings) -> DataFrame:
@@ -252,7 +255,7 @@ def _links_in_tiles(rest: DataFrame, settings: LineSettings) -> DataFrame:
     first similar pair. Lengths and shared words rule out most pairs before the edit distance.
     """
     length = F.length("line")
-    counted = store(rest.withColumn("words", _word_counts(F.col("line"))))
+    counted = store(rest.withColumn("words", _numbered_words(F.col("line"))))
     sides = buckets.tiles(counted, length + _LINE_OVERHEAD, settings.tile_words)
     bundle = F.collect_list(F.struct(length.alias("length"), "buckets", "words", "line"))
     # Tiles are small for the work that they hold, so Spark must not join their partitions.
@@ -284,26 +287,26 @@ def _links_in_tiles(rest: DataFrame, settings: LineSettings) -> DataFrame:
     )
 
 
-def _word_counts(line: Column) -> Column:
-    """A map from the code of each symbol of a line to how often it stands there."""
+def _numbered_words(line: Column) -> Column:
+    """A number for each symbol of a line, which differs for its first, second and further use."""
+
+    def numbered(codes: Column) -> Column:
+        def uses(start: Column, end: Column) -> Column:
+            return F.sequence(codes[start], codes[start] + (end - start - 1))
 
-    def counted(codes: Column) -> Column:
         def runs(starts: Column) -> Column:
             ends = F.array_append(F.slice(starts, 2, F.size(starts)), F.size(codes))
-            counts = F.zip_with(starts, ends, lambda start, end: end - start)
-            return F.map_from_arrays(F.transform(starts, lambda start: codes[start]), counts)
+            return F.flatten(F.zip_with(starts, ends, uses))
 
         places = indexes(F.size(codes))
         return let(F.filter(places, lambda at: ~codes[at].eqNullSafe(F.get(codes, at - 1))), runs)
 
-    symbols = F.regexp_extract_all(line, F.lit("."), 0)
-    return let(F.sort_array(F.transform(symbols, lambda symbol: F.ascii(symbol))), counted)
+    def code(symbol: Column) -> Column:
+        return F.shiftleft(F.ascii(symbol).cast("bigint"), 32)
 
+    return let(F.sort_array(F.transform(F.split(line, ""), code)), numbered)
 
-def _shared_words(counts: Column, others: Column) -> Column:
-    """How many words two lines share in any order. Each other word of the longer takes an edit."""
 
-    def shared(_: Column, one: Column, other: Column) -> Column:
-        return F.least(F.coalesce(one, F.lit(0)), F.coalesce(other, F.lit(0)))
-
-    return total(F.map_values(F.map_zip_with(counts, others, shared)))
+def _shared_words(words: Column, others: Column) -> Column:
+    """How many words two lines share in any order. Each other word of the longer takes an edit."""
+    return F.size(F.array_intersect(words, others)).cast("bigint")

@@ -18,34 +18,17 @@ from meterlake.llm.frames import store
 _PARTS = 4
 
 
-def rarest_windows(lines: DataFrame, width: int, min_percent: int) -> DataFrame:
-    """The members (id, bucket) that bring together all similar lines with a window in common.
+def with_possible_partners(lines: DataFrame, width: int, min_percent: int) -> DataFrame:
+    """The distinct lines whose edits could spoil all the windows that they alone have.
 
-    ``lines`` has an ``id``, a ``line`` that is an array of words and their number as ``length``.
-    Its rows may repeat. It is read several times, so it should be stored.
+    ``lines`` has an ``id``, a ``line`` that is an array of word hashes and their number as
+    ``length``. Its rows may repeat. It is read several times, so it should be stored.
     """
-    hopeful = lines.join(_with_possible_partners(lines, width, min_percent), "id", "semi")
-    windows = _windows(store(hopeful.distinct()), width)
-    sizes = store(windows.groupBy("bucket").count().where(F.col("count") > 1))
-    # Counted from the common end, ranks do not depend on the windows that occur only once.
-    commonest = Window.partitionBy("id").orderBy(F.desc("count"), "bucket")
-    unspoilt = F.col("length") - (width - 1) - _spoilt(width, min_percent)
-    return store(
-        windows.join(sizes.hint("shuffle_hash"), "bucket")
-        .withColumn("rank", F.row_number().over(commonest))
-        .where(F.col("rank") >= unspoilt)
-        .select("id", "bucket")
-        .distinct()
-    )
-
-
-def _with_possible_partners(lines: DataFrame, width: int, min_percent: int) -> DataFrame:
-    """The ``id`` of each line whose edits could spoil all the windows that it alone has."""
     windows = _windows(lines, width)
     parts = [
         store(
-            windows.where(F.pmod("bucket", F.lit(_PARTS)) == part)
-            .groupBy("bucket")
+            windows.where(F.col("part") == part)
+            .groupBy("window")
             .agg(F.min("id").alias("id"), F.max("id").alias("last"))
             .where(F.col("id") == F.col("last"))
             .groupBy("id")
@@ -55,16 +38,46 @@ def _with_possible_partners(lines: DataFrame, width: int, min_percent: int) -> D
     ]
     allowances = lines.select("id", _spoilt(width, min_percent).alias("spare")).distinct()
     balances = reduce(DataFrame.union, parts, allowances).groupBy("id")
-    return store(balances.agg(F.sum("spare").alias("spare")).where("spare >= 0").select("id"))
+    hopeful = store(balances.agg(F.sum("spare").alias("spare")).where("spare >= 0").select("id"))
+    return store(lines.join(hopeful.hint("shuffle_hash"), "id", "semi").distinct())
+
+
+def rarest_windows(lines: DataFrame, width: int, min_percent: int) -> DataFrame:
+    """The members (id, bucket) that bring together all similar lines with a window in common.
+
+    ``lines`` are those of :func:`with_possible_partners`. Windows that stand in the very same lines
+    rank side by side and form one bucket, so a shared passage takes one key however long it is.
+    """
+    windows = _windows(lines, width)
+    first, last, count = F.min("id"), F.max("id"), F.count("*")
+    holders = F.xxhash64(first, last, F.bit_xor("id"), count)
+    shared = store(
+        windows.groupBy("window")
+        .agg(count.alias("count"), F.when(first != last, holders).alias("bucket"))
+        .where("bucket IS NOT NULL")
+    )
+    # Counted from the common end, ranks do not depend on the windows that only one line has.
+    commonest = Window.partitionBy("id").orderBy(F.desc("count"), "bucket")
+    unspoilt = F.col("length") - (width - 1) - _spoilt(width, min_percent)
+    return store(
+        windows.join(shared.hint("shuffle_hash"), "window")
+        .repartition("id")
+        .groupBy("id", "length", "count", "bucket")
+        .agg(F.count("*").alias("windows"))
+        .withColumn("last_rank", F.sum("windows").over(commonest))
+        .where(F.col("last_rank") >= unspoilt)
+        .select("id", "bucket")
+    )
 
 
 def _windows(lines: DataFrame, width: int) -> DataFrame:
-    """A row per line and run of ``width`` words in it, whose hash is the ``bucket``."""
-    window = [F.get("line", F.col("start") + offset) for offset in range(width)]
+    """A row per run of ``width`` words in a line, with its ``part`` and its hash as ``window``."""
+    words = [F.get("line", F.col("start") + offset) for offset in range(width)]
+    part = F.pmod(reduce(lambda bits, word: bits.bitwiseXOR(word), words), F.lit(_PARTS))
     return (
         lines.select("*", F.posexplode("line").alias("start", "word"))
         .where(F.col("start") + width <= F.col("length"))
-        .select("id", "length", F.xxhash64(F.lit(width), *window).alias("bucket"))
+        .select("id", "length", F.xxhash64(*words).alias("window"), part.alias("part"))
     )
 
 

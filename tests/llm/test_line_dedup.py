@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from meterlake.llm import line_dedup, simhash
+from meterlake.llm import buckets, line_dedup, simhash
 from meterlake.llm.components import connected_components
 from meterlake.llm.frames import short_lived_store, store
 from meterlake.llm.line_dedup import (
@@ -121,6 +121,30 @@ def test_near_copies_unlike_their_pivot_are_not_linked_pair_by_pair(spark, monke
     assert sum(counts) < 10 * len(lines)
 
 
+def test_a_shared_passage_takes_one_key_however_long_it_is(spark, monkeypatch):
+    """Made-up lines of 300 words, each with a near copy."""
+    lines, counts, with_pivots = [], [], buckets.with_pivots
+    for number in range(3):
+        lines += [words(300, number), words(300, number)[:280] + words(20, f"end {number}")]
+
+    def counted(members):
+        counts.append(members.count())
+        return with_pivots(members)
+
+    monkeypatch.setattr(buckets, "with_pivots", counted)
+    assert kept_lines(spark, lines) == {0, 2, 4}
+    assert counts == [len(lines)]
+
+
+def test_a_repeated_word_is_shared_as_often_as_both_lines_have_it(spark):
+    chance = random.Random(4)
+    lines = [chance.choices("abcde", k=length) for length in (1, 1, 2, 9, 30, 300)]
+    pairs = frame(spark, "a string, b string", list(combinations(map(" ".join, lines), 2)))
+    sides = [line_dedup._numbered_words(as_symbols(normal_words(F.col(name)))) for name in "ab"]
+    for a, b, shared in pairs.withColumn("shared", line_dedup._shared_words(*sides)).collect():
+        assert shared == (Counter(a.split()) & Counter(b.split())).total()
+
+
 def test_short_lived_store_removes_only_its_own_tables(spark):
     with short_lived_store(spark) as keep:
         passing = keep(spark.range(3))
