@@ -1,5 +1,6 @@
 """Signs of a faulty or bypassed meter in the sequence of its readings."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -16,6 +17,7 @@ from meterlake.functions.energy import KWH_DIGITS, TICKS_PER_KWH, to_kwh, to_tic
 from meterlake.operators.anomalies import MIN_EXCESS_KWH, MIN_STD_KWH, WARNING_Z
 from meterlake.operators.lookup import Lookup
 from meterlake.operators.versions import READING_PRECEDENCE, latest_readings
+from meterlake.session import core_count
 from meterlake.sources.scratch import materialize
 
 STUCK_READINGS = 12
@@ -27,6 +29,8 @@ SILENT_HOURS = 48
 DEPARTED_AFTER_DAYS = 30
 # More readings than this under one id and date are not sent to a single task.
 FLOOD_READINGS = 500_000
+# About this many readings are sorted by one task, in some 200 MB.
+READINGS_PER_SORT = 1_000_000
 _TOLERANCE_KWH = 1e-9
 
 
@@ -74,7 +78,9 @@ def _half_hour_changes(readings: DataFrame) -> DataFrame:
 
     A reading is shuffled once, to its household's day, and sorted only there. That one order both
     drops the copies and pairs the neighbours. A day's last half hour also precedes the next day.
+    The number of tasks follows the readings, so a sort fits in memory however many they are.
     """
+    tasks = max(core_count(readings.sparkSession), math.ceil(readings.count() / READINGS_PER_SORT))
     own_slot, slot = slot_of_day("reading_datetime"), F.col("slot")
     is_last = own_slot == SLOTS_PER_DAY - 1
     slots = F.when(is_last, F.array(own_slot, F.lit(-1))).otherwise(F.array(own_slot))
@@ -86,6 +92,8 @@ def _half_hour_changes(readings: DataFrame) -> DataFrame:
         _without_floods(readings.select("lcl_id", "reading_datetime", *READING_PRECEDENCE))
         .withColumn("slot", F.explode(slots))
         .withColumn("origin", F.col("reading_datetime") - since_origin)
+        .drop("reading_datetime")
+        .repartition(tasks, "origin", "lcl_id")
         .withColumn("is_outdated", slot.eqNullSafe(F.lead(slot).over(in_order)))
         .where("NOT is_outdated")
         .select(

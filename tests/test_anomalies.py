@@ -168,3 +168,12 @@ def test_changes_sort_readings_only_after_their_one_shuffle(spark, awkward_dir):
     plan = plan_of(meter_faults._half_hour_changes(READINGS.read(spark, awkward_dir)))
     steps = [line.split()[1] for line in plan.splitlines() if line.startswith("(")]
     assert [step for step in steps if step in ("Exchange", "Sort")] == ["Exchange", "Sort"]
+
+
+def test_more_readings_are_sorted_by_more_tasks_not_by_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(meter_faults, "READINGS_PER_SORT", 100)
+    rows = [row for name in range(2000) for row in series(f"H{name}", START, HALF_HOUR, [1, 2])]
+    changes = meter_faults._half_hour_changes(readings_frame(spark, rows))
+    tasks = changes.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 2000 and max(sizes) <= 100
