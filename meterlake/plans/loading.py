@@ -1,20 +1,24 @@
 """Loading readings and daily CSV dumps into the raw table."""
 
 import logging
+import math
 import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.functions.calendar import now
+from meterlake.functions.calendar import now, year_month
 from meterlake.operators.cleansing import is_accepted
 from meterlake.operators.dumps import check_headers, clean_lines
+from meterlake.session import core_count
 from meterlake.sources.scratch import materialize_measured
 from meterlake.sources.tables import DUMP_LOADS, RAW
 from meterlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# About this many readings of a bulk load are sorted and written by one task, in some 200 MB.
+READINGS_PER_WRITER = 1_000_000
 _DUMP_LOAD_PREFIX = "dump-"
 
 
@@ -27,11 +31,26 @@ def load_readings(readings: DataFrame, warehouse: Warehouse, name: str) -> int:
     load_id = f"bulk-{name}"
     if load_id in warehouse.log(RAW).completed():
         raise FileExistsError(f"The load {name!r} is complete; other readings need another name")
-    loaded = warehouse.write_load(RAW, readings, load_id)
+    loaded = warehouse.write_load(RAW, _in_even_ranges(readings), load_id, gather=False)
     log.info("Loaded %d readings as %r", loaded, name)
     return loaded
 
 
+def _in_even_ranges(readings: DataFrame) -> DataFrame:
+    """Deal readings to as many tasks as it takes for each to sort its share in memory.
+
+    The ranges follow the table's order, so a household's month lies in one piece, which later
+    aggregates merge before their shuffle. Copies of one reading divide by where they came from.
+    """
+    needed = math.ceil(readings.count() / READINGS_PER_WRITER)
+    tasks = max(core_count(readings.sparkSession), needed)
+    return (
+        readings.withColumn("_source", F.spark_partition_id())
+        .repartitionByRange(tasks, year_month(RAW.month_of), *RAW.key, "_source")
+        .drop("_source")
+    )
+
+
 def load_dumps(lines: DataFrame, warehouse: Warehouse, stamp: Column | None = None) -> DataFrame:
     """Add the accepted lines of all new files to the raw table, as landed at ``stamp`` or now.
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark import TaskContext
 
 from meterlake.operators.rollups import Rollups
+from meterlake.plans import loading
 from meterlake.plans.catalog import set_up_catalog
 from meterlake.plans.loading import load_readings
 from meterlake.sources import exports
@@ -39,6 +40,29 @@ def test_raw_files_hold_one_month_each_in_order_of_id_and_time(spark, awkward_di
         assert {f"year_month={time:%Y%m}" for _, time in keys} == {path.parent.parent.name}
 
 
+@pytest.mark.parametrize(
+    ("household", "minute"),
+    [("id % 50", "id div 50"), ("0", "id"), ("0", "0")],
+    ids=["many households", "one household", "copies of one reading"],
+)
+def test_larger_load_takes_more_writers_not_larger_ones(
+    spark, warehouse, monkeypatch, household, minute
+):
+    """A writer that outgrows its memory spills all its readings to disk."""
+    monkeypatch.setattr(loading, "READINGS_PER_WRITER", 200, raising=False)
+    time = f"timestampadd(MINUTE, {minute}, TIMESTAMP_NTZ '2024-01-01')"
+    readings = spark.range(4000, numPartitions=40).selectExpr(
+        f"string({household}) AS lcl_id",
+        f"{time} AS reading_datetime",
+        "1D AS kwh",
+        f"{time} AS ingested_at",
+    )
+    assert load_readings(readings, warehouse, "first") == 4000
+    sizes = [pq.read_metadata(path).num_rows for path in data_files(warehouse.path(RAW))]
+    assert sum(sizes) == 4000
+    assert max(sizes) <= 400
+
+
 def test_one_month_is_read_without_opening_the_others(spark, warehouse):
     load_readings(readings_frame(spark, series("A", "2024-01-31", DAY, [1, 2])), warehouse, "first")
     for path in data_files(Path(warehouse.path(RAW)) / "year_month=202401"):
