@@ -87,11 +87,11 @@ def repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()) ->
         "doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "words")
     )
     words = computed_once(lines, words=normal_words(F.col("words")))
-    line, length = F.transform("words", _word_hash), F.size("words")
-    columns = {"id": F.xxhash64("words"), "line": line, "length": length}
     with short_lived_store(docs.sparkSession) as keep:
-        hashed = keep(words.where(length > 0).withColumns(columns).drop("words"))
-        keys, keyed = _keys(hashed.select(*columns), settings)
+        stored = keep(_lines_and_places(words.where(F.size("words") > 0)))
+        hashed = stored.where(F.isnotnull("line_no"))
+        distinct = stored.where(F.isnotnull("length")).select("id", "line", "length")
+        keys, keyed = _keys(distinct, settings)
         members = buckets.with_pivots(keys)
 
         # Most lines occur once and resemble no other. They take no further part.
@@ -156,14 +156,30 @@ def similar(line: Column, other: Column, min_percent: int) -> Column:
     )
 
 
+def _lines_and_places(words: DataFrame) -> DataFrame:
+    """A row (id, line, length) per distinct line, and one with the id and place of each use.
+
+    Both come of one pass, so texts are split once, and the words of copies are stored once.
+    """
+    hashed = computed_once(words, id=F.xxhash64("words"), words=F.transform("words", _word_hash))
+    is_place = F.col("is_place")
+    place = [F.when(is_place, F.col(name)).alias(name) for name in words.drop("words").columns]
+    return (
+        hashed.withColumn("is_place", F.explode(F.lit([False, True])))
+        .select("id", F.when(~is_place, F.col("words")).alias("line"), *place)
+        .distinct()
+        .withColumn("length", F.array_size("line"))
+    )
+
+
 def _keys(lines: DataFrame, settings: LineSettings) -> tuple[DataFrame, DataFrame]:
-    """Members (id, bucket), and the lines that they come from.
+    """Members (id, bucket) among distinct lines, and the lines that they come from.
 
     Short lines have keys of their own, and windows bring together all other similar pairs.
     A line that holds one window more than it may have edits, side by side, keeps one unspoilt. The
     shortest lines limit that width; each further hundred words only repeat their pattern.
     """
-    short = settle(lines.where(F.col("length") <= settings.short_words).distinct())
+    short = settle(lines.where(F.col("length") <= settings.short_words))
     keys = _short_line_keys(short, settings)
     edits = {
         longer: allowed

@@ -7,39 +7,45 @@ window more than its edits can spoil (the prefix filter of Chaudhuri, Ganti and
 The rarest rank first, so that a common phrase does not bring unrelated lines together.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.llm.frames import store
+from meterlake.session import unless_set
 
-# All windows are shuffled in this many parts, one after the other, to hold less on disk at a time.
-_PARTS = 4
+# A window travels as one number: 24 bits of its hash, then its line's tag. The tag holds 30 bits of
+# the line's id, then how many shared windows the line needs.
+_TAG = 2**40 - 1
+_NEEDED = 2**10 - 1
+# About so many windows are sorted together.
+_BATCH = 50_000
+# Gathered by sorting, batches take less time, and a task holds only one of them at once.
+_GATHER_BY_SORTING = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
+# A window that shows so often among every so many is too common to leave to one batch.
+_SIGHTINGS = 8
+_STRIDE = 2_003
 
 
 def with_possible_partners(lines: DataFrame, width: int, min_percent: int) -> DataFrame:
-    """The distinct lines whose edits could spoil all the windows that they alone have.
+    """The lines whose edits could spoil all the windows that they alone have, and a few more.
 
     ``lines`` has an ``id``, a ``line`` that is an array of word hashes and their number as
-    ``length``. Its rows may repeat. It is read several times, so it should be stored.
+    ``length``. Its rows are distinct. It is read several times, so it should be stored.
+
+    Windows or tags that agree by chance only add to a line's shared windows, so no line is lost.
     """
-    windows = _windows(lines, width)
-    parts = [
-        store(
-            windows.where(F.col("part") == part)
-            .groupBy("window")
-            .agg(F.min("id").alias("id"), F.max("id").alias("last"))
-            .where(F.col("id") == F.col("last"))
-            .groupBy("id")
-            .agg((-F.count("*")).alias("spare"))
+    batches = (lines.agg(F.sum("length")).first()[0] or 0) // _BATCH + 1
+    needed = F.least(F.greatest(_unspoilt(width, min_percent), F.lit(1)), F.lit(_NEEDED))
+    tagged = lines.withColumn("tag", F.col("id").bitwiseAND(_TAG - _NEEDED) + needed)
+    tag = F.col("number")
+    shared = _shared_windows(tagged, width, batches)
+    with unless_set(lines.sparkSession, _GATHER_BY_SORTING):
+        hopeful = store(
+            _in_order(shared, F.col("tag"), F.hash("tag"), batches)
+            .where(~_beside(-1).eqNullSafe(tag) & (_beside(tag.bitwiseAND(_NEEDED) - 1) == tag))
+            .select(tag.alias("tag"))
         )
-        for part in range(_PARTS)
-    ]
-    allowances = lines.select("id", _spoilt(width, min_percent).alias("spare")).distinct()
-    balances = reduce(DataFrame.union, parts, allowances).groupBy("id")
-    hopeful = store(balances.agg(F.sum("spare").alias("spare")).where("spare >= 0").select("id"))
-    return store(lines.join(hopeful.hint("shuffle_hash"), "id", "semi").distinct())
+    return store(tagged.join(hopeful.hint("shuffle_hash"), "tag", "semi").select(*lines.columns))
 
 
 def rarest_windows(lines: DataFrame, width: int, min_percent: int) -> DataFrame:
@@ -47,40 +53,99 @@ def rarest_windows(lines: DataFrame, width: int, min_percent: int) -> DataFrame:
 
     ``lines`` are those of :func:`with_possible_partners`. Windows that stand in the very same lines
     rank side by side and form one bucket, so a shared passage takes one key however long it is.
+    Any one of them finds the bucket's lines.
     """
-    windows = _windows(lines, width)
+    windows = _windows(lines, width).select("id", "length", "window")
     first, last, count = F.min("id"), F.max("id"), F.count("*")
-    holders = F.xxhash64(first, last, F.bit_xor("id"), count)
+    halves = F.shiftright("id", 32), F.shiftright(F.shiftleft("id", 32), 32)
+    holders = F.xxhash64(first, last, *map(F.sum, halves), count)
     shared = store(
         windows.groupBy("window")
         .agg(count.alias("count"), F.when(first != last, holders).alias("bucket"))
         .where("bucket IS NOT NULL")
+        .groupBy("count", "bucket")
+        .agg(F.min("window").alias("window"), count.alias("windows"))
     )
     # Counted from the common end, ranks do not depend on the windows that only one line has.
     commonest = Window.partitionBy("id").orderBy(F.desc("count"), "bucket")
-    unspoilt = F.col("length") - (width - 1) - _spoilt(width, min_percent)
+    so_far = commonest.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return store(
         windows.join(shared.hint("shuffle_hash"), "window")
-        .repartition("id")
-        .groupBy("id", "length", "count", "bucket")
-        .agg(F.count("*").alias("windows"))
-        .withColumn("last_rank", F.sum("windows").over(commonest))
-        .where(F.col("last_rank") >= unspoilt)
+        .withColumn("last_rank", F.sum("windows").over(so_far))
+        .where(F.col("last_rank") >= _unspoilt(width, min_percent))
         .select("id", "bucket")
+        .distinct()
+    )
+
+
+def _shared_windows(lines: DataFrame, width: int, batches: int) -> DataFrame:
+    """A line's ``tag`` for each of its windows that also stands elsewhere.
+
+    Equal windows meet in one batch. Common ones are known to be shared, so they go to their line's
+    batch instead, marked by a hash of 0.
+    """
+    common = F.broadcast(_common_windows(lines, width).withColumn("common", F.lit(True)))
+    windows = _windows(lines, width).join(common, "window", "left")
+    rare, number = F.isnull("common"), F.col("number")
+    packed = F.when(rare, F.col("window").bitwiseAND(~_TAG)).otherwise(0).bitwiseOR(F.col("tag"))
+    key = F.when(rare, F.col("window")).otherwise(F.xxhash64("tag"))
+    before, after = (_beside(step).bitwiseXOR(number).bitwiseAND(~_TAG) == 0 for step in (-1, 1))
+    return (
+        _in_order(windows, packed, key, batches)
+        .where(before | after | (number.bitwiseAND(~_TAG) == 0))
+        .select(number.bitwiseAND(_TAG).alias("tag"))
+    )
+
+
+def _common_windows(lines: DataFrame, width: int) -> DataFrame:
+    """Each ``window`` that would crowd its batch. To miss one costs balance, but never a line."""
+    first, last = F.pmod("id", F.lit(_STRIDE)).cast("int"), F.col("length") - width
+    return store(
+        lines.where(first <= last)
+        .withColumn("start", F.explode(F.sequence(first, last, F.lit(_STRIDE))))
+        .groupBy(_window(width).alias("window"))
+        .count()
+        .where(F.col("count") >= _SIGHTINGS)
+        .select("window")
     )
 
 
+def _in_order(rows: DataFrame, number: Column, key: Column, batches: int) -> DataFrame:
+    """Each row's ``number``, at its ``place`` among the sorted ``numbers`` of its key's batch.
+
+    A task sends its part of a batch as one array, which costs far less than a row per number.
+    """
+    return (
+        rows.select(F.pmod(key, F.lit(batches)).alias("batch"), number.alias("number"))
+        .groupBy("batch")
+        .agg(F.sort_array(F.collect_list("number")).alias("numbers"))
+        .select("numbers", F.posexplode("numbers").alias("place", "number"))
+    )
+
+
+def _beside(step: Column | int) -> Column:
+    """The number so many places further in a row's batch, or null beyond its ends."""
+    return F.get("numbers", (F.col("place") + step).cast("int"))
+
+
 def _windows(lines: DataFrame, width: int) -> DataFrame:
-    """A row per run of ``width`` words in a line, with its ``part`` and its hash as ``window``."""
-    words = [F.get("line", F.col("start") + offset) for offset in range(width)]
-    part = F.pmod(reduce(lambda bits, word: bits.bitwiseXOR(word), words), F.lit(_PARTS))
+    """A row per run of ``width`` words in a line, with its hash as ``window``."""
     return (
         lines.select("*", F.posexplode("line").alias("start", "word"))
         .where(F.col("start") + width <= F.col("length"))
-        .select("id", "length", F.xxhash64(*words).alias("window"), part.alias("part"))
+        .withColumn("window", _window(width))
     )
 
 
+def _window(width: int) -> Column:
+    return F.xxhash64(*(F.get("line", F.col("start") + offset) for offset in range(width)))
+
+
+def _unspoilt(width: int, min_percent: int) -> Column:
+    """The fewest windows that a line of some ``length`` has in common with a similar line."""
+    return F.col("length") - (width - 1) - _spoilt(width, min_percent)
+
+
 def _spoilt(width: int, min_percent: int) -> Column:
     """The most windows that a line of some ``length`` has and a similar line lacks.
 

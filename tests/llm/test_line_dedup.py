@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from meterlake.llm import buckets, line_dedup, simhash
+from meterlake.llm import buckets, line_dedup, simhash, window_keys
 from meterlake.llm.components import connected_components
 from meterlake.llm.frames import short_lived_store, store
 from meterlake.llm.line_dedup import (
@@ -50,6 +50,17 @@ def first_lines(lines: list[list[str]], min_percent: int = 80) -> set[int]:
     return set(smallest_reachable(range(len(lines)), links).values())
 
 
+def shuffled_rows(plan) -> int:
+    """How many rows the exchanges of a plan that has run have written."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(number)) for number in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
 def test_odd_rows(spark):
     notice, long = prose(14, "notice"), prose(30_000, "long")
     shouted = "  " + notice.upper().replace(" ", " — ") + "!\r"
@@ -136,6 +147,38 @@ def test_a_shared_passage_takes_one_key_however_long_it_is(spark, monkeypatch):
     assert counts == [len(lines)]
 
 
+def test_windows_of_unrelated_lines_are_not_shuffled_one_by_one(spark, monkeypatch):
+    """Made-up lines of 300 words, of which only the first has a near copy."""
+    lines, counts = [words(300, number) for number in range(100)], []
+    lines.append(lines[0][:280] + words(20, "end"))
+
+    def counted(rows):
+        rows.collect()
+        counts.append(shuffled_rows(rows._jdf.queryExecution().executedPlan()))
+        return store(rows)
+
+    monkeypatch.setattr(window_keys, "store", counted)
+    assert kept_lines(spark, lines) == set(range(100))
+    assert 0 < sum(counts) < sum(map(len, lines)) / 10
+
+
+def test_common_windows_and_many_batches_lose_no_line(spark, monkeypatch):
+    """Made-up lines that share a common or a rare passage, just long enough or a word too short."""
+    monkeypatch.setattr(window_keys, "_BATCH", 50)
+    monkeypatch.setattr(window_keys, "_STRIDE", 1)
+    chance, rows, due = random.Random(5), [], set()
+    for holders in (2, 3, 20):
+        for shared in (19, 20):
+            passage = chance.sample(range(2**31), shared)
+            for _ in range(holders):
+                line_id = chance.randrange(-(2**63), 2**63)
+                rows.append((line_id, passage + chance.sample(range(2**31), 50 - shared), 50))
+                if shared == 20:
+                    due.add(line_id)
+    lines = spark.createDataFrame(rows, "id bigint, line array<int>, length int")
+    assert {row.id for row in window_keys.with_possible_partners(lines, 3, 80).collect()} == due
+
+
 def test_a_repeated_word_is_shared_as_often_as_both_lines_have_it(spark):
     chance = random.Random(4)
     lines = [chance.choices("abcde", k=length) for length in (1, 1, 2, 9, 30, 300)]
