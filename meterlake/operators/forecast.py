@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.energy import to_kwh, to_ticks
+from meterlake.functions.totals import count_readings, sum_ticks
 from meterlake.operators.lookup import Lookup
 
 # The model's settings, and the label by which dashboards select its rows.
@@ -26,10 +27,13 @@ _BAND = ("forecast_kwh", "lower_bound", "upper_bound")
 def daily_demand(
     readings: DataFrame, series: Sequence[str] = (), digits: int | None = FORECAST_DIGITS
 ) -> DataFrame:
-    """The exact ``kwh`` total and ``reading_count`` per series and ``reading_date``."""
+    """The exact ``kwh`` total and ``reading_count`` per series and ``reading_date``.
+
+    Takes readings or their day totals.
+    """
     return readings.groupBy(*series, F.to_date("reading_datetime").alias("reading_date")).agg(
-        to_kwh(F.sum(to_ticks("kwh")), digits=digits).alias("kwh"),
-        F.count("*").alias("reading_count"),
+        to_kwh(sum_ticks(readings), digits=digits).alias("kwh"),
+        count_readings(readings).alias("reading_count"),
     )
 
 

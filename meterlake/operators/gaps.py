@@ -10,16 +10,18 @@ from meterlake.functions import calendar, set_bits
 from meterlake.functions.calendar import SLOT_SECONDS, SLOTS_PER_DAY
 from meterlake.functions.curves import total
 from meterlake.functions.energy import to_kwh, to_ticks
+from meterlake.functions.totals import is_totalled
 
 REGULAR_SLOTS = 24
 LONGEST_OUTAGE_DAYS = 14
 _FULL_DAY = 2**SLOTS_PER_DAY - 1
 
 
-def filled_slots(readings: DataFrame, *keys: str) -> DataFrame:
+def filled_slots(readings: DataFrame, *keys: str, **aggregates: Column) -> DataFrame:
     """Per ``keys``, household and date: its totals, and a bit per half hour with a reading.
 
     Those bits are ``slots``. In ``punctual`` only readings right at a half hour's start count.
+    Keywords add further aggregates.
     """
     time = F.col("reading_datetime")
     return (
@@ -31,20 +33,33 @@ def filled_slots(readings: DataFrame, *keys: str) -> DataFrame:
             F.expr("bit_or(shiftleft(bigint(on_time), slot)) AS punctual"),
             F.sum(to_ticks("kwh")).alias("ticks"),
             F.count("*").alias("reading_count"),
+            *[aggregate.alias(name) for name, aggregate in aggregates.items()],
         )
     )
 
 
+def day_totals(readings: DataFrame) -> DataFrame:
+    """One row per household and date, with its ``slots``, ``ticks`` and ``reading_count``.
+
+    The row is timed at the date's midnight, and counts as landed with the last of its readings.
+    """
+    days = filled_slots(readings, ingested_at=F.max("ingested_at")).drop("punctual")
+    return days.withColumn("reading_datetime", F.col("reading_date").cast("timestamp_ntz"))
+
+
 def missing_intervals(readings: DataFrame) -> DataFrame:
-    """Every run of half hours without a reading, between a household's first and last one."""
+    """Every run of half hours without a reading, between a household's first and last one.
+
+    Takes readings or their :func:`day_totals`.
+    """
+    days = readings if is_totalled(readings) else filled_slots(readings)
     slots = F.col("slots")
     # A bit that differs from the one below it starts or ends a filled stretch, in turn.
     edges = F.when(slots == _FULL_DAY, F.lit([0, SLOTS_PER_DAY])).otherwise(
         set_bits(slots.bitwiseXOR(F.shiftleft(slots, 1)), SLOTS_PER_DAY + 1)
     )
     changes = (
-        filled_slots(readings)
-        .select("lcl_id", "reading_date", F.posexplode(edges).alias("edge", "slot"))
+        days.select("lcl_id", "reading_date", F.posexplode(edges).alias("edge", "slot"))
         .withColumn("time", calendar.time_on("reading_date", F.col("slot") * SLOT_SECONDS))
     )
     in_order = Window.partitionBy("lcl_id").orderBy("reading_date", "slot")

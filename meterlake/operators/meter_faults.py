@@ -14,6 +14,7 @@ from meterlake.functions.calendar import (
     slot_of_day,
 )
 from meterlake.functions.energy import KWH_DIGITS, TICKS_PER_KWH, to_kwh, to_ticks
+from meterlake.functions.totals import count_readings
 from meterlake.operators.anomalies import MIN_EXCESS_KWH, MIN_STD_KWH, WARNING_Z
 from meterlake.operators.lookup import Lookup
 from meterlake.operators.versions import READING_PRECEDENCE, latest_readings
@@ -34,16 +35,17 @@ READINGS_PER_SORT = 1_000_000
 _TOLERANCE_KWH = 1e-9
 
 
-def abnormal_swings(readings: DataFrame) -> DataFrame:
+def abnormal_swings(readings: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Half-hour changes, up or down, that are extreme among all of the household's changes.
 
-    One pass keeps each large change and reduces a household's small ones to their sums.
+    One pass keeps each large change and reduces a household's small ones to their sums. A caller
+    that has the readings' day totals gives them as ``days``, which spares two counting scans.
     """
     change = F.col("change")
     is_large = F.abs(change) > MIN_EXCESS_KWH * TICKS_PER_KWH
     swing = F.when(is_large, F.struct("reading_datetime", "previous_kwh", "kwh", change))
     sums = materialize(
-        _half_hour_changes(readings)
+        _half_hour_changes(readings, days)
         .groupBy("lcl_id", swing.alias("swing"))
         .agg(
             F.count("*").alias("n"),
@@ -73,14 +75,16 @@ def abnormal_swings(readings: DataFrame) -> DataFrame:
     )
 
 
-def _half_hour_changes(readings: DataFrame) -> DataFrame:
+def _half_hour_changes(readings: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """The latest readings that have one exactly 30 minutes before, with the ``change`` in ticks.
 
     A reading is shuffled once, to its household's day, and sorted only there. That one order both
     drops the copies and pairs the neighbours. A day's last half hour also precedes the next day.
     The number of tasks follows the readings, so a sort fits in memory however many they are.
     """
-    tasks = max(core_count(readings.sparkSession), math.ceil(readings.count() / READINGS_PER_SORT))
+    counted = readings if days is None else days
+    (count,) = counted.agg(count_readings(counted)).first()
+    tasks = max(core_count(readings.sparkSession), math.ceil(count / READINGS_PER_SORT))
     own_slot, slot = slot_of_day("reading_datetime"), F.col("slot")
     is_last = own_slot == SLOTS_PER_DAY - 1
     slots = F.when(is_last, F.array(own_slot, F.lit(-1))).otherwise(F.array(own_slot))
@@ -89,7 +93,7 @@ def _half_hour_changes(readings: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("origin", "lcl_id").orderBy(slot, *READING_PRECEDENCE)
     previous = F.when(F.lag(slot).over(in_order) == slot - 1, F.lag("kwh").over(in_order))
     return (
-        _without_floods(readings.select("lcl_id", "reading_datetime", *READING_PRECEDENCE))
+        _without_floods(readings.select("lcl_id", "reading_datetime", *READING_PRECEDENCE), days)
         .withColumn("slot", F.explode(slots))
         .withColumn("origin", F.col("reading_datetime") - since_origin)
         .drop("reading_datetime")
@@ -107,11 +111,13 @@ def _half_hour_changes(readings: DataFrame) -> DataFrame:
     )
 
 
-def _without_floods(readings: DataFrame) -> DataFrame:
+def _without_floods(readings: DataFrame, days: DataFrame | None) -> DataFrame:
     """The readings, with the outdated copies of flooded household-days dropped where they lie."""
     day = ["lcl_id", "reading_date"]
     dated = readings.withColumn("reading_date", F.to_date("reading_datetime"))
-    flooded = materialize(dated.groupBy(day).count().where(F.col("count") > FLOOD_READINGS))
+    if days is None:
+        days = dated.groupBy(day).agg(F.count("*").alias("reading_count"))
+    flooded = materialize(days.where(F.col("reading_count") > FLOOD_READINGS).select(day))
     if flooded.isEmpty():
         return readings
     calm, floods = (dated.join(F.broadcast(flooded), day, how) for how in ("anti", "semi"))

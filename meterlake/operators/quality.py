@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions import calendar
 from meterlake.functions.energy import to_kwh, to_ticks
+from meterlake.functions.totals import count_readings
 from meterlake.operators.versions import latest_readings
 
 LATE_AFTER_SECONDS = 86_400
@@ -83,14 +84,17 @@ def layer_parity(readings: DataFrame, layers: dict[str, DataFrame]) -> DataFrame
 
 
 def daily_parity(readings: DataFrame, hourly: DataFrame, daily: DataFrame) -> DataFrame:
-    """Per date in any of the three: the readings that each counts, and whether all agree."""
+    """Per date in any of the three: the readings that each counts, and whether all agree.
+
+    Takes readings or their day totals.
+    """
 
     def counts(rows: DataFrame, time: str, count: Column, name: str) -> DataFrame:
         return rows.groupBy(F.to_date(time).alias("reading_date")).agg(count.alias(name))
 
     summed, raw = F.sum("reading_count"), F.col("raw_count")
     return (
-        counts(readings, "reading_datetime", F.count("*"), "raw_count")
+        counts(readings, "reading_datetime", count_readings(readings), "raw_count")
         .join(counts(hourly, "reading_hour", summed, "hourly_count"), "reading_date", "full")
         .join(counts(daily, "reading_date", summed, "daily_count"), "reading_date", "full")
         .fillna(0)

@@ -18,6 +18,7 @@ from meterlake.plans.incremental import refresh_summaries
 from meterlake.plans.loading import dumped_readings, load_dumps
 from meterlake.plans.stages import side_by_side, with_one_retry
 from meterlake.sources import tables
+from meterlake.sources.scratch import materialize
 from meterlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -36,6 +37,9 @@ def run_daily_chain(
 
     Each stage reads what earlier ones stored and is retried once. One that fails again stops those
     that depend on it, while the others finish. A second run loads nothing twice.
+
+    The raw table is totalled by household and day once, for all stages that need no more than that.
+    The summaries come from a scan of their own, so parity compares two separate counts.
     """
     spark = warehouse.spark
 
@@ -57,21 +61,25 @@ def run_daily_chain(
     in_turn(intake, stage(_load_verified_dumps, lines, warehouse))()
 
     readings, model_dir = warehouse.readings(), next_day.default_model_dir(warehouse)
+    days = stage(_total_days, readings)()
+
+    def retrain_and_publish():
+        last_date = stage(next_day.latest_date, days)()
+        stage(next_day.train_model, days, model_dir, last_date)()
+        stage(next_day.publish_forecasts, days, warehouse, model_dir, last_date)()
+
     findings = together(
-        stage(refresh_summaries, readings, warehouse),
+        stage(refresh_summaries, readings, warehouse, days),
         stage(build_anomalies, readings, warehouse),
-        stage(_store_swings, readings, warehouse),
+        stage(_store_swings, readings, warehouse, days),
     )
     outputs = together(
         stage(_write_report, warehouse, alert_share), stage(forecast_from_daily_table, warehouse)
     )
     together(
-        in_turn(findings, stage(_require_parity, readings, warehouse), outputs),
-        in_turn(
-            stage(next_day.train_model, readings, model_dir),
-            stage(next_day.publish_forecasts, readings, warehouse, model_dir),
-        ),
-        stage(_store_gaps, readings, warehouse),
+        in_turn(findings, stage(_require_parity, days, warehouse), outputs),
+        retrain_and_publish,
+        stage(_store_gaps, days, warehouse),
     )()
     return warehouse.read(tables.DAILY_REPORT)
 
@@ -95,18 +103,22 @@ def _load_verified_dumps(lines: DataFrame, warehouse: Warehouse) -> None:
     load_dumps(lines.join(sound, "file_id", "left_semi"), warehouse, stamp)
 
 
-def _store_swings(readings: DataFrame, warehouse: Warehouse) -> None:
-    warehouse.replace(tables.SWINGS, meter_faults.abnormal_swings(readings))
+def _total_days(readings: DataFrame) -> DataFrame:
+    return materialize(gaps.day_totals(readings))
+
+
+def _store_swings(readings: DataFrame, warehouse: Warehouse, days: DataFrame | None = None) -> None:
+    warehouse.replace(tables.SWINGS, meter_faults.abnormal_swings(readings, days))
 
 
-def _store_gaps(readings: DataFrame, warehouse: Warehouse) -> None:
-    found = warehouse.replace(tables.GAPS, gaps.missing_intervals(readings))
+def _store_gaps(days: DataFrame, warehouse: Warehouse) -> None:
+    found = warehouse.replace(tables.GAPS, gaps.missing_intervals(days))
     log.info("%d runs of half hours are missing; see %s", found, warehouse.path(tables.GAPS))
 
 
-def _require_parity(readings: DataFrame, warehouse: Warehouse) -> None:
+def _require_parity(days: DataFrame, warehouse: Warehouse) -> None:
     summaries = warehouse.read(tables.HOURLY), warehouse.read(tables.DAILY)
-    warehouse.replace(tables.DAILY_PARITY, quality.daily_parity(readings, *summaries))
+    warehouse.replace(tables.DAILY_PARITY, quality.daily_parity(days, *summaries))
     stale = warehouse.read(tables.DAILY_PARITY).where("NOT in_parity")
     count, first = stale.agg(F.count("*"), F.min("reading_date")).first()
     if count:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.calendar import year_month
 from meterlake.functions.energy import TERCILE_TIERS
+from meterlake.functions.totals import count_readings
 from meterlake.operators.rollups import Rollups, summarise_households, summarise_months, tally
 from meterlake.plans.gates import GateError
 from meterlake.plans.stages import side_by_side
@@ -67,22 +68,27 @@ def stale_months(readings: DataFrame, *summaries: DataFrame) -> list[int]:
     """The months whose readings some summary's ``year_month`` and ``reading_count`` do not match.
 
     The raw table only grows, so counts tell. Taking them reads no more of it than file footers.
+    Its day totals serve as well.
     """
-    landed = dict(readings.groupBy(reading_month(readings)).count().collect())
+    landed = dict(readings.groupBy(reading_month(readings)).agg(count_readings(readings)).collect())
     known = [dict(rows.groupBy("year_month").sum("reading_count").collect()) for rows in summaries]
     return sorted(
         month for month, count in landed.items() if any(seen.get(month) != count for seen in known)
     )
 
 
-def refresh_summaries(readings: DataFrame, warehouse: Warehouse) -> list[int]:
+def refresh_summaries(
+    readings: DataFrame, warehouse: Warehouse, days: DataFrame | None = None
+) -> list[int]:
     """Bring all four summary tables up to date in one scan of the stale months; returns these.
 
     The household and monthly tables follow from the stored tallies. The monthly one is written
-    last, so the months of an interrupted run are still stale for the next.
+    last, so the months of an interrupted run are still stale for the next. Given the readings' day
+    totals as ``days``, the stale months are found from those.
     """
     monthly = warehouse.read(MONTHLY).withColumn("year_month", F.col("year") * 100 + F.col("month"))
-    months = stale_months(readings, warehouse.scan(HOUSEHOLD_MONTHS), monthly)
+    counted = readings if days is None else days
+    months = stale_months(counted, warehouse.scan(HOUSEHOLD_MONTHS), monthly)
     if not months:
         return []
     rollups = Rollups.shared(in_months(readings, months))

@@ -1,4 +1,7 @@
-"""Training the household demand model, and publishing tomorrow's forecasts from the stored one."""
+"""Training the household demand model, and publishing tomorrow's forecasts from the stored one.
+
+Each function takes readings or their day totals.
+"""
 
 import json
 import logging

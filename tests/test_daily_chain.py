@@ -8,10 +8,12 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from meterlake.operators import boosting, meter_faults
+from meterlake.operators import boosting, gaps, meter_faults, quality
 from meterlake.operators.forecast import daily_demand
-from meterlake.plans import daily_chain, next_day
+from meterlake.operators.rollups import Rollups
+from meterlake.plans import daily_chain, incremental, next_day
 from meterlake.plans.catalog import new_database_name
 from meterlake.plans.gates import GateError
 from meterlake.plans.intake import take_in_dumps
@@ -19,7 +21,8 @@ from meterlake.plans.loading import load_readings
 from meterlake.queries.models import boosted_forecast_publish_job
 from meterlake.sources import tables
 from meterlake.sources.inputs import DUMP_FILES, DUMP_LINES
-from tests.builders import CSV_HEADER, DAY, frame, reading, readings_frame, rows_of, series
+from meterlake.sources.warehouse import Warehouse
+from tests.builders import CSV_HEADER, DAY, at, frame, reading, readings_frame, rows_of, series
 from tests.comparison import plan_of
 
 SOUND = f"{CSV_HEADER}\nA,2024-02-01 00:00,1\nA,2024-02-01 00:10,2\nB,2024-02-02,4\nB,,1\n"
@@ -155,3 +158,53 @@ def test_swing_stage_sorts_the_stored_readings_only_once(spark, warehouse, monke
     assert rows_of(warehouse.read(tables.SWINGS), "previous_kwh", "kwh") == [(1, 9)]
     steps = [line.split()[1] for line in "".join(plans).splitlines() if line.startswith("(")]
     assert steps.count("Sort") == 1
+
+
+def test_stages_after_the_load_pass_over_the_raw_table_five_times(spark, run_chain, monkeypatch):
+    """For the day totals, the summaries, the baselines, the anomalies and the swings."""
+    rows_read, readings = spark.sparkContext.accumulator(0), Warehouse.readings
+
+    def note_row() -> bool:
+        rows_read.add(1)
+        return True
+
+    noted = F.udf(note_row, "boolean").asNondeterministic()
+    monkeypatch.setattr(Warehouse, "readings", lambda self: readings(self).where(noted()))
+    report = run_chain(new_database_name())
+    assert rows_read.value == 5 * report.agg(F.sum("reading_count")).first()[0]
+
+
+# Made up for the test: repeats, a swing, a gap, stray and misdated times, nulls and a blank id.
+ODD_READINGS = [
+    *series("A", "2024-01-31 14:00", DAY / 48, [0.1] * 20 + [9.0001] * 20 + [None, 0.2]) * 2,
+    reading("A", "2024-02-01 23:59:59", 0.3),
+    reading("", "2024-02-02 00:10", 0),
+    reading("B", "2052-01-01", 9, "2024-01-05"),
+    (None, at("2024-02-01"), 1.0, at("2024-02-01")),
+    (None, at("2024-02-01 02:00"), 2.0, at("2024-02-01")),
+    ("C", at("2024-02-01"), None, None),
+]
+
+
+@pytest.mark.parametrize("rows", [ODD_READINGS, []], ids=["odd rows", "no rows"])
+def test_day_totals_give_what_the_readings_give(spark, rows, monkeypatch):
+    monkeypatch.setattr(meter_faults, "FLOOD_READINGS", 41)
+    readings = readings_frame(spark, rows)
+    days = daily_chain._total_days(readings)
+    january = Rollups.shared(readings.where("month(reading_datetime) = 1"))
+    known = frame(spark, "year_month int, reading_count bigint", [(202401, 40), (202402, 1)])
+    span = date(2024, 2, 1), date(2024, 2, 1)
+
+    def figures(source):
+        return (
+            next_day.latest_date(source),
+            incremental.stale_months(source, known),
+            rows_of(gaps.missing_intervals(source)),
+            rows_of(daily_demand(incremental.on_dates(source, *span), ["lcl_id"], None)),
+            rows_of(quality.daily_parity(source, january.hourly(), january.daily())),
+        )
+
+    assert figures(days) == figures(readings)
+    swings = rows_of(meter_faults.abnormal_swings(readings))
+    assert rows_of(meter_faults.abnormal_swings(readings, days)) == swings
+    assert bool(swings) == bool(rows)
