@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.calendar import now
 from meterlake.operators import dumps
 from meterlake.plans.loading import dumped_readings, load_dumps
-from meterlake.sources.dump_folder import numbered_lines, read_dump_files
+from meterlake.sources.dump_folder import many_files_per_task, numbered_lines, read_dump_files
 from meterlake.sources.scratch import materialize
 from meterlake.sources.tables import DUMP_LOADS, DUMP_QUARANTINE
 from meterlake.sources.warehouse import Warehouse
@@ -27,8 +27,9 @@ def take_in_dumps(folder: str, declared: DataFrame, warehouse: Warehouse) -> Dat
     loads new and mended files, but no file_id twice. Of several files with one id the newest
     counts. Returns a row per declared or delivered file_id, with its status and what was loaded.
     """
-    delivered = read_dump_files(warehouse.spark, folder)
-    checked = materialize(dumps.check_files(declared, delivered, sound=LOADED))
+    with many_files_per_task(warehouse.spark):
+        delivered = read_dump_files(warehouse.spark, folder)
+        checked = materialize(dumps.check_files(declared, delivered, sound=LOADED))
     status = F.col("status")
 
     same_version = ["path", "sha256", "status"]

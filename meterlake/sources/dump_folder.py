@@ -1,14 +1,32 @@
 """A folder into which collectors deliver their daily CSV dumps."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.session import core_count, shuffle_width, unless_set
 from meterlake.sources import files
 
 # A dump lies in a folder such as file_id=17, or its name begins with its id, as in 17-north.csv.
 _FILE_ID_PATTERNS = (r"/file_id=(-?\d+)/[^/]*$", r"/(\d+)[-_.][^/]*$")
 
 
+def many_files_per_task(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let each task list and read many dumps, for a block that both opens a folder and reads it.
+
+    Left alone, Spark starts a task to list each subfolder and counts 4 MB for opening a file, so
+    that starting the tasks costs more than the small dumps in them. A task still reads no more than
+    ``spark.sql.files.maxPartitionBytes``, or one file that is larger.
+    """
+    listing_tasks = max(core_count(spark), shuffle_width(spark))
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+    return unless_set(spark, settings)
+
+
 def read_dump_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each file below a folder: file_id (or null), path, modified, line_count and content.
 

@@ -4,6 +4,7 @@ The altered files and failures are made up for these tests.
 """
 
 import hashlib
+import os
 from datetime import date
 
 import numpy as np
@@ -19,6 +20,7 @@ from meterlake.plans.gates import GateError
 from meterlake.plans.intake import take_in_dumps
 from meterlake.plans.loading import load_readings
 from meterlake.queries.models import boosted_forecast_publish_job
+from meterlake.session import core_count, shuffle_width
 from meterlake.sources import tables
 from meterlake.sources.inputs import DUMP_FILES, DUMP_LINES
 from meterlake.sources.warehouse import Warehouse
@@ -65,6 +67,55 @@ def test_intake_quarantines_what_fails_and_loads_it_once_mended(spark, warehouse
     ]
 
 
+def test_intake_lists_and_reads_many_small_dumps_in_each_task(spark, tmp_path):
+    session, open_cost = spark.newSession(), "spark.sql.files.openCostInBytes"
+    session.conf.unset(open_cost)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8m")
+    dumps = 10 * max(core_count(session), shuffle_width(session))
+    for file_id in range(1, dumps + 1):
+        folder = tmp_path / "dumps" / f"file_id={file_id}"
+        folder.mkdir(parents=True)
+        (folder / "dump.csv").write_bytes(SOUND.encode())
+
+    tracker = spark.sparkContext.statusTracker()
+    last_job = max(tracker.getJobIdsForGroup(), default=-1)
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"))
+    report = take_in_dumps(str(tmp_path / "dumps"), declarations(session, SOUND), warehouse)
+    assert rows_of(report.groupBy("status").count()) == [("loaded", 1), ("unlisted", dumps - 1)]
+
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup() if job > last_job]
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= dumps / 5
+    assert session.conf.get(open_cost, None) is None
+
+
+def test_intake_takes_the_newest_file_of_an_id_and_bears_odd_ones(spark, warehouse, tmp_path):
+    # Made up for the test: an id sent twice, an empty file, broken UTF-8 and files without an id.
+    broken = f"{CSV_HEADER}\n\nD,2024-02-03,1\n".encode() + b"\xff"
+    delivered = {
+        "1-old.csv": ALTERED.encode(),
+        "1-new.csv": AS_SENT.encode(),
+        "2.csv": b"",
+        "3.csv": broken,
+        "a.txt": b"hello",
+        "b.txt": b"hello",
+    }
+    folder = tmp_path / "dumps"
+    folder.mkdir()
+    for second, (name, content) in enumerate(delivered.items(), start=1):
+        (folder / name).write_bytes(content)
+        os.utime(folder / name, (second, second))
+    unchecked = (3, "dump.csv", "north", date(2024, 2, 3), None, None, None)
+    declared = declarations(spark, AS_SENT, "").union(frame(spark, DUMP_FILES.schema, [unchecked]))
+
+    assert rows_of(take_in_dumps(str(folder), declared, warehouse)) == [
+        (1, "loaded", len(AS_SENT), 1, 8, 0, 47),
+        (2, "missing", 0, 0, 0, 0, 0),
+        (3, "loaded", len(broken), 1, 1, 2, 47),
+    ]
+    assert rows_of(warehouse.read(tables.DUMP_QUARANTINE), "file_id") == [(None,), (None,)]
+
+
 def test_intake_names_a_missing_folder(spark, warehouse, tmp_path):
     with pytest.raises(FileNotFoundError, match="Folder of dumps not found"):
         take_in_dumps(str(tmp_path / "dumps"), declarations(spark), warehouse)
