backlog_merge: write the merged readings without a second shuffle

Symptom: Merging a backlog shuffled every reading twice, once to merge its key and once more only to arrange the files.
Evidence: 11.5 million readings and messages took 571 MB of shuffle, written and read; 325 MB of it was the writer's.
Fix: The merge groups by month, household and time, the order of the stored table, so each task writes its own rows, a file per month; copies of a key still collapse before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1015 -> 781 s, shuffle 6.35 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.03 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 4945 -> 3783 s, shuffle 38.34 -> 17.87 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.42 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 916 -> 798 s, shuffle 5.55 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.01 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.functions.calendar import year_month
+
 READING_PRECEDENCE = ["ingested_at", "kwh"]
 FORECAST_KEY = ["lcl_id", "forecast_date", "model_name"]
 FORECAST_PRECEDENCE = ["generated_at", "forecast_kwh", "lower_bound", "upper_bound", "actual_kwh"]
@@ -55,9 +57,11 @@ def correct_readings(readings: DataFrame, corrections: DataFrame) -> DataFrame:
 
     ``action`` says what that message did to ``previous_kwh`` and is null for keys without one.
     Both sides meet in a single aggregate, which takes one shuffle where a join would take three.
+    It groups by ``year_month``, household and time, so its rows come in the order they are stored.
     """
-    landed = readings.select(*_READING_KEY, F.struct(*READING_PRECEDENCE).alias("landed"))
+    landed = readings.select(*_READING_KEY, *READING_PRECEDENCE)
     sent = corrections.select(*_READING_KEY, F.struct(*_MESSAGE_PRECEDENCE).alias("sent"))
+    is_landed = F.col("sent").isNull()
     action = (
         F.when(F.col("sent").isNull(), None)
         .when(F.col("landed").isNull(), "inserted")
@@ -66,13 +70,14 @@ def correct_readings(readings: DataFrame, corrections: DataFrame) -> DataFrame:
     )
     return (
         landed.unionByName(sent, allowMissingColumns=True)
-        .groupBy(_READING_KEY)
+        .groupBy(year_month("reading_datetime").alias("year_month"), "lcl_id", "reading_datetime")
         .agg(
-            F.max("landed").alias("landed"),
+            F.max(F.when(is_landed, F.struct(*READING_PRECEDENCE))).alias("landed"),
             F.max("sent").alias("sent"),
-            F.count("landed").alias("copies"),
+            F.count_if(is_landed).alias("copies"),
         )
         .select(
+            "year_month",
             *_READING_KEY,
             F.coalesce("sent.kwh", "landed.kwh").alias("kwh"),
             F.col("landed.kwh").alias("previous_kwh"),

@@ -20,6 +20,8 @@ class Table:
         by_load: give each load a folder of its own, so that writing it again replaces it.
         versioned: for a table by load: take upserts as loads, and show each key's newest row.
         calendar_sized: the table grows with the calendar only, so one file per folder is enough.
+        grouped: its rows come from an aggregate by ``year_month`` and key, and keep that month.
+            They are evenly spread and sorted already, so each task writes its own, a file a month.
         optional: columns that are stored as null where a writer has nothing to say.
     """
 
@@ -30,6 +32,7 @@ class Table:
     by_load: bool = False
     versioned: bool = False
     calendar_sized: bool = False
+    grouped: bool = False
     optional: tuple[str, ...] = ()
 
     @property
@@ -66,7 +69,7 @@ class Table:
         derived: dict[str, Column] = {
             name: F.lit(None) for name in self.optional if name not in rows.columns
         }
-        if self.month_of:
+        if self.month_of and not (self.grouped and "year_month" in rows.columns):
             derived["year_month"] = year_month(self.month_of)
         types = self.stored_types
         return (rows.withColumns(derived) if derived else rows).selectExpr(
@@ -170,6 +173,7 @@ CORRECTED = Table(
     f"sent_at timestamp_ntz, {_MESSAGE}",
     key=_READING_KEY,
     month_of="reading_datetime",
+    grouped=True,
 )
 HOUSEHOLD_FORECASTS = Table(
     "household_forecasts",

@@ -283,6 +283,8 @@ def _gathered(table: Table, rows: DataFrame) -> DataFrame:
     household's rows lie side by side, where later aggregates merge them before their shuffle. An
     id is salted over a few stripes; rebalancing then joins small ones and splits any still too big.
     """
+    if table.grouped:
+        return rows
     if table.calendar_sized:
         return rows.repartition("year_month") if table.month_of else rows.repartition(1)
     salt = (F.spark_partition_id() % _STRIPES_PER_ID).cast("bigint")

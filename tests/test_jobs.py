@@ -25,7 +25,7 @@ from tests.builders import (
     series,
     stopped_at,
 )
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 
 OLD = series("A", "2024-01-30", DAY, [1, 2, 3, 4]) + [reading("C", "2024-01-15", 1)]
 LATE = [reading("A", "2024-02-01 05:00", 70, "2024-04-01"), reading("B", "2024-03-31", 5)]
@@ -191,6 +191,44 @@ def test_backlogs_merge_in_any_order_and_any_number_of_times(spark, warehouse):
     assert [row[2] for row in rows_of(warehouse.read(tables.CORRECTED))] == [1, 2, 8, 70, 4, 5, 1]
 
 
+def test_backlog_is_merged_and_written_with_one_shuffle(spark, warehouse, monkeypatch):
+    """Copies of a key collapse before that shuffle, and the writer sorts nothing again."""
+    readings = readings_frame(spark, OLD + OLD)
+    plans, write = [], type(readings).write.fget
+
+    def noted(rows):
+        plans.append(plan_of(rows))
+        return write(rows)
+
+    monkeypatch.setattr(type(readings), "write", property(noted))
+    message = 0, 1, at("2024-06-01"), None, message_body("A", "2024-02-01", 9)
+    compaction.merge_backlog(readings, frame(spark, MESSAGES.schema, [message]), warehouse)
+    steps = [line.split()[1] for line in "".join(plans).splitlines() if line.startswith("(")]
+    assert [step for step in steps if step.startswith(("Sort", "Exchange"))] == [
+        "Sort", "SortAggregate", "Exchange", "Sort", "SortAggregate",
+    ]
+
+
+def test_backlog_merge_keeps_nulls_repeats_and_blank_ids(spark, warehouse):
+    # The readings and the broken messages are made up for the test.
+    day, later = at("2024-02-01"), at("2024-03-01")
+    rows = [("A", day, 3.0, day), ("A", day, 1.0, later), ("A", day, 2.0, later)] * 2
+    rows += [("B", day, None, None), (None, day, 4.0, day), (None, day, 5.0, None)]
+    values = [message_body("A", day, 7), message_body("A", day, 2), message_body("B", day, 6)]
+    values += [message_body("", later, 8), None, b"", b"{"]
+    messages = [(0, offset, later, None, value) for offset, value in enumerate(values)] * 2
+    for backlog in (messages, messages, []):
+        backlog = frame(spark, MESSAGES.schema, backlog)
+        compaction.merge_backlog(readings_frame(spark, rows), backlog, warehouse)
+        columns = "year_month", "lcl_id", "kwh", "previous_kwh", "action", "copies"
+        assert rows_of(warehouse.scan(tables.CORRECTED), *columns) == [
+            (202402, None, 4, 4, None, 2),
+            (202402, "A", 2, 2, "unchanged", 6),
+            (202402, "B", 6, None, "updated", 1),
+            (202403, "", 8, None, "inserted", 0),
+        ]
+
+
 def test_older_forecast_run_never_replaces_a_newer_one(spark, warehouse):
     def run(generated: str, kwh: float, *days: date):
         rows = [("A", day, "Profile", None, kwh, 0, 9, at(generated)) for day in days]
